@@ -1,0 +1,77 @@
+"""The shorter jobs around cleaning and training. A rerun of any of them replaces its output."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dipsift.catalog import CANDIDATE, CLASS, EXPORT_SCHEMA, KEY, MEASURES
+from dipsift.classifier import Classifier
+from dipsift.functions.labels import has_class
+from dipsift.operators.cleaning import without_class
+from dipsift.operators.columns import keep_columns
+from dipsift.operators.features import assemble, with_missing_features
+from dipsift.operators.labels import relabel, split_labels
+from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifier, fit_penalties
+from dipsift.operators.partials import cached
+from dipsift.operators.scaling import fit_scaler
+from dipsift.operators.scoring import score
+from dipsift.sources.csv import read_checked
+from dipsift.sources.folders import require_apart
+from dipsift.sources.models import load_model, save_model
+from dipsift.sources.tables import Triage, store, write_with_quarantine
+
+
+@dataclass(frozen=True)
+class Retraining:
+    """The rows fitted, the classifier as it was loaded back, and its penalized mean log-loss."""
+
+    n_rows: int
+    n_positive: int
+    model: Classifier
+    objective: float
+
+
+def load_downloads(spark: SparkSession, input_path: str, output_path: str) -> Triage:
+    """Convert raw CSV downloads to typed Parquet, quarantining damaged records.
+
+    A quarantined record keeps its file, its raw text and its defect, so that it can be repaired.
+    """
+    require_apart(spark, input_path, output_path)
+    records = read_checked(spark, input_path, EXPORT_SCHEMA, KEY)
+    damaged = F.col("defect").isNotNull()
+    return write_with_quarantine(records, output_path, damaged, ["raw_text", "defect"])
+
+
+def quarantine_incomplete(catalog: DataFrame, output_path: str) -> Triage:
+    """Store the decided rows, setting aside those whose measures have gaps instead of filling them."""
+    checked = with_missing_features(without_class(catalog), MEASURES)
+    incomplete = F.size("missing_features") > 0
+    return write_with_quarantine(checked, output_path, incomplete, ["missing_features"])
+
+
+def store_labels_apart(catalog: DataFrame, output_path: str) -> dict[str, DataFrame]:
+    """Store the decided rows as the tables 'features' and 'labels', which share the key."""
+    tables = zip(("features", "labels"), split_labels(without_class(catalog)))
+    return {name: store(table, f"{output_path}/{name}") for name, table in tables}
+
+
+def classify_undecided(catalog: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Score the undecided objects with a classifier fitted to, and scaled by, all other rows."""
+    fit = fit_classifier(assemble(without_class(catalog), MEASURES), MEASURES, penalty)
+    return score(catalog.where(has_class(CANDIDATE)), [fit.model]).drop("model_id")
+
+
+def retrain(
+    catalog: DataFrame, vettings: DataFrame, model_path: str, penalty: float = DEFAULT_PENALTY
+) -> Retraining:
+    """Apply the latest verdicts, refit the classifier and replace the one at `model_path`."""
+    spark = catalog.sparkSession
+    current = without_class(relabel(keep_columns(catalog, [KEY, CLASS, *MEASURES]), vettings))
+    with cached(assemble(current, MEASURES, keep=())) as examples:
+        (fit,) = fit_penalties(examples, fit_scaler(examples, MEASURES), [penalty])
+        n_positive = examples.where("label = 1").count()
+    if not fit.n_rows:
+        raise ValueError("no row is decided; the saved classifier was left as it is")
+    save_model(spark, fit.model, model_path)
+    return Retraining(fit.n_rows, n_positive, load_model(spark, model_path), fit.objective)

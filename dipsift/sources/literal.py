@@ -1,0 +1,15 @@
+"""Small results, such as a fitted model or a list of column names, as DataFrames."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """The rows under a DDL column list. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
