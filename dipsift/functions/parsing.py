@@ -47,8 +47,10 @@ def fitting_types(text: str) -> str:
     as_double = _BITS["double"]
     as_bigint = as_double | _BITS["bigint"]
     as_int = as_bigint | _BITS["int"]
+    # Cheap tests spare most patterns: ':' follows the digits, and whole numbers have no point.
     return f"""CASE
         WHEN {text} IS NULL THEN NULL
+        WHEN {text} >= ':' THEN if({text} = 'NaN', {as_double}, 0)
         WHEN NOT contains({text}, '.') AND {matches(text, WHOLE_NUMBER)} THEN CASE
             WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {as_int}
             WHEN try_cast({text} AS bigint) IS NOT NULL THEN {as_bigint}

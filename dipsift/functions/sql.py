@@ -26,6 +26,11 @@ def double_literal(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def text_literal(text: str) -> str:
+    """A literal that reads back as exactly this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_double(name: str) -> str:
     """A numeric column as a double, gaps and all."""
     return f"double({quoted(name)})"

@@ -1,0 +1,85 @@
+"""Examples cached for the repeated passes of a fit.
+
+Turning rows into Arrow batches costs more than the arithmetic of a pass. So the rows are converted
+once, and Spark caches the batches themselves, each as one binary value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from dipsift.operators.partials import Merge, Summary, reduce_batches
+from dipsift.operators.splits import rows_on
+from dipsift.session import cached
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows of the `schema`, held by a `table` with one row per batch and side of a split."""
+
+    table: DataFrame
+    schema: StructType
+
+    def on(self, side: str) -> Blocks:
+        """The blocks of one side; the others never leave the JVM."""
+        return Blocks(rows_on(self.table, side), self.schema)
+
+    def reduce(self, summarize: Callable[[pa.RecordBatch], Summary], merge: Merge) -> Summary | None:
+        """The merge of all blocks' summaries, from one pass; None if there are no rows."""
+        return reduce_batches(
+            self.table, lambda packed: reduce(merge, map(summarize, _unpack(packed))), merge
+        )
+
+    def map(
+        self, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType
+    ) -> DataFrame:
+        """The rows that `convert` makes of each block."""
+        return self.table.mapInArrow(
+            lambda batches: (convert(block) for packed in batches for block in _unpack(packed)),
+            schema,
+        )
+
+    def select(self, *names: str) -> DataFrame:
+        """The named columns as ordinary rows again."""
+        schema = StructType([self.schema[name] for name in names])
+        return self.map(lambda block: block.select(names), schema)
+
+
+@contextmanager
+def in_blocks(examples: DataFrame) -> Iterator[Blocks]:
+    """Cache the examples for the passes in the `with` block; lost blocks are recomputed.
+
+    The cache also pins the partitioning, so every pass sees the same sides of a random split.
+    """
+    with cached(examples.mapInArrow(_pack, "side string, block binary")) as table:
+        yield Blocks(table, examples.schema)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for side, block in _by_side(batch):
+            buffer = pa.BufferOutputStream()
+            with pa.ipc.new_stream(buffer, block.schema) as writer:
+                writer.write_batch(block)
+            yield pa.record_batch(
+                {"side": pa.array([side], pa.string()), "block": [buffer.getvalue().to_pybytes()]}
+            )
+
+
+def _by_side(batch: pa.RecordBatch) -> list[tuple[str | None, pa.RecordBatch]]:
+    if "side" not in batch.schema.names:
+        return [(None, batch)]
+    sides = batch["side"]
+    return [(side, batch.filter(pc.equal(sides, side))) for side in sides.unique().to_pylist()]
+
+
+def _unpack(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(cell.as_buffer()).read_next_batch() for cell in packed["block"])

@@ -1,6 +1,7 @@
 """The steps that turn a raw catalog into a table fit for training."""
 
 from collections.abc import Iterable, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from dipsift.catalog import BOOKKEEPING, CANDIDATE, with_errors
 from dipsift.functions.labels import has_class
 from dipsift.functions.parsing import typed_number
-from dipsift.functions.sql import as_double, quoted, sum_of
-from dipsift.operators.columns import name_of_column, summarize_columns, text_columns
+from dipsift.functions.sql import array_of, as_double, quoted, sum_of
+from dipsift.operators.columns import text_columns
 from dipsift.sources.literal import literal_table
 
+_FIRST_LOOK_ROWS = 200
+
 
 def without_class(frame: DataFrame, name: str = CANDIDATE) -> DataFrame:
     """Drop the rows of exactly one class; null classes and other spellings stay."""
@@ -23,41 +26,39 @@ def drop_bookkeeping(frame: DataFrame, names: Sequence[str] = BOOKKEEPING) -> Da
     return frame.drop(*names)
 
 
-def constant_columns(frame: DataFrame) -> DataFrame:
-    """The `column_name` of each column with exactly one distinct value.
+def constant_columns(frame: DataFrame) -> list[str]:
+    """The columns with exactly one distinct value, in table order.
 
-    Null is one value and NaN another, and an empty table has no constant column. Counts and
-    extremes settle this in a single pass, without shuffling any values.
+    Null is one value and NaN another, and an empty table has no constant column. Two different
+    values prove that a column varies, and most columns show them in their first rows. Only the
+    others are read in full, in one pass that needs just their counts and extremes.
     """
-
-    def constant(cells: DataFrame) -> DataFrame:
-        is_constant = F.expr("count(value) IN (0, count(*)) AND min(value) <=> max(value)")
-        return cells.groupBy("column_no").agg(is_constant.alias("is_constant")).where("is_constant")
-
-    found = summarize_columns(frame, constant)
-    return found.select(name_of_column(frame.columns).alias("column_name"))
+    hashes = array_of((f"xxhash64({quoted(name)})" for name in frame.columns), "bigint")
+    first_values = zip(*(row[0] for row in frame.select(hashes).take(_FIRST_LOOK_ROWS)))
+    unsettled = [name for name, seen in zip(frame.columns, first_values) if len(set(seen)) == 1]
+    if not unsettled:
+        return []
+    tests = (
+        f"count({name}) IN (0, count(*)) AND min({name}) <=> max({name})"
+        for name in map(quoted, unsettled)
+    )
+    return list(compress(unsettled, frame.selectExpr(*tests).first()))
 
 
 def drop_constant_columns(frame: DataFrame, protect: Sequence[str] = ()) -> DataFrame:
     """Drop the columns that cannot tell rows apart, except those in `protect`."""
-    constant = constant_columns(frame.drop(*protect)).collect()
-    return frame.drop(*(row.column_name for row in constant))
+    return frame.drop(*constant_columns(frame.drop(*protect)))
 
 
 def column_verdicts(frame: DataFrame, listed: Sequence[str] = BOOKKEEPING) -> DataFrame:
     """Per column, whether cleaning drops it as 'listed' or as 'constant', or leaves it 'kept'."""
-    columns = literal_table(
-        frame.sparkSession, enumerate(frame.columns), "column_no int, column_name string"
-    )
-    constant = constant_columns(frame.drop(*listed)).withColumn("is_constant", F.lit(True))
-    verdict = (
-        F.when(F.col("column_name").isin(*listed), "listed")
-        .when(F.col("is_constant"), "constant")
-        .otherwise("kept")
+    constant = constant_columns(drop_bookkeeping(frame, listed))
+    dropped = dict.fromkeys(listed, "listed") | dict.fromkeys(constant, "constant")
+    return literal_table(
+        frame.sparkSession,
+        [(place, name, dropped.get(name, "kept")) for place, name in enumerate(frame.columns)],
+        "column_no int, column_name string, verdict string",
     )
-    # At most one row per column is broadcast.
-    judged = columns.join(F.broadcast(constant), "column_name", "left")
-    return judged.select("column_no", "column_name", verdict.alias("verdict"))
 
 
 def fill_numeric(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from dipsift.functions.sql import array_of, as_double, quoted
+from dipsift.functions.sql import array_of, as_double, quoted, text_literal
 from dipsift.sources.literal import literal_table
 
 
@@ -46,12 +46,19 @@ def melt(
     frame: DataFrame, values: Iterable[str], value_type: str = "double", keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row of `keep`, `column_no` and `value` per input row and SQL expression in `values`."""
-    return frame.select(*keep, F.posexplode(array_of(values, value_type)).alias("column_no", "value"))
+    return melt_array(frame.select(*keep, array_of(values, value_type).alias("_values")), "_values")
+
+
+def melt_array(frame: DataFrame, array: str) -> DataFrame:
+    """Replace an array column by one row of `column_no` and `value` for each element."""
+    # For the inner variant Spark adds a test for empty arrays, which builds every array again.
+    cells = frame.select("*", F.posexplode_outer(array).alias("column_no", "value"))
+    return cells.drop(array).where("column_no IS NOT NULL")
 
 
 def name_of_column(names: Sequence[str]) -> Column:
     """The name that a melted row's `column_no` stands for."""
-    return F.lit(list(names)).cast("array<string>")[F.col("column_no")]
+    return array_of(map(text_literal, names), "string")[F.col("column_no")]
 
 
 def summarize_columns(frame: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -5,18 +5,18 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dipsift.operators.partials import feature_matrix, reduce_batches
+from dipsift.operators.partials import add_moments, batch_moments, reduce_batches
 from dipsift.sources.literal import literal_table
 
 
 def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per pair of features; the correlation is null if either of them is constant."""
     width = len(names)
-    summary = reduce_batches(examples.select("features"), _comoments, partial(_merge, width=width))
-    products = np.zeros((width, width)) if summary is None else _unpack(summary, width)[2]
+    summarize = partial(batch_moments, pairs=True)
+    moments = reduce_batches(examples.select("features"), summarize, add_moments)
+    products = np.zeros((width, width)) if moments is None else moments[-1]
     norms = np.sqrt(np.diag(products))
 
     def correlation(a: int, b: int) -> float | None:
@@ -27,32 +27,3 @@ def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     rows = [(names[a], names[b], correlation(a, b)) for a, b in combinations(range(width), 2)]
     columns = "feature_a string, feature_b string, correlation double"
     return literal_table(examples.sparkSession, rows, columns)
-
-
-def _comoments(batch: pa.RecordBatch) -> np.ndarray:
-    """Row count, means and centred cross products."""
-    values = feature_matrix(batch)
-    # Measured from the first row, a constant feature is exactly 0 and picks up no rounding.
-    offsets = values - values[0]
-    mean_offset = offsets.mean(axis=0)
-    offsets -= mean_offset
-    return _pack(len(values), values[0] + mean_offset, offsets.T @ offsets)
-
-
-def _merge(first: np.ndarray, second: np.ndarray, width: int) -> np.ndarray:
-    """The pairwise update of Chan, Golub and LeVeque (1979)."""
-    n_first, mean_first, products_first = _unpack(first, width)
-    n_second, mean_second, products_second = _unpack(second, width)
-    n_rows = n_first + n_second
-    gap = mean_second - mean_first
-    between = np.outer(gap, gap) * (n_first * n_second / n_rows)
-    mean = mean_first + gap * (n_second / n_rows)
-    return _pack(n_rows, mean, products_first + products_second + between)
-
-
-def _pack(n_rows: float, mean: np.ndarray, products: np.ndarray) -> np.ndarray:
-    return np.concatenate([[n_rows], mean, products.ravel()])
-
-
-def _unpack(summary: np.ndarray, width: int) -> tuple[float, np.ndarray, np.ndarray]:
-    return summary[0], summary[1 : width + 1], summary[width + 1 :].reshape(width, width)

@@ -13,7 +13,7 @@ from dipsift.functions.labels import label, probability
 from dipsift.functions.sql import array_of, double_literal, quoted, zero_filled
 from dipsift.operators.columns import melt, one_row_per_column
 from dipsift.operators.roc import approx_areas, exact_areas
-from dipsift.operators.scoring import effect_of, filled_inputs, margin_of, score
+from dipsift.operators.scoring import effect_of, filled_inputs, margin_of, score_each
 from dipsift.sources.literal import literal_table
 
 # The label and the prediction of each cell of a confusion matrix.
@@ -175,4 +175,4 @@ def optimality_gaps(frame: DataFrame, model: Classifier) -> DataFrame:
 
 
 def _score_labelled(frame: DataFrame, models: Sequence[Classifier], *keep: str) -> DataFrame:
-    return score(frame.withColumn("label", label()), models, keep=["label", *keep])
+    return score_each(frame.withColumn("label", label()), models, keep=["label", *keep])

@@ -8,9 +8,9 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from dipsift.catalog import CLASS, KEY
 from dipsift.functions.labels import label
-from dipsift.functions.sql import array_of, as_double, quoted, zero_filled
+from dipsift.functions.sql import array_of, as_double, quoted, text_literal, zero_filled
 from dipsift.functions.vectors import dense_vector
-from dipsift.operators.columns import melt
+from dipsift.operators.cleaning import constant_columns
 
 
 def feature_columns(frame: DataFrame) -> list[str]:
@@ -33,12 +33,6 @@ def assemble(
     return frame.select(*keep, label(), features.alias("features"))
 
 
-def disassemble(examples: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spread the `features` array over named columns again."""
-    named = (f"features[{place}] AS {quoted(name)}" for place, name in enumerate(names))
-    return examples.selectExpr("* EXCEPT (features)", *named)
-
-
 def densify(vectors: DataFrame, length: int) -> DataFrame:
     """Add dense `features` to vectors stored as `positions` and `entries`."""
     return vectors.withColumn("features", dense_vector(F.col("positions"), F.col("entries"), length))
@@ -49,11 +43,12 @@ def with_missing_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A column that is missing in every row says nothing about any of them and is left out.
     """
-    present = melt(frame, map(as_double, names)).where("value IS NOT NULL AND NOT isnan(value)")
-    places = sorted(row.column_no for row in present.select("column_no").distinct().collect())
-    gaps = array_of(
-        (f"if(nanvl({as_double(names[place])}, NULL) IS NULL, {place}, -1)" for place in places), "int"
+    is_missing = {name: f"nanvl({as_double(name)}, NULL) IS NULL" for name in names}
+    gaps = frame.selectExpr(*(f"{test} AS {quoted(name)}" for name, test in is_missing.items()))
+    always_or_never = constant_columns(gaps)
+    named_gaps = (
+        f"if({test}, {text_literal(name)}, '')"
+        for name, test in is_missing.items()
+        if name not in always_or_never
     )
-    all_names = F.lit(list(names))
-    missing = F.transform(F.array_remove(gaps, -1), lambda place: all_names[place])
-    return frame.withColumn("missing_features", missing)
+    return frame.withColumn("missing_features", F.array_remove(array_of(named_gaps, "string"), ""))

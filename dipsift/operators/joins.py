@@ -3,17 +3,40 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dipsift.functions.sql import quoted, sum_of
+from dipsift.operators.columns import text_columns
+
 # A key that gives more joined rows than this is spread over several tasks.
 ROWS_PER_TASK = 200_000
 
 # Bounds the list of hot keys that goes into the plan. Lighter keys are joined without salt.
 MAX_HOT_KEYS = 1000
 
-# Some 40 MB, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# Pieces reach tasks by their hash, so it takes several per task to load all tasks evenly.
+_PIECES_PER_TASK = 16
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join rows with a narrow table that holds each key once, or only a few times.
+
+    The narrow table is measured first. If it is small it is broadcast and the rows stay where they
+    are; otherwise both sides are shuffled by `salted_join`.
+    """
+    (n_bytes,) = lookup.agg(F.sum(row_bytes(lookup))).first()
+    if (n_bytes or 0) <= max_bytes:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
 
 
 def salted_join(
@@ -30,15 +53,15 @@ def salted_join(
     not cover this: it weighs a join's input, not its output, and it leaves a join alone when one
     side comes straight from an aggregate.
 
-    For 'left', 'semi' and 'anti' joins only the left side is split, and the right side is expected
-    to hold a key once.
+    For 'left', 'semi' and 'anti' joins only the left side is split.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = left.select(key, F.lit(True).alias("is_left"))
     if how == "inner":
         keys = keys.union(right.select(key, F.lit(False)))
-    left_pieces, right_pieces = _hot_keys(keys, key, rows_per_task)
+    left_pieces, right_pieces = _hot_keys(keys, key, rows_per_task, _PIECES_PER_TASK * n_tasks)
     salts = []
     if left_pieces:
         salts.append("_left_salt")
@@ -46,12 +69,17 @@ def salted_join(
     if right_pieces:
         salts.append("_right_salt")
         right, left = _add_salt(right, left, key, right_pieces, salts[-1])
+    if salts:
+        # Pieces can be small and still give many rows. Left to itself, Spark would put them back
+        # together, by merging small partitions or by broadcasting one side.
+        left, right = (side.repartition(n_tasks, key, *salts) for side in (left, right))
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow frame and mark it for broadcast if it is small; otherwise it is shuffled."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+def row_bytes(frame: DataFrame) -> Column:
+    """What a row of numbers, dates and text takes in a broadcast."""
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(frame)]
+    return F.expr(sum_of([f"{8 * (2 + len(frame.columns) + len(texts))}L", *texts]))
 
 
 def latest_per_key(frame: DataFrame, key: str, *order: str) -> DataFrame:
@@ -64,11 +92,10 @@ def latest_per_key(frame: DataFrame, key: str, *order: str) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
-def _hot_keys(keys: DataFrame, key: str, rows_per_task: int) -> tuple[dict, dict]:
+def _hot_keys(keys: DataFrame, key: str, rows_per_task: int, max_pieces: int) -> tuple[dict, dict]:
     """Into how many pieces to cut each hot key on the left side, and on the right side."""
     heaviest = (
-        keys.where(F.col(key).isNotNull())
-        .groupBy(key)
+        keys.groupBy(key)
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .withColumn("weight", F.expr("double(greatest(n_left, 1)) * greatest(n_right, 1)"))
         .where(F.col("weight") > rows_per_task)
@@ -78,15 +105,19 @@ def _hot_keys(keys: DataFrame, key: str, rows_per_task: int) -> tuple[dict, dict
     left_pieces, right_pieces = {}, {}
     for value, n_left, n_right, weight in heaviest:
         pieces = left_pieces if n_left >= n_right else right_pieces
-        pieces[value] = min(math.ceil(weight / rows_per_task), max(n_left, n_right))
+        pieces[value] = min(math.ceil(weight / rows_per_task), max(n_left, n_right), max_pieces)
     return left_pieces, right_pieces
 
 
 def _add_salt(
     split: DataFrame, copied: DataFrame, key: str, pieces: Mapping, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    pieces_by_key = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    n_pieces = F.try_element_at(pieces_by_key, F.col(key))
+    # Null keys match nothing, but outer joins keep their rows, so null can be a hot key too.
+    n_pieces = F.when(F.col(key).isNull(), pieces.get(None, 1))
+    named = {value: count for value, count in pieces.items() if value is not None}
+    if named:
+        pieces_by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+        n_pieces = n_pieces.otherwise(F.try_element_at(pieces_by_key, F.col(key)))
     # The partition number separates exact copies. Unlike a random salt it doesn't depend on the
     # order of rows, so a retried task sends each row where the lost one did.
     own_piece = F.pmod(F.xxhash64("*", F.spark_partition_id()), n_pieces)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import CLASS, KEY
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.joins import salted_join
+from dipsift.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    ROWS_PER_TASK,
+    lookup_join,
+    row_bytes,
+    salted_join,
+)
 
 
 def split_labels(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +27,30 @@ def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     return salted_join(features, labels, KEY)
 
 
+def rejoin_labels(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Split the labels off and attach them again, so k rows that share a key become k*k.
+
+    A row whose key is unique meets only its own label. So if the labels of the repeated keys are
+    few enough to broadcast, and none of those keys is hot, no wide row is shuffled.
+    """
+    keyed = frame.where(F.col(KEY).isNotNull())
+    features, labels = split_labels(keyed)
+    repeated = (
+        labels.groupBy(KEY)
+        .agg(F.count("*").alias("n_rows"), F.sum(row_bytes(labels)).alias("n_bytes"))
+        .where("n_rows > 1")
+    )
+    most_rows, n_bytes = repeated.agg(F.max("n_rows"), F.sum("n_bytes")).first()
+    if most_rows:
+        if most_rows**2 > ROWS_PER_TASK or n_bytes > max_bytes:
+            return attach_labels(features, labels)
+        shared = labels.join(F.broadcast(repeated), KEY, "semi")
+        partners = F.broadcast(shared.select(KEY, F.struct(CLASS).alias("_partner")))
+        paired_class = F.coalesce("_partner", F.struct(CLASS))[CLASS]
+        keyed = keyed.join(partners, KEY, "left").withColumn(CLASS, paired_class)
+    return keep_columns(keyed, [KEY, *features.drop(KEY).columns, CLASS])
+
+
 def verdicts(vettings: DataFrame) -> DataFrame:
     """The vettings that name an object and a class, each counting as one in `n_vettings`."""
     return vettings.where(F.col(KEY).isNotNull() & F.col(CLASS).isNotNull()).select(
@@ -44,13 +74,14 @@ def current_verdicts(verdict_rows: DataFrame) -> DataFrame:
 def relabel(catalog: DataFrame, vettings: DataFrame) -> DataFrame:
     """The catalog with each object's current verdict as its class, where it has one.
 
-    `old_disposition` keeps the former class and `vetting_id` names the verdict applied.
+    `old_disposition` keeps the former class and `vetting_id` names the verdict applied; a catalog
+    that was relabelled before gets both anew.
     """
+    catalog = catalog.drop("old_disposition", "vetting_id")
     current = current_verdicts(verdicts(vettings)).select(
         KEY, "vetting_id", F.col(CLASS).alias("_verdict")
     )
-    relabelled = salted_join(catalog, current, KEY, "left").withColumns(
+    relabelled = lookup_join(catalog, current, KEY, "left").withColumns(
         {"old_disposition": F.col(CLASS), CLASS: F.coalesce("_verdict", CLASS)}
     )
-    others = [name for name in catalog.columns if name != "old_disposition"]
-    return keep_columns(relabelled, [*others, "old_disposition", "vetting_id"])
+    return keep_columns(relabelled, [*catalog.columns, "old_disposition", "vetting_id"])

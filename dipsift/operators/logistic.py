@@ -3,7 +3,7 @@
 A fit minimizes the mean log-loss plus the penalty times the summed absolute weights; the intercept
 is not penalized. On a large table the cost is the number of passes. Spark ML needs dozens for each
 penalty. With few features it is cheaper to sum the curvature too: Newton steps then converge in
-under ten passes, and all penalties of a grid share them. Wider tables are left to Spark ML.
+about ten passes, and all penalties of a grid share them. Wider tables are left to Spark ML.
 """
 
 import logging
@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dipsift.classifier import Classifier, Term
+from dipsift.operators.blocks import Blocks, in_blocks
 from dipsift.operators.newton import Descent, LocalLoss
-from dipsift.operators.partials import cached, feature_matrix, reduce_batches
-from dipsift.operators.scaling import Scaler, fit_scaler, standardize
+from dipsift.operators.partials import Summary, add_sums, feature_matrix
+from dipsift.operators.scaling import Scaler, fit_scaler_to_blocks, standardize
+from dipsift.session import cached
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +34,9 @@ MAX_ITERATIONS = 300
 # The penalty of jobs that fit once instead of searching a grid.
 DEFAULT_PENALTY = 0.001
 
-# The curvature grows with the square of the width; beyond this it no longer pays.
+SOLVERS = ("auto", "newton", "spark-ml")
+
+# The curvature grows with the square of the width; beyond this, 'auto' chooses Spark ML.
 MAX_NEWTON_FEATURES = 500
 
 # A task returns at most this many numbers per pass; a larger grid is split over several passes.
@@ -46,112 +51,96 @@ class Fit:
     """A fitted classifier and the minimized quantity, which is None if there were no rows."""
 
     model: Classifier
-    n_rows: int
-    objective: float | None
-    iterations: int
+    n_rows: int = 0
+    objective: float | None = None
+    iterations: int = 0
 
 
-def fit_classifier(
-    examples: DataFrame, names: Sequence[str], penalty: float = DEFAULT_PENALTY
-) -> Fit:
-    """Standardize the examples over themselves and fit one penalty."""
-    with cached(examples.select("label", "features")) as rows:
-        return fit_penalties(rows, fit_scaler(rows, names), [penalty])[0]
+def fit_classifiers(
+    examples: DataFrame, names: Sequence[str], penalties: Sequence[float] = (DEFAULT_PENALTY,)
+) -> list[Fit]:
+    """Standardize the examples over themselves and fit each penalty to all of them."""
+    with in_blocks(examples.select("label", "features")) as blocks:
+        return fit_penalties(blocks, fit_scaler_to_blocks(blocks, names), penalties)
 
 
 def fit_penalties(
-    examples: DataFrame,
+    examples: Blocks,
     scaler: Scaler,
     penalties: Sequence[float],
+    *,
+    solver: str = "auto",
     start: Classifier | None = None,
 ) -> list[Fit]:
-    """One fit per penalty to unscaled examples, which the caller should have cached.
+    """One fit per penalty to the examples as the scaler standardizes them.
 
     `start` is a classifier with the same scaler that is expected to lie near the optimum.
     """
     require_penalties(penalties)
-    if len(scaler.names) > MAX_NEWTON_FEATURES:
-        return fit_with_spark_ml(examples, scaler, penalties)
+    if solver not in SOLVERS:
+        raise ValueError(f"the solver must be one of {', '.join(SOLVERS)}, not {solver!r}")
+    if solver == "spark-ml" or (solver == "auto" and len(scaler.names) > MAX_NEWTON_FEATURES):
+        return _fit_with_spark_ml(examples.select("label", "features"), scaler, penalties)
     origin = np.zeros(len(scaler.names) + 1) if start is None else point_of(start)
-    return [
-        Fit(model_at(origin, scaler, descent.penalty), 0, None, 0)
-        if descent.best is None
-        else Fit(
-            model_at(descent.best.point, scaler, descent.penalty),
-            int(descent.best.n_rows),
-            float(descent.objective),
-            descent.iterations,
-        )
-        for descent in descend(examples, scaler, penalties, origin)
-    ]
-
-
-def fit_with_spark_ml(examples: DataFrame, scaler: Scaler, penalties: Sequence[float]) -> list[Fit]:
-    """The same fits by Spark ML's quasi-Newton solver, whose passes are linear in the width."""
-    estimator = LogisticRegression(
-        family="binomial",
-        elasticNetParam=1.0,
-        standardization=False,
-        tol=TOLERANCE,
-        maxIter=MAX_ITERATIONS,
-    )
-    vectors = standardize(examples, scaler).select(
-        "label", array_to_vector("scaled_features").alias("features")
-    )
-    fits = []
-    with cached(vectors):
-        n_rows = vectors.count()
-        for penalty in penalties:
-            fitted = estimator.fit(vectors, {estimator.regParam: penalty})
-            model = model_at(np.r_[fitted.intercept, fitted.coefficients.toArray()], scaler, penalty)
-            history = fitted.summary.objectiveHistory
-            fits.append(Fit(model, n_rows, history[-1], len(history) - 1))
-    return fits
+    descents = [Descent(penalty, origin, TOLERANCE) for penalty in penalties]
+    descend(examples, scaler, descents)
+    return [_as_fit(descent, scaler) for descent in descents]
 
 
 def descend(
-    examples: DataFrame,
+    examples: Blocks,
     scaler: Scaler,
-    penalties: Sequence[float],
-    origin: np.ndarray,
+    descents: Sequence[Descent],
     earlier_rows: LocalLoss | None = None,
-) -> list[Descent]:
-    """Run Newton steps for all penalties together, with one pass over the examples for each step.
+) -> None:
+    """Advance the descents together until they converge, with one pass for each Newton step.
 
     `earlier_rows` stands in for rows that count towards the loss but are not read again.
     """
-    rows = examples.select("label", "features")
-    descents = [Descent(penalty, origin, TOLERANCE) for penalty in penalties]
-    per_pass = max(1, _MAX_SUMMARY_SIZE // len(origin) ** 2)
+    per_pass = max(1, _MAX_SUMMARY_SIZE // (len(scaler.names) + 1) ** 2)
     for _ in range(MAX_ITERATIONS):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:
-            break
+            return
         for group in batched(moving, per_pass):
-            losses = local_losses(rows, scaler, [descent.trial for descent in group])
+            losses = local_losses(examples, scaler, [descent.trial for descent in group])
             if not losses:
-                return descents
+                return
             for descent, loss in zip(group, losses):
                 descent.advance(loss if earlier_rows is None else loss.plus(earlier_rows))
     for descent in descents:
         if not descent.converged:
             logger.warning("the fit of penalty %g stopped before it converged", descent.penalty)
-    return descents
 
 
-def local_losses(examples: DataFrame, scaler: Scaler, points: Sequence[np.ndarray]) -> list[LocalLoss]:
+def local_losses(examples: Blocks, scaler: Scaler, points: Sequence[np.ndarray]) -> list[LocalLoss]:
     """The examples' loss around each point, from one pass; empty if there are no examples."""
     distinct, places = np.unique(points, axis=0, return_inverse=True)
-    totals = reduce_batches(examples, partial(_loss_sums, scaler=scaler, points=distinct))
+    totals = examples.reduce(partial(_loss_sums, scaler=scaler, points=distinct), add_sums)
     if totals is None:
         return []
-    size = distinct.shape[1]
+    n_rows, losses, gradients, hessians = totals
     return [
-        LocalLoss(point, sums[0], sums[1], sums[2 : size + 2], sums[size + 2 :].reshape(size, size))
-        for point, sums in zip(points, totals.reshape(len(distinct), -1)[places.ravel()])
+        LocalLoss(point, float(n_rows), losses[place], gradients[place], hessians[place])
+        for point, place in zip(points, places.ravel())
     ]
 
 
+def margins(examples: Blocks, models: Sequence[Classifier], keep: Sequence[str]) -> DataFrame:
+    """Per example and model: `keep`, the `model_no` and its `margin`. All share one scaler."""
+    scaler, points = scaler_of(models[0]), np.array([point_of(model) for model in models])
+
+    def score_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        # Unlike a blocked matrix product, einsum rounds every row alike, so equal rows tie.
+        values = np.einsum("kj,ij->ki", points, _design_matrix(block, scaler))
+        model_nos, row_nos = np.indices(values.shape).reshape(2, -1)
+        rows = block.select(keep).take(row_nos).append_column("model_no", model_nos)
+        return rows.append_column("margin", values.ravel())
+
+    kept = StructType([examples.schema[name] for name in keep])
+    return examples.map(score_block, kept.add("model_no", "long").add("margin", "double"))
+
+
 def require_penalties(penalties: Sequence[float]) -> None:
     """Refuse an empty grid, and penalties that are negative or not finite."""
     if not penalties or not all(0 <= penalty < np.inf for penalty in penalties):
@@ -176,19 +165,52 @@ def model_at(point: np.ndarray, scaler: Scaler, penalty: float, model_id: int =
     return Classifier(intercept, terms, float(penalty), model_id)
 
 
-def design_matrix(batch: pa.RecordBatch, scaler: Scaler) -> np.ndarray:
-    """A column of ones for the intercept, then the batch's standardized features."""
+def _as_fit(descent: Descent, scaler: Scaler) -> Fit:
+    if descent.best is None:
+        return Fit(model_at(descent.trial, scaler, descent.penalty))
+    model = model_at(descent.best.point, scaler, descent.penalty)
+    return Fit(model, int(descent.best.n_rows), float(descent.objective), descent.iterations)
+
+
+def _fit_with_spark_ml(examples: DataFrame, scaler: Scaler, penalties: Sequence[float]) -> list[Fit]:
+    estimator = LogisticRegression(
+        family="binomial",
+        elasticNetParam=1.0,
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
+    )
+    vectors = standardize(examples, scaler).select(
+        "label", array_to_vector("scaled_features").alias("features")
+    )
+
+    def fit(penalty: float, n_rows: int) -> Fit:
+        if not n_rows:
+            return Fit(model_at(np.zeros(len(scaler.names) + 1), scaler, penalty))
+        fitted = estimator.fit(vectors, {estimator.regParam: penalty})
+        point = np.r_[fitted.intercept, fitted.coefficients.toArray()]
+        history = fitted.summary.objectiveHistory
+        return Fit(model_at(point, scaler, penalty), n_rows, history[-1], len(history) - 1)
+
+    with cached(vectors):
+        n_rows = vectors.count()
+        return [fit(penalty, n_rows) for penalty in penalties]
+
+
+def _design_matrix(block: pa.RecordBatch, scaler: Scaler) -> np.ndarray:
+    """A column of ones for the intercept, then the block's standardized features."""
     deviations = np.array(scaler.deviations)
-    design = np.ones((batch.num_rows, len(deviations) + 1))
-    np.subtract(feature_matrix(batch), scaler.means, out=design[:, 1:])
+    design = np.empty((block.num_rows, len(deviations) + 1))
+    design[:, 0] = 1
+    np.subtract(feature_matrix(block), scaler.means, out=design[:, 1:])
     design *= np.r_[1.0, 1 / np.where(deviations != 0, deviations, np.inf)]
     return design
 
 
-def _loss_sums(batch: pa.RecordBatch, scaler: Scaler, points: np.ndarray) -> np.ndarray:
-    """Per point, the batch's row count and its summed log-loss, gradient and Hessian, flattened."""
-    design = design_matrix(batch, scaler)
-    signs = 2 * batch["label"].to_numpy() - 1
+def _loss_sums(block: pa.RecordBatch, scaler: Scaler, points: np.ndarray) -> Summary:
+    """The block's row count and, at each point, its summed log-loss, gradient and Hessian."""
+    design = _design_matrix(block, scaler)
+    signs = 2 * block["label"].to_numpy() - 1
     agreement = (points @ design.T) * signs
     tail = np.exp(-np.abs(agreement))
     losses = (np.log1p(tail) - np.minimum(agreement, 0)).sum(axis=1)
@@ -202,6 +224,4 @@ def _loss_sums(batch: pa.RecordBatch, scaler: Scaler, points: np.ndarray) -> np.
         for hessian, root_curvature in zip(hessians, root_curvatures):
             weighted = design[chunk] * root_curvature[chunk, None]
             hessian += weighted.T @ weighted
-
-    counts = np.full(len(points), len(design))
-    return np.column_stack([counts, losses, gradients, hessians.reshape(len(points), -1)]).ravel()
+    return len(design), losses, gradients, hessians

@@ -5,63 +5,79 @@ Arrow batches with numpy instead, and the tasks' summaries are merged in a tree.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 # About this many summaries meet in one task, and at most this many are collected.
 FAN_IN = 32
 
-Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the passes in the block; lost parts are recomputed."""
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's equally long `features` arrays as the rows of a matrix."""
-    return batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+Summary = tuple[np.ndarray | float, ...]
+Merge = Callable[[Summary, Summary], Summary]
 
 
 def reduce_batches(
     frame: DataFrame,
-    summarize: Callable[[pa.RecordBatch], np.ndarray],
-    merge: Merge = np.add,
+    summarize: Callable[[pa.RecordBatch], Summary],
+    merge: Merge,
     fan_in: int = FAN_IN,
-) -> np.ndarray | None:
-    """The merge of the flat float summaries of all the frame's batches; None if it has no rows."""
+) -> Summary | None:
+    """The merge of the summaries of all the frame's batches; None if it has no rows."""
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged_row((summarize(batch) for batch in batches if batch.num_rows), merge)
+        return _merged_row(map(summarize, filter(len, batches)), merge)
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (cell for batch in batches for cell in batch["summary"])
-        return _merged_row((np.frombuffer(cell.as_py()) for cell in cells), merge)
+        return _merged_row((pickle.loads(cell.as_py()) for cell in cells), merge)
 
     summaries = frame.mapInArrow(summarize_partition, "summary binary")
     n_summaries = frame.rdd.getNumPartitions()
     while n_summaries > fan_in:
         n_summaries = math.ceil(n_summaries / fan_in)
         summaries = summaries.repartition(n_summaries).mapInArrow(merge_partition, "summary binary")
-    collected = [np.frombuffer(row.summary) for row in summaries.collect()]
+    collected = [pickle.loads(row.summary) for row in summaries.collect()]
     return reduce(merge, collected) if collected else None
 
 
-def _merged_row(summaries: Iterable[np.ndarray], merge: Merge) -> Iterator[pa.RecordBatch]:
+def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch's equally long `features` arrays as the rows of a matrix; null becomes NaN."""
+    return batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def add_sums(first: Summary, second: Summary) -> Summary:
+    """The merge of summaries that consist of sums."""
+    return tuple(map(np.add, first, second))
+
+
+def batch_moments(batch: pa.RecordBatch, *, pairs: bool = False) -> Summary:
+    """The row count, and the features' means and centred squares; with `pairs`, cross products."""
+    values = feature_matrix(batch)
+    # Measured from the first row, a constant feature is exactly 0 and picks up no rounding.
+    offsets = values - values[0]
+    mean_offset = offsets.mean(axis=0)
+    offsets -= mean_offset
+    products = offsets.T @ offsets if pairs else np.einsum("ij,ij->j", offsets, offsets)
+    return len(values), values[0] + mean_offset, products
+
+
+def add_moments(first: Summary, second: Summary) -> Summary:
+    """The merge of two `batch_moments`, by the update of Chan, Golub and LeVeque (1979)."""
+    (n_first, mean_first, products_first), (n_second, mean_second, products_second) = first, second
+    n_rows = n_first + n_second
+    gap = mean_second - mean_first
+    between = np.outer(gap, gap) if products_first.ndim == 2 else gap**2
+    products = products_first + products_second + between * (n_first * n_second / n_rows)
+    return n_rows, mean_first + gap * (n_second / n_rows), products
+
+
+def _merged_row(summaries: Iterable[Summary], merge: Merge) -> Iterator[pa.RecordBatch]:
     total = None
     for summary in summaries:
         total = summary if total is None else merge(total, summary)
     if total is not None:
-        yield pa.record_batch({"summary": [total.tobytes()]})
+        yield pa.record_batch({"summary": [pickle.dumps(total)]})

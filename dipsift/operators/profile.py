@@ -6,7 +6,7 @@ compared exactly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dipsift.catalog import CANDIDATE, CLASS, CONFIRMED, FALSE_POSITIVE, KEY, STAR
@@ -14,13 +14,14 @@ from dipsift.functions.labels import has_class
 from dipsift.functions.sql import array_of, as_double, column, double_literal, quoted, sum_of
 from dipsift.operators.columns import (
     melt,
+    melt_array,
     name_of_column,
     numeric_columns,
     one_row_per_column,
     summarize_columns,
     text_columns,
 )
-from dipsift.operators.joins import salted_join
+from dipsift.operators.joins import lookup_join
 
 # 2^14 registers give a relative standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -28,10 +29,18 @@ _DISTINCT_SKETCH_BITS = 14
 # A sketch of this size misplaces a rank by less than 0.04% in 99 cases out of 100.
 _QUANTILE_SKETCH_SIZE = 8192
 
+_MERGE_GROUPS = 4096
+
 
 def first_rows(frame: DataFrame, n_rows: int = 5, key: str = KEY) -> DataFrame:
-    """The rows with the smallest keys."""
-    return frame.orderBy(key).limit(n_rows)
+    """The rows with the smallest keys, null first.
+
+    The key column alone says which keys those are, so the scan of the other columns can skip
+    nearly all of a Parquet table.
+    """
+    smallest = [value for (value,) in frame.select(key).orderBy(key).take(n_rows)]
+    is_wanted = F.col(key).isin([value for value in smallest if value is not None])
+    return frame.where(is_wanted | F.col(key).isNull()).orderBy(key).limit(n_rows)
 
 
 def shape_and_schema(frame: DataFrame) -> DataFrame:
@@ -146,10 +155,10 @@ def cardinalities(frame: DataFrame) -> DataFrame:
 
 def approx_cardinalities(frame: DataFrame) -> DataFrame:
     """An estimate of every column's number of distinct values that shuffles only sketches."""
-    hashes = melt(frame, (f"xxhash64({quoted(name)})" for name in frame.columns), "bigint")
-    sketch = F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS)
-    estimates = hashes.groupBy("column_no").agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("n_distinct")
+    hashes = [f"xxhash64({quoted(name)})" for name in frame.columns]
+    estimates = _sketches(frame, hashes, "hll_sketch_agg", _DISTINCT_SKETCH_BITS).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("value")).alias("n_distinct"),
     )
     named = one_row_per_column(estimates, frame.columns, counts=["n_rows", "n_distinct"])
     return named.drop("column_no")
@@ -158,18 +167,17 @@ def approx_cardinalities(frame: DataFrame) -> DataFrame:
 def approx_quantiles(
     frame: DataFrame, features: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Per feature and percent, a value whose rank is within 0.1% of it; null and NaN are skipped."""
-    sketches = (
-        _nan_as_null(melt(frame, map(as_double, features)))
-        .where("value IS NOT NULL")
-        .groupBy("column_no")
-        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    """Per feature and percent, a value whose rank is within 0.1% of it, skipping null and NaN."""
+    numbers = [f"nanvl({as_double(name)}, NULL)" for name in features]
+    sketches = _sketches(frame, numbers, "kll_sketch_agg_double", _QUANTILE_SKETCH_SIZE).agg(
+        F.kll_merge_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    n_values = F.kll_sketch_get_n_double("sketch")
     ranks = array_of(double_literal(percent / 100) for percent in percents)
     summary = sketches.select(
         "column_no",
-        F.kll_sketch_get_n_double("sketch").alias("n_values"),
-        F.kll_sketch_get_quantile_double("sketch", ranks).alias("quantiles"),
+        n_values.alias("n_values"),
+        F.when(n_values > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("quantiles"),
     )
     return (
         one_row_per_column(summary, features, "feature", counts=["n_values"])
@@ -202,7 +210,7 @@ def repeated_keys(frame: DataFrame) -> DataFrame:
     """
     repeated = frame.groupBy(KEY).count().where("count > 1").select(KEY)
     versions = (
-        salted_join(frame, repeated, KEY, "semi")
+        lookup_join(frame, repeated, KEY, "semi")
         .groupBy(*map(column, frame.columns))
         .agg(F.count("*").alias("_copies"))
     )
@@ -217,6 +225,24 @@ def repeated_keys(frame: DataFrame) -> DataFrame:
     return keys.withColumn("n_joined", F.try_multiply("n_rows", "n_rows"))
 
 
+def _sketches(frame: DataFrame, values: Sequence[str], aggregate: str, size: int) -> GroupedData:
+    """Partial sketches of each SQL expression as `value`, grouped by `column_no` for their merge.
+
+    Sketches are large, so those of the many tasks are first merged in `_MERGE_GROUPS` groups.
+    """
+    names = [f"value_{place}" for place in range(len(values))]
+    partial = (
+        frame.selectExpr(*values, f"spark_partition_id() % {_MERGE_GROUPS}")
+        .toDF(*names, "merge_group")
+        .groupBy("merge_group")
+        .agg(
+            F.count("*").alias("n_rows"),
+            array_of((f"{aggregate}({name}, {size})" for name in names), "binary").alias("sketches"),
+        )
+    )
+    return melt_array(partial, "sketches").groupBy("column_no")
+
+
 def _nan_as_null(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", F.expr("nanvl(value, NULL)"))
 

@@ -4,11 +4,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipsift.functions.sql import array_of, as_double, double_literal
-from dipsift.operators.columns import melt, name_of_column, one_row_per_column
+from dipsift.operators.blocks import Blocks
+from dipsift.operators.columns import melt, melt_array, name_of_column, one_row_per_column
+from dipsift.operators.partials import add_moments, batch_moments
+
+# Constancy is judged by the extremes, so rounding can't give a constant a tiny deviation.
+_DEVIATION = "if(min_value < max_value, sqrt(squares / (n_rows - 1)), 0D) AS stddev"
 
 
 @dataclass(frozen=True)
@@ -19,6 +25,11 @@ class Scaler:
     means: tuple[float, ...]
     deviations: tuple[float, ...]
 
+    def __post_init__(self) -> None:
+        unusable = [name for name, mean in zip(self.names, self.means) if not math.isfinite(mean)]
+        if unusable:
+            raise ValueError(f"features hold null, NaN or infinite values: {', '.join(unusable)}")
+
     def limited_to(self, names: Sequence[str]) -> "Scaler":
         """The scaler that turns all other features into 0, so that no fit can use them."""
         kept = (old if name in names else 0.0 for name, old in zip(self.names, self.deviations))
@@ -27,9 +38,9 @@ class Scaler:
 
 def feature_moments(examples: DataFrame) -> DataFrame:
     """Per position in `features`: row count, mean, summed squared distance from it, and extremes."""
-    cells = examples.select(F.posexplode("features").alias("column_no", "value"))
     return (
-        cells.withColumn("value", F.expr("coalesce(value, double('NaN'))"))
+        melt_array(examples.select("features"), "features")
+        .withColumn("value", F.expr("coalesce(value, double('NaN'))"))
         .groupBy("column_no")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -59,29 +70,30 @@ def merge_moments(moments: DataFrame) -> DataFrame:
 
 
 def scaler_table(moments: DataFrame, names: Sequence[str]) -> DataFrame:
-    """From moments to one row per feature with its mean, sample deviation and constancy.
-
-    Constancy is judged by the extremes, so rounding can't give a constant a tiny deviation.
-    """
+    """From moments to one row per feature with its mean, sample deviation and constancy."""
     return one_row_per_column(moments, names, "feature", counts=["n_rows"]).selectExpr(
         "feature",
         "column_no AS feature_no",
         "n_rows",
         "mean",
-        "if(min_value < max_value, sqrt(squares / (n_rows - 1)), 0D) AS stddev",
+        _DEVIATION,
         "coalesce(min_value = max_value, false) AS is_constant",
     )
 
 
 def fit_scaler(examples: DataFrame, names: Sequence[str]) -> Scaler:
     """The scaler of the examples' features, refusing those that hold null, NaN or infinity."""
-    table = scaler_table(feature_moments(examples), names)
-    rows = sorted(table.collect(), key=lambda row: row.feature_no)
-    means = tuple(row.mean if row.n_rows else 0.0 for row in rows)
-    unusable = [name for name, mean in zip(names, means) if not math.isfinite(mean)]
-    if unusable:
-        raise ValueError(f"features hold null, NaN or infinite values: {', '.join(unusable)}")
-    return Scaler(tuple(names), means, tuple(row.stddev for row in rows))
+    found = feature_moments(examples).selectExpr("column_no", "mean", _DEVIATION).collect()
+    _, means, deviations = zip(*(sorted(found) or [(0, 0.0, 0.0)] * len(names)))
+    return Scaler(tuple(names), means, deviations)
+
+
+def fit_scaler_to_blocks(examples: Blocks, names: Sequence[str]) -> Scaler:
+    """`fit_scaler` for examples that are cached for a fit."""
+    zeros = np.zeros(len(names))
+    n_rows, means, squares = examples.reduce(batch_moments, add_moments) or (0, zeros, zeros)
+    deviations = np.sqrt(squares / max(n_rows - 1, 1))
+    return Scaler(tuple(names), tuple(means.tolist()), tuple(deviations.tolist()))
 
 
 def standardize(examples: DataFrame, scaler: Scaler) -> DataFrame:

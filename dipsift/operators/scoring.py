@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dipsift.catalog import KEY
 from dipsift.classifier import Classifier, Term
 from dipsift.functions.labels import prediction, probability
-from dipsift.functions.sql import double_literal, quoted, sum_of, zero_filled
+from dipsift.functions.sql import array_of, double_literal, quoted, sum_of, zero_filled
+from dipsift.operators.columns import melt
 
 
 def filled_inputs(frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str]) -> DataFrame:
@@ -25,8 +26,8 @@ def effect_of(term: Term) -> str:
     """A term's part of the margin, as SQL over `filled_inputs`."""
     if not (term.spread and term.weight):
         return "0D"
-    centre, spread, weight = map(double_literal, (term.centre, term.spread, term.weight))
-    return f"{weight} * ({quoted(term.feature)} - {centre}) / {spread}"
+    centre, slope = double_literal(term.centre), double_literal(term.weight / term.spread)
+    return f"({quoted(term.feature)} - {centre}) * {slope}"
 
 
 def margin_of(model: Classifier) -> str:
@@ -38,23 +39,36 @@ def margin_of(model: Classifier) -> str:
     return sum_of([double_literal(model.intercept), *effects])
 
 
-def score(frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """One row per input row and model: `keep`, `model_id`, `margin`, `probability`, `prediction`."""
-    margins = [F.expr(margin_of(model)).alias(str(model.model_id)) for model in models]
-    scored = filled_inputs(frame, models, keep).unpivot(list(keep), margins, "model_id", "margin")
+def score(frame: DataFrame, model: Classifier, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    """Every row's `keep` columns, the `model_id`, and its `margin`, `probability`, `prediction`."""
+    margins = filled_inputs(frame, [model], keep).selectExpr(
+        *keep, f"{model.model_id}L AS model_id", f"{margin_of(model)} AS margin"
+    )
+    return with_predictions(margins)
+
+
+def score_each(
+    frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """The `score` rows of several models, from one pass."""
+    margins = melt(filled_inputs(frame, models, keep), map(margin_of, models), keep=keep)
+    model_id = array_of((f"{model.model_id}L" for model in models), "bigint")[F.col("column_no")]
+    return with_predictions(
+        margins.select(*keep, model_id.alias("model_id"), F.col("value").alias("margin"))
+    )
+
+
+def with_predictions(margins: DataFrame) -> DataFrame:
+    """Add the `probability` and the `prediction` that follow from `margin`."""
     margin = F.col("margin")
-    return scored.withColumns(
-        {
-            "model_id": F.col("model_id").cast("bigint"),
-            "probability": probability(margin),
-            "prediction": prediction(margin),
-        }
+    return margins.withColumns(
+        {"probability": probability(margin), "prediction": prediction(margin)}
     )
 
 
 def likeliest_planets(frame: DataFrame, model: Classifier, top: int = 100) -> DataFrame:
     """The `top` objects with the lowest margin, each counted once at its lowest."""
-    lowest = score(frame, [model]).groupBy(KEY).agg(F.min("margin").alias("margin"))
+    lowest = score(frame, model).groupBy(KEY).agg(F.min("margin").alias("margin"))
     return (
         lowest.orderBy("margin", KEY)
         .limit(top)

@@ -1,20 +1,19 @@
 """Choosing the L1 penalty, and the features, by how they do on held-out rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipsift.catalog import KEY
 from dipsift.functions.labels import prediction
+from dipsift.operators.blocks import Blocks, in_blocks
 from dipsift.operators.features import assemble
-from dipsift.operators.logistic import DEFAULT_PENALTY, Fit, design_matrix, fit_penalties, point_of
-from dipsift.operators.partials import cached
+from dipsift.operators.logistic import DEFAULT_PENALTY, Fit, fit_penalties, margins
 from dipsift.operators.roc import exact_areas
-from dipsift.operators.scaling import Scaler, fit_scaler
-from dipsift.operators.splits import FIT, TEST, TRAIN, VALIDATION, hash_split, rows_on
+from dipsift.operators.scaling import Scaler, fit_scaler_to_blocks
+from dipsift.operators.splits import FIT, TEST, TRAIN, VALIDATION, hash_split
 from dipsift.sources.literal import literal_table
 
 
@@ -32,11 +31,14 @@ class Search:
         return max(range(len(self.areas)), key=lambda place: self.areas[place] or 0.0)
 
 
-def search_penalties(examples: DataFrame, scaler: Scaler, penalties: Sequence[float]) -> Search:
+def search_penalties(
+    examples: Blocks, scaler: Scaler, penalties: Sequence[float], solver: str = "auto"
+) -> Search:
     """Fit every penalty on the side 'fit' of split examples and score it on 'validation'."""
-    fits = fit_penalties(rows_on(examples, FIT), scaler, penalties)
-    margins = _margins(rows_on(examples, VALIDATION), scaler, fits)
-    curves = sorted(exact_areas(margins).collect(), key=lambda row: row.curve)
+    fits = fit_penalties(examples.on(FIT), scaler, penalties, solver=solver)
+    scores = margins(examples.on(VALIDATION), [fit.model for fit in fits], keep=["label"])
+    areas = exact_areas(scores.selectExpr("model_no AS curve", "margin AS score", "label"))
+    curves = sorted(areas.collect(), key=lambda row: row.curve)
     if not curves:
         return Search(fits, [None] * len(fits), 0)
     return Search(fits, [row.auc for row in curves], curves[0].n_positive + curves[0].n_negative)
@@ -47,19 +49,20 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Per named set of features, the test accuracy of a fit to the training rows, split by key."""
     names = list(dict.fromkeys(name for features in feature_sets.values() for name in features))
-    with cached(hash_split(assemble(frame, names))) as examples:
-        scaler = fit_scaler(examples, names)
-        training = rows_on(examples, TRAIN)
+    with in_blocks(hash_split(assemble(frame, names)).drop(KEY)) as examples:
+        scaler = fit_scaler_to_blocks(examples, names)
+        training = examples.on(TRAIN)
         fits = [
             fit_penalties(training, scaler.limited_to(features), [penalty])[0]
             for features in feature_sets.values()
         ]
+        is_correct = prediction(F.col("margin")) == F.col("label")
         outcomes = (
-            _margins(rows_on(examples, TEST), scaler, fits)
-            .groupBy("curve")
-            .agg(F.count("*"), F.avg((prediction(F.col("score")) == F.col("label")).cast("double")))
+            margins(examples.on(TEST), [fit.model for fit in fits], keep=["label"])
+            .groupBy("model_no")
+            .agg(F.count("*"), F.avg(is_correct.cast("double")))
         )
-        tested = {curve: (n_test, accuracy) for curve, n_test, accuracy in outcomes.collect()}
+        tested = {place: (n_test, accuracy) for place, n_test, accuracy in outcomes.collect()}
     return literal_table(
         frame.sparkSession,
         [
@@ -68,23 +71,3 @@ def compare_feature_sets(
         ],
         "feature_set string, n_features int, n_train bigint, n_test bigint, accuracy double",
     )
-
-
-def _margins(examples: DataFrame, scaler: Scaler, fits: Sequence[Fit]) -> DataFrame:
-    """Every fit's margin on every example, as one curve of scores per fit."""
-    points = np.array([point_of(fit.model) for fit in fits])
-
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            # Unlike a blocked matrix product, einsum rounds every row alike, so equal rows tie.
-            margins = np.einsum("kj,ij->ki", points, design_matrix(batch, scaler))
-            yield pa.record_batch(
-                {
-                    "curve": np.repeat(np.arange(len(points)), batch.num_rows),
-                    "score": margins.ravel(),
-                    "label": np.tile(batch["label"].to_numpy(), len(points)),
-                }
-            )
-
-    rows = examples.select("label", "features")
-    return rows.mapInArrow(score_partition, "curve bigint, score double, label double")

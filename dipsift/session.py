@@ -1,17 +1,37 @@
-"""Session settings that suit wide tables."""
+"""Session settings that suit wide tables, and caching for the length of a job."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark fuses a stage into one Java method. Over some fifty columns that method is so long that the
+# JVM compiles it late or never. Beyond these limits Spark emits short methods instead, which run
+# several times faster; the narrow steps of the same stage are still fused.
 WIDE_TABLE_DEFAULTS = {
-    # The JVM never compiles methods above 8000 bytes, and a fused stage over some fifty columns
-    # is that long. With this limit Spark splits such code instead, which runs several times faster.
+    "spark.sql.codegen.maxFields": "30",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Apply `WIDE_TABLE_DEFAULTS` where the session has no value of its own; results don't change."""
+    """Apply the `WIDE_TABLE_DEFAULTS` that the session doesn't set itself. No result changes."""
     for key, value in WIDE_TABLE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the passes in the block; lost parts are recomputed.
+
+    A frame that was cached before stays so.
+    """
+    was_cached = frame.storageLevel != StorageLevel.NONE
+    try:
+        yield frame if was_cached else frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    finally:
+        if not was_cached:
+            frame.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as
-from dipsift.functions.sql import column, quoted
+from dipsift.functions.sql import quoted, text_literal
 from dipsift.operators.columns import melt, one_row_per_column
 
 REMARK = "#"
@@ -45,14 +45,21 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_trusted(
-    spark: SparkSession, path: str, schema: StructType | str, *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read files whose fields are known to fit the schema, such as those of `write_csv`."""
-    return _reader(spark, multiline).schema(schema).csv(path)
+    """Read machine-written files, such as those of `write_csv`, with Spark's own lenient parsers.
+
+    Without a schema, Spark infers the types from all records, which takes a pass of its own.
+    """
+    return _reader(spark, multiline).csv(path, schema, inferSchema=schema is None)
 
 
 def read_inferred(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read files with the types that `infer_types` finds, which takes one pass of its own."""
+    """Read untrusted files with the types that `infer_types` finds in a pass of its own."""
     types = sorted(infer_types(read_fields(spark, path, multiline=multiline)).collect())
     schema = ", ".join(f"{quoted(row.column_name)} {row.inferred_type}" for row in types)
     return read_trusted(spark, path, schema, multiline=multiline)
@@ -62,11 +69,9 @@ def infer_types(fields: DataFrame) -> DataFrame:
     """Per text column, the first of int, bigint, double, date and string that fits all values."""
     found = (
         melt(fields, map(quoted, fields.columns), "string")
+        .withColumn("type_bits", F.expr(fitting_types("value")))
         .groupBy("column_no")
-        .agg(
-            F.expr(f"bit_and({fitting_types('value')})").alias("type_bits"),
-            F.count("value").alias("n_values"),
-        )
+        .agg(F.bit_and("type_bits").alias("type_bits"), F.count("value").alias("n_values"))
     )
     return one_row_per_column(found, fields.columns, counts=["n_values"]).selectExpr(
         "column_no", "column_name", f"{narrowest_type('type_bits')} AS inferred_type", "n_values"
@@ -107,25 +112,28 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, key: str) -
     return records.withColumn("defect", defect).drop("fields")
 
 
-def write_csv(frame: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Replace the folder by CSV files with headers. Only empty text changes: it reads back as null.
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Replace the folder by CSV files with headers. Only empty text changes: it becomes null."""
+    options = {**_WRITE_OPTIONS, "header": True, "maxRecordsPerFile": ROWS_PER_FILE}
+    frame.write.options(**options).csv(path, mode="overwrite")
 
-    One file needs one writing task. With `single_file` the lines are still computed and formatted
-    in parallel, and that task only appends them.
+
+def write_single_csv(frame: DataFrame, path: str) -> None:
+    """Like `write_csv`, but the folder holds one file, for tools that cannot read several.
+
+    One file needs one writing task. The lines are still computed and formatted in parallel, and
+    that task only appends them.
     """
-    if not single_file:
-        options = {**_WRITE_OPTIONS, "header": True, "maxRecordsPerFile": ROWS_PER_FILE}
-        frame.write.options(**options).csv(path, mode="overwrite")
-        return
-
-    def as_lines(rows: DataFrame, fields, place: int) -> DataFrame:
-        text = F.to_csv(F.struct(*fields), _WRITE_OPTIONS)
-        return rows.select(F.lit(place).alias("place"), text.alias("line"))
-
-    header = as_lines(frame.sparkSession.range(0, 1, 1, 1), map(F.lit, frame.columns), 0)
-    lines = header.union(as_lines(frame, map(column, frame.columns), 1))
-    in_order = lines.repartition(1).sortWithinPartitions("place").select("line")
-    in_order.write.mode("overwrite").text(path)
+    header, record = (
+        F.to_csv(F.expr(f"struct({', '.join(map(spell, frame.columns))})"), _WRITE_OPTIONS)
+        for spell in (text_literal, quoted)
+    )
+    # The header goes before whichever line comes first; the null line stands in if there is none.
+    null_line = frame.sparkSession.sql("SELECT string(NULL)")
+    lines = frame.select(record.alias("line")).union(null_line).repartition(1)
+    is_first = F.monotonically_increasing_id() == 0
+    text = F.when(is_first, F.concat_ws("\n", header, "line")).otherwise(F.col("line"))
+    lines.select(text.alias("line")).dropna().write.mode("overwrite").text(path)
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipsift.session import tune_for_wide_tables
-from dipsift.sources.csv import read_inferred, read_trusted, write_csv
+from dipsift.sources.csv import read_inferred, read_trusted, write_csv, write_single_csv
 from dipsift.sources.folders import is_complete
 
 FORMATS = ("csv", "parquet")
@@ -37,13 +37,21 @@ def require_format(file_format: str) -> None:
 
 
 def read_table(
-    spark: SparkSession, file_format: str, path: str, *, multiline: bool = False
+    spark: SparkSession,
+    file_format: str,
+    path: str,
+    *,
+    multiline: bool = False,
+    trusted: bool = False,
 ) -> DataFrame:
-    """A Parquet table, or CSV files with inferred types."""
+    """A Parquet table, or CSV files with types inferred from all records.
+
+    `multiline` and `trusted` say how to read CSV; see `read_fields` and `read_trusted`.
+    """
     require_format(file_format)
-    if file_format == "csv":
-        return read_inferred(spark, path, multiline=multiline)
-    return spark.read.parquet(path)
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    return (read_trusted if trusted else read_inferred)(spark, path, multiline=multiline)
 
 
 def write_table(
@@ -52,7 +60,7 @@ def write_table(
     """Replace whatever an earlier run left at the path, finished or not."""
     require_format(file_format)
     if file_format == "csv":
-        write_csv(frame, path, single_file=single_file)
+        (write_single_csv if single_file else write_csv)(frame, path)
     else:
         (frame.repartition(1) if single_file else frame).write.parquet(path, mode="overwrite")
 
