@@ -16,9 +16,9 @@ from dipsift.operators.cleaning import (
 )
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.features import feature_columns
-from dipsift.operators.labels import attach_labels, split_labels
-from dipsift.operators.partials import cached
+from dipsift.operators.labels import rejoin_labels
 from dipsift.plans.inspection import Inspection, inspect_catalog
+from dipsift.session import cached
 from dipsift.sources.csv import read_trusted
 from dipsift.sources.folders import require_apart
 from dipsift.sources.tables import read_table, require_format, write_table
@@ -51,7 +51,7 @@ def clean(catalog: DataFrame, *, rejoin: bool = True) -> DataFrame:
     _require_columns(varying.columns, "constant")
     filled = fill_numeric(varying)
     if rejoin:
-        labelled = attach_labels(*split_labels(filled))
+        labelled = rejoin_labels(filled)
     else:
         labelled = keep_columns(filled, [KEY, *feature_columns(filled), CLASS])
     return add_bounds(labelled, [RADIUS_RATIO])

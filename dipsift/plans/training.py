@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import KEY
 from dipsift.classifier import INTERCEPT, Classifier
+from dipsift.operators.blocks import in_blocks
 from dipsift.operators.evaluation import CELLS, confusion_counts
-from dipsift.operators.features import assemble, disassemble, feature_columns
-from dipsift.operators.logistic import fit_penalties, require_penalties
-from dipsift.operators.partials import cached
-from dipsift.operators.scaling import fit_scaler
-from dipsift.operators.scoring import score
-from dipsift.operators.splits import TEST, TRAIN, hash_split, random_split, rows_on, train_or_test
+from dipsift.operators.features import assemble, feature_columns
+from dipsift.operators.logistic import fit_penalties, margins, require_penalties
+from dipsift.operators.scaling import fit_scaler_to_blocks
+from dipsift.operators.scoring import with_predictions
+from dipsift.operators.splits import TEST, TRAIN, hash_split, random_split, train_or_test
 from dipsift.operators.tuning import search_penalties
 from dipsift.sources.folders import require_apart
 from dipsift.sources.grids import read_grid
@@ -108,10 +108,9 @@ def run_training(
     keys = [KEY] if KEY in table.columns else []
     split = hash_split if strict_holdout else random_split
 
-    # The cache also pins the partitioning, so every pass sees the same random sides.
-    with cached(split(assemble(table, names, keys, fill=False))) as examples:
-        training = rows_on(examples, TRAIN)
-        scaler = fit_scaler(training if strict_holdout else examples, names)
+    with in_blocks(split(assemble(table, names, keys, fill=False))) as examples:
+        training = examples.on(TRAIN)
+        scaler = fit_scaler_to_blocks(training if strict_holdout else examples, names)
         search = search_penalties(examples, scaler, grid)
         best = search.fits[search.chosen].model
         (refit,) = fit_penalties(training, scaler, [best.reg_param], start=best)
@@ -119,9 +118,9 @@ def run_training(
         save_model(spark, refit.model, model_path)
         model = load_model(spark, model_path)
 
-        scores = score(disassemble(train_or_test(examples), names), [model], [*keys, "label", "side"])
+        scores = with_predictions(train_or_test(margins(examples, [model], [*keys, "label", "side"])))
         if scores_path:
-            scores = store(scores.drop("model_id"), scores_path)
+            scores = store(scores.drop("model_no"), scores_path)
         counts = _count_outcomes(scores)
     return TrainingReport(grid=grid, validation_areas=search.areas, model=model, **counts)
 

@@ -12,9 +12,7 @@ from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.features import assemble, with_missing_features
 from dipsift.operators.labels import relabel, split_labels
-from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifier, fit_penalties
-from dipsift.operators.partials import cached
-from dipsift.operators.scaling import fit_scaler
+from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers
 from dipsift.operators.scoring import score
 from dipsift.sources.csv import read_checked
 from dipsift.sources.folders import require_apart
@@ -58,8 +56,8 @@ def store_labels_apart(catalog: DataFrame, output_path: str) -> dict[str, DataFr
 
 def classify_undecided(catalog: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Score the undecided objects with a classifier fitted to, and scaled by, all other rows."""
-    fit = fit_classifier(assemble(without_class(catalog), MEASURES), MEASURES, penalty)
-    return score(catalog.where(has_class(CANDIDATE)), [fit.model]).drop("model_id")
+    (fit,) = fit_classifiers(assemble(without_class(catalog), MEASURES), MEASURES, [penalty])
+    return score(catalog.where(has_class(CANDIDATE)), fit.model).drop("model_id")
 
 
 def retrain(
@@ -68,9 +66,9 @@ def retrain(
     """Apply the latest verdicts, refit the classifier and replace the one at `model_path`."""
     spark = catalog.sparkSession
     current = without_class(relabel(keep_columns(catalog, [KEY, CLASS, *MEASURES]), vettings))
-    with cached(assemble(current, MEASURES, keep=())) as examples:
-        (fit,) = fit_penalties(examples, fit_scaler(examples, MEASURES), [penalty])
-        n_positive = examples.where("label = 1").count()
+    examples = assemble(current, MEASURES, keep=())
+    (fit,) = fit_classifiers(examples, MEASURES, [penalty])
+    n_positive = examples.where("label = 1").count()
     if not fit.n_rows:
         raise ValueError("no row is decided; the saved classifier was left as it is")
     save_model(spark, fit.model, model_path)

@@ -18,7 +18,7 @@ MAX_AREA_ERROR = 0.002
 
 def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the newest classifier's score of every catalog row."""
-    scores = score(inputs.catalog(spark, data_dir), [inputs.newest_classifier(spark, data_dir)])
+    scores = score(inputs.catalog(spark, data_dir), inputs.newest_classifier(spark, data_dir))
     return store(scores, work_folder(spark, "scores"))
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dipsift.catalog import FLAGS, MEASURES, VECTOR_FEATURES
 from dipsift.classifier import INTERCEPT
 from dipsift.functions.labels import label
+from dipsift.operators.blocks import in_blocks
 from dipsift.operators.cleaning import without_class
-from dipsift.operators.logistic import fit_classifier, fit_penalties, point_of
-from dipsift.operators.partials import cached
-from dipsift.operators.scaling import fit_scaler
+from dipsift.operators.logistic import fit_classifiers, point_of
+from dipsift.operators.scaling import fit_scaler_to_blocks
 from dipsift.operators.splits import hash_split
 from dipsift.operators.tuning import compare_feature_sets, search_penalties
 from dipsift.plans.upkeep import classify_undecided, retrain
@@ -29,7 +29,7 @@ def penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and coefficients of one fit to all decided rows."""
-    fit = fit_classifier(inputs.examples(spark, data_dir), MEASURES)
+    (fit,) = fit_classifiers(inputs.examples(spark, data_dir), MEASURES)
     coefficients = zip([INTERCEPT, *MEASURES], point_of(fit.model))
     return literal_table(
         spark,
@@ -41,7 +41,7 @@ def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of one fit to the decided stored vectors; position -1 is the intercept."""
     vectors = without_class(inputs.dense_vectors(spark, data_dir)).select(label(), "features")
-    fit = fit_classifier(vectors, VECTOR_FEATURES, VECTOR_PENALTY)
+    (fit,) = fit_classifiers(vectors, VECTOR_FEATURES, [VECTOR_PENALTY])
     coefficients = enumerate(point_of(fit.model), start=-1)
     return literal_table(
         spark,
@@ -52,8 +52,7 @@ def fit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fit per default penalty, showing which measures survive as the penalty grows."""
-    with cached(inputs.examples(spark, data_dir)) as examples:
-        fits = fit_penalties(examples, fit_scaler(examples, MEASURES), DEFAULT_PENALTIES)
+    fits = fit_classifiers(inputs.examples(spark, data_dir), MEASURES, DEFAULT_PENALTIES)
     return literal_table(
         spark,
         [
@@ -75,8 +74,9 @@ def penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every default penalty's fit and validation ROC area, on a split by key."""
-    with cached(hash_split(inputs.examples(spark, data_dir))) as examples:
-        search = search_penalties(examples, fit_scaler(examples, MEASURES), DEFAULT_PENALTIES)
+    with in_blocks(hash_split(inputs.examples(spark, data_dir))) as examples:
+        scaler = fit_scaler_to_blocks(examples, MEASURES)
+        search = search_penalties(examples, scaler, DEFAULT_PENALTIES)
     return literal_table(
         spark,
         [

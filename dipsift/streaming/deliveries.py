@@ -35,7 +35,7 @@ def score_deliveries(deliveries: DataFrame, model: Classifier, output_path: str)
     The stored table itself absorbs the repeats, so no state grows with the number of deliveries.
     A delivery that was scored by several classifiers keeps the score of the greatest model id.
     """
-    scores = score(deliveries, [model], keep=["delivery_id", KEY]).drop("margin")
+    scores = score(deliveries, model, keep=["delivery_id", KEY]).drop("margin")
 
     def one_per_delivery(rows: DataFrame) -> DataFrame:
         latest = (F.max_by(name, "model_id").alias(name) for name in scores.columns[1:])

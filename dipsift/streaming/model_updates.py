@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipsift.classifier import Classifier
+from dipsift.operators.blocks import in_blocks
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.features import assemble
-from dipsift.operators.joins import broadcast_if_small
-from dipsift.operators.logistic import descend, model_at, point_of, scaler_of
-from dipsift.operators.newton import LocalLoss
-from dipsift.operators.partials import cached
+from dipsift.operators.joins import lookup_join
+from dipsift.operators.logistic import TOLERANCE, descend, model_at, point_of, scaler_of
+from dipsift.operators.newton import Descent, LocalLoss
+from dipsift.session import cached
 from dipsift.sources.folders import complete_subfolders, is_complete
 from dipsift.sources.literal import literal_table
 from dipsift.sources.models import MODEL_COLUMNS, model_from_row, model_row
@@ -87,7 +88,9 @@ class _Updater:
     ) -> tuple[Classifier, tuple[int, float, float], LocalLoss]:
         """The next version; the examples' number and mean loss before and after; the new memory."""
         scaler, penalty = scaler_of(self.start), self.start.reg_param
-        (descent,) = descend(examples, scaler, [penalty], memory.point, earlier_rows=memory)
+        descent = Descent(penalty, memory.point, TOLERANCE)
+        with in_blocks(examples) as blocks:
+            descend(blocks, scaler, [descent], earlier_rows=memory)
         n_rows = round(descent.best.n_rows - memory.n_rows)
         before, after = (
             (loss.value - memory.at(loss.point).value) / n_rows
@@ -110,7 +113,7 @@ class _Updater:
         if batch_no == 0:
             return once_each
         earlier = arrivals.read().where(F.col("batch_no") < batch_no)
-        sent_again = earlier.join(broadcast_if_small(ids.distinct()), "delivery_id", "semi")
+        sent_again = lookup_join(earlier, ids.distinct(), "delivery_id", "semi")
         return once_each.join(sent_again, "delivery_id", "anti")
 
     def _last_version(self, before: int) -> tuple[int, LocalLoss]:

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from dipsift.catalog import CLASS, CONFIRMED, FALSE_POSITIVE, KEY
 from dipsift.classifier import Classifier
 from dipsift.functions.labels import label
-from dipsift.operators.joins import broadcast_if_small
+from dipsift.operators.joins import lookup_join
 from dipsift.operators.labels import current_verdicts, verdicts
-from dipsift.operators.partials import cached
 from dipsift.operators.scoring import score
+from dipsift.session import cached
 from dipsift.sources.tables import store_once
 from dipsift.streaming.feeds import for_each_batch
 from dipsift.streaming.running_table import Fold, RunningTable, fold_stream
@@ -38,14 +38,14 @@ def track_confusion(
     and stores the predictions, which later runs keep using. Both sides are counted per object
     before they meet, so a much disputed object is a few rows and no pair is ever formed.
     """
-    by_object = score(catalog, [model]).groupBy(KEY, "prediction").agg(F.count("*").alias("n_rows"))
+    by_object = score(catalog, model).groupBy(KEY, "prediction").agg(F.count("*").alias("n_rows"))
     predictions = store_once(by_object, f"{output_path}/predictions")
     schema = StructType.fromDDL(CONFUSION_COLUMNS)
     table = RunningTable(vettings.sparkSession, output_path, schema, _summing("n_pairs"))
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch.groupBy(KEY, "month_start", "label").count()) as counted:
-            pairs = predictions.join(broadcast_if_small(counted), KEY)
+            pairs = lookup_join(predictions, counted, KEY)
             n_pairs = (F.col("n_rows") * F.col("count")).alias("n_pairs")
             table.merge(pairs.select("month_start", "label", "prediction", n_pairs), batch_no)
 
