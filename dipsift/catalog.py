@@ -78,6 +78,12 @@ def with_errors(measure: str) -> tuple[str, str, str]:
     return measure, f"{measure}_err1", f"{measure}_err2"
 
 
+def bounds_of(measure: str) -> dict[str, tuple[str, str]]:
+    """The names of a measure's two bounds, each with the two columns whose sum it is."""
+    _, upper, lower = with_errors(measure)
+    return {f"{measure}_max": (measure, upper), f"{measure}_min": (measure, lower)}
+
+
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 

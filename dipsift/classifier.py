@@ -8,7 +8,7 @@ INTERCEPT = "(intercept)"
 
 
 class Term(NamedTuple):
-    """One feature's part of the margin: `weight * (value - centre) / spread`, or 0 without spread."""
+    """A feature's part of the margin: `weight * (value - centre) / spread`; 0 without spread."""
 
     feature: str
     centre: float

@@ -8,7 +8,7 @@ from dipsift.catalog import CLASS, FALSE_POSITIVE
 
 def has_class(name: str) -> Column:
     """Whether a row's class is exactly `name`. Never null, so its negation keeps unclassed rows."""
-    return F.col(CLASS).eqNullSafe(name)
+    return F.col(CLASS).cast("string").eqNullSafe(name)
 
 
 def label() -> Column:

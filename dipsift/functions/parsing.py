@@ -43,7 +43,7 @@ def typed_number(text: str) -> str:
 
 
 def fitting_types(text: str) -> str:
-    """A bit set of the types that the text spells; `bit_and` gives those that fit a whole column."""
+    """A bit set of the types that the text spells; `bit_and` gives those of a whole column."""
     as_double = _BITS["double"]
     as_bigint = as_double | _BITS["bigint"]
     as_int = as_bigint | _BITS["int"]

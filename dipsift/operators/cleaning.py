@@ -6,7 +6,7 @@ from itertools import compress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipsift.catalog import BOOKKEEPING, CANDIDATE, with_errors
+from dipsift.catalog import BOOKKEEPING, CANDIDATE, bounds_of
 from dipsift.functions.labels import has_class
 from dipsift.functions.parsing import typed_number
 from dipsift.functions.sql import array_of, as_double, quoted, sum_of
@@ -81,12 +81,13 @@ def add_bounds(frame: DataFrame, measures: Iterable[str]) -> DataFrame:
     text that spells no number.
     """
     texts = text_columns(frame)
-    bounds = {}
-    for measure in measures:
-        value, upper, lower = (
-            typed_number(quoted(name)) if name in texts else as_double(name)
-            for name in with_errors(measure)
-        )
-        bounds[f"{measure}_max"] = F.expr(f"{value} + {upper}")
-        bounds[f"{measure}_min"] = F.expr(f"{value} + {lower}")
+
+    def number(name: str) -> str:
+        return typed_number(quoted(name)) if name in texts else as_double(name)
+
+    bounds = {
+        bound: F.expr(f"{number(value)} + {number(error)}")
+        for measure in measures
+        for bound, (value, error) in bounds_of(measure).items()
+    }
     return frame.withColumns(bounds)

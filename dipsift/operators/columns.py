@@ -80,12 +80,15 @@ def summarize_columns(frame: DataFrame, summarize: Callable[[DataFrame], DataFra
 
 
 def one_row_per_column(
-    summary: DataFrame, names: Sequence[str], as_name: str = "column_name", counts: Sequence[str] = ()
+    summary: DataFrame,
+    names: Sequence[str],
+    as_name: str = "column_name",
+    counts: Sequence[str] = (),
 ) -> DataFrame:
     """Name the rows of a summary by `column_no`, adding those of columns that had no cells.
 
-    Added rows have 0 in `counts` and null elsewhere. The summary holds at most one row per name,
-    which bounds the broadcast.
+    Added rows have 0 in `counts` and null elsewhere.
     """
-    named = literal_table(summary.sparkSession, enumerate(names), f"column_no int, {as_name} string")
-    return named.join(F.broadcast(summary), "column_no", "left").fillna(0, list(counts))
+    columns = f"column_no int, {as_name} string"
+    named = literal_table(summary.sparkSession, enumerate(names), columns)
+    return named.join(summary, "column_no", "left").fillna(0, list(counts))

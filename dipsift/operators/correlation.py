@@ -1,21 +1,20 @@
-"""Pearson correlations of all pairs of features, in one pass and without shuffling rows."""
+"""Pearson correlations between features, in one pass and without shuffling rows."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dipsift.operators.partials import add_moments, batch_moments, reduce_batches
+from dipsift.operators.partials import Summary, feature_matrix, reduce_batches
 from dipsift.sources.literal import literal_table
 
 
 def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per pair of features; the correlation is null if either of them is constant."""
+    """One row for every two features; the correlation is null if either of them is constant."""
     width = len(names)
-    summarize = partial(batch_moments, pairs=True)
-    moments = reduce_batches(examples.select("features"), summarize, add_moments)
+    moments = reduce_batches(examples.select("features"), _cross_moments, _add_cross_moments)
     products = np.zeros((width, width)) if moments is None else moments[-1]
     norms = np.sqrt(np.diag(products))
 
@@ -27,3 +26,22 @@ def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     rows = [(names[a], names[b], correlation(a, b)) for a, b in combinations(range(width), 2)]
     columns = "feature_a string, feature_b string, correlation double"
     return literal_table(examples.sparkSession, rows, columns)
+
+
+def _cross_moments(batch: pa.RecordBatch) -> Summary:
+    """The row count, the features' means and their centred cross products."""
+    values = feature_matrix(batch)
+    # Measured from the first row, a constant feature is exactly 0 and picks up no rounding.
+    offsets = values - values[0]
+    mean_offset = offsets.mean(axis=0)
+    offsets -= mean_offset
+    return len(values), values[0] + mean_offset, offsets.T @ offsets
+
+
+def _add_cross_moments(first: Summary, second: Summary) -> Summary:
+    """The moments of two sets of rows together, by the update of Chan, Golub and LeVeque (1979)."""
+    (n_first, mean_first, products_first), (n_second, mean_second, products_second) = first, second
+    n_rows = n_first + n_second
+    gap = mean_second - mean_first
+    products = products_first + products_second + np.outer(gap, gap) * (n_first * n_second / n_rows)
+    return n_rows, mean_first + gap * (n_second / n_rows), products

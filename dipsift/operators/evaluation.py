@@ -20,6 +20,7 @@ from dipsift.sources.literal import literal_table
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 _LABEL_COUNTS = ["n_positive", "n_negative"]
+_RATES = ["try_divide(tp, tp + fn) AS tpr", "try_divide(fp, fp + tn) AS fpr"]
 _ACCURACY = "try_divide(tn + tp, tn + fp + fn + tp) AS accuracy"
 
 
@@ -71,7 +72,7 @@ def threshold_sweep(frame: DataFrame, model: Classifier) -> DataFrame:
     below = rising.rowsBetween(Window.unboundedPreceding, -1)
     above = rising.rowsBetween(0, Window.unboundedFollowing)
     return (
-        thresholds.join(F.broadcast(counts), "threshold_pct", "left")
+        thresholds.join(counts, "threshold_pct", "left")
         .fillna(0)
         .select(
             "threshold_pct",
@@ -81,7 +82,21 @@ def threshold_sweep(frame: DataFrame, model: Classifier) -> DataFrame:
             F.sum("positives").over(above).alias("tp"),
         )
         .where("threshold_pct > 0")
-        .selectExpr("*", "try_divide(tp, tp + fn) AS tpr", "try_divide(fp, fp + tn) AS fpr", _ACCURACY)
+        .selectExpr("*", *_RATES, _ACCURACY)
+    )
+
+
+def calibration(frame: DataFrame, model: Classifier, n_bands: int = 10) -> DataFrame:
+    """Per equally wide band of probability that holds rows: the predicted and true share of 1s."""
+    band_no = F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1)).cast("int")
+    return (
+        _score_labelled(frame, [model])
+        .groupBy(band_no.alias("band_no"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("label").alias("positive_share"),
+        )
     )
 
 
@@ -107,14 +122,16 @@ def feature_areas(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return one_row_per_column(by_column, features, "feature", _LABEL_COUNTS).drop("column_no")
 
 
-def model_areas(frame: DataFrame, models: Sequence[Classifier], max_error: float = 0.0) -> DataFrame:
+def model_areas(
+    frame: DataFrame, models: Sequence[Classifier], max_error: float = 0.0
+) -> DataFrame:
     """Each model's ROC area: exact, or cheaper and within a positive `max_error`."""
-    scores = _score_labelled(frame, models).selectExpr("model_id AS curve", "margin AS score", "label")
+    margins = _score_labelled(frame, models)
+    scores = margins.selectExpr("model_id AS curve", "margin AS score", "label")
     areas = approx_areas(scores, max_error) if max_error else exact_areas(scores)
-    ids = literal_table(frame.sparkSession, ([model.model_id] for model in models), "model_id bigint")
-    # At most one row per model is broadcast.
-    by_model = F.broadcast(areas.withColumnRenamed("curve", "model_id"))
-    return ids.join(by_model, "model_id", "left").fillna(0, _LABEL_COUNTS)
+    ids = literal_table(frame.sparkSession, ([model.model_id] for model in models), "curve bigint")
+    by_model = ids.join(areas, "curve", "left").withColumnRenamed("curve", "model_id")
+    return by_model.fillna(0, _LABEL_COUNTS)
 
 
 def rank_models(frame: DataFrame, models: Sequence[Classifier]) -> DataFrame:
@@ -158,10 +175,10 @@ def optimality_gaps(frame: DataFrame, model: Classifier) -> DataFrame:
     zero weight, so every violation is 0. Large ones call for retraining.
     """
     inputs = filled_inputs(frame.withColumn("label", label()), [model], keep=["label"])
-    residuals = inputs.withColumn("residual", probability(F.expr(margin_of(model))) - F.col("label"))
+    residual = probability(F.expr(margin_of(model))) - F.col("label")
     scaled = ["1D", *(effect_of(term._replace(weight=1.0)) for term in model.terms)]
     gradients = (
-        melt(residuals, scaled, keep=["residual"])
+        melt(inputs.withColumn("residual", residual), scaled, keep=["residual"])
         .groupBy("column_no")
         .agg(F.expr("avg(residual * value) AS gradient"))
     )

@@ -12,6 +12,8 @@ from dipsift.functions.sql import array_of, as_double, quoted, text_literal, zer
 from dipsift.functions.vectors import dense_vector
 from dipsift.operators.cleaning import constant_columns
 
+_FEATURE_TYPES = (NumericType, BooleanType)
+
 
 def feature_columns(frame: DataFrame) -> list[str]:
     """Every column but the key and the class, in table order."""
@@ -25,8 +27,8 @@ def assemble(
 
     With `fill`, null and NaN become 0; without it they stay, and fitting a scaler refuses them.
     """
-    types = {field.name: field.dataType for field in frame.schema}
-    unusable = [name for name in names if not isinstance(types.get(name), (NumericType, BooleanType))]
+    usable = {field.name for field in frame.schema if isinstance(field.dataType, _FEATURE_TYPES)}
+    unusable = [name for name in names if name not in usable]
     if unusable:
         raise ValueError(f"features must be numeric columns; these are not: {', '.join(unusable)}")
     features = array_of(map(zero_filled if fill else as_double, names))
@@ -35,7 +37,8 @@ def assemble(
 
 def densify(vectors: DataFrame, length: int) -> DataFrame:
     """Add dense `features` to vectors stored as `positions` and `entries`."""
-    return vectors.withColumn("features", dense_vector(F.col("positions"), F.col("entries"), length))
+    features = dense_vector(F.col("positions"), F.col("entries"), length)
+    return vectors.withColumn("features", features)
 
 
 def with_missing_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:

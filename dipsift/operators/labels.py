@@ -85,3 +85,10 @@ def relabel(catalog: DataFrame, vettings: DataFrame) -> DataFrame:
         {"old_disposition": F.col(CLASS), CLASS: F.coalesce("_verdict", CLASS)}
     )
     return keep_columns(relabelled, [*catalog.columns, "old_disposition", "vetting_id"])
+
+
+def count_class_changes(catalog: DataFrame, vettings: DataFrame) -> DataFrame:
+    """Rows per old and new class among those that `relabel` changes; many call for retraining."""
+    relabelled = relabel(catalog.select(KEY, CLASS), vettings)
+    changed = relabelled.where(~F.col(CLASS).eqNullSafe(F.col("old_disposition")))
+    return changed.groupBy("old_disposition", CLASS).agg(F.count("*").alias("n_rows"))

@@ -2,12 +2,12 @@
 
 A fit minimizes the mean log-loss plus the penalty times the summed absolute weights; the intercept
 is not penalized. On a large table the cost is the number of passes. Spark ML needs dozens for each
-penalty. With few features it is cheaper to sum the curvature too: Newton steps then converge in
-about ten passes, and all penalties of a grid share them. Wider tables are left to Spark ML.
+penalty. With few features it is cheaper to sum the curvature too: Newton steps then converge in a
+handful of passes, and all penalties of a grid share them. Wider tables are left to Spark ML.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from dipsift.classifier import Classifier, Term
-from dipsift.operators.blocks import Blocks, in_blocks
 from dipsift.operators.newton import Descent, LocalLoss
-from dipsift.operators.partials import Summary, add_sums, feature_matrix
-from dipsift.operators.scaling import Scaler, fit_scaler_to_blocks, standardize
+from dipsift.operators.partials import Summary, add_sums, feature_matrix, reduce_batches
+from dipsift.operators.scaling import Scaler, fit_scaler, standardize
 from dipsift.session import cached
 
 logger = logging.getLogger(__name__)
@@ -39,8 +37,16 @@ SOLVERS = ("auto", "newton", "spark-ml")
 # The curvature grows with the square of the width; beyond this, 'auto' chooses Spark ML.
 MAX_NEWTON_FEATURES = 500
 
+# Fits to a table of several times this many rows start from their optimum on this many.
+WARM_UP_ROWS = 100_000
+_WARM_UP_TASKS = 8
+_WARM_UP_TOLERANCE = 1e-3
+
+# No standardized feature can earn this penalty back, so its weight stays 0.
+_PROHIBITIVE_PENALTY = 1e9
+
 # A task returns at most this many numbers per pass; a larger grid is split over several passes.
-_MAX_SUMMARY_SIZE = 1_000_000
+_MAX_SUMMARY_SIZE = 500_000
 
 # Rows multiplied at a time, few enough to stay in the processor's cache.
 _CHUNK_ROWS = 1024
@@ -60,19 +66,19 @@ def fit_classifiers(
     examples: DataFrame, names: Sequence[str], penalties: Sequence[float] = (DEFAULT_PENALTY,)
 ) -> list[Fit]:
     """Standardize the examples over themselves and fit each penalty to all of them."""
-    with in_blocks(examples.select("label", "features")) as blocks:
-        return fit_penalties(blocks, fit_scaler_to_blocks(blocks, names), penalties)
+    with cached(examples.select("label", "features")) as rows:
+        return fit_penalties(rows, fit_scaler(rows, names), penalties)
 
 
 def fit_penalties(
-    examples: Blocks,
+    examples: DataFrame,
     scaler: Scaler,
     penalties: Sequence[float],
     *,
     solver: str = "auto",
     start: Classifier | None = None,
 ) -> list[Fit]:
-    """One fit per penalty to the examples as the scaler standardizes them.
+    """One fit per penalty to the examples, best cached, as the scaler standardizes them.
 
     `start` is a classifier with the same scaler that is expected to lie near the optimum.
     """
@@ -80,15 +86,26 @@ def fit_penalties(
     if solver not in SOLVERS:
         raise ValueError(f"the solver must be one of {', '.join(SOLVERS)}, not {solver!r}")
     if solver == "spark-ml" or (solver == "auto" and len(scaler.names) > MAX_NEWTON_FEATURES):
-        return _fit_with_spark_ml(examples.select("label", "features"), scaler, penalties)
-    origin = np.zeros(len(scaler.names) + 1) if start is None else point_of(start)
-    descents = [Descent(penalty, origin, TOLERANCE) for penalty in penalties]
-    descend(examples, scaler, descents)
-    return [_as_fit(descent, scaler) for descent in descents]
+        return _fit_with_spark_ml(examples, scaler, penalties)
+    costs = [np.full(len(scaler.names), penalty) for penalty in penalties]
+    descents = _minimize(examples, scaler, costs, start)
+    return [_as_fit(descent, scaler, penalty) for descent, penalty in zip(descents, penalties)]
+
+
+def fit_feature_sets(
+    examples: DataFrame, scaler: Scaler, feature_sets: Collection[Sequence[str]], penalty: float
+) -> list[Fit]:
+    """One fit per set of features, in which all others weigh 0. The fits share their passes."""
+    require_penalties([penalty])
+    costs = [
+        np.where(np.isin(scaler.names, features), penalty, _PROHIBITIVE_PENALTY)
+        for features in feature_sets
+    ]
+    return [_as_fit(descent, scaler, penalty) for descent in _minimize(examples, scaler, costs)]
 
 
 def descend(
-    examples: Blocks,
+    examples: DataFrame,
     scaler: Scaler,
     descents: Sequence[Descent],
     earlier_rows: LocalLoss | None = None,
@@ -97,48 +114,18 @@ def descend(
 
     `earlier_rows` stands in for rows that count towards the loss but are not read again.
     """
+    rows = examples.select("label", "features")
     per_pass = max(1, _MAX_SUMMARY_SIZE // (len(scaler.names) + 1) ** 2)
     for _ in range(MAX_ITERATIONS):
-        moving = [descent for descent in descents if not descent.converged]
-        if not moving:
-            return
-        for group in batched(moving, per_pass):
-            losses = local_losses(examples, scaler, [descent.trial for descent in group])
+        for group in batched([descent for descent in descents if not descent.converged], per_pass):
+            losses = _local_losses(rows, scaler, [descent.trial for descent in group])
             if not losses:
                 return
             for descent, loss in zip(group, losses):
                 descent.advance(loss if earlier_rows is None else loss.plus(earlier_rows))
-    for descent in descents:
-        if not descent.converged:
-            logger.warning("the fit of penalty %g stopped before it converged", descent.penalty)
-
-
-def local_losses(examples: Blocks, scaler: Scaler, points: Sequence[np.ndarray]) -> list[LocalLoss]:
-    """The examples' loss around each point, from one pass; empty if there are no examples."""
-    distinct, places = np.unique(points, axis=0, return_inverse=True)
-    totals = examples.reduce(partial(_loss_sums, scaler=scaler, points=distinct), add_sums)
-    if totals is None:
-        return []
-    n_rows, losses, gradients, hessians = totals
-    return [
-        LocalLoss(point, float(n_rows), losses[place], gradients[place], hessians[place])
-        for point, place in zip(points, places.ravel())
-    ]
-
-
-def margins(examples: Blocks, models: Sequence[Classifier], keep: Sequence[str]) -> DataFrame:
-    """Per example and model: `keep`, the `model_no` and its `margin`. All share one scaler."""
-    scaler, points = scaler_of(models[0]), np.array([point_of(model) for model in models])
-
-    def score_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        # Unlike a blocked matrix product, einsum rounds every row alike, so equal rows tie.
-        values = np.einsum("kj,ij->ki", points, _design_matrix(block, scaler))
-        model_nos, row_nos = np.indices(values.shape).reshape(2, -1)
-        rows = block.select(keep).take(row_nos).append_column("model_no", model_nos)
-        return rows.append_column("margin", values.ravel())
-
-    kept = StructType([examples.schema[name] for name in keep])
-    return examples.map(score_block, kept.add("model_no", "long").add("margin", "double"))
+        if all(descent.converged for descent in descents):
+            return
+    logger.warning("a fit had not converged after %d iterations", MAX_ITERATIONS)
 
 
 def require_penalties(penalties: Sequence[float]) -> None:
@@ -165,14 +152,43 @@ def model_at(point: np.ndarray, scaler: Scaler, penalty: float, model_id: int =
     return Classifier(intercept, terms, float(penalty), model_id)
 
 
-def _as_fit(descent: Descent, scaler: Scaler) -> Fit:
+def _minimize(
+    examples: DataFrame, scaler: Scaler, costs: list[np.ndarray], start: Classifier | None = None
+) -> list[Descent]:
+    """A finished descent over all the examples for each vector of penalties per weight."""
+    starts = [point_of(start)] * len(costs) if start else _starting_points(examples, scaler, costs)
+    descents = [Descent(cost, point, TOLERANCE) for cost, point in zip(costs, starts)]
+    descend(examples, scaler, descents)
+    return descents
+
+
+def _starting_points(
+    examples: DataFrame, scaler: Scaler, costs: list[np.ndarray]
+) -> list[np.ndarray]:
+    """Zero for a small table. A large one is spared the first, rough steps by a warm-up.
+
+    This only decides where a descent begins; it still ends at the optimum of all the rows.
+    """
+    origin = np.zeros(len(scaler.names) + 1)
+    descents = [Descent(cost, origin, _WARM_UP_TOLERANCE) for cost in costs]
+    n_rows = examples.count()
+    if n_rows > 4 * WARM_UP_ROWS:
+        drawn = examples.sample(WARM_UP_ROWS / n_rows, seed=0).repartition(_WARM_UP_TASKS)
+        with cached(drawn):
+            descend(drawn, scaler, descents)
+    return [descent.trial for descent in descents]
+
+
+def _as_fit(descent: Descent, scaler: Scaler, penalty: float) -> Fit:
     if descent.best is None:
-        return Fit(model_at(descent.trial, scaler, descent.penalty))
-    model = model_at(descent.best.point, scaler, descent.penalty)
+        return Fit(model_at(descent.trial, scaler, penalty))
+    model = model_at(descent.best.point, scaler, penalty)
     return Fit(model, int(descent.best.n_rows), float(descent.objective), descent.iterations)
 
 
-def _fit_with_spark_ml(examples: DataFrame, scaler: Scaler, penalties: Sequence[float]) -> list[Fit]:
+def _fit_with_spark_ml(
+    examples: DataFrame, scaler: Scaler, penalties: Sequence[float]
+) -> list[Fit]:
     estimator = LogisticRegression(
         family="binomial",
         elasticNetParam=1.0,
@@ -197,20 +213,33 @@ def _fit_with_spark_ml(examples: DataFrame, scaler: Scaler, penalties: Sequence[
         return [fit(penalty, n_rows) for penalty in penalties]
 
 
-def _design_matrix(block: pa.RecordBatch, scaler: Scaler) -> np.ndarray:
-    """A column of ones for the intercept, then the block's standardized features."""
+def _local_losses(rows: DataFrame, scaler: Scaler, points: list[np.ndarray]) -> list[LocalLoss]:
+    """The rows' loss around each point, from one pass; empty if there are no rows."""
+    distinct, places = np.unique(points, axis=0, return_inverse=True)
+    totals = reduce_batches(rows, partial(_loss_sums, scaler=scaler, points=distinct), add_sums)
+    if totals is None:
+        return []
+    n_rows, losses, gradients, hessians = totals
+    return [
+        LocalLoss(point, float(n_rows), losses[place], gradients[place], hessians[place])
+        for point, place in zip(points, places.ravel())
+    ]
+
+
+def _design_matrix(batch: pa.RecordBatch, scaler: Scaler) -> np.ndarray:
+    """A column of ones for the intercept, then the batch's standardized features."""
     deviations = np.array(scaler.deviations)
-    design = np.empty((block.num_rows, len(deviations) + 1))
+    design = np.empty((batch.num_rows, len(deviations) + 1))
     design[:, 0] = 1
-    np.subtract(feature_matrix(block), scaler.means, out=design[:, 1:])
+    np.subtract(feature_matrix(batch), scaler.means, out=design[:, 1:])
     design *= np.r_[1.0, 1 / np.where(deviations != 0, deviations, np.inf)]
     return design
 
 
-def _loss_sums(block: pa.RecordBatch, scaler: Scaler, points: np.ndarray) -> Summary:
-    """The block's row count and, at each point, its summed log-loss, gradient and Hessian."""
-    design = _design_matrix(block, scaler)
-    signs = 2 * block["label"].to_numpy() - 1
+def _loss_sums(batch: pa.RecordBatch, scaler: Scaler, points: np.ndarray) -> Summary:
+    """The batch's row count and, at each point, its summed log-loss, gradient and Hessian."""
+    design = _design_matrix(batch, scaler)
+    signs = 2 * batch["label"].to_numpy() - 1
     agreement = (points @ design.T) * signs
     tail = np.exp(-np.abs(agreement))
     losses = (np.log1p(tail) - np.minimum(agreement, 0)).sum(axis=1)

@@ -47,10 +47,12 @@ class LocalLoss:
 
 
 class Descent:
-    """The search for one penalty's optimum: evaluate `trial`, call `advance`, until `converged`."""
+    """The search for one optimum: evaluate `trial`, call `advance`, until `converged`.
 
-    def __init__(self, penalty: float, start: np.ndarray, tolerance: float):
-        self.penalty = penalty
+    The penalty is one number for all weights, or one for each.
+    """
+
+    def __init__(self, penalty: float | np.ndarray, start: np.ndarray, tolerance: float):
         self.trial = start
         self.first: LocalLoss | None = None
         self.best: LocalLoss | None = None

@@ -1,12 +1,13 @@
 """Summaries of fixed size, such as gradients and cross products, reduced over a whole table.
 
 These are matrix products, which SQL aggregates would compute cell by cell. Each task summarizes its
-Arrow batches with numpy instead, and the tasks' summaries are merged in a tree.
+Arrow batches with numpy instead, and the tasks' summaries are merged in a tree. A task answers only
+once it has read all its rows; large traffic in both directions at once can stall its socket.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # About this many summaries meet in one task, and at most this many are collected.
-FAN_IN = 32
+FAN_IN = 64
 
 Summary = tuple[np.ndarray | float, ...]
 Merge = Callable[[Summary, Summary], Summary]
@@ -28,12 +29,15 @@ def reduce_batches(
 ) -> Summary | None:
     """The merge of the summaries of all the frame's batches; None if it has no rows."""
 
+    def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
+        if (first := next(summaries, None)) is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged_row(map(summarize, filter(len, batches)), merge)
+        return merged(map(summarize, filter(len, batches)))
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (cell for batch in batches for cell in batch["summary"])
-        return _merged_row((pickle.loads(cell.as_py()) for cell in cells), merge)
+        return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
     summaries = frame.mapInArrow(summarize_partition, "summary binary")
     n_summaries = frame.rdd.getNumPartitions()
@@ -44,40 +48,11 @@ def reduce_batches(
     return reduce(merge, collected) if collected else None
 
 
-def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's equally long `features` arrays as the rows of a matrix; null becomes NaN."""
-    return batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-
-
 def add_sums(first: Summary, second: Summary) -> Summary:
     """The merge of summaries that consist of sums."""
     return tuple(map(np.add, first, second))
 
 
-def batch_moments(batch: pa.RecordBatch, *, pairs: bool = False) -> Summary:
-    """The row count, and the features' means and centred squares; with `pairs`, cross products."""
-    values = feature_matrix(batch)
-    # Measured from the first row, a constant feature is exactly 0 and picks up no rounding.
-    offsets = values - values[0]
-    mean_offset = offsets.mean(axis=0)
-    offsets -= mean_offset
-    products = offsets.T @ offsets if pairs else np.einsum("ij,ij->j", offsets, offsets)
-    return len(values), values[0] + mean_offset, products
-
-
-def add_moments(first: Summary, second: Summary) -> Summary:
-    """The merge of two `batch_moments`, by the update of Chan, Golub and LeVeque (1979)."""
-    (n_first, mean_first, products_first), (n_second, mean_second, products_second) = first, second
-    n_rows = n_first + n_second
-    gap = mean_second - mean_first
-    between = np.outer(gap, gap) if products_first.ndim == 2 else gap**2
-    products = products_first + products_second + between * (n_first * n_second / n_rows)
-    return n_rows, mean_first + gap * (n_second / n_rows), products
-
-
-def _merged_row(summaries: Iterable[Summary], merge: Merge) -> Iterator[pa.RecordBatch]:
-    total = None
-    for summary in summaries:
-        total = summary if total is None else merge(total, summary)
-    if total is not None:
-        yield pa.record_batch({"summary": [pickle.dumps(total)]})
+def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch's equally long `features` arrays as the rows of a matrix; null becomes NaN."""
+    return batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)

@@ -78,7 +78,11 @@ def star_class_counts(catalog: DataFrame) -> DataFrame:
 
     Rows are first reduced per object, which spreads a crowded star over all tasks.
     """
-    classes = {"n_confirmed": CONFIRMED, "n_false_positive": FALSE_POSITIVE, "n_candidate": CANDIDATE}
+    classes = {
+        "n_confirmed": CONFIRMED,
+        "n_false_positive": FALSE_POSITIVE,
+        "n_candidate": CANDIDATE,
+    }
     objects = catalog.groupBy(STAR, KEY).agg(
         F.count("*").alias("n_rows"),
         *(F.count_if(has_class(name)).alias(count) for count, name in classes.items()),
@@ -231,14 +235,12 @@ def _sketches(frame: DataFrame, values: Sequence[str], aggregate: str, size: int
     Sketches are large, so those of the many tasks are first merged in `_MERGE_GROUPS` groups.
     """
     names = [f"value_{place}" for place in range(len(values))]
+    sketches = array_of((f"{aggregate}({name}, {size})" for name in names), "binary")
     partial = (
         frame.selectExpr(*values, f"spark_partition_id() % {_MERGE_GROUPS}")
         .toDF(*names, "merge_group")
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("n_rows"),
-            array_of((f"{aggregate}({name}, {size})" for name in names), "binary").alias("sketches"),
-        )
+        .agg(F.count("*").alias("n_rows"), sketches.alias("sketches"))
     )
     return melt_array(partial, "sketches").groupBy("column_no")
 

@@ -4,14 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipsift.functions.sql import array_of, as_double, double_literal
-from dipsift.operators.blocks import Blocks
 from dipsift.operators.columns import melt, melt_array, name_of_column, one_row_per_column
-from dipsift.operators.partials import add_moments, batch_moments
 
 # Constancy is judged by the extremes, so rounding can't give a constant a tiny deviation.
 _DEVIATION = "if(min_value < max_value, sqrt(squares / (n_rows - 1)), 0D) AS stddev"
@@ -30,14 +27,9 @@ class Scaler:
         if unusable:
             raise ValueError(f"features hold null, NaN or infinite values: {', '.join(unusable)}")
 
-    def limited_to(self, names: Sequence[str]) -> "Scaler":
-        """The scaler that turns all other features into 0, so that no fit can use them."""
-        kept = (old if name in names else 0.0 for name, old in zip(self.names, self.deviations))
-        return Scaler(self.names, self.means, tuple(kept))
-
 
 def feature_moments(examples: DataFrame) -> DataFrame:
-    """Per position in `features`: row count, mean, summed squared distance from it, and extremes."""
+    """Per position in `features`: row count, mean, sum of centred squares, and extremes."""
     return (
         melt_array(examples.select("features"), "features")
         .withColumn("value", F.expr("coalesce(value, double('NaN'))"))
@@ -88,14 +80,6 @@ def fit_scaler(examples: DataFrame, names: Sequence[str]) -> Scaler:
     return Scaler(tuple(names), means, deviations)
 
 
-def fit_scaler_to_blocks(examples: Blocks, names: Sequence[str]) -> Scaler:
-    """`fit_scaler` for examples that are cached for a fit."""
-    zeros = np.zeros(len(names))
-    n_rows, means, squares = examples.reduce(batch_moments, add_moments) or (0, zeros, zeros)
-    deviations = np.sqrt(squares / max(n_rows - 1, 1))
-    return Scaler(tuple(names), tuple(means.tolist()), tuple(deviations.tolist()))
-
-
 def standardize(examples: DataFrame, scaler: Scaler) -> DataFrame:
     """Replace `features` by `scaled_features`."""
     scaled = (

@@ -4,12 +4,12 @@ A classifier becomes an arithmetic expression over the columns that it weighs. S
 needs no join, no shuffle and no Python, reads only those columns and works on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipsift.catalog import KEY
+from dipsift.catalog import KEY, RADIUS_RATIO, bounds_of
 from dipsift.classifier import Classifier, Term
 from dipsift.functions.labels import prediction, probability
 from dipsift.functions.sql import array_of, double_literal, quoted, sum_of, zero_filled
@@ -17,25 +17,35 @@ from dipsift.operators.columns import melt
 
 
 def filled_inputs(frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns and the models' features, with null and NaN as 0."""
+    """The `keep` columns and the models' features, with null and NaN as 0.
+
+    Rows that were not cleaned lack the bounds of the radius ratio, so those are derived here.
+    """
+    bounds = bounds_of(RADIUS_RATIO).items()
+    derived = {bound: parts for bound, parts in bounds if bound not in frame.columns}
+
+    def filled(name: str) -> str:
+        return sum_of([zero_filled(part) for part in derived.get(name, [name])])
+
     names = sorted({name for model in models for name in model.features})
-    return frame.selectExpr(*keep, *(f"{zero_filled(name)} AS {quoted(name)}" for name in names))
+    return frame.selectExpr(*keep, *(f"{filled(name)} AS {quoted(name)}" for name in names))
 
 
-def effect_of(term: Term) -> str:
-    """A term's part of the margin, as SQL over `filled_inputs`."""
+def effect_of(term: Term, value_of: Callable[[str], str] = quoted) -> str:
+    """A term's part of the margin, as SQL over `filled_inputs` or the `value_of` its feature."""
     if not (term.spread and term.weight):
         return "0D"
     centre, slope = double_literal(term.centre), double_literal(term.weight / term.spread)
-    return f"({quoted(term.feature)} - {centre}) * {slope}"
+    return f"({value_of(term.feature)} - {centre}) * {slope}"
 
 
-def margin_of(model: Classifier) -> str:
-    """The log-odds of label 1, as SQL over `filled_inputs`.
+def margin_of(model: Classifier, value_of: Callable[[str], str] = quoted) -> str:
+    """The log-odds of label 1 as SQL: the intercept plus the `effect_of` every term.
 
     Terms are summed by feature name, so the order in which they were saved changes no rounding.
     """
-    effects = [effect_of(term) for term in sorted(model.terms) if term.spread and term.weight]
+    weighed = (term for term in sorted(model.terms) if term.spread and term.weight)
+    effects = [effect_of(term, value_of) for term in weighed]
     return sum_of([double_literal(model.intercept), *effects])
 
 
@@ -58,6 +68,15 @@ def score_each(
     )
 
 
+def score_examples(
+    examples: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = ("label",)
+) -> DataFrame:
+    """Like `score_each`, for models fitted to the examples' features; `model_no` counts from 0."""
+    elements = {name: f"features[{place}]" for place, name in enumerate(models[0].features)}
+    margins = melt(examples, (margin_of(model, elements.get) for model in models), keep=keep)
+    return with_predictions(margins.toDF(*keep, "model_no", "margin"))
+
+
 def with_predictions(margins: DataFrame) -> DataFrame:
     """Add the `probability` and the `prediction` that follow from `margin`."""
     margin = F.col("margin")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.catalog import KEY
-from dipsift.functions.labels import prediction
-from dipsift.operators.blocks import Blocks, in_blocks
 from dipsift.operators.features import assemble
-from dipsift.operators.logistic import DEFAULT_PENALTY, Fit, fit_penalties, margins
+from dipsift.operators.logistic import DEFAULT_PENALTY, Fit, fit_feature_sets, fit_penalties
 from dipsift.operators.roc import exact_areas
-from dipsift.operators.scaling import Scaler, fit_scaler_to_blocks
-from dipsift.operators.splits import FIT, TEST, TRAIN, VALIDATION, hash_split
+from dipsift.operators.scaling import Scaler, fit_scaler
+from dipsift.operators.scoring import score_examples
+from dipsift.operators.splits import FIT, TEST, TRAIN, VALIDATION, hash_split, rows_on
+from dipsift.session import cached
 from dipsift.sources.literal import literal_table
 
 
@@ -32,11 +32,11 @@ class Search:
 
 
 def search_penalties(
-    examples: Blocks, scaler: Scaler, penalties: Sequence[float], solver: str = "auto"
+    examples: DataFrame, scaler: Scaler, penalties: Sequence[float], solver: str = "auto"
 ) -> Search:
     """Fit every penalty on the side 'fit' of split examples and score it on 'validation'."""
-    fits = fit_penalties(examples.on(FIT), scaler, penalties, solver=solver)
-    scores = margins(examples.on(VALIDATION), [fit.model for fit in fits], keep=["label"])
+    fits = fit_penalties(rows_on(examples, FIT), scaler, penalties, solver=solver)
+    scores = score_examples(rows_on(examples, VALIDATION), [fit.model for fit in fits])
     areas = exact_areas(scores.selectExpr("model_no AS curve", "margin AS score", "label"))
     curves = sorted(areas.collect(), key=lambda row: row.curve)
     if not curves:
@@ -49,18 +49,13 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Per named set of features, the test accuracy of a fit to the training rows, split by key."""
     names = list(dict.fromkeys(name for features in feature_sets.values() for name in features))
-    with in_blocks(hash_split(assemble(frame, names)).drop(KEY)) as examples:
-        scaler = fit_scaler_to_blocks(examples, names)
-        training = examples.on(TRAIN)
-        fits = [
-            fit_penalties(training, scaler.limited_to(features), [penalty])[0]
-            for features in feature_sets.values()
-        ]
-        is_correct = prediction(F.col("margin")) == F.col("label")
+    with cached(hash_split(assemble(frame, names)).drop(KEY)) as examples:
+        scaler = fit_scaler(examples, names)
+        fits = fit_feature_sets(rows_on(examples, TRAIN), scaler, feature_sets.values(), penalty)
         outcomes = (
-            margins(examples.on(TEST), [fit.model for fit in fits], keep=["label"])
+            score_examples(rows_on(examples, TEST), [fit.model for fit in fits])
             .groupBy("model_no")
-            .agg(F.count("*"), F.avg(is_correct.cast("double")))
+            .agg(F.count("*"), F.expr("avg(double(prediction = label))"))
         )
         tested = {place: (n_test, accuracy) for place, n_test, accuracy in outcomes.collect()}
     return literal_table(

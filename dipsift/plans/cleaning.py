@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dipsift.catalog import CLASS, KEY, MEASURES, RADIUS_RATIO, with_errors
+from dipsift.catalog import BOOKKEEPING, CLASS, KEY, MEASURES, RADIUS_RATIO, with_errors
 from dipsift.operators.cleaning import (
     add_bounds,
     drop_bookkeeping,
@@ -17,7 +17,7 @@ from dipsift.operators.cleaning import (
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.features import feature_columns
 from dipsift.operators.labels import rejoin_labels
-from dipsift.plans.inspection import Inspection, inspect_catalog
+from dipsift.plans.inspection import COUNTED_COLUMN, Inspection, inspect_catalog
 from dipsift.session import cached
 from dipsift.sources.csv import read_trusted
 from dipsift.sources.folders import require_apart
@@ -72,27 +72,36 @@ def run_cleaning(
     *,
     input_format: str = "csv",
     output_format: str = "csv",
+    multiline: bool = False,
     single_file: bool = False,
     rejoin: bool = True,
 ) -> CleaningResult:
-    """Inspect and `clean` a catalog, replacing earlier or unfinished output."""
+    """Inspect and clean a catalog, replacing earlier or unfinished output.
+
+    `multiline` is for CSV input with line feeds inside quoted fields. `single_file` gives one
+    output file, which one task has to write, so leave it off unless a reader depends on it.
+    """
     require_format(output_format)
     require_apart(spark, input_path, output_path)
-    catalog = read_table(spark, input_format, input_path)
+    catalog = read_table(spark, input_format, input_path, multiline=multiline)
     _require_columns(catalog.columns, "absent")
 
     # Most steps need few columns. Parquet serves those cheaply; CSV is parsed once and kept.
-    with cached(catalog) if input_format == "csv" else nullcontext():
-        inspection = inspect_catalog(catalog)
-        cleaned = clean(catalog, rejoin=rejoin)
+    working_copy = catalog.drop(*(name for name in BOOKKEEPING if name != COUNTED_COLUMN))
+    with cached(working_copy) if input_format == "csv" else nullcontext():
+        inspection = inspect_catalog(catalog, working_copy)
+        cleaned = clean(working_copy, rejoin=rejoin)
         write_table(cleaned, output_format, output_path, single_file=single_file)
 
     if output_format == "csv":
-        return CleaningResult(inspection, read_trusted(spark, output_path, cleaned.schema))
-    return CleaningResult(inspection, spark.read.schema(cleaned.schema).parquet(output_path))
+        may_hold_line_feeds = multiline or input_format != "csv"
+        stored = read_trusted(spark, output_path, cleaned.schema, multiline=may_hold_line_feeds)
+    else:
+        stored = spark.read.schema(cleaned.schema).parquet(output_path)
+    return CleaningResult(inspection, stored)
 
 
 def _require_columns(columns: Collection[str], otherwise: str) -> None:
     lacking = [name for name in REQUIRED_COLUMNS if name not in columns]
     if lacking:
-        raise ValueError(f"cleaning needs these columns, which are {otherwise}: {', '.join(lacking)}")
+        raise ValueError(f"cleaning needs columns that are {otherwise}: {', '.join(lacking)}")

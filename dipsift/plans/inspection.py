@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dipsift.catalog import CLASS
-from dipsift.operators import profile
 from dipsift.operators.cleaning import without_class
+from dipsift.operators.profile import class_counts
 
 PREVIEW_ROWS = 5
 
@@ -25,44 +25,48 @@ DESCRIBED_COLUMNS = (CLASS, "koi_eccen")
 
 @dataclass(frozen=True)
 class Inspection:
-    """A report of fixed size. `cardinality` and `statistics` are those of the decided rows."""
+    """A report of fixed size. `cardinalities` and `statistics` are those of the decided rows."""
 
     n_rows: int
     schema: list[tuple[str, str]]
     first_rows: list[Row]
     class_counts: list[Row]
-    cardinality: list[Row]
+    cardinalities: dict[str, int]
     statistics: list[Row]
 
     def __str__(self) -> str:
         preview = _as_table(self.first_rows)
+        cardinalities = self.cardinalities.items()
         sections = {
             "First rows": preview,
             "Schema": pd.DataFrame(self.schema, columns=["column_name", "data_type"]),
             "Columns 10 to 19": preview.iloc[:, CLOSER_LOOK],
             "Commonest classes": _as_table(self.class_counts),
-            "Distinct values among decided rows": _as_table(self.cardinality),
+            "Decided rows": pd.DataFrame(cardinalities, columns=["column_name", "n_distinct"]),
             "Statistics of decided rows": _as_table(self.statistics),
         }
         tables = (f"{title}:\n{table.to_string(index=False)}" for title, table in sections.items())
         return "\n\n".join([f"{self.n_rows} rows, {len(self.schema)} columns", *tables])
 
 
-def inspect_catalog(catalog: DataFrame) -> Inspection:
-    """Inspect a catalog; columns that it lacks are left out of the report."""
-    decided = without_class(catalog)
-    classes = profile.class_counts(catalog).orderBy(F.desc("n_rows"), CLASS)
-    described = [name for name in DESCRIBED_COLUMNS if name in catalog.columns]
-    cardinality = []
-    if COUNTED_COLUMN in catalog.columns:
-        cardinality = profile.cardinalities(decided.select(COUNTED_COLUMN)).collect()
+def inspect_catalog(catalog: DataFrame, working_copy: DataFrame | None = None) -> Inspection:
+    """Inspect a catalog; columns that it lacks are left out of the report.
+
+    The passes over all rows go to the `working_copy`, if a cached one with fewer columns is given.
+    """
+    rows = catalog if working_copy is None else working_copy
+    decided = without_class(rows)
+    classes = class_counts(rows).orderBy(F.desc("n_rows"), CLASS).take(CLASSES_SHOWN)
+    all_shown = len(classes) < CLASSES_SHOWN
+    counted = [name for name in rows.columns if name == COUNTED_COLUMN]
+    described = [name for name in rows.columns if name in DESCRIBED_COLUMNS]
     return Inspection(
-        n_rows=catalog.count(),
+        n_rows=sum(row.n_rows for row in classes) if all_shown else rows.count(),
         schema=catalog.dtypes,
-        first_rows=profile.first_rows(catalog, PREVIEW_ROWS).collect(),
-        class_counts=classes.take(CLASSES_SHOWN),
-        cardinality=cardinality,
-        statistics=profile.describe(decided, described).collect(),
+        first_rows=catalog.take(PREVIEW_ROWS),
+        class_counts=classes,
+        cardinalities={name: decided.select(name).distinct().count() for name in counted},
+        statistics=decided.describe(*described).collect(),
     )
 
 

@@ -1,30 +1,34 @@
 """The training job: from a cleaned table to a tuned, tested and saved classifier."""
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipsift.catalog import KEY
+from dipsift.catalog import CLASS, KEY
 from dipsift.classifier import INTERCEPT, Classifier
-from dipsift.operators.blocks import in_blocks
 from dipsift.operators.evaluation import CELLS, confusion_counts
 from dipsift.operators.features import assemble, feature_columns
-from dipsift.operators.logistic import fit_penalties, margins, require_penalties
-from dipsift.operators.scaling import fit_scaler_to_blocks
-from dipsift.operators.scoring import with_predictions
-from dipsift.operators.splits import TEST, TRAIN, hash_split, random_split, train_or_test
+from dipsift.operators.logistic import fit_penalties, require_penalties
+from dipsift.operators.scaling import fit_scaler
+from dipsift.operators.scoring import score_examples
+from dipsift.operators.splits import TEST, TRAIN, hash_split, random_split, rows_on, train_or_test
 from dipsift.operators.tuning import search_penalties
+from dipsift.session import cached
 from dipsift.sources.folders import require_apart
 from dipsift.sources.grids import read_grid
 from dipsift.sources.literal import literal_table
 from dipsift.sources.models import load_model, save_model
 from dipsift.sources.tables import read_table, require_format, store
 
+# Relative to the working folder of Spark's default file system.
+DEFAULT_MODEL_PATH = "classifier"
+
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """The search, the classifier as it was loaded back, and its confusion matrix on the test rows."""
+    """The search, the classifier as it was loaded back, and the test rows' confusion matrix."""
 
     n_rows: int
     n_positive: int
@@ -61,6 +65,7 @@ class TrainingReport:
         model = self.model
         power = "" if model.penalty_exponent is None else f" = 10^{model.penalty_exponent}"
         coefficients = [(INTERCEPT, model.intercept), *zip(model.features, model.weights)]
+        accuracy = "no test rows" if self.accuracy is None else f"{self.accuracy:.2%}"
         return "\n".join(
             [
                 f"{self.n_rows} rows, {self.n_positive} of them false positives",
@@ -70,7 +75,7 @@ class TrainingReport:
                 "Coefficients of the standardized features:",
                 *(f"  {name:<20} {weight: .6f}" for name, weight in coefficients),
                 f"Test rows: tn={self.tn} fp={self.fp} fn={self.fn} tp={self.tp}",
-                "Accuracy: " + ("no test rows" if self.accuracy is None else f"{self.accuracy:.2%}"),
+                f"Accuracy: {accuracy}",
             ]
         )
 
@@ -81,12 +86,13 @@ def run_training(
     input_path: str,
     grid_file: str | None = None,
     *,
-    model_path: str,
+    model_path: str = DEFAULT_MODEL_PATH,
     scores_path: str | None = None,
     multiline: bool = False,
     strict_holdout: bool = False,
+    solver: str = "auto",
 ) -> TrainingReport:
-    """Tune, refit, test, save and reload a classifier, replacing any at `model_path`.
+    """Tune, refit, test, save and reload a classifier, replacing any saved before.
 
     Every column but the key and the class is a feature; text, null and NaN are refused, and so are
     negative penalties. Each penalty of the grid is fitted on 70% of the training rows, and the one
@@ -98,27 +104,35 @@ def run_training(
     model.
     """
     require_format(input_format)
-    for output_path in filter(None, (model_path, scores_path)):
-        require_apart(spark, input_path, output_path)
+    for earlier, later in combinations(filter(None, (input_path, model_path, scores_path)), 2):
+        require_apart(spark, earlier, later)
     grid = read_grid(spark, grid_file)
     require_penalties(grid)
 
-    table = read_table(spark, input_format, input_path, multiline=multiline)
+    table = read_table(spark, input_format, input_path, multiline=multiline, trusted=True)
     names = feature_columns(table)
+    if CLASS not in table.columns or not names:
+        raise ValueError(f"training needs the column {CLASS} and at least one feature")
     keys = [KEY] if KEY in table.columns else []
     split = hash_split if strict_holdout else random_split
 
-    with in_blocks(split(assemble(table, names, keys, fill=False))) as examples:
-        training = examples.on(TRAIN)
-        scaler = fit_scaler_to_blocks(training if strict_holdout else examples, names)
-        search = search_penalties(examples, scaler, grid)
+    # The cache also pins the partitioning, so every pass sees the same random sides.
+    with cached(split(assemble(table, names, keys, fill=False))) as examples:
+        training = rows_on(examples, TRAIN)
+        # Every row is checked for gaps, whichever rows give the scale.
+        scaler = fit_scaler(examples, names)
+        if strict_holdout:
+            scaler = fit_scaler(training, names)
+        search = search_penalties(examples, scaler, grid, solver)
         best = search.fits[search.chosen].model
-        (refit,) = fit_penalties(training, scaler, [best.reg_param], start=best)
+        (refit,) = fit_penalties(training, scaler, [best.reg_param], solver=solver, start=best)
+        if not refit.n_rows:
+            raise ValueError(f"{input_path} has no training rows; no classifier was saved")
 
         save_model(spark, refit.model, model_path)
         model = load_model(spark, model_path)
 
-        scores = with_predictions(train_or_test(margins(examples, [model], [*keys, "label", "side"])))
+        scores = score_examples(train_or_test(examples), [model], [*keys, "label", "side"])
         if scores_path:
             scores = store(scores.drop("model_no"), scores_path)
         counts = _count_outcomes(scores)

@@ -12,8 +12,10 @@ from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.features import assemble, with_missing_features
 from dipsift.operators.labels import relabel, split_labels
-from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers
+from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers, fit_penalties
+from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.scoring import score
+from dipsift.session import cached
 from dipsift.sources.csv import read_checked
 from dipsift.sources.folders import require_apart
 from dipsift.sources.models import load_model, save_model
@@ -42,7 +44,7 @@ def load_downloads(spark: SparkSession, input_path: str, output_path: str) -> Tr
 
 
 def quarantine_incomplete(catalog: DataFrame, output_path: str) -> Triage:
-    """Store the decided rows, setting aside those whose measures have gaps instead of filling them."""
+    """Store the decided rows, setting aside those with gaps in their measures."""
     checked = with_missing_features(without_class(catalog), MEASURES)
     incomplete = F.size("missing_features") > 0
     return write_with_quarantine(checked, output_path, incomplete, ["missing_features"])
@@ -54,6 +56,16 @@ def store_labels_apart(catalog: DataFrame, output_path: str) -> dict[str, DataFr
     return {name: store(table, f"{output_path}/{name}") for name, table in tables}
 
 
+def store_relabelled(catalog: DataFrame, vettings: DataFrame, output_path: str) -> DataFrame:
+    """Store the whole catalog with each object's current verdict as its class."""
+    return store(relabel(catalog, vettings), output_path)
+
+
+def store_scores(catalog: DataFrame, model: Classifier, output_path: str) -> DataFrame:
+    """Store the classifier's margin, probability and prediction for every catalog row."""
+    return store(score(catalog, model), output_path)
+
+
 def classify_undecided(catalog: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Score the undecided objects with a classifier fitted to, and scaled by, all other rows."""
     (fit,) = fit_classifiers(assemble(without_class(catalog), MEASURES), MEASURES, [penalty])
@@ -63,12 +75,12 @@ def classify_undecided(catalog: DataFrame, penalty: float = DEFAULT_PENALTY) ->
 def retrain(
     catalog: DataFrame, vettings: DataFrame, model_path: str, penalty: float = DEFAULT_PENALTY
 ) -> Retraining:
-    """Apply the latest verdicts, refit the classifier and replace the one at `model_path`."""
+    """Apply the latest verdicts, refit the classifier and replace the saved one."""
     spark = catalog.sparkSession
     current = without_class(relabel(keep_columns(catalog, [KEY, CLASS, *MEASURES]), vettings))
-    examples = assemble(current, MEASURES, keep=())
-    (fit,) = fit_classifiers(examples, MEASURES, [penalty])
-    n_positive = examples.where("label = 1").count()
+    with cached(assemble(current, MEASURES, keep=())) as examples:
+        (fit,) = fit_penalties(examples, fit_scaler(examples, MEASURES), [penalty])
+        n_positive = examples.where("label = 1").count()
     if not fit.n_rows:
         raise ValueError("no row is decided; the saved classifier was left as it is")
     save_model(spark, fit.model, model_path)

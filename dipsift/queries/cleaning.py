@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dipsift.catalog import CLASS, KEY, MEASURES, MEASURES_WITH_ERRORS, RADIUS_RATIO, with_errors
 from dipsift.operators import cleaning
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.labels import attach_labels, relabel
+from dipsift.operators.labels import attach_labels, count_class_changes
+from dipsift.plans.upkeep import store_relabelled
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
-from dipsift.sources.tables import load_table, store
+from dipsift.sources.tables import load_table
 
 
 def exclude_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vetting's hand-typed radius ratio with its bounds, and how many texts were unreadable."""
+    """Each vetting's hand-typed radius ratio with its bounds, and the unreadable texts' count."""
     vettings = load_table(spark, data_dir, "koi_vettings")
     numbers = cleaning.read_typed_numbers(vettings, with_errors(RADIUS_RATIO))
     return cleaning.add_bounds(numbers, [RADIUS_RATIO]).select(
@@ -45,7 +46,13 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relabel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the catalog with each object's latest verdict as its class; return old and new classes."""
-    relabelled = relabel(inputs.catalog(spark, data_dir), load_table(spark, data_dir, "koi_vettings"))
-    stored = store(relabelled, work_folder(spark, "relabelled"))
+    """Store the catalog under each object's latest verdict; return the old and the new classes."""
+    catalog, vettings = inputs.catalog(spark, data_dir), load_table(spark, data_dir, "koi_vettings")
+    stored = store_relabelled(catalog, vettings, work_folder(spark, "relabelled"))
     return stored.select(KEY, "old_disposition", CLASS, "vetting_id")
+
+
+def class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalog rows the latest verdicts move from each class to each other one."""
+    vettings = load_table(spark, data_dir, "koi_vettings")
+    return count_class_changes(inputs.catalog(spark, data_dir), vettings)

@@ -46,3 +46,9 @@ RELABEL_CATALOG = f"""
     SELECT c.rowid, c.koi_disposition AS old_disposition,
            coalesce(v.koi_disposition, c.koi_disposition) AS koi_disposition, v.vetting_id
     FROM koi_catalog c LEFT JOIN {CURRENT_VERDICTS} v ON c.rowid = v.rowid"""
+
+CLASS_CHANGES = f"""
+    SELECT old_disposition, koi_disposition, count(*) AS n_rows
+    FROM ({RELABEL_CATALOG})
+    WHERE old_disposition IS DISTINCT FROM koi_disposition
+    GROUP BY ALL"""

@@ -38,11 +38,12 @@ def train_job_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "training")
     model_path, scores_path = f"{output}/model", f"{output}/scores"
     with scratch_folder(spark, "training-input") as scratch:
-        table = f"{scratch}/measures"
-        write_table(measure_table(inputs.catalog(spark, data_dir)), "parquet", table)
-        report = run_training(spark, "parquet", table, model_path=model_path, scores_path=scores_path)
+        table = _write_measures(spark, data_dir, "parquet", scratch)
+        report = run_training(
+            spark, "parquet", table, model_path=model_path, scores_path=scores_path
+        )
     logger.info("%s", report)
-    scores = spark.read.parquet(scores_path).select(KEY, "label", "side", "probability", "prediction")
+    scores = spark.read.parquet(scores_path).drop("margin")
     return scores.withColumn("reg_param", F.lit(report.model.reg_param))
 
 
@@ -50,8 +51,7 @@ def train_job_csv_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the catalog's measures as CSV, over the newest penalty file; return the report."""
     model_path = work_folder(spark, "model")
     with scratch_folder(spark, "training-input") as scratch:
-        table, grid_file = f"{scratch}/measures", f"{scratch}/penalties"
-        write_table(measure_table(inputs.catalog(spark, data_dir)), "csv", table)
+        table, grid_file = _write_measures(spark, data_dir, "csv", scratch), f"{scratch}/penalties"
         grids = load_table(spark, data_dir, "grid_files")
         newest = F.max_by("file_text", F.struct("saved_at", "grid_id"))
         grids.agg(newest).write.text(grid_file)
@@ -60,6 +60,16 @@ def train_job_csv_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.as_table(spark)
 
 
+def train_job_strict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with whole objects held out of both the fit and the scaling; return the report."""
+    model_path = work_folder(spark, "model")
+    with scratch_folder(spark, "training-input") as scratch:
+        table = _write_measures(spark, data_dir, "parquet", scratch)
+        report = run_training(spark, "parquet", table, model_path=model_path, strict_holdout=True)
+    logger.info("%s", report)
+    return report.as_table(spark)
+
+
 def export_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw CSV downloads, train on the cleaned CSV alone, and return the report."""
     output = work_folder(spark, "downloads-to-model")
@@ -72,6 +82,13 @@ def export_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.as_table(spark)
 
 
+def _write_measures(spark: SparkSession, data_dir: str, file_format: str, folder: str) -> str:
+    """Hand the catalog to the training job as files below the folder, and return their path."""
+    path = f"{folder}/measures"
+    write_table(measure_table(inputs.catalog(spark, data_dir)), file_format, path)
+    return path
+
+
 def _cleaned_rows(result: CleaningResult) -> DataFrame:
     """Which columns survive cleaning depends on the data, so they are returned as one array."""
     logger.info("%s", result)

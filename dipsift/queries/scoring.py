@@ -7,19 +7,20 @@ from dipsift.functions.labels import has_class
 from dipsift.operators import evaluation
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.scoring import likeliest_planets, score
+from dipsift.operators.scoring import likeliest_planets
 from dipsift.operators.splits import VALIDATION, hash_split, rows_on
+from dipsift.plans.upkeep import store_scores
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
-from dipsift.sources.tables import load_table, store
+from dipsift.sources.tables import load_table
 
 MAX_AREA_ERROR = 0.002
 
 
 def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the newest classifier's score of every catalog row."""
-    scores = score(inputs.catalog(spark, data_dir), inputs.newest_classifier(spark, data_dir))
-    return store(scores, work_folder(spark, "scores"))
+    model = inputs.newest_classifier(spark, data_dir)
+    return store_scores(inputs.catalog(spark, data_dir), model, work_folder(spark, "scores"))
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(inputs.decided(spark, data_dir), model)
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the decided rows bear out the newest classifier's probabilities, by tenths."""
+    model = inputs.newest_classifier(spark, data_dir)
+    return evaluation.calibration(inputs.decided(spark, data_dir), model)
+
+
 def model_optimality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the newest classifier is from the L1 optimum on today's decided rows."""
     model = inputs.newest_classifier(spark, data_dir)

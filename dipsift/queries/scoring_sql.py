@@ -64,6 +64,12 @@ THRESHOLD_SWEEP = f"""
             FROM {scored(DECIDED)}))
     GROUP BY threshold_pct"""
 
+MODEL_CALIBRATION = f"""
+    SELECT least(floor(probability * 10), 9)::INTEGER AS band_no, count(*) AS n_rows,
+           avg(probability) AS mean_probability, avg(label) AS positive_share
+    FROM {scored(DECIDED)}
+    GROUP BY band_no"""
+
 MODEL_OPTIMALITY = f"""
     WITH scores AS {scored(DECIDED)}
     SELECT feature, gradient,

@@ -39,14 +39,14 @@ def stream_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative table after all deliveries have been merged into the catalog."""
     catalog, deliveries = inputs.catalog(spark, data_dir), _deliveries(spark, data_dir)
-    return merge_deliveries(catalog, deliveries, work_folder(spark, "cumulative"))
+    return merge_deliveries(deliveries, catalog, work_folder(spark, "cumulative"))
 
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the newest classifier goes through as it learns from the deliveries."""
     model = inputs.newest_classifier(spark, data_dir)
-    versions = update_classifier(_deliveries(spark, data_dir), model, work_folder(spark, "versions"))
-    return versions.select(
+    deliveries = _deliveries(spark, data_dir)
+    return update_classifier(deliveries, model, work_folder(spark, "versions")).select(
         F.col("model_id").alias("version"),
         F.lit(model.model_id).cast("bigint").alias("base_model_id"),
         "month_start",
@@ -73,7 +73,8 @@ def stream_latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running monthly confusion matrix of verdicts against the newest classifier."""
     catalog, model = inputs.catalog(spark, data_dir), inputs.newest_classifier(spark, data_dir)
-    return track_confusion(_vettings(spark, data_dir), catalog, model, work_folder(spark, "confusion"))
+    vettings = _vettings(spark, data_dir)
+    return track_confusion(vettings, catalog, model, work_folder(spark, "confusion"))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dipsift.catalog import FLAGS, MEASURES, VECTOR_FEATURES
+from dipsift.catalog import FLAGS, KEY, MEASURES, VECTOR_FEATURES
 from dipsift.classifier import INTERCEPT
 from dipsift.functions.labels import label
-from dipsift.operators.blocks import in_blocks
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.logistic import fit_classifiers, point_of
-from dipsift.operators.scaling import fit_scaler_to_blocks
+from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.splits import hash_split
 from dipsift.operators.tuning import compare_feature_sets, search_penalties
 from dipsift.plans.upkeep import classify_undecided, retrain
 from dipsift.queries import inputs
+from dipsift.session import cached
 from dipsift.sources.folders import work_folder
 from dipsift.sources.grids import DEFAULT_PENALTIES, expand_grids
 from dipsift.sources.literal import literal_table
@@ -74,9 +74,8 @@ def penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every default penalty's fit and validation ROC area, on a split by key."""
-    with in_blocks(hash_split(inputs.examples(spark, data_dir))) as examples:
-        scaler = fit_scaler_to_blocks(examples, MEASURES)
-        search = search_penalties(examples, scaler, DEFAULT_PENALTIES)
+    with cached(hash_split(inputs.examples(spark, data_dir)).drop(KEY)) as examples:
+        search = search_penalties(examples, fit_scaler(examples, MEASURES), DEFAULT_PENALTIES)
     return literal_table(
         spark,
         [
@@ -109,7 +108,7 @@ def classify_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit on the catalog under its latest verdicts; return the classifier as saved and reloaded."""
+    """Refit on the catalog under its latest verdicts; return the saved and reloaded classifier."""
     vettings = load_table(spark, data_dir, "koi_vettings")
     run = retrain(inputs.catalog(spark, data_dir), vettings, work_folder(spark, "model"))
     return literal_table(

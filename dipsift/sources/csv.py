@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as
 from dipsift.functions.sql import quoted, text_literal
 from dipsift.operators.columns import melt, one_row_per_column
+from dipsift.sources.folders import change_extension
 
 REMARK = "#"
 
@@ -134,6 +135,7 @@ def write_single_csv(frame: DataFrame, path: str) -> None:
     is_first = F.monotonically_increasing_id() == 0
     text = F.when(is_first, F.concat_ws("\n", header, "line")).otherwise(F.col("line"))
     lines.select(text.alias("line")).dropna().write.mode("overwrite").text(path)
+    change_extension(frame.sparkSession, path, ".txt", ".csv")
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

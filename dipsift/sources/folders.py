@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -41,15 +40,26 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to the folder another extension."""
+    file_system, parts = _locate(spark, f"{folder}/part-*{old}")
+    for part in file_system.globStatus(parts):
+        _, renamed = _locate(spark, part.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(part.getPath(), renamed):
+            raise OSError(f"could not create {renamed.toString()}")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that contains the source or lies within it; the source may be a pattern."""
-    source_steps, target_steps = (
-        file_system.makeQualified(path).toString().rstrip("/").split("/")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    full_source, full_target = (
+        file_system.makeQualified(path).toString().rstrip("/")
         for file_system, path in (_locate(spark, source), _locate(spark, target))
     )
-    steps = zip(target_steps, source_steps)
-    if all(step == pattern or fnmatchcase(step, pattern) for step, pattern in steps):
-        raise ValueError(f"{target} overlaps {source}; writing there would destroy or alter it")
+    for pattern in hadoop.GlobExpander.expand(full_source):
+        steps = zip(full_target.split("/"), pattern.split("/"))
+        if all(step == glob or hadoop.GlobPattern(glob).matches(step) for step, glob in steps):
+            raise ValueError(f"{target} overlaps {source}; writing there would destroy or alter it")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -46,8 +46,6 @@ def read_grid(spark: SparkSession, path: str | None) -> tuple[float, ...]:
         raise ValueError(f"{path} holds several files; name one penalty file")
     rows = sorted(expand_grids(text).collect())
     if not rows or rows[0].is_default:
-        logger.warning(
-            "%s is not one line of numbers between semicolons; searching the default penalties", path
-        )
+        logger.warning("%s is not one line of numbers between semicolons; using the defaults", path)
         return DEFAULT_PENALTIES
     return tuple(row.reg_param for row in rows)

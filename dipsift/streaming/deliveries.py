@@ -57,7 +57,7 @@ def track_scaler(deliveries: DataFrame, output_path: str) -> DataFrame:
     return scaler_table(table.read(), MEASURES).drop("feature_no")
 
 
-def merge_deliveries(catalog: DataFrame, deliveries: DataFrame, output_path: str) -> DataFrame:
+def merge_deliveries(deliveries: DataFrame, catalog: DataFrame, output_path: str) -> DataFrame:
     """Keep the cumulative table: the catalog, with each delivered object at its latest fit.
 
     The first run stores the catalog as the starting table. Batches are merged into the table's
@@ -66,7 +66,7 @@ def merge_deliveries(catalog: DataFrame, deliveries: DataFrame, output_path: str
     """
     undelivered = catalog.withColumn("delivery_id", F.lit(None).cast("bigint"))
     start = store_once(keep_columns(undelivered, CUMULATIVE_COLUMNS), f"{output_path}/start")
-    fits = keep_columns(deliveries.where(F.col(KEY).isNotNull()), [*CUMULATIVE_COLUMNS, "fitted_at"])
+    fits = deliveries.where(F.col(KEY).isNotNull()).select(*CUMULATIVE_COLUMNS, "fitted_at")
     latest = fold_stream(
         fits, output_path, lambda rows: latest_per_key(rows, KEY, "fitted_at", "delivery_id")
     )

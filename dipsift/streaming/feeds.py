@@ -17,7 +17,8 @@ def read_feed(
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark streams only folders and patterns; braces make a pattern that also matches one file.
     pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def catch_up(writer: DataStreamWriter, output_path: str) -> None:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipsift.classifier import Classifier
-from dipsift.operators.blocks import in_blocks
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.features import assemble
 from dipsift.operators.joins import lookup_join
@@ -70,7 +69,9 @@ class _Updater:
             return
         version_no, memory = self._last_version(before=batch_no)
         versions = []
-        with cached(self._first_arrivals(batch, batch_no)) as examples:
+        # A cache keeps every shuffle partition, however empty, and each would be a task per pass.
+        n_tasks = max(batch.rdd.getNumPartitions(), 1)
+        with cached(self._first_arrivals(batch, batch_no).coalesce(n_tasks)) as examples:
             for (month,) in sorted(examples.select("month_start").distinct().collect()):
                 version_no += 1
                 of_month = examples.where(F.col("month_start") == month)
@@ -89,8 +90,7 @@ class _Updater:
         """The next version; the examples' number and mean loss before and after; the new memory."""
         scaler, penalty = scaler_of(self.start), self.start.reg_param
         descent = Descent(penalty, memory.point, TOLERANCE)
-        with in_blocks(examples) as blocks:
-            descend(blocks, scaler, [descent], earlier_rows=memory)
+        descend(examples, scaler, [descent], earlier_rows=memory)
         n_rows = round(descent.best.n_rows - memory.n_rows)
         before, after = (
             (loss.value - memory.at(loss.point).value) / n_rows
