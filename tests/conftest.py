@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folders of the sample tables."""
+"""One Spark session for all tests, and the folders of the sample and the made-up tables."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.made_up import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,10 +29,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("tables")
+    write_tables(folder)
+    return str(folder)

@@ -51,6 +51,7 @@ EXPECTED = {
     cleaning.text_bounds: cleaning_sql.TEXT_BOUNDS,
     cleaning.join_labels: cleaning_sql.JOIN_LABELS,
     cleaning.relabel_catalog: cleaning_sql.RELABEL_CATALOG,
+    cleaning.class_changes: cleaning_sql.CLASS_CHANGES,
     features.assemble_features: features_sql.ASSEMBLE_FEATURES,
     features.validate_features: features_sql.VALIDATE_FEATURES,
     features.densify_vectors: features_sql.DENSIFY_VECTORS,
@@ -68,6 +69,7 @@ EXPECTED = {
     scoring.best_model: scoring_sql.BEST_MODEL,
     scoring.model_report: scoring_sql.MODEL_REPORT,
     scoring.threshold_sweep: scoring_sql.THRESHOLD_SWEEP,
+    scoring.model_calibration: scoring_sql.MODEL_CALIBRATION,
     scoring.model_optimality: scoring_sql.MODEL_OPTIMALITY,
     streams.stream_clean: streams_sql.STREAM_CLEAN,
     streams.stream_score: streams_sql.STREAM_SCORE,
@@ -82,3 +84,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_agrees_with_sql(spark, data_dir, query):
     assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+
+
+@pytest.mark.parametrize("query", EXPECTED)
+def test_query_agrees_with_sql_on_odd_rows(spark, odd_dir, query):
+    assert_same_table(query(spark, odd_dir), run_sql(odd_dir, EXPECTED[query]))
