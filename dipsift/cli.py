@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
 from dipsift.catalog import DELIVERY_SCHEMA, VETTING_SCHEMA
@@ -38,6 +39,10 @@ class Input:
 CATALOG = Input("catalog", "the catalog, as Parquet")
 VETTINGS = Input("vettings", "the log of verdicts, as Parquet")
 MODEL = Input("model", "saved classifiers, of which the newest is used", load_model)
+CLEANED = Input("cleaned", "the output of cleaning, as Parquet")
+SPARK_ML_MODEL = Input(
+    "fitted", "a model saved by Spark ML", lambda spark, path: LogisticRegressionModel.load(path)
+)
 DELIVERY_FEED = Input("feed", "where deliveries land", partial(read_feed, schema=DELIVERY_SCHEMA))
 VETTING_FEED = Input("feed", "where verdicts land", partial(read_feed, schema=VETTING_SCHEMA))
 
@@ -48,6 +53,7 @@ TABLE_JOBS = {
     "relabel": (upkeep.store_relabelled, [CATALOG, VETTINGS]),
     "retrain": (upkeep.retrain, [CATALOG, VETTINGS]),
     "score": (upkeep.store_scores, [CATALOG, MODEL]),
+    "adopt": (upkeep.adopt_model, [SPARK_ML_MODEL, CLEANED]),
     "stream-clean": (deliveries.clean_deliveries, [DELIVERY_FEED]),
     "stream-score": (deliveries.score_deliveries, [DELIVERY_FEED, MODEL]),
     "stream-scaler": (deliveries.track_scaler, [DELIVERY_FEED]),
@@ -100,6 +106,8 @@ def build_parser() -> ArgumentParser:
         for source in inputs:
             command.add_argument(source.name, help=source.help)
         command.add_argument("output_path")
+        if name.startswith("stream-"):
+            command.add_argument("--export", help="also write the whole table here, as Parquet")
 
     query = add_command("query", _run_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
@@ -137,11 +145,19 @@ def _load(spark: SparkSession, input_path: str, output_path: str) -> str:
 
 
 def _run_table_job(
-    job: Callable, inputs: Sequence[Input], spark: SparkSession, output_path: str, **paths: str
+    job: Callable,
+    inputs: Sequence[Input],
+    spark: SparkSession,
+    output_path: str,
+    export: str | None = None,
+    **input_paths: str,
 ) -> str:
-    for path in paths.values():
-        require_apart(spark, path, output_path)
-    job(*(source.open(spark, paths[source.name]) for source in inputs), output_path)
+    outputs = list(filter(None, (output_path, export)))
+    for path in input_paths.values():
+        require_apart(spark, path, *outputs)
+    table = job(*(source.open(spark, input_paths[source.name]) for source in inputs), output_path)
+    if export:
+        write_table(table, "parquet", export)
     return f"{output_path} is up to date"
 
 

@@ -9,15 +9,8 @@ WHOLE_NUMBER = r"[+-]?[0-9]+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# How each type is spelled, from the narrowest type to the widest.
-SPELLINGS = {
-    "int": WHOLE_NUMBER,
-    "bigint": WHOLE_NUMBER,
-    "double": f"{DECIMAL_NUMBER}|NaN",
-    "date": ISO_DATE,
-}
-
-_BITS = {type_name: 1 << place for place, type_name in enumerate(SPELLINGS)}
+# The types that can be inferred, from the narrowest to the widest.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
 def matches(text: str, pattern: str) -> str:
@@ -26,41 +19,56 @@ def matches(text: str, pattern: str) -> str:
 
 
 def parse_as(text: str, type_name: str) -> str:
-    """The text as a value of the type, or null if it doesn't spell one."""
-    if type_name == "string":
-        return text
+    """The text as a value of the type, or null if it doesn't spell one. NaN is a double."""
+    is_plain = {
+        "int": _is_bare_number(text),
+        "bigint": _is_bare_number(text),
+        "double": f"{_is_bare_number(text)} OR {text} = 'NaN'",
+        "date": matches(text, ISO_DATE),
+    }
     value = f"try_cast({text} AS {type_name})"
-    if type_name not in SPELLINGS:
-        return value
-    return f"if({matches(text, SPELLINGS[type_name])}, {value}, NULL)"
+    return f"if({is_plain[type_name]}, {value}, NULL)" if type_name in is_plain else value
 
 
 def typed_number(text: str) -> str:
     """A hand-typed number as a finite double, ignoring the spaces around it; otherwise null."""
     value = f"try_cast({text} AS double)"
+    # Junk is common here, and a failed cast costs far more than the pattern.
     readable = f"{matches(text, f' *{DECIMAL_NUMBER} *')} AND abs({value}) < double('inf')"
     return f"if({readable}, {value}, NULL)"
 
 
 def fitting_types(text: str) -> str:
     """A bit set of the types that the text spells; `bit_and` gives those of a whole column."""
-    as_double = _BITS["double"]
-    as_bigint = as_double | _BITS["bigint"]
-    as_int = as_bigint | _BITS["int"]
-    # Cheap tests spare most patterns: ':' follows the digits, and whole numbers have no point.
+    as_double = _TYPE_BITS["double"]
+    as_bigint = as_double | _TYPE_BITS["bigint"]
+    as_int = as_bigint | _TYPE_BITS["int"]
+    # Cheap tests spare most patterns: ':' follows the digits, and only doubles have a point.
     return f"""CASE
         WHEN {text} IS NULL THEN NULL
         WHEN {text} >= ':' THEN if({text} = 'NaN', {as_double}, 0)
-        WHEN NOT contains({text}, '.') AND {matches(text, WHOLE_NUMBER)} THEN CASE
+        WHEN contains({text}, '.') THEN if({parse_as(text, "double")} IS NULL, 0, {as_double})
+        WHEN {matches(text, WHOLE_NUMBER)} THEN CASE
             WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {as_int}
             WHEN try_cast({text} AS bigint) IS NOT NULL THEN {as_bigint}
             ELSE {as_double} END
-        WHEN {matches(text, SPELLINGS["double"])} THEN {as_double}
-        WHEN {parse_as(text, "date")} IS NOT NULL THEN {_BITS["date"]}
+        WHEN {matches(text, DECIMAL_NUMBER)} THEN {as_double}
+        WHEN {parse_as(text, "date")} IS NOT NULL THEN {_TYPE_BITS["date"]}
         ELSE 0 END"""
 
 
-def narrowest_type(type_bits: str) -> str:
+def narrowest_type(bits: str) -> str:
     """The name of the first type in a `fitting_types` set; 'string' if the set is empty or null."""
-    choices = " ".join(f"WHEN {type_bits} & {bit} > 0 THEN '{name}'" for name, bit in _BITS.items())
+    choices = " ".join(f"WHEN {bits} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return f"CASE {choices} ELSE 'string' END"
+
+
+def _is_bare_number(text: str) -> str:
+    """Whether a text that casts to a number has no padding, suffix, word or hexadecimal digits.
+
+    Looking at its two ends is cheaper than matching it against a pattern.
+    """
+    return (
+        f"{text} >= '+' AND {text} < ':' AND contains('.0123456789', substring({text}, -1)) "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )

@@ -5,6 +5,7 @@ column by column costs one call into the JVM per node.
 """
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -27,8 +28,8 @@ def double_literal(value: float) -> str:
 
 
 def text_literal(text: str) -> str:
-    """A literal that reads back as exactly this text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A literal that reads back as exactly this text; Spark would substitute a bare `${...}`."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
 def as_double(name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dipsift.functions.sql import quoted, sum_of
 from dipsift.operators.columns import text_columns
+from dipsift.session import shuffle_tasks
 
 # A key that gives more joined rows than this is spread over several tasks.
 ROWS_PER_TASK = 200_000
@@ -57,7 +58,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(left.sparkSession)
     keys = left.select(key, F.lit(True).alias("is_left"))
     if how == "inner":
         keys = keys.union(right.select(key, F.lit(False)))

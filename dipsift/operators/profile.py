@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import CANDIDATE, CLASS, CONFIRMED, FALSE_POSITIVE, KEY, STAR
 from dipsift.functions.labels import has_class
-from dipsift.functions.sql import array_of, as_double, column, double_literal, quoted, sum_of
+from dipsift.functions.sql import (
+    array_of,
+    as_double,
+    column,
+    double_literal,
+    quoted,
+    sum_of,
+    text_literal,
+)
 from dipsift.operators.columns import (
     melt,
     melt_array,
@@ -105,18 +113,15 @@ def describe(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     numbers = [name for name in names if name in numeric]
     others = [name for name in names if name not in numeric]
     of_numbers = melt(frame, map(as_double, numbers)).groupBy("column_no").agg(*_statistics())
-    of_others = (
-        melt(frame, (f"string({quoted(name)})" for name in others), "string")
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.min("value").alias("min_text"),
-            F.max("value").alias("max_text"),
-        )
+    of_numbers = one_row_per_column(of_numbers, numbers, counts=["n_values"]).drop("column_no")
+    # Extremes of text within groups would need a sort; those of whole columns don't.
+    extremes = (
+        f"struct({text_literal(name)}, count({value}), min(string({value})), max(string({value})))"
+        for name, value in zip(others, map(quoted, others))
     )
-    of_numbers = one_row_per_column(of_numbers, numbers, counts=["n_values"])
-    of_others = one_row_per_column(of_others, others, counts=["n_values"])
-    return of_numbers.unionByName(of_others, allowMissingColumns=True).drop("column_no")
+    fields = "struct<column_name string, n_values bigint, min_text string, max_text string>"
+    of_others = frame.agg(array_of(extremes, fields).alias("rows")).select(F.inline("rows"))
+    return of_numbers.unionByName(of_others, allowMissingColumns=True)
 
 
 def describe_by_group(frame: DataFrame, group: str, features: Sequence[str]) -> DataFrame:

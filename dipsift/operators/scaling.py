@@ -30,18 +30,27 @@ class Scaler:
 
 def feature_moments(examples: DataFrame) -> DataFrame:
     """Per position in `features`: row count, mean, sum of centred squares, and extremes."""
-    return (
-        melt_array(examples.select("features"), "features")
-        .withColumn("value", F.expr("coalesce(value, double('NaN'))"))
-        .groupBy("column_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(value) AS mean"),
-            F.expr("var_pop(value) * count(*) AS squares"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-        )
+    cells = melt_array(examples.select("features"), "features")
+    return _moments_of(cells.withColumn("value", F.expr("coalesce(value, double('NaN'))")))
+
+
+def stored_vector_moments(vectors: DataFrame, length: int) -> DataFrame:
+    """The `feature_moments` of vectors stored as `positions` and `entries`.
+
+    Only stored entries are visited. Each position's other values are zeros, and are added as one.
+    """
+    entries = melt_array(vectors.select("positions", "entries"), "entries")
+    position = F.coalesce(F.get("positions", "column_no"), F.col("column_no"))
+    stored = _moments_of(entries.withColumn("column_no", position))
+    positions = vectors.sparkSession.range(length).selectExpr("int(id) AS column_no")
+    parts = F.expr(
+        f"""array(
+            struct(n_rows, mean, squares, min_value, max_value),
+            struct({vectors.count()}L - coalesce(n_rows, 0) AS n_rows,
+                   0D AS mean, 0D AS squares, 0D AS min_value, 0D AS max_value))"""
     )
+    with_zeros = positions.join(stored, "column_no", "left").select("column_no", F.inline(parts))
+    return merge_moments(with_zeros.where("n_rows > 0"))
 
 
 def merge_moments(moments: DataFrame) -> DataFrame:
@@ -75,7 +84,12 @@ def scaler_table(moments: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def fit_scaler(examples: DataFrame, names: Sequence[str]) -> Scaler:
     """The scaler of the examples' features, refusing those that hold null, NaN or infinity."""
-    found = feature_moments(examples).selectExpr("column_no", "mean", _DEVIATION).collect()
+    return scaler_from(feature_moments(examples), names)
+
+
+def scaler_from(moments: DataFrame, names: Sequence[str]) -> Scaler:
+    """The scaler with the given moments, of which there is one row per feature."""
+    found = moments.selectExpr("column_no", "mean", _DEVIATION).collect()
     _, means, deviations = zip(*(sorted(found) or [(0, 0.0, 0.0)] * len(names)))
     return Scaler(tuple(names), means, deviations)
 
@@ -110,3 +124,13 @@ def drift_by_group(frame: DataFrame, group: str, scaler: Scaler) -> DataFrame:
     shift = F.when(spread > 0, (F.col("mean") - centre) / spread).otherwise(0.0)
     feature = name_of_column(scaler.names).alias("feature")
     return summary.select(group, feature, "n_rows", "missing_share", shift.alias("mean_shift"))
+
+
+def _moments_of(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("column_no").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(value) AS mean"),
+        F.expr("var_pop(value) * count(*) AS squares"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )

@@ -1,7 +1,6 @@
 """The training job: from a cleaned table to a tuned, tested and saved classifier."""
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +103,8 @@ def run_training(
     model.
     """
     require_format(input_format)
-    for earlier, later in combinations(filter(None, (input_path, model_path, scores_path)), 2):
-        require_apart(spark, earlier, later)
+    for source in filter(None, (input_path, grid_file)):
+        require_apart(spark, source, *filter(None, (model_path, scores_path)))
     grid = read_grid(spark, grid_file)
     require_penalties(grid)
 

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from dipsift.classifier import Classifier
 from dipsift.functions.labels import has_class
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.features import assemble, with_missing_features
+from dipsift.operators.features import assemble, feature_columns, with_missing_features
 from dipsift.operators.labels import relabel, split_labels
-from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers, fit_penalties
+from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers, fit_penalties, model_at
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.scoring import score
 from dipsift.session import cached
@@ -85,3 +87,18 @@ def retrain(
         raise ValueError("no row is decided; the saved classifier was left as it is")
     save_model(spark, fit.model, model_path)
     return Retraining(fit.n_rows, n_positive, load_model(spark, model_path), fit.objective)
+
+
+def adopt_model(fitted: LogisticRegressionModel, cleaned: DataFrame, model_path: str) -> Classifier:
+    """Save a Spark ML model as a classifier, given the cleaned table that it was fitted to.
+
+    Such a model holds the weights of standardized features, but not their names or their scaling.
+    """
+    names = feature_columns(cleaned)
+    if fitted.numFeatures != len(names):
+        raise ValueError(f"the model has {fitted.numFeatures} features, the table {len(names)}")
+    scaler = fit_scaler(assemble(cleaned, names, keep=(), fill=False), names)
+    point = np.r_[fitted.intercept, fitted.coefficients.toArray()]
+    model = model_at(point, scaler, fitted.getRegParam())
+    save_model(cleaned.sparkSession, model, model_path)
+    return model

@@ -43,8 +43,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors, centred and scaled; zeros count whether or not they are stored."""
-    vectors = inputs.dense_vectors(spark, data_dir).select("vector_id", "features")
-    return scaling.standardize(vectors, scaling.fit_scaler(vectors, VECTOR_FEATURES))
+    vectors = inputs.dense_vectors(spark, data_dir)
+    moments = scaling.stored_vector_moments(vectors, len(VECTOR_FEATURES))
+    scaler = scaling.scaler_from(moments, VECTOR_FEATURES)
+    return scaling.standardize(vectors.select("vector_id", "features"), scaler)
 
 
 def standardize_on_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 A path names a file, a pattern or a folder; every file below a folder is read.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +44,7 @@ def read_fields(spark: SparkSession, path: str, *, multiline: bool = False) -> D
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read untrusted files. A field that doesn't spell its type is null; its record is kept."""
     fields = _reader(spark, multiline=False).schema(_as_text(schema)).csv(path)
-    return fields.selectExpr(*_typed_fields(schema))
+    return _with_types(fields, schema).drop("_has_bad_value")
 
 
 def read_trusted(
@@ -90,8 +92,8 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, key: str) -
     is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
     fields = F.from_csv(
         line,
-        f"{_as_text(schema)}, misshapen string",
-        {**DIALECT, "columnNameOfCorruptRecord": "misshapen"},
+        f"{_as_text(schema)}, _misshapen string",
+        {**DIALECT, "columnNameOfCorruptRecord": "_misshapen"},
     )
     records = (
         lines.where((line != "") & ~line.startswith(REMARK) & ~is_header)
@@ -100,17 +102,16 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, key: str) -
             line.alias("raw_text"),
             fields.alias("fields"),
         )
-        .selectExpr("*", *_typed_fields(schema, prefix="fields."))
-    )
-    unreadable = ", ".join(
-        f"fields.{name} IS NOT NULL AND {name} IS NULL" for name in map(quoted, schema.names)
+        .select("source_file", "raw_text", "fields.*")
+        .withColumn("_lacks_key", F.col(quoted(key)).isNull())
     )
     defect = (
-        F.when(F.col("fields.misshapen").isNotNull(), "field_count")
-        .when(F.col(f"fields.{quoted(key)}").isNull(), f"no_{key}")
-        .when(F.expr(f"array_contains(array({unreadable}), true)"), "bad_value")
+        F.when(F.col("_misshapen").isNotNull(), "field_count")
+        .when(F.col("_lacks_key"), f"no_{key}")
+        .when(F.col("_has_bad_value"), "bad_value")
     )
-    return records.withColumn("defect", defect).drop("fields")
+    checked = _with_types(records, schema).withColumn("defect", defect)
+    return checked.drop("_misshapen", "_lacks_key", "_has_bad_value")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -147,6 +148,23 @@ def _as_text(schema: StructType) -> str:
     return ", ".join(f"{quoted(name)} string" for name in schema.names)
 
 
-def _typed_fields(schema: StructType, prefix: str = "") -> list[str]:
-    typed = ((quoted(field.name), field.dataType.simpleString()) for field in schema)
-    return [f"{parse_as(prefix + name, type_name)} AS {name}" for name, type_name in typed]
+def _with_types(fields: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the schema's columns; `_has_bad_value` says whether a field was lost on the way.
+
+    The columns of one type share one loop, which runs faster than generated code for each of them.
+    """
+    names_by_type = defaultdict(list)
+    for field in schema:
+        names_by_type[field.dataType.simpleString()].append(field.name)
+    names_by_type.pop("string", None)
+
+    arrays, values = {}, {}
+    for type_no, (type_name, names) in enumerate(names_by_type.items()):
+        texts, parsed = ", ".join(map(quoted, names)), parse_as("text", type_name)
+        arrays[f"_parsed_{type_no}"] = F.expr(f"transform(array({texts}), text -> {parsed})")
+        values |= {name: f"_parsed_{type_no}[{place}]" for place, name in enumerate(names)}
+
+    typed = (f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in fields.columns)
+    losses = [f"{quoted(name)} IS NOT NULL AND {value} IS NULL" for name, value in values.items()]
+    any_loss = f"array_contains(array({', '.join(['false', *losses])}), true) AS _has_bad_value"
+    return fields.withColumns(arrays).selectExpr(*typed, any_loss)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 
@@ -49,17 +50,27 @@ def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> No
             raise OSError(f"could not create {renamed.toString()}")
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that contains the source or lies within it; the source may be a pattern."""
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Refuse paths of which one contains another; the source may be a pattern."""
+    for other, target in combinations([source, *targets], 2):
+        if _overlap(spark, other, target):
+            raise ValueError(f"{target} overlaps {other}; writing there would destroy or alter it")
+
+
+def _overlap(spark: SparkSession, pattern: str, location: str) -> bool:
     hadoop = spark._jvm.org.apache.hadoop.fs
-    full_source, full_target = (
+    full_pattern, full_location = (
         file_system.makeQualified(path).toString().rstrip("/")
-        for file_system, path in (_locate(spark, source), _locate(spark, target))
+        for file_system, path in (_locate(spark, pattern), _locate(spark, location))
+    )
+
+    def agree(step: str, glob: str) -> bool:
+        return step == glob or hadoop.GlobPattern(glob).matches(step)
+
+    return any(
+        all(map(agree, full_location.split("/"), choice.split("/")))
+        for choice in hadoop.GlobExpander.expand(full_pattern)
     )
-    for pattern in hadoop.GlobExpander.expand(full_source):
-        steps = zip(full_target.split("/"), pattern.split("/"))
-        if all(step == glob or hadoop.GlobPattern(glob).matches(step) for step, glob in steps):
-            raise ValueError(f"{target} overlaps {source}; writing there would destroy or alter it")
 
 
 def _shared_root(spark: SparkSession) -> str:

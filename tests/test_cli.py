@@ -1,9 +1,17 @@
 """The command line."""
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from dipsift.cli import TABLE_JOBS, main
+from dipsift.functions.labels import label
+from dipsift.operators.scoring import score
+from dipsift.queries import inputs, streams_sql
 from dipsift.sources.models import load_model
+from dipsift.sources.tables import store
+from tests.support import assert_rows, assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
@@ -42,7 +50,7 @@ def test_cleaning_feeds_training_whose_model_scores_raw_rows(spark, odd_dir, tmp
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("command", TABLE_JOBS)
+@pytest.mark.parametrize("command", sorted(TABLE_JOBS.keys() - {"adopt"}))
 def test_table_job_writes_its_output(odd_dir, tmp_path, command):
     job, sources = TABLE_JOBS[command]
     feed = "koi_vettings" if job.__module__.endswith("vettings") else "koi_deliveries"
@@ -52,6 +60,31 @@ def test_table_job_writes_its_output(odd_dir, tmp_path, command):
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_stream_exports_its_whole_table(spark, odd_dir, tmp_path):
+    state, export = str(tmp_path / "state"), str(tmp_path / "export")
+    main(["stream-labels", f"{odd_dir}/koi_vettings.parquet", state, "--export", export])
+    expected = run_sql(odd_dir, streams_sql.STREAM_LATEST_LABELS)
+    assert_same_table(spark.read.parquet(export), expected)
+
+
+def test_adopted_model_scores_like_its_spark_ml_pipeline(spark, odd_dir, tmp_path):
+    fitted, cleaned, model = (str(tmp_path / name) for name in ("fitted", "cleaned", "model"))
+    names = ["koi_period", "koi_longp", "koi_count"]
+    columns = inputs.decided(spark, odd_dir).select("rowid", *names, "koi_disposition")
+    table = store(columns.fillna(0), cleaned).withColumn("label", label())
+    stages = [
+        VectorAssembler(inputCols=names, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        LogisticRegression(regParam=0.001, elasticNetParam=1.0, standardization=False),
+    ]
+    pipeline = Pipeline(stages=stages).fit(table)
+    pipeline.stages[-1].save(fitted)
+
+    main(["adopt", fitted, cleaned, model])
+    expected = [(row.rowid, row.probability[1]) for row in pipeline.transform(table).collect()]
+    assert_rows(score(table, load_model(spark, model)).select("rowid", "probability"), expected)
+
+
 def test_query_is_shown_or_stored(spark, odd_dir, tmp_path, capsys):
     main(["query", "class_counts", odd_dir])
     assert "FALSE POSITIVE" in capsys.readouterr().out
