@@ -19,7 +19,7 @@ from dipsift.queries import cleaning, features, files, jobs, profiling, scoring,
 from dipsift.session import tune_for_wide_tables
 from dipsift.sources.folders import require_apart
 from dipsift.sources.models import load_model
-from dipsift.sources.tables import FORMATS, write_table
+from dipsift.sources.tables import FORMATS, write_parquet
 from dipsift.streaming import deliveries, vettings
 from dipsift.streaming.feeds import read_feed
 from dipsift.streaming.model_updates import update_classifier
@@ -77,7 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dipsift").setLevel(logging.INFO)
-    spark = tune_for_wide_tables(SparkSession.builder.appName("dipsift").getOrCreate())
+    builder = SparkSession.builder.appName("dipsift").config("spark.ui.enabled", options.pop("ui"))
+    spark = tune_for_wide_tables(builder.getOrCreate())
     report = options.pop("run")(spark, **options)
     if report is not None:
         print(report)
@@ -86,6 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> ArgumentParser:
     """The parser of all commands; a command's arguments are named like its function's."""
     parser = ArgumentParser(prog="dipsift", description="Clean and classify transit catalogs.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name: str, job: Callable, run: Callable | None = None) -> ArgumentParser:
@@ -157,7 +159,7 @@ def _run_table_job(
         require_apart(spark, path, *outputs)
     table = job(*(source.open(spark, input_paths[source.name]) for source in inputs), output_path)
     if export:
-        write_table(table, "parquet", export)
+        write_parquet(table, export)
     return f"{output_path} is up to date"
 
 
@@ -167,4 +169,4 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
         QUERIES[name](spark, data_dir).show(ROWS_SHOWN, truncate=False)
     else:
         require_apart(spark, data_dir, output_path)
-        write_table(QUERIES[name](spark, data_dir), "parquet", output_path)
+        write_parquet(QUERIES[name](spark, data_dir), output_path)

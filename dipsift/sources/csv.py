@@ -16,11 +16,12 @@ from dipsift.sources.folders import change_extension
 
 REMARK = "#"
 
-# Backslashes and padding are data, and a quote is escaped by doubling it.
+# Backslashes, NUL characters and padding are data, and a quote is escaped by doubling it.
 DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -62,12 +62,18 @@ def write_table(
     if file_format == "csv":
         (write_single_csv if single_file else write_csv)(frame, path)
     else:
-        (frame.repartition(1) if single_file else frame).write.parquet(path, mode="overwrite")
+        write_parquet(frame.repartition(1) if single_file else frame, path)
+
+
+def write_parquet(frame: DataFrame, path: str) -> None:
+    """Replace the folder, leaving the mark that `is_complete` looks for on any cluster."""
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite")
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write the frame as Parquet, replacing earlier output, and return the stored table."""
-    write_table(frame, "parquet", path)
+    write_parquet(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

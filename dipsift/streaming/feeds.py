@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of this many files, so a failure repeats little.
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file that was written a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -17,8 +20,8 @@ def read_feed(
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark streams only folders and patterns; braces make a pattern that also matches one file.
     pattern = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(schema).parquet(pattern)
 
 
 def catch_up(writer: DataStreamWriter, output_path: str) -> None:

@@ -23,6 +23,7 @@ from dipsift.session import cached
 from dipsift.sources.folders import complete_subfolders, is_complete
 from dipsift.sources.literal import literal_table
 from dipsift.sources.models import MODEL_COLUMNS, model_from_row, model_row
+from dipsift.sources.tables import write_parquet
 from dipsift.streaming.feeds import for_each_batch
 from dipsift.streaming.running_table import RunningTable
 
@@ -78,7 +79,7 @@ class _Updater:
                 model, losses, memory = self._learn(of_month, memory, version_no)
                 versions.append((*model_row(model), month, *losses, _as_record(memory)))
         table = literal_table(self.spark, versions, VERSION_COLUMNS)
-        table.coalesce(1).write.parquet(self._folder(batch_no), mode="overwrite")
+        write_parquet(table.coalesce(1), self._folder(batch_no))
 
     def versions(self) -> DataFrame:
         finished = complete_subfolders(self.spark, f"{self.path}/versions")

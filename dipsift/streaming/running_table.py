@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dipsift.sources.folders import complete_subfolders, is_complete
+from dipsift.sources.tables import write_parquet
 from dipsift.streaming.feeds import for_each_batch
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -40,7 +41,7 @@ class RunningTable:
         absorbed = sorted(set(_live_batches(batch_no)) - set(_live_batches(batch_no + 1)))
         if absorbed:
             rows = rows.unionByName(self._read_folders(absorbed))
-        self.fold(rows).write.parquet(folder, mode="overwrite")
+        write_parquet(self.fold(rows), folder)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

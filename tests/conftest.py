@@ -28,6 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets session options for the length of one test."""
+    keys = []
+
+    def set_option(key, value):
+        keys.append(key)
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key in keys:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -12,7 +12,8 @@ from tests.support import assert_rows
 # A made-up download, with records that are cut short or lack their key on purpose.
 DOWNLOAD = """\
 # a remark
-index,rowid,koi_disposition,koi_comment,koi_eccen_err1,koi_ror,koi_ror_err1,koi_ror_err2,koi_eccen,odd.name,same
+index,rowid,koi_disposition,koi_comment,koi_eccen_err1,\
+koi_ror,koi_ror_err1,koi_ror_err2,koi_eccen,odd.name,same
 
 0,1,CONFIRMED,"a, b",,0.5,0.25,-0.25,0,x
 1,2,CANDIDATE,,0.1,9,9,-9,9,y,other

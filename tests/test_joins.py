@@ -26,13 +26,6 @@ def right(spark):
     return keyed(spark, 240, key, "string(nullif(id % 7, 0)) AS koi_disposition")
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(left, right, how):
     salted = salted_join(left, right, "rowid", how, rows_per_task=20)
@@ -60,9 +53,9 @@ def test_outer_joins_that_would_double_rows_are_refused(left, right):
         salted_join(left, right, "rowid", "full")
 
 
-@pytest.mark.usefixtures("no_automatic_broadcast")
 @pytest.mark.parametrize("max_bytes, is_broadcast", [(10**6, True), (100, False)])
-def test_lookup_is_broadcast_only_while_it_is_small(left, right, max_bytes, is_broadcast):
+def test_lookup_is_broadcast_only_if_small(configure, left, right, max_bytes, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     joined = lookup_join(left, right, "rowid", "left", max_bytes)
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert_same_table(joined, left.join(right, "rowid", "left").toArrow())

@@ -28,19 +28,13 @@ def curves():
 
 
 @pytest.fixture
-def scores(spark, curves):
+def scores(spark, configure, curves):
     values, labels = map(np.concatenate, zip(*curves))
     table = pa.table({"curve": np.arange(len(values)) // N_ROWS, "score": values, "label": labels})
     # Several tasks with several batches each, as on a large table.
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 100,
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark.createDataFrame(table)
-    for key in settings:
-        spark.conf.unset(key)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    return spark.createDataFrame(table)
 
 
 @pytest.mark.parametrize("areas, error", [(exact_areas, 1e-15), (approx_areas, 0.002)])

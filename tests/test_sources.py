@@ -1,6 +1,7 @@
 """CSV files, archived downloads and work folders."""
 
 import math
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from dipsift.sources.csv import infer_types, read_checked, read_declared, read_f
 from dipsift.sources.folders import require_apart, scratch_folder, work_folder
 from dipsift.sources.literal import literal_table
 from dipsift.sources.tables import write_table, write_with_quarantine
-from tests.made_up import LINE_BREAKS, TEXTS
+from tests.made_up import LINE_BREAKS, TEXTS, csv_line
 from tests.support import assert_rows
 
 SCHEMA = "id bigint, size double, note string"
@@ -87,6 +88,27 @@ def test_csv_reads_back_without_loss(spark, tmp_path, single_file):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows))
 
 
+def short_texts(letters):
+    return ["".join(text) for size in range(1, 5) for text in product(letters, repeat=size)]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_every_short_text_reads_back(spark, tmp_path, single_file):
+    rows = [(text, text) for text in short_texts('a,"\\# \t\n\r\0\ufeff')]
+    frame = literal_table(spark, rows, "first string, last string")
+    write_table(frame, "csv", str(tmp_path), single_file=single_file)
+    assert_rows(read_trusted(spark, str(tmp_path), frame.schema, multiline=True), rows)
+
+
+def test_every_short_text_is_read_as_another_tool_wrote_it(spark, tmp_path):
+    rows = [(no, text, text) for no, text in enumerate(short_texts('a,"\\# \t\0\u2028'))]
+    schema = StructType.fromDDL("id int, inner string, last string")
+    (tmp_path / "texts.csv").write_text("\n".join(map(csv_line, [schema.names, *rows])))
+    assert_rows(read_declared(spark, str(tmp_path), schema), rows)
+    checked = read_checked(spark, str(tmp_path), schema, "id")
+    assert_rows(checked.where("defect IS NULL").select(schema.names), rows)
+
+
 def test_single_file_without_rows_has_its_header(spark, tmp_path):
     write_table(literal_table(spark, [], SCHEMA), "csv", str(tmp_path), single_file=True)
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,size,note\n"]

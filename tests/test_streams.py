@@ -1,5 +1,6 @@
 """Streams give the same tables however their feed is cut into batches, ordered and interrupted."""
 
+import os
 import random
 
 import numpy as np
@@ -47,6 +48,8 @@ def run_interrupted(spark, data_dir, feed, folder, job):
     def deliver(parts):
         for part in parts:
             pq.write_table(table.take(order[part::5]), landing / f"{part}.parquet")
+            # Each file was written a year before the one that arrived ahead of it.
+            os.utime(landing / f"{part}.parquet", (0, (50 - part) * 365 * 24 * 3600))
         return job(read_feed(spark, str(landing), schema, files_per_batch=1), str(output))
 
     deliver([]).count()
@@ -85,7 +88,8 @@ def test_updated_classifier_ends_near_a_refit_on_all_deliveries(spark, odd_dir,
     assert reached <= refit.objective + 0.002
 
 
-def test_running_table_ignores_unfinished_and_repeated_merges(spark, tmp_path):
+def test_running_table_ignores_unfinished_and_repeated_merges(spark, configure, tmp_path):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     batch = spark.range(3).selectExpr("id", "1L AS total")
     table = RunningTable(
         spark,

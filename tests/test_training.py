@@ -7,6 +7,8 @@ import random
 import pytest
 from pytest import approx
 
+from dipsift.operators import logistic
+from dipsift.operators.partials import reduce_batches
 from dipsift.operators.scoring import score
 from dipsift.plans.training import run_training
 from dipsift.sources.grids import DEFAULT_PENALTIES, read_grid
@@ -52,6 +54,23 @@ def test_job_saves_the_model_that_it_reports_and_replaces_it(spark, tmp_path):
     assert dict(stored.collect()) == approx(rescored)
 
 
+def test_losing_the_cache_before_every_pass_changes_nothing(spark, tmp_path, monkeypatch):
+    arguments = (spark, "csv", write_input(tmp_path), write_grid(tmp_path, "0.01;0.1"))
+    undisturbed = run_training(*arguments, model_path=str(tmp_path / "model"))
+    context, lost = spark.sparkContext._jsc, []
+
+    def reduce_after_loss(*pass_arguments):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return reduce_batches(*pass_arguments)
+
+    monkeypatch.setattr(logistic, "reduce_batches", reduce_after_loss)
+    assert run_training(*arguments, model_path=str(tmp_path / "model")) == undisturbed
+    assert lost
+    assert not set(lost) & set(context.getPersistentRDDs())
+
+
 @pytest.mark.parametrize(
     "value, complaint",
     [("text", "numeric columns"), ("", "null"), ("NaN", "NaN"), ("Infinity", "infinite")],
