@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from dipsift.catalog import DELIVERY_SCHEMA, VETTING_SCHEMA
 from dipsift.operators.logistic import SOLVERS
-from dipsift.plans import upkeep
+from dipsift.plans import models, tables
 from dipsift.plans.cleaning import run_cleaning
 from dipsift.plans.training import DEFAULT_MODEL_PATH, run_training
 from dipsift.queries import cleaning, features, files, jobs, profiling, scoring, streams, training
@@ -48,12 +48,12 @@ VETTING_FEED = Input("feed", "where verdicts land", partial(read_feed, schema=VE
 
 # Jobs that take their opened inputs and then an output path.
 TABLE_JOBS = {
-    "validate": (upkeep.quarantine_incomplete, [CATALOG]),
-    "split-labels": (upkeep.store_labels_apart, [CATALOG]),
-    "relabel": (upkeep.store_relabelled, [CATALOG, VETTINGS]),
-    "retrain": (upkeep.retrain, [CATALOG, VETTINGS]),
-    "score": (upkeep.store_scores, [CATALOG, MODEL]),
-    "adopt": (upkeep.adopt_model, [SPARK_ML_MODEL, CLEANED]),
+    "validate": (tables.quarantine_incomplete, [CATALOG]),
+    "split-labels": (tables.store_labels_apart, [CATALOG]),
+    "relabel": (tables.store_relabelled, [CATALOG, VETTINGS]),
+    "retrain": (models.retrain, [CATALOG, VETTINGS]),
+    "score": (models.store_scores, [CATALOG, MODEL]),
+    "adopt": (models.adopt_model, [SPARK_ML_MODEL, CLEANED]),
     "stream-clean": (deliveries.clean_deliveries, [DELIVERY_FEED]),
     "stream-score": (deliveries.score_deliveries, [DELIVERY_FEED, MODEL]),
     "stream-scaler": (deliveries.track_scaler, [DELIVERY_FEED]),
@@ -99,7 +99,7 @@ def build_parser() -> ArgumentParser:
     _add_cleaning_arguments(add_command("clean", run_cleaning))
     _add_training_arguments(add_command("train", run_training))
 
-    load = add_command("load", upkeep.load_downloads, _load)
+    load = add_command("load", tables.load_downloads, _load)
     load.add_argument("input_path", help="raw CSV downloads")
     load.add_argument("output_path")
 
@@ -142,7 +142,7 @@ def _add_training_arguments(command: ArgumentParser) -> None:
 
 
 def _load(spark: SparkSession, input_path: str, output_path: str) -> str:
-    stored = upkeep.load_downloads(spark, input_path, output_path)
+    stored = tables.load_downloads(spark, input_path, output_path)
     return f"{stored.accepted.count()} records loaded, {stored.quarantined.count()} quarantined"
 
 

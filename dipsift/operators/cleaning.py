@@ -10,8 +10,8 @@ from dipsift.catalog import BOOKKEEPING, CANDIDATE, bounds_of
 from dipsift.functions.labels import has_class
 from dipsift.functions.parsing import typed_number
 from dipsift.functions.sql import array_of, as_double, quoted, sum_of
+from dipsift.literal import literal_table
 from dipsift.operators.columns import text_columns
-from dipsift.sources.literal import literal_table
 
 _FIRST_LOOK_ROWS = 200
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from dipsift.functions.sql import array_of, as_double, quoted, text_literal
-from dipsift.sources.literal import literal_table
+from dipsift.literal import literal_table
 
 
 def keep_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dipsift.literal import literal_table
 from dipsift.operators.partials import Summary, feature_matrix, reduce_batches
-from dipsift.sources.literal import literal_table
 
 
 def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:

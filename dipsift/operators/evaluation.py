@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from dipsift.classifier import INTERCEPT, Classifier
 from dipsift.functions.labels import label, probability
 from dipsift.functions.sql import array_of, double_literal, quoted, zero_filled
+from dipsift.literal import literal_table
 from dipsift.operators.columns import melt, one_row_per_column
 from dipsift.operators.roc import approx_areas, exact_areas
 from dipsift.operators.scoring import effect_of, filled_inputs, margin_of, score_each
-from dipsift.sources.literal import literal_table
 
 # The label and the prediction of each cell of a confusion matrix.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}

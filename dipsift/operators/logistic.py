@@ -14,7 +14,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -38,7 +38,7 @@ SOLVERS = ("auto", "newton", "spark-ml")
 MAX_NEWTON_FEATURES = 500
 
 # Fits to a table of several times this many rows start from their optimum on this many.
-WARM_UP_ROWS = 100_000
+WARM_UP_ROWS = 50_000
 _WARM_UP_TASKS = 8
 _WARM_UP_TOLERANCE = 1e-3
 
@@ -152,6 +152,12 @@ def model_at(point: np.ndarray, scaler: Scaler, penalty: float, model_id: int =
     return Classifier(intercept, terms, float(penalty), model_id)
 
 
+def from_spark_ml(fitted: LogisticRegressionModel, scaler: Scaler) -> Classifier:
+    """The classifier equal to a Spark ML model of the features that the scaler standardizes."""
+    point = np.r_[fitted.intercept, fitted.coefficients.toArray()]
+    return model_at(point, scaler, fitted.getRegParam())
+
+
 def _minimize(
     examples: DataFrame, scaler: Scaler, costs: list[np.ndarray], start: Classifier | None = None
 ) -> list[Descent]:
@@ -204,9 +210,8 @@ def _fit_with_spark_ml(
         if not n_rows:
             return Fit(model_at(np.zeros(len(scaler.names) + 1), scaler, penalty))
         fitted = estimator.fit(vectors, {estimator.regParam: penalty})
-        point = np.r_[fitted.intercept, fitted.coefficients.toArray()]
         history = fitted.summary.objectiveHistory
-        return Fit(model_at(point, scaler, penalty), n_rows, history[-1], len(history) - 1)
+        return Fit(from_spark_ml(fitted, scaler), n_rows, history[-1], len(history) - 1)
 
     with cached(vectors):
         n_rows = vectors.count()

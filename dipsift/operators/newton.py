@@ -61,6 +61,8 @@ class Descent:
         self.converged = False
         self._tolerance = tolerance
         self._costs = np.r_[0.0, np.full(len(start) - 1, penalty)]
+        self._step = np.zeros(len(start))
+        self._step_share = 1.0
         self._expected_gain = 0.0
 
     def advance(self, loss: LocalLoss) -> None:
@@ -68,24 +70,40 @@ class Descent:
         self.iterations += 1
         self.first = self.first or loss
         objective = loss.value / loss.n_rows + self._costs @ np.abs(loss.point)
-        if objective <= self.objective - _SUFFICIENT_GAIN * self._expected_gain:
+        may_gain_more = False
+        if objective <= self.objective - _SUFFICIENT_GAIN * self._step_share * self._expected_gain:
+            may_gain_more = objective > self._tolerance and not _curvature_holds(self.best, loss)
             self.best, self.objective = loss, objective
-            self.trial, self._expected_gain = _newton_step(loss, self._costs)
-            # The floor ends fits of separable rows, whose objective only approaches 0.
-            self.converged = self._expected_gain <= self._tolerance * max(objective, 1e-3)
+            self._step, self._expected_gain = _newton_step(loss, self._costs)
+            self._step_share = min(4 * self._step_share, 1.0)
         else:
-            self.trial = self.best.point + (self.trial - self.best.point) / 4
-            self._expected_gain /= 4
+            self._step_share /= 4
+        self.trial = self.best.point + self._step_share * self._step
+        # The floor ends fits of separable rows, whose objective only approaches 0.
+        negligible = self._tolerance * max(self.objective, 1e-3)
+        self.converged = self._expected_gain <= negligible and not may_gain_more
+
+
+def _curvature_holds(before: LocalLoss | None, after: LocalLoss) -> bool:
+    """Whether the last step left at least half of the curvature along every feature.
+
+    An outlier can supply nearly all of it. The predicted gain is then tiny, and the gain that the
+    other rows offer shows only after a few more steps have settled the outlier.
+    """
+    return before is not None and all(2 * np.diag(_curvature(after)) > np.diag(_curvature(before)))
+
+
+def _curvature(loss: LocalLoss) -> np.ndarray:
+    return loss.hessian / loss.n_rows + _DAMPING * np.eye(len(loss.point))
 
 
 def _newton_step(loss: LocalLoss, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The optimum of the penalized second-order model, and the gain that the model predicts."""
-    gradient = loss.gradient / loss.n_rows
-    hessian = loss.hessian / loss.n_rows + _DAMPING * np.eye(len(gradient))
+    """The move to the optimum of the penalized second-order model, and its predicted gain."""
+    gradient, hessian = loss.gradient / loss.n_rows, _curvature(loss)
     target = solve_lasso(hessian, gradient - hessian @ loss.point, costs, loss.point)
     move = target - loss.point
     loss_change = (gradient + hessian @ move / 2) @ move
-    return target, -loss_change - costs @ (np.abs(target) - np.abs(loss.point))
+    return move, -loss_change - costs @ (np.abs(target) - np.abs(loss.point))
 
 
 def solve_lasso(

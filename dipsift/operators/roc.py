@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipsift.sources.literal import literal_table
+from dipsift.literal import literal_table
 
 AREA_COLUMNS = "curve bigint, n_positive bigint, n_negative bigint, auc double"
 

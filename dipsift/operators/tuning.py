@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.catalog import KEY
+from dipsift.literal import literal_table
 from dipsift.operators.features import assemble
 from dipsift.operators.logistic import DEFAULT_PENALTY, Fit, fit_feature_sets, fit_penalties
 from dipsift.operators.roc import exact_areas
@@ -14,7 +15,6 @@ from dipsift.operators.scaling import Scaler, fit_scaler
 from dipsift.operators.scoring import score_examples
 from dipsift.operators.splits import FIT, TEST, TRAIN, VALIDATION, hash_split, rows_on
 from dipsift.session import cached
-from dipsift.sources.literal import literal_table
 
 
 @dataclass(frozen=True)

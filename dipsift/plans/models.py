@@ -1,27 +1,27 @@
-"""The shorter jobs around cleaning and training. A rerun of any of them replaces its output."""
+"""The shorter jobs that apply, refresh or import a classifier. A rerun replaces their output."""
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from dipsift.catalog import CANDIDATE, CLASS, EXPORT_SCHEMA, KEY, MEASURES
+from dipsift.catalog import CANDIDATE, CLASS, KEY, MEASURES
 from dipsift.classifier import Classifier
 from dipsift.functions.labels import has_class
 from dipsift.operators.cleaning import without_class
-from dipsift.operators.columns import keep_columns
-from dipsift.operators.features import assemble, feature_columns, with_missing_features
-from dipsift.operators.labels import relabel, split_labels
-from dipsift.operators.logistic import DEFAULT_PENALTY, fit_classifiers, fit_penalties, model_at
+from dipsift.operators.features import assemble, feature_columns
+from dipsift.operators.labels import relabel
+from dipsift.operators.logistic import (
+    DEFAULT_PENALTY,
+    fit_classifiers,
+    fit_penalties,
+    from_spark_ml,
+)
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.scoring import score
 from dipsift.session import cached
-from dipsift.sources.csv import read_checked
-from dipsift.sources.folders import require_apart
 from dipsift.sources.models import load_model, save_model
-from dipsift.sources.tables import Triage, store, write_with_quarantine
+from dipsift.sources.tables import store
 
 
 @dataclass(frozen=True)
@@ -34,35 +34,6 @@ class Retraining:
     objective: float
 
 
-def load_downloads(spark: SparkSession, input_path: str, output_path: str) -> Triage:
-    """Convert raw CSV downloads to typed Parquet, quarantining damaged records.
-
-    A quarantined record keeps its file, its raw text and its defect, so that it can be repaired.
-    """
-    require_apart(spark, input_path, output_path)
-    records = read_checked(spark, input_path, EXPORT_SCHEMA, KEY)
-    damaged = F.col("defect").isNotNull()
-    return write_with_quarantine(records, output_path, damaged, ["raw_text", "defect"])
-
-
-def quarantine_incomplete(catalog: DataFrame, output_path: str) -> Triage:
-    """Store the decided rows, setting aside those with gaps in their measures."""
-    checked = with_missing_features(without_class(catalog), MEASURES)
-    incomplete = F.size("missing_features") > 0
-    return write_with_quarantine(checked, output_path, incomplete, ["missing_features"])
-
-
-def store_labels_apart(catalog: DataFrame, output_path: str) -> dict[str, DataFrame]:
-    """Store the decided rows as the tables 'features' and 'labels', which share the key."""
-    tables = zip(("features", "labels"), split_labels(without_class(catalog)))
-    return {name: store(table, f"{output_path}/{name}") for name, table in tables}
-
-
-def store_relabelled(catalog: DataFrame, vettings: DataFrame, output_path: str) -> DataFrame:
-    """Store the whole catalog with each object's current verdict as its class."""
-    return store(relabel(catalog, vettings), output_path)
-
-
 def store_scores(catalog: DataFrame, model: Classifier, output_path: str) -> DataFrame:
     """Store the classifier's margin, probability and prediction for every catalog row."""
     return store(score(catalog, model), output_path)
@@ -79,7 +50,7 @@ def retrain(
 ) -> Retraining:
     """Apply the latest verdicts, refit the classifier and replace the saved one."""
     spark = catalog.sparkSession
-    current = without_class(relabel(keep_columns(catalog, [KEY, CLASS, *MEASURES]), vettings))
+    current = without_class(relabel(catalog.select(KEY, CLASS, *MEASURES), vettings))
     with cached(assemble(current, MEASURES, keep=())) as examples:
         (fit,) = fit_penalties(examples, fit_scaler(examples, MEASURES), [penalty])
         n_positive = examples.where("label = 1").count()
@@ -97,8 +68,6 @@ def adopt_model(fitted: LogisticRegressionModel, cleaned: DataFrame, model_path:
     names = feature_columns(cleaned)
     if fitted.numFeatures != len(names):
         raise ValueError(f"the model has {fitted.numFeatures} features, the table {len(names)}")
-    scaler = fit_scaler(assemble(cleaned, names, keep=(), fill=False), names)
-    point = np.r_[fitted.intercept, fitted.coefficients.toArray()]
-    model = model_at(point, scaler, fitted.getRegParam())
+    model = from_spark_ml(fitted, fit_scaler(assemble(cleaned, names, keep=(), fill=False), names))
     save_model(cleaned.sparkSession, model, model_path)
     return model

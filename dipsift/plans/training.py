@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import CLASS, KEY
 from dipsift.classifier import INTERCEPT, Classifier
+from dipsift.literal import literal_table
 from dipsift.operators.evaluation import CELLS, confusion_counts
 from dipsift.operators.features import assemble, feature_columns
 from dipsift.operators.logistic import fit_penalties, require_penalties
@@ -17,7 +18,6 @@ from dipsift.operators.tuning import search_penalties
 from dipsift.session import cached
 from dipsift.sources.folders import require_apart
 from dipsift.sources.grids import read_grid
-from dipsift.sources.literal import literal_table
 from dipsift.sources.models import load_model, save_model
 from dipsift.sources.tables import read_table, require_format, store
 

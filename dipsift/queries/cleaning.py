@@ -6,7 +6,7 @@ from dipsift.catalog import CLASS, KEY, MEASURES, MEASURES_WITH_ERRORS, RADIUS_R
 from dipsift.operators import cleaning
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.labels import attach_labels, count_class_changes
-from dipsift.plans.upkeep import store_relabelled
+from dipsift.plans.tables import store_relabelled
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
 from dipsift.sources.tables import load_table

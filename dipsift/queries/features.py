@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dipsift.catalog import CLASS, KEY, MEASURES, VECTOR_FEATURES
 from dipsift.functions.vectors import count_nonzero
 from dipsift.operators import scaling, splits
-from dipsift.plans.upkeep import quarantine_incomplete
+from dipsift.plans.tables import quarantine_incomplete
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import EXPORT_SCHEMA
 from dipsift.operators.profile import table_summary
-from dipsift.plans.upkeep import load_downloads, store_labels_apart
+from dipsift.plans.tables import load_downloads, store_labels_apart
 from dipsift.queries import inputs
 from dipsift.sources.archive import file_id_of
 from dipsift.sources.csv import infer_types, read_declared, read_fields

@@ -9,7 +9,7 @@ from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.scoring import likeliest_planets
 from dipsift.operators.splits import VALIDATION, hash_split, rows_on
-from dipsift.plans.upkeep import store_scores
+from dipsift.plans.models import store_scores
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
 from dipsift.sources.tables import load_table

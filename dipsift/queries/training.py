@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dipsift.catalog import FLAGS, KEY, MEASURES, VECTOR_FEATURES
 from dipsift.classifier import INTERCEPT
 from dipsift.functions.labels import label
+from dipsift.literal import literal_table
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.logistic import fit_classifiers, point_of
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.splits import hash_split
 from dipsift.operators.tuning import compare_feature_sets, search_penalties
-from dipsift.plans.upkeep import classify_undecided, retrain
+from dipsift.plans.models import classify_undecided, retrain
 from dipsift.queries import inputs
 from dipsift.session import cached
 from dipsift.sources.folders import work_folder
 from dipsift.sources.grids import DEFAULT_PENALTIES, expand_grids
-from dipsift.sources.literal import literal_table
 from dipsift.sources.tables import load_table
 
 # Stored vectors are wider and sparser than the measures, so they need a stronger penalty.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dipsift.classifier import Classifier, Term
-from dipsift.sources.literal import literal_table
+from dipsift.literal import literal_table
 
 MODEL_COLUMNS = (
     "model_id bigint, saved_at timestamp_ntz, reg_param double, intercept double, "

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipsift.classifier import Classifier
+from dipsift.literal import literal_table
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.features import assemble
 from dipsift.operators.joins import lookup_join
@@ -21,7 +22,6 @@ from dipsift.operators.logistic import TOLERANCE, descend, model_at, point_of, s
 from dipsift.operators.newton import Descent, LocalLoss
 from dipsift.session import cached
 from dipsift.sources.folders import complete_subfolders, is_complete
-from dipsift.sources.literal import literal_table
 from dipsift.sources.models import MODEL_COLUMNS, model_from_row, model_row
 from dipsift.sources.tables import write_parquet
 from dipsift.streaming.feeds import for_each_batch

@@ -4,9 +4,9 @@ import math
 
 import pytest
 
+from dipsift.literal import literal_table
 from dipsift.operators.cleaning import constant_columns, drop_constant_columns, without_class
 from dipsift.plans.cleaning import clean, run_cleaning
-from dipsift.sources.literal import literal_table
 from tests.support import assert_rows
 
 # A made-up download, with records that are cut short or lack their key on purpose.

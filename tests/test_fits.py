@@ -57,6 +57,18 @@ def test_warm_up_saves_passes_but_not_precision(spark, monkeypatch):
     assert warm.iterations < cold.iterations
 
 
+@pytest.mark.parametrize("n_outliers", [1, 8])
+def test_huge_outliers_do_not_end_a_fit_early(spark, n_outliers):
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(4000, 3))
+    labels = (rng.random(4000) < sigmoid(values[:, 0] + values[:, 1])).astype(float)
+    values[:n_outliers, 0], labels[:n_outliers] = 1e5 * rng.uniform(1, 2, n_outliers), 1
+    (fit,) = fit_classifiers(as_frame(spark, values, labels), ["a", "b", "c"], [1e-6])
+    true_point = np.r_[values[:, :2].mean(axis=0).sum(), values[:, :2].std(axis=0, ddof=1), 0]
+    examples = Examples(design_of(values), labels, np.arange(4000))
+    assert fit.objective <= examples.objective(true_point, 1e-6)
+
+
 @pytest.mark.parametrize("threshold", [0, 99], ids=["separable", "one label"])
 def test_fits_without_a_finite_optimum_end(spark, threshold):
     values, _ = made_up_rows(80)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dipsift.functions.labels import prediction, probability
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as, typed_number
 from dipsift.functions.sql import double_literal, quoted, text_literal
-from dipsift.sources.literal import literal_table
+from dipsift.literal import literal_table
 from tests.made_up import LINE_BREAKS, TEXTS
 from tests.support import assert_rows
 

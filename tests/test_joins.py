@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dipsift.literal import literal_table
 from dipsift.operators import joins
 from dipsift.operators.joins import latest_per_key, lookup_join, salted_join
 from dipsift.operators.labels import rejoin_labels, split_labels
-from dipsift.sources.literal import literal_table
 from tests.support import assert_rows, assert_same_table, plan_of
 
 

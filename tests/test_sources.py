@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from dipsift.literal import literal_table
 from dipsift.sources.archive import file_id_of, restore_files
 from dipsift.sources.csv import infer_types, read_checked, read_declared, read_fields, read_trusted
 from dipsift.sources.folders import require_apart, scratch_folder, work_folder
-from dipsift.sources.literal import literal_table
 from dipsift.sources.tables import write_table, write_with_quarantine
 from tests.made_up import LINE_BREAKS, TEXTS, csv_line
 from tests.support import assert_rows
