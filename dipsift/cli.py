@@ -18,7 +18,7 @@ from dipsift.plans.training import DEFAULT_MODEL_PATH, run_training
 from dipsift.queries import cleaning, features, files, jobs, profiling, scoring, streams, training
 from dipsift.session import tune_for_wide_tables
 from dipsift.sources.folders import require_apart
-from dipsift.sources.models import load_model
+from dipsift.sources.models import export_model, load_model
 from dipsift.sources.tables import FORMATS, write_parquet
 from dipsift.streaming import deliveries, vettings
 from dipsift.streaming.feeds import read_feed
@@ -53,7 +53,8 @@ TABLE_JOBS = {
     "relabel": (tables.store_relabelled, [CATALOG, VETTINGS]),
     "retrain": (models.retrain, [CATALOG, VETTINGS]),
     "score": (models.store_scores, [CATALOG, MODEL]),
-    "adopt": (models.adopt_model, [SPARK_ML_MODEL, CLEANED]),
+    "adopt-model": (models.adopt_model, [SPARK_ML_MODEL, CLEANED]),
+    "export-model": (export_model, [MODEL]),
     "stream-clean": (deliveries.clean_deliveries, [DELIVERY_FEED]),
     "stream-score": (deliveries.score_deliveries, [DELIVERY_FEED, MODEL]),
     "stream-scaler": (deliveries.track_scaler, [DELIVERY_FEED]),

@@ -37,7 +37,7 @@ SOLVERS = ("auto", "newton", "spark-ml")
 # The curvature grows with the square of the width; beyond this, 'auto' chooses Spark ML.
 MAX_NEWTON_FEATURES = 500
 
-# Fits to a table of several times this many rows start from their optimum on this many.
+# Fits to a table of over twice this many rows start from their optimum on this many.
 WARM_UP_ROWS = 50_000
 _WARM_UP_TASKS = 8
 _WARM_UP_TOLERANCE = 1e-3
@@ -178,7 +178,7 @@ def _starting_points(
     origin = np.zeros(len(scaler.names) + 1)
     descents = [Descent(cost, origin, _WARM_UP_TOLERANCE) for cost in costs]
     n_rows = examples.count()
-    if n_rows > 4 * WARM_UP_ROWS:
+    if n_rows > 2 * WARM_UP_ROWS:
         drawn = examples.sample(WARM_UP_ROWS / n_rows, seed=0).repartition(_WARM_UP_TASKS)
         with cached(drawn):
             descend(drawn, scaler, descents)

@@ -1,16 +1,17 @@
 """CSV files with a header, `#` remarks and doubled quotes.
 
-A path names a file, a pattern or a folder; every file below a folder is read.
+A path names a file, a pattern or a folder; every file below a folder is read. A file whose header
+names other columns than expected fails the job, rather than filling the wrong columns.
 """
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as
-from dipsift.functions.sql import quoted, text_literal
+from dipsift.functions.sql import array_of, quoted, text_literal
 from dipsift.operators.columns import melt, one_row_per_column
 from dipsift.sources.folders import change_extension
 
@@ -90,14 +91,13 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, key: str) -
     """
     lines = spark.read.text(path, recursiveFileLookup=True)
     line = F.col("value")
-    is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
     fields = F.from_csv(
         line,
         f"{_as_text(schema)}, _misshapen string",
         {**DIALECT, "columnNameOfCorruptRecord": "_misshapen"},
     )
     records = (
-        lines.where((line != "") & ~line.startswith(REMARK) & ~is_header)
+        lines.where((line != "") & ~line.startswith(REMARK) & ~_is_header(line, schema, key))
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             line.alias("raw_text"),
@@ -141,8 +141,18 @@ def write_single_csv(frame: DataFrame, path: str) -> None:
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    reader = spark.read.options(**DIALECT, header=True, comment=REMARK, recursiveFileLookup=True)
-    return reader.options(multiLine=True, lineSep="\n") if multiline else reader
+    layout = {"header": True, "enforceSchema": False, "comment": REMARK, "multiLine": multiline}
+    return spark.read.options(**DIALECT, **layout, recursiveFileLookup=True)
+
+
+def _is_header(line: Column, schema: StructType, key: str) -> Column:
+    """Whether the line is the schema's header. One that names most of its columns must be."""
+    names = F.split(F.replace(line, F.lit('"')), ",")
+    expected = array_of(map(text_literal, schema.names), "string")
+    resembles = line.contains(key) & (2 * F.size(F.array_intersect(names, expected)) > len(schema))
+    complaint = F.concat(F.lit("the header does not match the schema: "), line)
+    is_expected = F.when(names == expected, True).otherwise(F.raise_error(complaint))
+    return F.when(resembles & ~line.startswith(REMARK), is_expected).otherwise(False)
 
 
 def _as_text(schema: StructType) -> str:

@@ -1,7 +1,13 @@
 """Saved classifiers: a Parquet table with one row for each."""
 
+import math
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import callJavaFunc
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +62,21 @@ def save_model(spark: SparkSession, model: Classifier, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Classifier:
     """The newest classifier stored at the path."""
     return newest_model(spark.read.parquet(path))
+
+
+def export_model(model: Classifier, path: str) -> None:
+    """Save the classifier as a Spark ML pipeline that scores cleaned rows, replacing any other.
+
+    The scaling is folded into the weights, so the pipeline takes the features as they are.
+    """
+    slopes = [term.weight / term.spread if term.spread else 0.0 for term in model.terms]
+    offset = math.fsum(slope * term.centre for slope, term in zip(slopes, model.terms))
+    context = SparkSession.active().sparkContext
+    # PySpark can only fit or load such a model; the JVM class can also be given its weights.
+    constructor = context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    arguments = ("dipsift", Vectors.dense(slopes), model.intercept - offset)
+    stages = [
+        VectorAssembler(inputCols=model.features, outputCol="features"),
+        LogisticRegressionModel(callJavaFunc(context, constructor, *arguments)),
+    ]
+    PipelineModel(stages).write().overwrite().save(path)

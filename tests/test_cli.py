@@ -1,7 +1,7 @@
 """The command line."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 
@@ -50,7 +50,7 @@ def test_cleaning_feeds_training_whose_model_scores_raw_rows(spark, odd_dir, tmp
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("command", sorted(TABLE_JOBS.keys() - {"adopt"}))
+@pytest.mark.parametrize("command", sorted(TABLE_JOBS.keys() - {"adopt-model"}))
 def test_table_job_writes_its_output(odd_dir, tmp_path, command):
     job, sources = TABLE_JOBS[command]
     feed = "koi_vettings" if job.__module__.endswith("vettings") else "koi_deliveries"
@@ -80,11 +80,19 @@ def test_adopted_model_scores_like_its_spark_ml_pipeline(spark, odd_dir, tmp_pat
     pipeline = Pipeline(stages=stages).fit(table)
     pipeline.stages[-1].save(fitted)
 
-    main(["adopt", fitted, cleaned, model])
+    main(["adopt-model", fitted, cleaned, model])
     expected = [(row.rowid, row.probability[1]) for row in pipeline.transform(table).collect()]
     assert_rows(score(table, load_model(spark, model)).select("rowid", "probability"), expected)
 
 
+def test_exported_pipeline_scores_like_the_classifier(spark, odd_dir, tmp_path):
+    main(["export-model", f"{odd_dir}/saved_models.parquet", str(tmp_path)])
+    table, model = inputs.catalog(spark, odd_dir), inputs.newest_classifier(spark, odd_dir)
+    scored = PipelineModel.load(str(tmp_path)).transform(table.fillna(0))
+    expected = [(row.rowid, row.probability[1], row.prediction) for row in scored.collect()]
+    assert_rows(score(table, model).select("rowid", "probability", "prediction"), expected)
+
+
 def test_query_is_shown_or_stored(spark, odd_dir, tmp_path, capsys):
     main(["query", "class_counts", odd_dir])
     assert "FALSE POSITIVE" in capsys.readouterr().out

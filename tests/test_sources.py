@@ -1,6 +1,8 @@
 """CSV files, archived downloads and work folders."""
 
+import gzip
 import math
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from dipsift.literal import literal_table
 from dipsift.sources.archive import file_id_of, restore_files
-from dipsift.sources.csv import infer_types, read_checked, read_declared, read_fields, read_trusted
+from dipsift.sources.csv import (
+    infer_types,
+    read_checked,
+    read_declared,
+    read_fields,
+    read_inferred,
+    read_trusted,
+)
 from dipsift.sources.folders import require_apart, scratch_folder, work_folder
 from dipsift.sources.tables import write_table, write_with_quarantine
 from tests.made_up import LINE_BREAKS, TEXTS, csv_line
@@ -56,6 +65,33 @@ def test_checked_records_name_their_first_defect(spark, damaged):
     )
 
 
+@pytest.mark.parametrize(
+    "read",
+    [
+        read_declared,
+        partial(read_checked, key="id"),
+        lambda spark, path, schema: read_inferred(spark, path),
+    ],
+    ids=["declared", "checked", "inferred"],
+)
+def test_a_file_with_reordered_columns_fails_the_read(spark, damaged, tmp_path, read):
+    (tmp_path / "remark.csv").write_text("# once: note,size,id\nid,size,note\n")
+    assert len(read(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()) == 6
+    (tmp_path / "reordered.csv").write_text("size,id,note\n1,2,x\n")
+    with pytest.raises(Exception, match="header does not"):
+        read(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_compressed_windows_files_are_read(spark, tmp_path, multiline):
+    text = '\ufeff# a remark\r\nid,size\r\n1,2.5\r\n\r\n2,"3"\r\n'
+    (tmp_path / "download.csv.gz").write_bytes(gzip.compress(text.encode()))
+    table = read_inferred(spark, str(tmp_path), multiline=multiline)
+    assert table.dtypes == [("id", "int"), ("size", "double")]
+    assert_rows(table, [(1, 2.5), (2, 3.0)])
+    assert table.count() == 2
+
+
 def test_one_odd_field_widens_a_type(spark):
     cases = [
         ("-2147483648", "+7", "int"),
