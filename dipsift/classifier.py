@@ -15,6 +15,11 @@ class Term(NamedTuple):
     spread: float
     weight: float
 
+    @property
+    def slope(self) -> float:
+        """What one unit of the feature, before scaling, adds to the margin."""
+        return self.weight / self.spread if self.spread else 0.0
+
 
 @dataclass(frozen=True)
 class Classifier:

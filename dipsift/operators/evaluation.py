@@ -1,6 +1,7 @@
 """How well classifiers, flags and single measures separate false positives from the rest.
 
-Every function takes rows with a class and the columns that the classifiers weigh.
+Every function takes rows with a class and the columns that the classifiers weigh. Rows are
+aggregated first: the windows here run over one row per threshold, model or term.
 """
 
 from collections.abc import Sequence

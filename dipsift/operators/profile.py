@@ -37,6 +37,7 @@ _DISTINCT_SKETCH_BITS = 14
 # A sketch of this size misplaces a rank by less than 0.04% in 99 cases out of 100.
 _QUANTILE_SKETCH_SIZE = 8192
 
+# At most this many sketches of one column meet in a task, however many tasks read the table.
 _MERGE_GROUPS = 4096
 
 

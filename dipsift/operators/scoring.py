@@ -4,7 +4,7 @@ A classifier becomes an arithmetic expression over the columns that it weighs. S
 needs no join, no shuffle and no Python, reads only those columns and works on streams too.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,21 +31,18 @@ def filled_inputs(frame: DataFrame, models: Sequence[Classifier], keep: Sequence
     return frame.selectExpr(*keep, *(f"{filled(name)} AS {quoted(name)}" for name in names))
 
 
-def effect_of(term: Term, value_of: Callable[[str], str] = quoted) -> str:
-    """A term's part of the margin, as SQL over `filled_inputs` or the `value_of` its feature."""
-    if not (term.spread and term.weight):
-        return "0D"
-    centre, slope = double_literal(term.centre), double_literal(term.weight / term.spread)
-    return f"({value_of(term.feature)} - {centre}) * {slope}"
+def effect_of(term: Term) -> str:
+    """A term's part of the margin, as SQL over `filled_inputs`."""
+    centre, slope = double_literal(term.centre), double_literal(term.slope)
+    return f"({quoted(term.feature)} - {centre}) * {slope}" if term.slope else "0D"
 
 
-def margin_of(model: Classifier, value_of: Callable[[str], str] = quoted) -> str:
-    """The log-odds of label 1 as SQL: the intercept plus the `effect_of` every term.
+def margin_of(model: Classifier) -> str:
+    """The log-odds of label 1, as SQL over `filled_inputs`.
 
     Terms are summed by feature name, so the order in which they were saved changes no rounding.
     """
-    weighed = (term for term in sorted(model.terms) if term.spread and term.weight)
-    effects = [effect_of(term, value_of) for term in weighed]
+    effects = [effect_of(term) for term in sorted(model.terms) if term.slope]
     return sum_of([double_literal(model.intercept), *effects])
 
 
@@ -54,16 +51,18 @@ def score(frame: DataFrame, model: Classifier, keep: Sequence[str] = (KEY,)) ->
     margins = filled_inputs(frame, [model], keep).selectExpr(
         *keep, f"{model.model_id}L AS model_id", f"{margin_of(model)} AS margin"
     )
-    return with_predictions(margins)
+    return _with_predictions(margins)
 
 
 def score_each(
     frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """The `score` rows of several models, from one pass."""
+    if len(models) == 1:
+        return score(frame, models[0], keep)
     margins = melt(filled_inputs(frame, models, keep), map(margin_of, models), keep=keep)
     model_id = array_of((f"{model.model_id}L" for model in models), "bigint")[F.col("column_no")]
-    return with_predictions(
+    return _with_predictions(
         margins.select(*keep, model_id.alias("model_id"), F.col("value").alias("margin"))
     )
 
@@ -71,19 +70,23 @@ def score_each(
 def score_examples(
     examples: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = ("label",)
 ) -> DataFrame:
-    """Like `score_each`, for models fitted to the examples' features; `model_no` counts from 0."""
-    elements = {name: f"features[{place}]" for place, name in enumerate(models[0].features)}
-    margins = melt(examples, (margin_of(model, elements.get) for model in models), keep=keep)
-    return with_predictions(margins.toDF(*keep, "model_no", "margin"))
+    """Like `score_each`, for models that were fitted to such examples with one scaler.
 
-
-def with_predictions(margins: DataFrame) -> DataFrame:
-    """Add the `probability` and the `prediction` that follow from `margin`."""
-    margin = F.col("margin")
-    return margins.withColumns(
-        {"probability": probability(margin), "prediction": prediction(margin)}
+    `model_no` is a model's place in the list. The features are centred once for all models.
+    """
+    centred = (
+        f"features[{place}] - {double_literal(term.centre)} AS centred_{place}"
+        for place, term in enumerate(models[0].terms)
     )
 
+    def margin(model: Classifier) -> str:
+        slopes = ((place, term.slope) for place, term in enumerate(model.terms) if term.slope)
+        effects = [f"centred_{place} * {double_literal(slope)}" for place, slope in slopes]
+        return sum_of([double_literal(model.intercept), *effects])
+
+    margins = melt(examples.selectExpr(*keep, *centred), map(margin, models), keep=keep)
+    return _with_predictions(margins.toDF(*keep, "model_no", "margin"))
+
 
 def likeliest_planets(frame: DataFrame, model: Classifier, top: int = 100) -> DataFrame:
     """The `top` objects with the lowest margin, each counted once at its lowest."""
@@ -98,3 +101,11 @@ def likeliest_planets(frame: DataFrame, model: Classifier, top: int = 100) -> Da
             probability(-F.col("margin")).alias("planet_probability"),
         )
     )
+
+
+def _with_predictions(margins: DataFrame) -> DataFrame:
+    """Add the `probability` and the `prediction` that follow from `margin`."""
+    margin = F.col("margin")
+    return margins.withColumns(
+        {"probability": probability(margin), "prediction": prediction(margin)}
+    )

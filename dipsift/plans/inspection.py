@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dipsift.catalog import CLASS
 from dipsift.operators.cleaning import without_class
-from dipsift.operators.profile import class_counts
+from dipsift.operators.profile import class_counts, describe
 
 PREVIEW_ROWS = 5
 
@@ -66,7 +66,7 @@ def inspect_catalog(catalog: DataFrame, working_copy: DataFrame | None = None) -
         first_rows=catalog.take(PREVIEW_ROWS),
         class_counts=classes,
         cardinalities={name: decided.select(name).distinct().count() for name in counted},
-        statistics=decided.describe(*described).collect(),
+        statistics=describe(decided, described).collect(),
     )
 
 

@@ -8,8 +8,8 @@ from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import pack_columns
 from dipsift.operators.features import assemble, densify
 from dipsift.sources.archive import restore_files
-from dipsift.sources.models import all_models, newest_model
-from dipsift.sources.tables import load_table
+from dipsift.sources.models import load_model, load_models
+from dipsift.sources.tables import load_table, table_path
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     """The classifier that was saved last."""
-    return newest_model(load_table(spark, data_dir, "saved_models"))
+    return load_model(spark, table_path(data_dir, "saved_models"))
 
 
 def classifiers(spark: SparkSession, data_dir: str) -> list[Classifier]:
     """All saved classifiers."""
-    return all_models(load_table(spark, data_dir, "saved_models"))
+    return load_models(spark, table_path(data_dir, "saved_models"))
 
 
 def downloads(spark: SparkSession, data_dir: str, folder: str) -> str:

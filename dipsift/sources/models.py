@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import callJavaFunc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from dipsift.classifier import Classifier, Term
@@ -23,26 +23,29 @@ MODEL_COLUMNS = (
 MAX_MODELS = 1000
 
 
-def newest_model(models: DataFrame) -> Classifier:
+def load_model(spark: SparkSession, path: str) -> Classifier:
     """The classifier saved last; among those saved together, the one with the greatest id."""
-    row = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    table = spark.read.schema(MODEL_COLUMNS).parquet(path)
+    row = table.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
     if row is None:
-        raise ValueError("there is no saved classifier")
+        raise ValueError(f"{path} holds no classifier")
     return model_from_row(row)
 
 
-def all_models(models: DataFrame) -> list[Classifier]:
-    """Every classifier of the table, by rising id."""
-    rows = models.orderBy("model_id").take(MAX_MODELS + 1)
+def load_models(spark: SparkSession, path: str) -> list[Classifier]:
+    """Every classifier at the path, by rising id."""
+    rows = spark.read.schema(MODEL_COLUMNS).parquet(path).orderBy("model_id").take(MAX_MODELS + 1)
     if not rows:
-        raise ValueError("there is no saved classifier")
+        raise ValueError(f"{path} holds no classifier")
     if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} classifiers; evaluate them in groups")
+        raise ValueError(f"{path} holds over {MAX_MODELS} classifiers; evaluate them in groups")
     return [model_from_row(row) for row in rows]
 
 
 def model_from_row(row: Row) -> Classifier:
     """The classifier held in one row of a model table."""
+    if row.terms is None:
+        raise ValueError("this is not a table of classifiers")
     terms = tuple(Term(**term.asDict()) for term in row.terms)
     return Classifier(row.intercept, terms, row.reg_param, row.model_id)
 
@@ -59,18 +62,13 @@ def save_model(spark: SparkSession, model: Classifier, path: str) -> None:
     literal_table(spark, [model_row(model)], MODEL_COLUMNS).write.parquet(path, mode="overwrite")
 
 
-def load_model(spark: SparkSession, path: str) -> Classifier:
-    """The newest classifier stored at the path."""
-    return newest_model(spark.read.parquet(path))
-
-
 def export_model(model: Classifier, path: str) -> None:
     """Save the classifier as a Spark ML pipeline that scores cleaned rows, replacing any other.
 
     The scaling is folded into the weights, so the pipeline takes the features as they are.
     """
-    slopes = [term.weight / term.spread if term.spread else 0.0 for term in model.terms]
-    offset = math.fsum(slope * term.centre for slope, term in zip(slopes, model.terms))
+    slopes = [term.slope for term in model.terms]
+    offset = math.fsum(term.slope * term.centre for term in model.terms)
     context = SparkSession.active().sparkContext
     # PySpark can only fit or load such a model; the JVM class can also be given its weights.
     constructor = context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel

@@ -8,7 +8,7 @@ from dipsift.classifier import Classifier
 from dipsift.operators.cleaning import add_bounds, fill_numeric, without_class
 from dipsift.operators.columns import keep_columns
 from dipsift.operators.features import assemble
-from dipsift.operators.joins import latest_per_key, salted_join
+from dipsift.operators.joins import latest_per_key, lookup_join
 from dipsift.operators.scaling import feature_moments, merge_moments, scaler_table
 from dipsift.operators.scoring import score
 from dipsift.sources.tables import store_once
@@ -70,4 +70,4 @@ def merge_deliveries(deliveries: DataFrame, catalog: DataFrame, output_path: str
     latest = fold_stream(
         fits, output_path, lambda rows: latest_per_key(rows, KEY, "fitted_at", "delivery_id")
     )
-    return salted_join(start, latest.select(KEY), KEY, "anti").unionByName(latest.drop("fitted_at"))
+    return lookup_join(start, latest.select(KEY), KEY, "anti").unionByName(latest.drop("fitted_at"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dipsift.catalog import CLASS
 from dipsift.classifier import Classifier
 from dipsift.literal import literal_table
 from dipsift.operators.cleaning import without_class
@@ -20,6 +21,7 @@ from dipsift.operators.features import assemble
 from dipsift.operators.joins import lookup_join
 from dipsift.operators.logistic import TOLERANCE, descend, model_at, point_of, scaler_of
 from dipsift.operators.newton import Descent, LocalLoss
+from dipsift.operators.scoring import filled_inputs
 from dipsift.session import cached
 from dipsift.sources.folders import complete_subfolders, is_complete
 from dipsift.sources.models import MODEL_COLUMNS, model_from_row, model_row
@@ -52,7 +54,9 @@ def update_classifier(
     updater = _Updater(deliveries.sparkSession, model, output_path, prior_rows)
     month_start = F.trunc(F.col("received_at").cast("date"), "month")
     dated = without_class(deliveries).withColumn("month_start", month_start)
-    examples = assemble(dated, model.features, keep=["delivery_id", "month_start"])
+    keep = ["delivery_id", "month_start"]
+    filled = filled_inputs(dated, [model], [*keep, CLASS])
+    examples = assemble(filled, model.features, keep, fill=False)
     for_each_batch(examples, output_path, updater.learn_batch)
     return updater.versions().drop("memory")
 

@@ -91,7 +91,8 @@ def csv_line(values: list) -> str:
 def _catalog(rng: random.Random) -> pa.Table:
     rowids = [-5, 0, 2**40, 3, 3, 4, *range(1, 1400)]
     rows = [catalog_row(rng, rowid, TEXTS * 20 + LINE_BREAKS) for rowid in rowids]
-    rows[-1][CLASS], rows[-2][CLASS] = CONFIRMED, "two\nlines"
+    for row, disposition in zip(rows[-2:], ["two\nlines", CONFIRMED]):
+        row |= {CLASS: disposition, "koi_vet_stat": "Done", "koi_cadence": 29.4}
     return pa.Table.from_pylist(rows + rows[:40:3], to_arrow_schema(CATALOG_SCHEMA))
 
 

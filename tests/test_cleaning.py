@@ -7,6 +7,7 @@ import pytest
 from dipsift.literal import literal_table
 from dipsift.operators.cleaning import constant_columns, drop_constant_columns, without_class
 from dipsift.plans.cleaning import clean, run_cleaning
+from dipsift.plans.inspection import CLASSES_SHOWN, inspect_catalog
 from tests.support import assert_rows
 
 # A made-up download, with records that are cut short or lack their key on purpose.
@@ -78,7 +79,10 @@ def test_job_cleans_a_download_into_one_file(spark, download, tmp_path):
     assert (inspection.n_rows, len(inspection.schema), len(inspection.first_rows)) == (5, 11, 5)
     assert inspection.class_counts[0] == ("CONFIRMED", 2)
     assert inspection.cardinalities == {"koi_eccen_err1": 1}
-    assert inspection.statistics[0] == ("count", "3", "2")
+    assert sorted(inspection.statistics) == [
+        ("koi_disposition", 3, None, None, None, None, "CONFIRMED", "FALSE POSITIVE"),
+        ("koi_eccen", 2, 0.0, 0.0, 0.0, 0.0, None, None),
+    ]
     assert "Dropped columns: index, koi_comment, koi_eccen_err1, same" in str(result)
 
 
@@ -112,3 +116,11 @@ def test_a_ratio_typed_as_text_gives_bounds_where_it_is_a_number(spark):
     columns = COLUMNS.replace("ror int", "ror string").replace("err1 int", "err1 double")
     bounds = clean(literal_table(spark, rows, columns)).select("koi_ror_max", "koi_ror_min")
     assert_rows(bounds, [(2.5, 0.5), (None, None)])
+
+
+def test_inspection_stays_small_and_skips_absent_columns(spark):
+    inspection = inspect_catalog(spark.range(500).selectExpr("string(id) AS koi_disposition"))
+    assert (inspection.n_rows, len(inspection.class_counts)) == (500, CLASSES_SHOWN)
+    assert inspection.cardinalities == {}
+    assert [row.column_name for row in inspection.statistics] == ["koi_disposition"]
+    assert "500 rows, 1 columns" in str(inspection)

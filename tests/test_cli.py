@@ -32,7 +32,7 @@ def test_wrong_arguments_are_refused_with_the_usage(arguments, capsys):
     assert "usage: dipsift" in capsys.readouterr().err
 
 
-def test_cleaning_feeds_training_whose_model_scores_raw_rows(spark, odd_dir, tmp_path, capsys):
+def test_cleaning_feeds_training_whose_model_serves_raw_rows(spark, odd_dir, tmp_path, capsys):
     catalog = f"{odd_dir}/koi_catalog.parquet"
     cleaned, model, scores = (str(tmp_path / name) for name in ("cleaned", "model", "scores"))
     main(["clean", catalog, cleaned, "--input-format", "parquet", "--output-format", "parquet"])
@@ -48,6 +48,10 @@ def test_cleaning_feeds_training_whose_model_scores_raw_rows(spark, odd_dir, tmp
     assert len(of_raw) == spark.read.parquet(catalog).count()
     assert set(spark.read.parquet(f"{scores}/cleaned").collect()) < set(of_raw)
 
+    main(["stream-learn", f"{odd_dir}/koi_deliveries.parquet", model, str(tmp_path / "updates")])
+    updated = load_model(spark, str(tmp_path / "updates" / "versions" / "*"))
+    assert updated.features == load_model(spark, model).features
+
 
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("command", sorted(TABLE_JOBS.keys() - {"adopt-model"}))
