@@ -1,7 +1,8 @@
 """CSV files with a header, `#` remarks and doubled quotes.
 
 A path names a file, a pattern or a folder; every file below a folder is read. A file whose header
-names other columns than expected fails the job, rather than filling the wrong columns.
+names other columns than expected fails the job, rather than filling the wrong columns. So does a
+header that leaves a column unnamed or names it twice.
 """
 
 from collections import defaultdict

@@ -82,6 +82,13 @@ def test_a_file_with_reordered_columns_fails_the_read(spark, damaged, tmp_path,
         read(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()
 
 
+@pytest.mark.parametrize("header", [",id", "id,id"])
+def test_columns_must_have_names_of_their_own(spark, tmp_path, header):
+    (tmp_path / "download.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="header does not"):
+        read_inferred(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_compressed_windows_files_are_read(spark, tmp_path, multiline):
     text = '\ufeff# a remark\r\nid,size\r\n1,2.5\r\n\r\n2,"3"\r\n'
