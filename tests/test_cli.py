@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from dipsift.cli import TABLE_JOBS, main
 from dipsift.functions.labels import label
 from dipsift.operators.scoring import score
-from dipsift.queries import inputs, streams_sql
+from dipsift.queries import files_sql, inputs, streams_sql
 from dipsift.sources.models import load_model
 from dipsift.sources.tables import store
 from tests.support import assert_rows, assert_same_table, run_sql
@@ -64,6 +64,13 @@ def test_table_job_writes_its_output(odd_dir, tmp_path, command):
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_loading_reports_how_many_records_went_where(spark, odd_dir, tmp_path, capsys):
+    main(["load", inputs.downloads(spark, odd_dir, str(tmp_path)), str(tmp_path / "loaded")])
+    counts = run_sql(odd_dir, files_sql.LOAD_EXPORT_VALIDATED).to_pandas()
+    totals = counts.groupby(counts.outcome == "loaded").n_records.sum()
+    assert f"{totals[True]} records loaded, {totals[False]} quarantined" in capsys.readouterr().out
+
+
 def test_stream_exports_its_whole_table(spark, odd_dir, tmp_path):
     state, export = str(tmp_path / "state"), str(tmp_path / "export")
     main(["stream-labels", f"{odd_dir}/koi_vettings.parquet", state, "--export", export])
