@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipsift.session import tune_for_wide_tables
 from dipsift.sources.csv import read_inferred, read_trusted, write_csv, write_single_csv
 from dipsift.sources.folders import is_complete
 
@@ -26,8 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder, in a session tuned for its width."""
-    return tune_for_wide_tables(spark).read.parquet(table_path(data_dir, name))
+    """The named table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def require_format(file_format: str) -> None:
