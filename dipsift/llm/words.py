@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dipsift.llm.arrays import mix, offsets, ranges, run_sums
+from dipsift.llm.arrays import binary_array, bytes_of, mix, offsets, ranges, run_sums
 
 
 class Words(NamedTuple):
@@ -21,7 +21,9 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The words of all texts in order, as positions in the batch's vocabulary."""
-    strings = texts.cast(pa.large_binary()).view(pa.large_string())
+    # Arrow's ascii_lower misreads an array whose first offset is not 0, so they are counted anew.
+    data, lengths = bytes_of(texts)
+    strings = binary_array(data, offsets(lengths)).view(pa.large_string())
     fields = pc.ascii_split_whitespace(pc.ascii_lower(strings))
     is_word = pc.binary_length(fields.flatten()).to_numpy() > 0
     words = fields.flatten().view(pa.large_binary()).filter(is_word).dictionary_encode()
