@@ -169,11 +169,12 @@ def _fill_pages(entries: DataFrame, directory: DataFrame) -> DataFrame:
             "group_size": F.count("*").over(all_copies),
         }
     )
+    along_chain = Window.partitionBy(*chain).orderBy("text", F.asc_nulls_last("doc_id"))
     return grouped.select(
         "bucket",
         "page",
         "key",
-        F.dense_rank().over(Window.partitionBy(*chain).orderBy("text")).alias("link"),
+        F.count_if("is_head").over(along_chain).alias("link"),
         (F.col("n_pages") > 1).alias("overflows"),
         "doc_id",
         "keep_id",
