@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipsift.llm.tables import free_names, staging, text_size
+from dipsift.operators.columns import keep_columns
 from dipsift.session import shuffle_tasks
 
 PROBES_PER_INTERVAL = 32
@@ -69,7 +70,8 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write `shard_documents` to a new folder with one subfolder per shard, and read it back."""
     in_order = sharded.sortWithinPartitions("shard", "slot")
     in_order.write.parquet(path, partitionBy="shard", compression="zstd")
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return keep_columns(stored, sharded.columns)
 
 
 def _key(seed: int) -> Column:
