@@ -1,6 +1,6 @@
 """Small results, such as a fitted model or a list of column names, as DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,3 +13,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def one_row_table(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """One row, from each column's name and type to its value."""
+    return literal_table(spark, [list(values.values())], ", ".join(values))

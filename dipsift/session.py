@@ -1,9 +1,10 @@
-"""Session settings that suit wide tables, and caching for the length of a job."""
+"""Session settings that suit wide tables, caching, and running small jobs side by side."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark fuses a stage into one Java method. Over some fifty columns that method is so long that the
@@ -14,9 +15,11 @@ WIDE_TABLE_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+CONCURRENT_JOBS = 8
+
 
 def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Apply the `WIDE_TABLE_DEFAULTS` that the session doesn't set itself. No result changes."""
+    """Apply the `WIDE_TABLE_DEFAULTS` that a new session doesn't set itself. No result changes."""
     for key, value in WIDE_TABLE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -41,3 +44,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     finally:
         if not was_cached:
             frame.unpersist()
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The job's result for each item, in order. Independent jobs fill each other's idle cores."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]

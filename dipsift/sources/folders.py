@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import combinations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_NUMBER_DIGITS = 8
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the session's checkpoint folder, which every executor can reach."""
@@ -20,12 +22,34 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new `work_folder` that is removed again when the block ends."""
     folder = work_folder(spark, purpose)
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+    remove = make_folder(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        remove()
+
+
+def make_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Make a folder and return a function that removes it, or does nothing if it existed before."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        return lambda: None
+    file_system.mkdirs(path)
+    return lambda: file_system.delete(path, True)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept in the shared folder for a plan that uses it repeatedly."""
+    root, context = _shared_root(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -34,11 +58,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's children that hold a finished write."""
-    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+def subfolder_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers, rising, that `numbered` gave to children of the folder, finished or not."""
+    file_system, children = _locate(spark, f"{folder}/{'[0-9]' * _NUMBER_DIGITS}")
+    found = file_system.globStatus(children) or []
+    return sorted(int(child.getPath().getName()) for child in found)
+
+
+def numbered(folder: str, number: int) -> str:
+    """The child of a folder that holds one of a series of batches or versions."""
+    return f"{folder}/{number:0{_NUMBER_DIGITS}d}"
 
 
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -59,10 +88,7 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
 
 def _overlap(spark: SparkSession, pattern: str, location: str) -> bool:
     hadoop = spark._jvm.org.apache.hadoop.fs
-    full_pattern, full_location = (
-        file_system.makeQualified(path).toString().rstrip("/")
-        for file_system, path in (_locate(spark, pattern), _locate(spark, location))
-    )
+    full_pattern, full_location = full_path(spark, pattern), full_path(spark, location)
 
     def agree(step: str, glob: str) -> bool:
         return step == glob or hadoop.GlobPattern(glob).matches(step)

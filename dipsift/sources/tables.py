@@ -1,15 +1,22 @@
 """Whole tables, as Parquet or CSV."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipsift.functions.sql import quoted, text_literal
+from dipsift.session import shuffle_tasks
 from dipsift.sources.csv import read_inferred, read_trusted, write_csv, write_single_csv
-from dipsift.sources.folders import is_complete
+from dipsift.sources.folders import full_path, is_complete
 
 FORMATS = ("csv", "parquet")
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 @dataclass(frozen=True)
 class Triage:
@@ -29,8 +36,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def require_format(file_format: str) -> None:
-    """Refuse anything but the names in `FORMATS`."""
+def require_format(file_format: str, *, single_file: bool = False) -> None:
+    """Refuse anything but the names in `FORMATS`, and a single file of anything but CSV."""
+    if single_file and file_format != "csv":
+        raise ValueError("only CSV can be written as a single file")
     if file_format not in FORMATS:
         raise ValueError(f"the format must be {' or '.join(FORMATS)}, not {file_format!r}")
 
@@ -57,17 +66,16 @@ def write_table(
     frame: DataFrame, file_format: str, path: str, *, single_file: bool = False
 ) -> None:
     """Replace whatever an earlier run left at the path, finished or not."""
-    require_format(file_format)
+    require_format(file_format, single_file=single_file)
     if file_format == "csv":
         (write_single_csv if single_file else write_csv)(frame, path)
     else:
-        write_parquet(frame.repartition(1) if single_file else frame, path)
+        write_parquet(frame, path)
 
 
 def write_parquet(frame: DataFrame, path: str) -> None:
     """Replace the folder, leaving the mark that `is_complete` looks for on any cluster."""
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    frame.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite")
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
@@ -83,6 +91,30 @@ def store_once(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def bucketed_once(frame: DataFrame, key: str, path: str) -> Iterator[DataFrame]:
+    """Like `store_once`, in sorted buckets, so that a join on the key moves only its other side.
+
+    Spark knows buckets only of named tables, so the files have a name for the length of the block.
+    """
+    spark, name = frame.sparkSession, f"dipsift_{uuid.uuid4().hex}"
+    n_buckets = shuffle_tasks(spark)
+    folder = full_path(spark, f"{path}/{n_buckets}-buckets")
+    if is_complete(spark, folder):
+        spark.sql(
+            f"""CREATE TABLE {name} ({frame.schema.toNullable().toDDL()}) USING parquet
+            CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {n_buckets} BUCKETS
+            LOCATION {text_literal(folder)}"""
+        )
+    else:
+        writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", "overwrite", path=folder, **_MARK_SUCCESS)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def store_as_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write the frame as CSV, replacing earlier output, and return it as it reads back."""
     write_csv(frame, path)
