@@ -1,7 +1,9 @@
 """The logistic classifier as a value: what training produces, storage keeps and scoring applies."""
 
+import hashlib
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 INTERCEPT = "(intercept)"
@@ -23,12 +25,25 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic model together with the scaling of its features; positive means false positive."""
+    """A logistic model together with the scaling of its features; positive means false positive.
+
+    A trained one knows the number of its rows and the flattened Hessian of their mean log-loss,
+    which say how far later rows may move it.
+    """
 
     intercept: float
     terms: tuple[Term, ...]
     reg_param: float
     model_id: int = 0
+    saved_at: datetime | None = field(default=None, compare=False)
+    n_fitted: int | None = None
+    curvature: tuple[float, ...] = field(default=(), repr=False)
+
+    @property
+    def identity(self) -> str:
+        """A digest of all that decides the scores. Unlike the id, it tells any two models apart."""
+        terms = sorted((feature, *map(float, numbers)) for feature, *numbers in self.terms)
+        return hashlib.sha256(repr((float(self.intercept), terms)).encode()).hexdigest()
 
     @property
     def features(self) -> list[str]:

@@ -45,6 +45,19 @@ def confusion_matrices(frame: DataFrame, models: Sequence[Classifier]) -> DataFr
     return cells.withColumn("accuracy", n_correct / F.sum("n_rows").over(same_model))
 
 
+def prediction_summaries(frame: DataFrame, models: Sequence[Classifier]) -> DataFrame:
+    """Per model: the rows, how many it predicts positive, and their mean probability."""
+    return (
+        score_each(frame, models, keep=())
+        .groupBy("model_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("prediction") == 1).alias("n_predicted_positive"),
+            F.avg("probability").alias("mean_probability"),
+        )
+    )
+
+
 def accuracy_by_group(frame: DataFrame, group: str, model: Classifier) -> DataFrame:
     """The share of each group's rows that the model predicts correctly."""
     return (

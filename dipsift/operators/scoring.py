@@ -5,6 +5,8 @@ needs no join, no shuffle and no Python, reads only those columns and works on s
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +14,19 @@ from pyspark.sql import functions as F
 from dipsift.catalog import KEY, RADIUS_RATIO, bounds_of
 from dipsift.classifier import Classifier, Term
 from dipsift.functions.labels import prediction, probability
-from dipsift.functions.sql import array_of, double_literal, quoted, sum_of, zero_filled
+from dipsift.functions.sql import (
+    array_of,
+    double_literal,
+    quoted,
+    sum_of,
+    text_literal,
+    zero_filled,
+)
 from dipsift.operators.columns import melt
 
+# Bounds the generated code of one pass over the rows. More models take more passes.
+MODELS_PER_PASS = 100
+
 
 def filled_inputs(frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the models' features, with null and NaN as 0.
@@ -57,7 +69,10 @@ def score(frame: DataFrame, model: Classifier, keep: Sequence[str] = (KEY,)) ->
 def score_each(
     frame: DataFrame, models: Sequence[Classifier], keep: Sequence[str] = (KEY,)
 ) -> DataFrame:
-    """The `score` rows of several models, from one pass."""
+    """The `score` rows of any number of models, which share their passes over the rows."""
+    if len(models) > MODELS_PER_PASS:
+        groups = batched(models, MODELS_PER_PASS)
+        return reduce(DataFrame.union, (score_each(frame, group, keep) for group in groups))
     if len(models) == 1:
         return score(frame, models[0], keep)
     margins = melt(filled_inputs(frame, models, keep), map(margin_of, models), keep=keep)
@@ -88,6 +103,26 @@ def score_examples(
     return _with_predictions(margins.toDF(*keep, "model_no", "margin"))
 
 
+def explain(frame: DataFrame, model: Classifier, top: int = 3) -> DataFrame:
+    """Every row's key and margin, with the `top_features` that move it most and their effects.
+
+    Equal sizes go by name. A feature without effect is left out, so the lists may be short.
+    """
+    effects = array_of(
+        (
+            f"struct(-abs({effect_of(term)}), {text_literal(term.feature)}, {effect_of(term)})"
+            for term in model.terms
+            if term.slope
+        ),
+        "struct<rank double, feature string, effect double>",
+    )
+    strongest = F.filter(F.slice(F.sort_array(effects), 1, top), lambda term: term["effect"] != 0)
+    ranked = filled_inputs(frame, [model], [KEY]).select(
+        KEY, F.expr(margin_of(model)).alias("margin"), strongest.alias("top")
+    )
+    return ranked.selectExpr(KEY, "margin", "top.feature top_features", "top.effect top_effects")
+
+
 def likeliest_planets(frame: DataFrame, model: Classifier, top: int = 100) -> DataFrame:
     """The `top` objects with the lowest margin, each counted once at its lowest."""
     lowest = score(frame, model).groupBy(KEY).agg(F.min("margin").alias("margin"))

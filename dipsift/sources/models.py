@@ -1,4 +1,10 @@
-"""Saved classifiers: a Parquet table with one row for each."""
+"""Saved classifiers: tables with one row for each, and folders of versions.
+
+Saving adds a numbered version to a folder and touches no earlier one. A version is a logistic
+regression model in Spark's own format, with a table of one row beside it that also holds the names
+and the scaling of the features. That table is written last, and the latest version that has it is
+the folder's classifier. So a save that fails halfway leaves the earlier classifier in use.
+"""
 
 import math
 from datetime import UTC, datetime
@@ -8,58 +14,100 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import callJavaFunc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dipsift.classifier import Classifier, Term
 from dipsift.literal import literal_table
+from dipsift.sources.folders import is_complete, numbered, subfolder_numbers
+from dipsift.sources.tables import write_parquet
 
+# Tables from elsewhere may lack the last two columns.
 MODEL_COLUMNS = (
     "model_id bigint, saved_at timestamp_ntz, reg_param double, intercept double, "
-    "terms array<struct<feature string, centre double, spread double, weight double>>"
+    "terms array<struct<feature string, centre double, spread double, weight double>>, "
+    "n_fitted bigint, curvature array<double>"
 )
 
-# Classifiers that are evaluated together become constants of one query plan.
-MAX_MODELS = 1000
+_TABLE = "classifier"
+
+
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    """The table of classifiers at the path, or that of its current version."""
+    version = current_version(spark, path)
+    return spark.read.schema(MODEL_COLUMNS).parquet(f"{version}/{_TABLE}" if version else path)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last finished save, which `LogisticRegressionModel.load` opens."""
+    folders = (numbered(path, number) for number in reversed(subfolder_numbers(spark, path)))
+    return next((folder for folder in folders if is_complete(spark, f"{folder}/{_TABLE}")), None)
 
 
 def load_model(spark: SparkSession, path: str) -> Classifier:
-    """The classifier saved last; among those saved together, the one with the greatest id."""
-    table = spark.read.schema(MODEL_COLUMNS).parquet(path)
-    row = table.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
-    if row is None:
-        raise ValueError(f"{path} holds no classifier")
-    return model_from_row(row)
+    """The `newest_model` at the path."""
+    return newest_model(read_models(spark, path))
 
 
 def load_models(spark: SparkSession, path: str) -> list[Classifier]:
     """Every classifier at the path, by rising id."""
-    rows = spark.read.schema(MODEL_COLUMNS).parquet(path).orderBy("model_id").take(MAX_MODELS + 1)
+    rows = read_models(spark, path).withColumn("curvature", F.lit(None)).collect()
     if not rows:
         raise ValueError(f"{path} holds no classifier")
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"{path} holds over {MAX_MODELS} classifiers; evaluate them in groups")
-    return [model_from_row(row) for row in rows]
+    return sorted(map(model_from_row, rows), key=lambda model: model.model_id)
+
+
+def newest_model(models: DataFrame) -> Classifier:
+    """The classifier saved last; among those saved together, the one with the greatest id."""
+    row = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    if row is None:
+        raise ValueError("the table holds no classifier")
+    return model_from_row(row)
+
+
+def unused_id(models: DataFrame) -> int:
+    """The id after the greatest one in a table of classifiers."""
+    return models.agg(F.coalesce(F.max("model_id") + 1, F.lit(0))).first()[0]
 
 
 def model_from_row(row: Row) -> Classifier:
     """The classifier held in one row of a model table."""
     if row.terms is None:
         raise ValueError("this is not a table of classifiers")
-    terms = tuple(Term(**term.asDict()) for term in row.terms)
-    return Classifier(row.intercept, terms, row.reg_param, row.model_id)
-
-
-def model_row(model: Classifier) -> tuple:
+    return Classifier(
+        intercept=row.intercept,
+        terms=tuple(Term(**term.asDict()) for term in row.terms),
+        reg_param=row.reg_param,
+        model_id=row.model_id,
+        saved_at=row.saved_at,
+        n_fitted=row.n_fitted,
+        curvature=tuple(row.curvature or ()),
+    )
+
+
+def model_row(model: Classifier, model_id: int) -> tuple:
     """The classifier as values for `MODEL_COLUMNS`, stamped with the current time in UTC."""
     now = datetime.now(UTC).replace(tzinfo=None)
     terms = [term._asdict() for term in model.terms]
-    return model.model_id, now, model.reg_param, model.intercept, terms
+    return model_id, now, model.reg_param, model.intercept, terms, model.n_fitted, model.curvature
 
 
-def save_model(spark: SparkSession, model: Classifier, path: str) -> None:
-    """Save the classifier with its scaling, whether or not the path already holds one."""
-    literal_table(spark, [model_row(model)], MODEL_COLUMNS).write.parquet(path, mode="overwrite")
+def save_model(
+    spark: SparkSession, model: Classifier, path: str, model_id: int | None = None
+) -> None:
+    """Make the classifier the path's current one, by default under the id after its predecessor's.
+
+    The model in Spark's format takes the standardized features.
+    """
+    numbers = subfolder_numbers(spark, path)
+    if model_id is None:
+        model_id = unused_id(read_models(spark, path)) if current_version(spark, path) else 0
+    folder = numbered(path, max(numbers, default=-1) + 1)
+    plain = _spark_ml_model(spark, model.weights, model.intercept)
+    l1 = {plain.regParam: model.reg_param, plain.elasticNetParam: 1.0, plain.standardization: False}
+    plain.copy(l1).save(folder)
+    row = literal_table(spark, [model_row(model, model_id)], MODEL_COLUMNS)
+    write_parquet(row, f"{folder}/{_TABLE}")
 
 
 def export_model(model: Classifier, path: str) -> None:
@@ -69,12 +117,17 @@ def export_model(model: Classifier, path: str) -> None:
     """
     slopes = [term.slope for term in model.terms]
     offset = math.fsum(term.slope * term.centre for term in model.terms)
-    context = SparkSession.active().sparkContext
-    # PySpark can only fit or load such a model; the JVM class can also be given its weights.
-    constructor = context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
-    arguments = ("dipsift", Vectors.dense(slopes), model.intercept - offset)
     stages = [
         VectorAssembler(inputCols=model.features, outputCol="features"),
-        LogisticRegressionModel(callJavaFunc(context, constructor, *arguments)),
+        _spark_ml_model(SparkSession.active(), slopes, model.intercept - offset),
     ]
     PipelineModel(stages).write().overwrite().save(path)
+
+
+def _spark_ml_model(
+    spark: SparkSession, weights: list[float], intercept: float
+) -> LogisticRegressionModel:
+    # PySpark can only fit or load such a model; the JVM class can also be given its weights.
+    constructor = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    arguments = ("dipsift", Vectors.dense(weights), float(intercept))
+    return LogisticRegressionModel(callJavaFunc(spark.sparkContext, constructor, *arguments))
