@@ -2,13 +2,14 @@
 
 A fit minimizes the mean log-loss plus the penalty times the summed absolute weights; the intercept
 is not penalized. On a large table the cost is the number of passes. Spark ML needs dozens for each
-penalty. With few features it is cheaper to sum the curvature too: Newton steps then converge in a
-handful of passes, and all penalties of a grid share them. Wider tables are left to Spark ML.
+penalty. It is cheaper to sum the curvature too: Newton steps then converge in a handful of passes,
+and all penalties of a grid share them. The curvature grows with the square of the width, so for
+thousands of features the caller should name the solver 'spark-ml'.
 """
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -32,15 +33,7 @@ MAX_ITERATIONS = 300
 # The penalty of jobs that fit once instead of searching a grid.
 DEFAULT_PENALTY = 0.001
 
-SOLVERS = ("auto", "newton", "spark-ml")
-
-# The curvature grows with the square of the width; beyond this, 'auto' chooses Spark ML.
-MAX_NEWTON_FEATURES = 500
-
-# Fits to a table of over twice this many rows start from their optimum on this many.
-WARM_UP_ROWS = 50_000
-_WARM_UP_TASKS = 8
-_WARM_UP_TOLERANCE = 1e-3
+SOLVERS = ("newton", "spark-ml")
 
 # No standardized feature can earn this penalty back, so its weight stays 0.
 _PROHIBITIVE_PENALTY = 1e9
@@ -75,7 +68,7 @@ def fit_penalties(
     scaler: Scaler,
     penalties: Sequence[float],
     *,
-    solver: str = "auto",
+    solver: str = "newton",
     start: Classifier | None = None,
 ) -> list[Fit]:
     """One fit per penalty to the examples, best cached, as the scaler standardizes them.
@@ -85,7 +78,7 @@ def fit_penalties(
     require_penalties(penalties)
     if solver not in SOLVERS:
         raise ValueError(f"the solver must be one of {', '.join(SOLVERS)}, not {solver!r}")
-    if solver == "spark-ml" or (solver == "auto" and len(scaler.names) > MAX_NEWTON_FEATURES):
+    if solver == "spark-ml":
         return _fit_with_spark_ml(examples, scaler, penalties)
     costs = [np.full(len(scaler.names), penalty) for penalty in penalties]
     descents = _minimize(examples, scaler, costs, start)
@@ -145,11 +138,18 @@ def scaler_of(model: Classifier) -> Scaler:
     return Scaler(tuple(model.features), centres, tuple(term.spread for term in model.terms))
 
 
-def model_at(point: np.ndarray, scaler: Scaler, penalty: float, model_id: int = 0) -> Classifier:
+def model_at(point: np.ndarray, scaler: Scaler, penalty: float) -> Classifier:
     """The classifier whose intercept and weights on the scaler's scale are the point."""
     intercept, *weights = point.tolist()
     terms = tuple(map(Term, scaler.names, scaler.means, scaler.deviations, weights))
-    return Classifier(intercept, terms, float(penalty), model_id)
+    return Classifier(intercept, terms, float(penalty))
+
+
+def fitted_model(loss: LocalLoss, scaler: Scaler, penalty: float) -> Classifier:
+    """The classifier at the loss's point, with the evidence of the loss's rows."""
+    curvature = tuple((loss.hessian / loss.n_rows).ravel().tolist())
+    model = model_at(loss.point, scaler, penalty)
+    return replace(model, n_fitted=round(loss.n_rows), curvature=curvature)
 
 
 def from_spark_ml(fitted: LogisticRegressionModel, scaler: Scaler) -> Classifier:
@@ -162,33 +162,16 @@ def _minimize(
     examples: DataFrame, scaler: Scaler, costs: list[np.ndarray], start: Classifier | None = None
 ) -> list[Descent]:
     """A finished descent over all the examples for each vector of penalties per weight."""
-    starts = [point_of(start)] * len(costs) if start else _starting_points(examples, scaler, costs)
-    descents = [Descent(cost, point, TOLERANCE) for cost, point in zip(costs, starts)]
+    point = point_of(start) if start else np.zeros(len(scaler.names) + 1)
+    descents = [Descent(cost, point, TOLERANCE) for cost in costs]
     descend(examples, scaler, descents)
     return descents
 
 
-def _starting_points(
-    examples: DataFrame, scaler: Scaler, costs: list[np.ndarray]
-) -> list[np.ndarray]:
-    """Zero for a small table. A large one is spared the first, rough steps by a warm-up.
-
-    This only decides where a descent begins; it still ends at the optimum of all the rows.
-    """
-    origin = np.zeros(len(scaler.names) + 1)
-    descents = [Descent(cost, origin, _WARM_UP_TOLERANCE) for cost in costs]
-    n_rows = examples.count()
-    if n_rows > 2 * WARM_UP_ROWS:
-        drawn = examples.sample(WARM_UP_ROWS / n_rows, seed=0).repartition(_WARM_UP_TASKS)
-        with cached(drawn):
-            descend(drawn, scaler, descents)
-    return [descent.trial for descent in descents]
-
-
 def _as_fit(descent: Descent, scaler: Scaler, penalty: float) -> Fit:
     if descent.best is None:
         return Fit(model_at(descent.trial, scaler, penalty))
-    model = model_at(descent.best.point, scaler, penalty)
+    model = fitted_model(descent.best, scaler, penalty)
     return Fit(model, int(descent.best.n_rows), float(descent.objective), descent.iterations)
 
 
@@ -211,7 +194,8 @@ def _fit_with_spark_ml(
             return Fit(model_at(np.zeros(len(scaler.names) + 1), scaler, penalty))
         fitted = estimator.fit(vectors, {estimator.regParam: penalty})
         history = fitted.summary.objectiveHistory
-        return Fit(from_spark_ml(fitted, scaler), n_rows, history[-1], len(history) - 1)
+        model = replace(from_spark_ml(fitted, scaler), n_fitted=n_rows)
+        return Fit(model, n_rows, history[-1], len(history) - 1)
 
     with cached(vectors):
         n_rows = vectors.count()

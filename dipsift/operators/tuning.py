@@ -32,7 +32,7 @@ class Search:
 
 
 def search_penalties(
-    examples: DataFrame, scaler: Scaler, penalties: Sequence[float], solver: str = "auto"
+    examples: DataFrame, scaler: Scaler, penalties: Sequence[float], solver: str = "newton"
 ) -> Search:
     """Fit every penalty on the side 'fit' of split examples and score it on 'validation'."""
     fits = fit_penalties(rows_on(examples, FIT), scaler, penalties, solver=solver)
@@ -44,6 +44,13 @@ def search_penalties(
     return Search(fits, [row.auc for row in curves], curves[0].n_positive + curves[0].n_negative)
 
 
+def refit_best(examples: DataFrame, scaler: Scaler, search: Search, solver: str = "newton") -> Fit:
+    """Fit the search's chosen penalty again, to all training rows of the split examples."""
+    best = search.fits[search.chosen].model
+    training = rows_on(examples, TRAIN)
+    return fit_penalties(training, scaler, [best.reg_param], solver=solver, start=best)[0]
+
+
 def compare_feature_sets(
     frame: DataFrame, feature_sets: Mapping[str, Sequence[str]], penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:

@@ -47,14 +47,25 @@ def test_both_solvers_reach_the_minimum(spark, solver):
     assert not any(fits[-1].model.weights)
 
 
-def test_warm_up_saves_passes_but_not_precision(spark, monkeypatch):
-    values, labels = made_up_rows(20_000)
-    frame = as_frame(spark, values, labels)
-    (cold,) = fit_classifiers(frame, NAMES)
-    monkeypatch.setattr(logistic, "WARM_UP_ROWS", 4000)
-    (warm,) = fit_classifiers(frame, NAMES)
-    assert_minimal(warm, values, labels)
-    assert warm.iterations < cold.iterations
+def test_a_large_table_takes_the_same_steps_as_a_small_one(spark):
+    frame = as_frame(spark, *made_up_rows())
+    scaler = fit_scaler(frame, NAMES)
+    (small,) = fit_penalties(frame, scaler, [0.003])
+    repeated = frame.selectExpr("*", "explode(sequence(1, 250))")
+    (large,) = fit_penalties(repeated, scaler, [0.003])
+    assert (large.n_rows, large.iterations) == (150_000, small.iterations)
+    assert large.objective == approx(small.objective, abs=1e-9)
+
+
+def test_only_the_caller_chooses_the_solver(spark, monkeypatch):
+    monkeypatch.delattr(logistic, "LogisticRegression")
+    values = np.random.default_rng(0).normal(size=(60, 501))
+    labels = (values[:, 0] > 0).astype(float)
+    frame, names = as_frame(spark, values, labels).coalesce(1), list(map(str, range(501)))
+    (fit,) = fit_classifiers(frame, names, [0.2])
+    assert_minimal(fit, values, labels)
+    with pytest.raises(ValueError, match="solver"):
+        fit_penalties(frame, fit_scaler(frame, names), [0.2], solver="auto")
 
 
 @pytest.mark.parametrize("n_outliers", [1, 8])
