@@ -1,26 +1,26 @@
 """Joins and per-key choices that stay parallel when one key holds much of a table."""
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipsift.functions.sql import quoted, sum_of
 from dipsift.operators.columns import text_columns
 from dipsift.session import shuffle_tasks
+from dipsift.sources.folders import checkpointed
 
 # A key that gives more joined rows than this is spread over several tasks.
 ROWS_PER_TASK = 200_000
 
-# Bounds the list of hot keys that goes into the plan. Lighter keys are joined without salt.
-MAX_HOT_KEYS = 1000
-
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Pieces reach tasks by their hash, so it takes several per task to load all tasks evenly.
 _PIECES_PER_TASK = 16
 
+# Against a broadcast table, a key with no more partners than this cannot overload a task.
+_HARMLESS_PARTNERS = 16
+
+_SALTS = ["_left_salt", "_right_salt"]
+
 
 def lookup_join(
     rows: DataFrame,
@@ -34,8 +34,7 @@ def lookup_join(
     The narrow table is measured first. If it is small it is broadcast and the rows stay where they
     are; otherwise both sides are shuffled by `salted_join`.
     """
-    (n_bytes,) = lookup.agg(F.sum(row_bytes(lookup))).first()
-    if (n_bytes or 0) <= max_bytes:
+    if _fits(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
@@ -46,35 +45,39 @@ def salted_join(
     key: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    max_bytes: int = 0,
 ) -> DataFrame:
-    """The same rows and columns as `left.join(right, key, how)`, with hot keys split up.
+    """The same rows and columns as `left.join(right, key, how)`, with all hot keys split up.
 
-    A pass over the key column finds the keys that give most rows. Each is cut into pieces on the
-    side where it is commoner, and its partners are copied to every piece. Adaptive execution does
-    not cover this: it weighs a join's input, not its output, and it leaves a join alone when one
-    side comes straight from an aggregate.
+    A pass over the key column finds the keys that give more than `rows_per_task` rows. Each is cut
+    into pieces on the side where it is commoner, and its partners are copied to every piece.
+    Adaptive execution does not cover this: it weighs a join's input, not its output, and it leaves
+    a join alone when one side comes straight from an aggregate. All other rows are joined as usual,
+    by a broadcast if the right side measures at most `max_bytes`.
 
     For 'left', 'semi' and 'anti' joins only the left side is split.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
-    n_tasks = shuffle_tasks(left.sparkSession)
-    keys = left.select(key, F.lit(True).alias("is_left"))
-    if how == "inner":
-        keys = keys.union(right.select(key, F.lit(False)))
-    left_pieces, right_pieces = _hot_keys(keys, key, rows_per_task, _PIECES_PER_TASK * n_tasks)
-    salts = []
-    if left_pieces:
-        salts.append("_left_salt")
-        left, right = _add_salt(left, right, key, left_pieces, salts[-1])
-    if right_pieces:
-        salts.append("_right_salt")
-        right, left = _add_salt(right, left, key, right_pieces, salts[-1])
-    if salts:
-        # Pieces can be small and still give many rows. Left to itself, Spark would put them back
-        # together, by merging small partitions or by broadcasting one side.
-        left, right = (side.repartition(n_tasks, key, *salts) for side in (left, right))
-    return left.join(right, [key, *salts], how).drop(*salts)
+    is_small = max_bytes > 0 and _fits(right, max_bytes)
+
+    def plain_join(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(partners) if is_small else partners, key, how)
+
+    counts = _key_counts(left, right, key, how, _HARMLESS_PARTNERS if is_small else 0)
+    hot = checkpointed(_hot_keys(counts, key, how, rows_per_task))
+    (n_bytes,) = hot.agg(F.sum(row_bytes(hot))).first()
+    if not n_bytes:
+        return plain_join(left, right)
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        hot = F.broadcast(hot)
+
+    # Null keys match nothing, but outer joins keep their rows, so null can be a hot key too.
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    calm = plain_join(left.join(hot, is_hot, "anti"), right.join(hot, is_hot, "anti"))
+    hot_left = _in_pieces(left.join(hot, is_hot), key, "left", "right")
+    hot_right = _in_pieces(right.join(hot, is_hot), key, "right", "left")
+    return calm.union(hot_left.join(hot_right, [key, *_SALTS], how).drop(*_SALTS))
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -93,37 +96,50 @@ def latest_per_key(frame: DataFrame, key: str, *order: str) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
-def _hot_keys(keys: DataFrame, key: str, rows_per_task: int, max_pieces: int) -> tuple[dict, dict]:
+def _fits(frame: DataFrame, max_bytes: int) -> bool:
+    (n_bytes,) = frame.agg(F.sum(row_bytes(frame))).first()
+    return (n_bytes or 0) <= max_bytes
+
+
+def _key_counts(left: DataFrame, right: DataFrame, key: str, how: str, harmless: int) -> DataFrame:
+    """The rows on each side of the keys that have more than a `harmless` number of partners.
+
+    If that number is 0, a join that keeps rows without a partner counts their keys as well.
+    """
+    on_right = right.groupBy(key).agg(F.count("*").alias("n_right")).where(f"n_right > {harmless}")
+    if harmless:
+        left = left.join(F.broadcast(on_right), key, "semi")
+    on_left = left.groupBy(key).agg(F.count("*").alias("n_left"))
+    return on_left.join(on_right, key, "left" if how in ("left", "anti") else "inner")
+
+
+def _hot_keys(counts: DataFrame, key: str, how: str, rows_per_task: int) -> DataFrame:
     """Into how many pieces to cut each hot key on the left side, and on the right side."""
-    heaviest = (
-        keys.groupBy(key)
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .withColumn("weight", F.expr("double(greatest(n_left, 1)) * greatest(n_right, 1)"))
-        .where(F.col("weight") > rows_per_task)
-        .orderBy(F.desc("weight"))
-        .take(MAX_HOT_KEYS)
+    weight = F.expr("double(n_left) * coalesce(n_right, 1)")
+    cut_right = F.lit(how == "inner") & (F.col("n_right") > F.col("n_left"))
+    n_pieces = F.least(
+        F.ceil(weight / rows_per_task),
+        F.when(cut_right, F.col("n_right")).otherwise(F.col("n_left")),
+        F.lit(_PIECES_PER_TASK * shuffle_tasks(counts.sparkSession)),
+    )
+    return counts.where(weight > rows_per_task).select(
+        F.col(key).alias("_hot_key"),
+        F.when(cut_right, 1).otherwise(n_pieces).alias("_left_pieces"),
+        F.when(cut_right, n_pieces).otherwise(1).alias("_right_pieces"),
     )
-    left_pieces, right_pieces = {}, {}
-    for value, n_left, n_right, weight in heaviest:
-        pieces = left_pieces if n_left >= n_right else right_pieces
-        pieces[value] = min(math.ceil(weight / rows_per_task), max(n_left, n_right), max_pieces)
-    return left_pieces, right_pieces
 
 
-def _add_salt(
-    split: DataFrame, copied: DataFrame, key: str, pieces: Mapping, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    # Null keys match nothing, but outer joins keep their rows, so null can be a hot key too.
-    n_pieces = F.when(F.col(key).isNull(), pieces.get(None, 1))
-    named = {value: count for value, count in pieces.items() if value is not None}
-    if named:
-        pieces_by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-        n_pieces = n_pieces.otherwise(F.try_element_at(pieces_by_key, F.col(key)))
+def _in_pieces(rows: DataFrame, key: str, side: str, other_side: str) -> DataFrame:
+    """Each row in one piece of its own side, once for every piece of the other side."""
     # The partition number separates exact copies. Unlike a random salt it doesn't depend on the
     # order of rows, so a retried task sends each row where the lost one did.
-    own_piece = F.pmod(F.xxhash64("*", F.spark_partition_id()), n_pieces)
-    every_piece = F.sequence(F.lit(0).cast("bigint"), F.coalesce(n_pieces, F.lit(1)) - 1)
-    return (
-        split.withColumn(salt, F.when(n_pieces.isNull(), 0).otherwise(own_piece)),
-        copied.withColumn(salt, F.explode(every_piece)),
+    own_piece = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.col(f"_{side}_pieces"))
+    every_piece = F.expr(f"explode(sequence(0, _{other_side}_pieces - 1))")
+    salted = (
+        rows.withColumn(f"_{side}_salt", own_piece)
+        .withColumn(f"_{other_side}_salt", every_piece)
+        .drop("_hot_key", "_left_pieces", "_right_pieces")
     )
+    # Pieces can be small and still give many rows. Left to itself, Spark would put them back
+    # together, by merging small partitions or by broadcasting one side.
+    return salted.repartition(shuffle_tasks(rows.sparkSession), key, *_SALTS)

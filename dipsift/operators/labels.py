@@ -12,6 +12,7 @@ from dipsift.operators.joins import (
     row_bytes,
     salted_join,
 )
+from dipsift.sources.folders import checkpointed
 
 
 def split_labels(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,12 +20,14 @@ def split_labels(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     return frame.drop(CLASS), frame.select(KEY, CLASS)
 
 
-def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+def attach_labels(
+    features: DataFrame, labels: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Inner join on the key: the key first, then the features' columns, then the labels'.
 
     A key with j feature rows and k labels gives j*k rows.
     """
-    return salted_join(features, labels, KEY)
+    return salted_join(features, labels, KEY, max_bytes=max_bytes)
 
 
 def rejoin_labels(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -35,7 +38,7 @@ def rejoin_labels(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Dat
     """
     keyed = frame.where(F.col(KEY).isNotNull())
     features, labels = split_labels(keyed)
-    repeated = (
+    repeated = checkpointed(
         labels.groupBy(KEY)
         .agg(F.count("*").alias("n_rows"), F.sum(row_bytes(labels)).alias("n_bytes"))
         .where("n_rows > 1")
@@ -43,7 +46,7 @@ def rejoin_labels(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Dat
     most_rows, n_bytes = repeated.agg(F.max("n_rows"), F.sum("n_bytes")).first()
     if most_rows:
         if most_rows**2 > ROWS_PER_TASK or n_bytes > max_bytes:
-            return attach_labels(features, labels)
+            return attach_labels(features, labels, max_bytes)
         shared = labels.join(F.broadcast(repeated), KEY, "semi")
         partners = F.broadcast(shared.select(KEY, F.struct(CLASS).alias("_partner")))
         paired_class = F.coalesce("_partner", F.struct(CLASS))[CLASS]

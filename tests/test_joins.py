@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dipsift.literal import literal_table
-from dipsift.operators import joins
 from dipsift.operators.joins import latest_per_key, lookup_join, salted_join
 from dipsift.operators.labels import rejoin_labels, split_labels
 from tests.support import assert_rows, assert_same_table, plan_of
@@ -33,10 +32,33 @@ def test_salted_join_equals_plain_join(left, right, how):
     assert_same_table(salted, left.join(right, "rowid", how).toArrow())
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(left, right, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
-    salted = salted_join(left, right, "rowid", rows_per_task=1)
-    assert_same_table(salted, left.join(right, "rowid").toArrow())
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_join_with_a_small_side_equals_plain_join(left, right, how):
+    salted = salted_join(left, right, "rowid", how, rows_per_task=20, max_bytes=10**6)
+    assert_same_table(salted, left.join(right, "rowid", how).toArrow())
+
+
+def test_each_of_thousands_of_hot_keys_is_split(spark):
+    left, right = keyed(spark, 80_000, "id % 2000", "id AS a"), keyed(spark, 2000, "id", "id AS b")
+    joined = salted_join(left, right, "rowid", rows_per_task=2)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("rowid")
+    per_key = tasks.agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(per_key, [(key, 40, True) for key in range(2000)])
+
+
+def test_keys_that_an_inner_join_drops_are_not_salted(spark):
+    left = keyed(spark, 900, "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END", "id AS a")
+    right = keyed(spark, 900, "if(id < 600, NULL, id)", "id AS b")
+    joined = salted_join(left, right, "rowid", rows_per_task=20)
+    assert "salt" not in plan_of(joined)
+    assert joined.count() == 100
+
+
+def test_other_keys_pass_no_forced_repartition(left, right):
+    plan = salted_join(left, right, "rowid", rows_per_task=20)._jdf.queryExecution().optimizedPlan()
+    calm, hot = (plan.children().apply(place).toString() for place in (0, 1))
+    assert "Repartition" in hot
+    assert "Repartition" not in calm
 
 
 @pytest.mark.parametrize("n_left, n_right", [(30_000, 1), (1, 30_000), (200, 200)])
