@@ -10,7 +10,7 @@ from dipsift.queries import inputs
 from dipsift.sources.archive import file_id_of
 from dipsift.sources.csv import infer_types, read_declared, read_fields
 from dipsift.sources.folders import scratch_folder, work_folder
-from dipsift.sources.tables import store_as_csv
+from dipsift.sources.tables import store, store_as_csv
 
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,9 @@ def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type of each column of the raw downloads, judged by all their records."""
-    downloads = inputs.downloads(spark, data_dir, work_folder(spark, "downloads"))
-    return infer_types(read_fields(spark, downloads))
+    with scratch_folder(spark, "downloads") as scratch:
+        fields = read_fields(spark, inputs.downloads(spark, data_dir, scratch))
+        return store(infer_types(fields), work_folder(spark, "inferred-types"))
 
 
 def load_export_validated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,19 @@
 A path names a file, a pattern or a folder; every file below a folder is read. A file whose header
 names other columns than expected fails the job, rather than filling the wrong columns. So does a
 header that leaves a column unnamed or names it twice.
+
+All readers of untrusted files take their records from `read_records`.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as
-from dipsift.functions.sql import array_of, quoted, text_literal
+from dipsift.functions.sql import quoted, text_literal
 from dipsift.operators.columns import melt, one_row_per_column
 from dipsift.sources.folders import change_extension
 
@@ -35,19 +38,56 @@ _WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
 ROWS_PER_FILE = 200_000
 
 
+def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Every record's `source_file` and `raw_text`, from files whose header holds the names.
+
+    Empty lines and remarks hold no record. A file's first other line is its header, and each one
+    after it is a record, be it only spaces or the header again. Spark's CSV reader would lose the
+    one, and a filter on lines the other. So a second scan, which parses nothing but headers, finds
+    each file's first line and counts its copies.
+    """
+    line = F.col("raw_text")
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .selectExpr(
+            "_metadata.file_path AS source_file",
+            "_metadata.file_block_start = 0 AS opens_file",
+            "value AS raw_text",
+        )
+        .where((line != "") & ~line.startswith(REMARK))
+    )
+    is_header = _is_header(line, names)
+    # Two numbers per file keep this a hash aggregate; the first line itself would take a sort.
+    place = F.when(F.col("opens_file"), F.monotonically_increasing_id())
+    files = (
+        lines.select("source_file", is_header.alias("is_header"), place.alias("place"))
+        .groupBy("source_file")
+        .agg(
+            F.expr("int(count_if(is_header)) AS n_headers"),
+            F.expr("min(place) <=> min(if(is_header, place, NULL)) AS opens_with_header"),
+        )
+    )
+    complaint = F.concat(F.lit("the header does not match the schema in "), "source_file")
+    n_copies = F.when(F.col("opens_with_header"), F.col("n_headers") - 1)
+    n_copies = n_copies.otherwise(F.raise_error(complaint))
+    copies = F.array_repeat(_as_line(names, text_literal), n_copies)
+    repeated_headers = files.select("source_file", F.explode(copies))
+    return lines.where(~is_header).drop("opens_file").union(repeated_headers)
+
+
 def read_fields(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """Every record's fields as text, under the header's names.
 
     Empty and missing fields are null and surplus ones are ignored. `multiline` allows line feeds
-    inside quoted fields, at the price of not splitting files between tasks.
+    inside quoted fields, so that lines are not records and files cannot be split between tasks.
     """
-    return _reader(spark, multiline).csv(path)
+    fields = _reader(spark, multiline).csv(path)
+    return fields if multiline else _read_as(spark, path, fields.schema)
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read untrusted files. A field that doesn't spell its type is null; its record is kept."""
-    fields = _reader(spark, multiline=False).schema(_as_text(schema)).csv(path)
-    return _with_types(fields, schema).drop("_has_bad_value")
+    return _with_types(_read_as(spark, path, _as_text(schema.names)), schema).drop("_has_bad_value")
 
 
 def read_trusted(
@@ -68,7 +108,9 @@ def read_inferred(spark: SparkSession, path: str, *, multiline: bool = False) ->
     """Read untrusted files with the types that `infer_types` finds in a pass of its own."""
     types = sorted(infer_types(read_fields(spark, path, multiline=multiline)).collect())
     schema = ", ".join(f"{quoted(row.column_name)} {row.inferred_type}" for row in types)
-    return read_trusted(spark, path, schema, multiline=multiline)
+    if multiline:
+        return read_trusted(spark, path, schema, multiline=True)
+    return _read_as(spark, path, StructType.fromDDL(schema))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -90,20 +132,9 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, key: str) -
     The defect is the first that applies: 'field_count' for too few or too many fields, 'no_<key>'
     for an empty key and 'bad_value' for a field that doesn't spell its type.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    line = F.col("value")
-    fields = F.from_csv(
-        line,
-        f"{_as_text(schema)}, _misshapen string",
-        {**DIALECT, "columnNameOfCorruptRecord": "_misshapen"},
-    )
     records = (
-        lines.where((line != "") & ~line.startswith(REMARK) & ~_is_header(line, schema, key))
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            line.alias("raw_text"),
-            fields.alias("fields"),
-        )
+        read_records(spark, path, schema.names)
+        .withColumn("fields", _counted_fields(F.col("raw_text"), schema.names))
         .select("source_file", "raw_text", "fields.*")
         .withColumn("_lacks_key", F.col(quoted(key)).isNull())
     )
@@ -128,10 +159,7 @@ def write_single_csv(frame: DataFrame, path: str) -> None:
     One file needs one writing task. The lines are still computed and formatted in parallel, and
     that task only appends them.
     """
-    header, record = (
-        F.to_csv(F.expr(f"struct({', '.join(map(spell, frame.columns))})"), _WRITE_OPTIONS)
-        for spell in (text_literal, quoted)
-    )
+    header, record = _as_line(frame.columns, text_literal), _as_line(frame.columns, quoted)
     # The header goes before whichever line comes first; the null line stands in if there is none.
     null_line = frame.sparkSession.sql("SELECT string(NULL)")
     lines = frame.select(record.alias("line")).union(null_line).repartition(1)
@@ -146,18 +174,29 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**DIALECT, **layout, recursiveFileLookup=True)
 
 
-def _is_header(line: Column, schema: StructType, key: str) -> Column:
-    """Whether the line is the schema's header. One that names most of its columns must be."""
-    names = F.split(F.replace(line, F.lit('"')), ",")
-    expected = array_of(map(text_literal, schema.names), "string")
-    resembles = line.contains(key) & (2 * F.size(F.array_intersect(names, expected)) > len(schema))
-    complaint = F.concat(F.lit("the header does not match the schema: "), line)
-    is_expected = F.when(names == expected, True).otherwise(F.raise_error(complaint))
-    return F.when(resembles & ~line.startswith(REMARK), is_expected).otherwise(False)
+def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    fields = F.from_csv("raw_text", schema.toDDL(), DIALECT)
+    return read_records(spark, path, schema.names).select(fields.alias("fields")).select("fields.*")
+
+
+def _counted_fields(line: Column, names: Sequence[str]) -> Column:
+    """A line's fields as text, and `_misshapen`, which is null if there is one for each name."""
+    options = {**DIALECT, "columnNameOfCorruptRecord": "_misshapen"}
+    return F.from_csv(line, _as_text([*names, "_misshapen"]).toDDL(), options)
+
+
+def _is_header(line: Column, names: Sequence[str]) -> Column:
+    expected = F.expr(f"struct({', '.join(map(text_literal, names))}, string(NULL))")
+    may_be = line.contains(max(names, key=len).replace('"', '""'))
+    return F.when(may_be, _counted_fields(line, names).eqNullSafe(expected)).otherwise(False)
+
+
+def _as_line(names: Sequence[str], spell: Callable[[str], str]) -> Column:
+    return F.to_csv(F.expr(f"struct({', '.join(map(spell, names))})"), _WRITE_OPTIONS)
 
 
-def _as_text(schema: StructType) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in schema.names)
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _with_types(fields: DataFrame, schema: StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from dipsift.sources.csv import (
     read_declared,
     read_fields,
     read_inferred,
+    read_records,
     read_trusted,
 )
 from dipsift.sources.folders import require_apart, scratch_folder, work_folder
@@ -82,6 +83,30 @@ def test_a_file_with_reordered_columns_fails_the_read(spark, damaged, tmp_path,
         read(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [16, 2**20])
+def test_all_readers_agree_on_what_a_record_is(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    # A made-up download with a line of spaces and a second header among its five records.
+    text = "# a\nid,size,note\n1,1.5,a\n   \n\n2,2.5,b\nid,size,note\n# b\n3,3.5,c\n"
+    (tmp_path / "download.csv").write_text(text)
+    path, schema = str(tmp_path), StructType.fromDDL(SCHEMA)
+    sound = [(1, 1.5, "a"), (2, 2.5, "b"), (3, 3.5, "c")]
+    assert_rows(read_declared(spark, path, schema), [*sound, (None,) * 3, (None, None, "note")])
+    assert_rows(
+        read_checked(spark, path, schema, "id").groupBy("defect").count(),
+        [(None, 3), ("field_count", 1), ("bad_value", 1)],
+    )
+    as_text = [*(tuple(map(str, row)) for row in sound), ("   ", None, None), tuple(schema.names)]
+    assert_rows(read_fields(spark, path), as_text)
+    assert_rows(read_inferred(spark, path), as_text)
+
+
+def test_a_file_without_a_header_fails_the_read(spark, tmp_path):
+    (tmp_path / "download.csv").write_text("1,1.5,a\nid,size,note\n")
+    with pytest.raises(Exception, match="header does not"):
+        read_checked(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "id").count()
+
+
 @pytest.mark.parametrize("header", [",id", "id,id"])
 def test_columns_must_have_names_of_their_own(spark, tmp_path, header):
     (tmp_path / "download.csv").write_text(f"{header}\n1,2\n")
@@ -163,11 +188,11 @@ def test_long_downloads_are_restored_in_parts_with_headers(spark, tmp_path):
     folder = str(tmp_path / "files")
     columns = "file_id bigint, line_no int, line_text string"
     restore_files(literal_table(spark, reversed(lines), columns), folder, lines_per_part=10)
-    records = read_fields(spark, folder)
+    records = read_records(spark, folder, ["id", "note"])
     assert len(records.inputFiles()) == 4
     assert_rows(
-        records.select(file_id_of(records["_metadata.file_path"]), "id", "note"),
-        [*((1, str(n), "a") for n in range(25)), (2, "7", "b")],
+        records.select(file_id_of(records.source_file), "raw_text"),
+        [*((1, f"{n},a") for n in range(25)), (2, "7,b")],
     )
 
 
