@@ -15,7 +15,6 @@ from dipsift.operators.cleaning import (
     without_class,
 )
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.features import feature_columns
 from dipsift.operators.labels import rejoin_labels
 from dipsift.plans.inspection import COUNTED_COLUMN, Inspection, inspect_catalog
 from dipsift.session import cached
@@ -30,12 +29,13 @@ REQUIRED_COLUMNS = (KEY, CLASS, *with_errors(RADIUS_RATIO))
 class CleaningResult:
     """What the input looked like, and the cleaned table as it reads back from the output."""
 
-    inspection: Inspection
+    inspection: Inspection | None
+    dropped_columns: list[str]
     cleaned: DataFrame
 
     def __str__(self) -> str:
-        dropped = [name for name, _ in self.inspection.schema if name not in self.cleaned.columns]
-        return f"{self.inspection}\n\nDropped columns: {', '.join(dropped)}"
+        dropped = f"Dropped columns: {', '.join(self.dropped_columns)}"
+        return f"{self.inspection}\n\n{dropped}" if self.inspection else dropped
 
 
 def clean(catalog: DataFrame, *, rejoin: bool = True) -> DataFrame:
@@ -53,7 +53,7 @@ def clean(catalog: DataFrame, *, rejoin: bool = True) -> DataFrame:
     if rejoin:
         labelled = rejoin_labels(filled)
     else:
-        labelled = keep_columns(filled, [KEY, *feature_columns(filled), CLASS])
+        labelled = keep_columns(filled, [KEY, *filled.drop(KEY, CLASS).columns, CLASS])
     return add_bounds(labelled, [RADIUS_RATIO])
 
 
@@ -75,13 +75,15 @@ def run_cleaning(
     multiline: bool = False,
     single_file: bool = False,
     rejoin: bool = True,
+    inspect: bool = True,
 ) -> CleaningResult:
     """Inspect and clean a catalog, replacing earlier or unfinished output.
 
-    `multiline` is for CSV input with line feeds inside quoted fields. `single_file` gives one
-    output file, which one task has to write, so leave it off unless a reader depends on it.
+    `multiline` is for CSV input with line feeds inside quoted fields. `single_file` gives one CSV
+    file, which one task has to write, so leave it off unless a reader depends on it. The inspection
+    stores its class counts in a subfolder of the output that readers of the table skip.
     """
-    require_format(output_format)
+    require_format(output_format, single_file=single_file)
     require_apart(spark, input_path, output_path)
     catalog = read_table(spark, input_format, input_path, multiline=multiline)
     _require_columns(catalog.columns, "absent")
@@ -89,16 +91,18 @@ def run_cleaning(
     # Most steps need few columns. Parquet serves those cheaply; CSV is parsed once and kept.
     working_copy = catalog.drop(*(name for name in BOOKKEEPING if name != COUNTED_COLUMN))
     with cached(working_copy) if input_format == "csv" else nullcontext():
-        inspection = inspect_catalog(catalog, working_copy)
         cleaned = clean(working_copy, rejoin=rejoin)
         write_table(cleaned, output_format, output_path, single_file=single_file)
+        counts_path = f"{output_path}/_inspection/classes"
+        inspection = inspect_catalog(catalog, counts_path, working_copy) if inspect else None
 
     if output_format == "csv":
         may_hold_line_feeds = multiline or input_format != "csv"
         stored = read_trusted(spark, output_path, cleaned.schema, multiline=may_hold_line_feeds)
     else:
         stored = spark.read.schema(cleaned.schema).parquet(output_path)
-    return CleaningResult(inspection, stored)
+    dropped = [name for name in catalog.columns if name not in stored.columns]
+    return CleaningResult(inspection, dropped, stored)
 
 
 def _require_columns(columns: Collection[str], otherwise: str) -> None:

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from dipsift.catalog import CLASS
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.profile import class_counts, describe
+from dipsift.session import cached
+from dipsift.sources.tables import store
 
 PREVIEW_ROWS = 5
 
 # The 10th to the 19th column, shown on their own because the whole preview is too wide to read.
 CLOSER_LOOK = slice(9, 19)
 
-# The class is free text, so a damaged file can hold any number of classes.
-CLASSES_SHOWN = 100
+# The class is free text, so a damaged file can hold any number of classes. All are counted and
+# stored; the printed report quotes the commonest and says how many there are.
+CLASSES_PRINTED = 20
 
 # Most fits assume a circular orbit, so it is worth seeing whether these columns say anything.
 COUNTED_COLUMN = "koi_eccen_err1"
@@ -25,23 +28,30 @@ DESCRIBED_COLUMNS = (CLASS, "koi_eccen")
 
 @dataclass(frozen=True)
 class Inspection:
-    """A report of fixed size. `cardinalities` and `statistics` are those of the decided rows."""
+    """`class_counts` is the stored table of every class, and the rest is of fixed size.
+
+    `cardinalities` and `statistics` are those of the decided rows.
+    """
 
     n_rows: int
     schema: list[tuple[str, str]]
     first_rows: list[Row]
-    class_counts: list[Row]
+    class_counts: DataFrame
+    class_counts_path: str
+    n_classes: int
+    commonest_classes: list[Row]
     cardinalities: dict[str, int]
     statistics: list[Row]
 
     def __str__(self) -> str:
         preview = _as_table(self.first_rows)
         cardinalities = self.cardinalities.items()
+        classes = f"Commonest classes (all {self.n_classes} are in {self.class_counts_path})"
         sections = {
             "First rows": preview,
             "Schema": pd.DataFrame(self.schema, columns=["column_name", "data_type"]),
             "Columns 10 to 19": preview.iloc[:, CLOSER_LOOK],
-            "Commonest classes": _as_table(self.class_counts),
+            classes: _as_table(self.commonest_classes),
             "Decided rows": pd.DataFrame(cardinalities, columns=["column_name", "n_distinct"]),
             "Statistics of decided rows": _as_table(self.statistics),
         }
@@ -49,25 +59,30 @@ class Inspection:
         return "\n\n".join([f"{self.n_rows} rows, {len(self.schema)} columns", *tables])
 
 
-def inspect_catalog(catalog: DataFrame, working_copy: DataFrame | None = None) -> Inspection:
+def inspect_catalog(
+    catalog: DataFrame, class_counts_path: str, working_copy: DataFrame | None = None
+) -> Inspection:
     """Inspect a catalog; columns that it lacks are left out of the report.
 
-    The passes over all rows go to the `working_copy`, if a cached one with fewer columns is given.
+    The few columns that are needed in full are read once, from the `working_copy` if one is given.
     """
     rows = catalog if working_copy is None else working_copy
-    decided = without_class(rows)
-    classes = class_counts(rows).orderBy(F.desc("n_rows"), CLASS).take(CLASSES_SHOWN)
-    all_shown = len(classes) < CLASSES_SHOWN
     counted = [name for name in rows.columns if name == COUNTED_COLUMN]
     described = [name for name in rows.columns if name in DESCRIBED_COLUMNS]
-    return Inspection(
-        n_rows=sum(row.n_rows for row in classes) if all_shown else rows.count(),
-        schema=catalog.dtypes,
-        first_rows=catalog.take(PREVIEW_ROWS),
-        class_counts=classes,
-        cardinalities={name: decided.select(name).distinct().count() for name in counted},
-        statistics=describe(decided, described).collect(),
-    )
+    with cached(rows.select(*counted, *described)) as narrow:
+        classes, decided = store(class_counts(narrow), class_counts_path), without_class(narrow)
+        n_rows, n_classes = classes.agg(F.sum("n_rows"), F.count("*")).first()
+        return Inspection(
+            n_rows=n_rows or 0,
+            schema=catalog.dtypes,
+            first_rows=catalog.take(PREVIEW_ROWS),
+            class_counts=classes,
+            class_counts_path=class_counts_path,
+            n_classes=n_classes,
+            commonest_classes=classes.orderBy(F.desc("n_rows"), CLASS).take(CLASSES_PRINTED),
+            cardinalities={name: decided.select(name).distinct().count() for name in counted},
+            statistics=describe(decided, described).collect(),
+        )
 
 
 def _as_table(rows: list[Row]) -> pd.DataFrame:

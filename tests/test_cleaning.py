@@ -7,7 +7,7 @@ import pytest
 from dipsift.literal import literal_table
 from dipsift.operators.cleaning import constant_columns, drop_constant_columns, without_class
 from dipsift.plans.cleaning import clean, run_cleaning
-from dipsift.plans.inspection import CLASSES_SHOWN, inspect_catalog
+from dipsift.plans.inspection import inspect_catalog
 from tests.support import assert_rows
 
 # A made-up download, with records that are cut short or lack their key on purpose.
@@ -77,7 +77,9 @@ def test_job_cleans_a_download_into_one_file(spark, download, tmp_path):
 
     inspection = result.inspection
     assert (inspection.n_rows, len(inspection.schema), len(inspection.first_rows)) == (5, 11, 5)
-    assert inspection.class_counts[0] == ("CONFIRMED", 2)
+    assert inspection.commonest_classes[0] == ("CONFIRMED", 2)
+    classes = [("CONFIRMED", 2), ("CANDIDATE", 1), ("FALSE POSITIVE", 1), (None, 1)]
+    assert_rows(spark.read.parquet(inspection.class_counts_path), classes)
     assert inspection.cardinalities == {"koi_eccen_err1": 1}
     assert sorted(inspection.statistics) == [
         ("koi_disposition", 3, None, None, None, None, "CONFIRMED", "FALSE POSITIVE"),
@@ -118,9 +120,16 @@ def test_a_ratio_typed_as_text_gives_bounds_where_it_is_a_number(spark):
     assert_rows(bounds, [(2.5, 0.5), (None, None)])
 
 
-def test_inspection_stays_small_and_skips_absent_columns(spark):
-    inspection = inspect_catalog(spark.range(500).selectExpr("string(id) AS koi_disposition"))
-    assert (inspection.n_rows, len(inspection.class_counts)) == (500, CLASSES_SHOWN)
+def test_only_csv_is_written_as_a_single_file(spark, download, tmp_path):
+    with pytest.raises(ValueError, match="only CSV"):
+        run_cleaning(spark, download, f"{tmp_path}/out", output_format="parquet", single_file=True)
+
+
+def test_inspection_counts_every_class_and_skips_absent_columns(spark, tmp_path):
+    catalog = spark.range(1000).selectExpr("string(id % 500) AS koi_disposition")
+    inspection = inspect_catalog(catalog, str(tmp_path))
+    assert_rows(inspection.class_counts, [(str(name), 2) for name in range(500)])
+    assert f"all 500 are in {tmp_path}" in str(inspection)
     assert inspection.cardinalities == {}
     assert [row.column_name for row in inspection.statistics] == ["koi_disposition"]
-    assert "500 rows, 1 columns" in str(inspection)
+    assert "1000 rows, 1 columns" in str(inspection)
