@@ -55,6 +55,9 @@ BOOKKEEPING = (
     "koi_eccen_err1",
 )
 
+# Columns by which this library's jobs record where a row came from. They are never features.
+LINEAGE = ("delivery_id", "source_file", "old_disposition", "vetting_id")
+
 # Each of these is followed by its upper error NAME_err1 and its signed lower error NAME_err2.
 MEASURES_WITH_ERRORS = (
     "koi_period",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from dipsift.catalog import CLASS, KEY
+from dipsift.catalog import CLASS, KEY, LINEAGE
 from dipsift.functions.labels import label
 from dipsift.functions.sql import array_of, as_double, quoted, text_literal, zero_filled
 from dipsift.functions.vectors import dense_vector
@@ -15,9 +15,9 @@ from dipsift.operators.cleaning import constant_columns
 _FEATURE_TYPES = (NumericType, BooleanType)
 
 
-def feature_columns(frame: DataFrame) -> list[str]:
-    """Every column but the key and the class, in table order."""
-    return [name for name in frame.columns if name not in (KEY, CLASS)]
+def feature_columns(frame: DataFrame, ignore: Sequence[str] = ()) -> list[str]:
+    """Every column but the key, the class, the lineage and those to `ignore`, in table order."""
+    return [name for name in frame.columns if name not in (KEY, CLASS, *LINEAGE, *ignore)]
 
 
 def assemble(

@@ -1,24 +1,25 @@
 """The training job: from a cleaned table to a tuned, tested and saved classifier."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipsift.catalog import CLASS, KEY
 from dipsift.classifier import INTERCEPT, Classifier
-from dipsift.literal import literal_table
+from dipsift.literal import one_row_table
 from dipsift.operators.evaluation import CELLS, confusion_counts
 from dipsift.operators.features import assemble, feature_columns
-from dipsift.operators.logistic import fit_penalties, require_penalties
+from dipsift.operators.logistic import require_penalties
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.scoring import score_examples
 from dipsift.operators.splits import TEST, TRAIN, hash_split, random_split, rows_on, train_or_test
-from dipsift.operators.tuning import search_penalties
+from dipsift.operators.tuning import refit_best, search_penalties
 from dipsift.session import cached
 from dipsift.sources.folders import require_apart
 from dipsift.sources.grids import read_grid
-from dipsift.sources.models import load_model, save_model
+from dipsift.sources.models import current_version, load_model, save_model
 from dipsift.sources.tables import read_table, require_format, store
 
 # Relative to the working folder of Spark's default file system.
@@ -27,13 +28,18 @@ DEFAULT_MODEL_PATH = "classifier"
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """The search, the classifier as it was loaded back, and the test rows' confusion matrix."""
+    """The search, the classifier as it was loaded back, and the test rows' confusion matrix.
+
+    Any Spark program can open `model_folder` as a logistic regression model.
+    """
 
     n_rows: int
     n_positive: int
     grid: tuple[float, ...]
+    grid_notice: str
     validation_areas: list[float | None]
     model: Classifier
+    model_folder: str = field(compare=False)
     tn: int
     fp: int
     fn: int
@@ -58,7 +64,7 @@ class TrainingReport:
             **{f"{cell} bigint": getattr(self, cell) for cell in CELLS},
             "accuracy double": self.accuracy,
         }
-        return literal_table(spark, [list(values.values())], ", ".join(values))
+        return one_row_table(spark, values)
 
     def __str__(self) -> str:
         model = self.model
@@ -68,13 +74,14 @@ class TrainingReport:
         return "\n".join(
             [
                 f"{self.n_rows} rows, {self.n_positive} of them false positives",
-                "Validation ROC area by penalty:",
+                f"Validation ROC area by penalty ({self.grid_notice}):",
                 *(f"  {p:<10.3g} {area}" for p, area in zip(self.grid, self.validation_areas)),
                 f"Chosen penalty: {model.reg_param:.3g}{power}",
                 "Coefficients of the standardized features:",
                 *(f"  {name:<20} {weight: .6f}" for name, weight in coefficients),
                 f"Test rows: tn={self.tn} fp={self.fp} fn={self.fn} tp={self.tp}",
                 f"Accuracy: {accuracy}",
+                f"Saved as {self.model_folder}",
             ]
         )
 
@@ -89,14 +96,15 @@ def run_training(
     scores_path: str | None = None,
     multiline: bool = False,
     strict_holdout: bool = False,
-    solver: str = "auto",
+    solver: str = "newton",
+    ignore: Sequence[str] = (),
 ) -> TrainingReport:
     """Tune, refit, test, save and reload a classifier, replacing any saved before.
 
-    Every column but the key and the class is a feature; text, null and NaN are refused, and so are
-    negative penalties. Each penalty of the grid is fitted on 70% of the training rows, and the one
-    with the best ROC area on the other 30% is refitted on all of them. `scores_path` receives
-    every row's side, probability and prediction.
+    Every column but the key, the class, the lineage and those to `ignore` is a feature; text, null
+    and NaN are refused, and so are negative penalties. Each penalty of the grid is fitted on 70% of
+    the training rows, and the one with the best ROC area on the other 30% is refitted on all of
+    them. `scores_path` receives every row's side, probability and prediction.
 
     By default rows are split at random and scaled all together. With `strict_holdout` they are
     split by key and scaled by the training rows alone, so nothing about a test object reaches the
@@ -105,11 +113,11 @@ def run_training(
     require_format(input_format)
     for source in filter(None, (input_path, grid_file)):
         require_apart(spark, source, *filter(None, (model_path, scores_path)))
-    grid = read_grid(spark, grid_file)
+    grid, grid_notice = read_grid(spark, grid_file)
     require_penalties(grid)
 
     table = read_table(spark, input_format, input_path, multiline=multiline, trusted=True)
-    names = feature_columns(table)
+    names = feature_columns(table, ignore)
     if CLASS not in table.columns or not names:
         raise ValueError(f"training needs the column {CLASS} and at least one feature")
     keys = [KEY] if KEY in table.columns else []
@@ -117,14 +125,12 @@ def run_training(
 
     # The cache also pins the partitioning, so every pass sees the same random sides.
     with cached(split(assemble(table, names, keys, fill=False))) as examples:
-        training = rows_on(examples, TRAIN)
         # Every row is checked for gaps, whichever rows give the scale.
         scaler = fit_scaler(examples, names)
         if strict_holdout:
-            scaler = fit_scaler(training, names)
+            scaler = fit_scaler(rows_on(examples, TRAIN), names)
         search = search_penalties(examples, scaler, grid, solver)
-        best = search.fits[search.chosen].model
-        (refit,) = fit_penalties(training, scaler, [best.reg_param], solver=solver, start=best)
+        refit = refit_best(examples, scaler, search, solver)
         if not refit.n_rows:
             raise ValueError(f"{input_path} has no training rows; no classifier was saved")
 
@@ -135,7 +141,14 @@ def run_training(
         if scores_path:
             scores = store(scores.drop("model_no"), scores_path)
         counts = _count_outcomes(scores)
-    return TrainingReport(grid=grid, validation_areas=search.areas, model=model, **counts)
+    return TrainingReport(
+        grid=grid,
+        grid_notice=grid_notice,
+        validation_areas=search.areas,
+        model=model,
+        model_folder=current_version(spark, model_path),
+        **counts,
+    )
 
 
 def _count_outcomes(scores: DataFrame) -> dict[str, int]:

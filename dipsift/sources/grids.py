@@ -1,6 +1,7 @@
 """Users' files of L1 penalties: one line of numbers between semicolons."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,39 +14,71 @@ logger = logging.getLogger(__name__)
 # 10^-6 to 10^0 in half decades.
 DEFAULT_PENALTIES = tuple(10.0 ** (step / 2 - 6) for step in range(13))
 
+# What a user is told for each outcome of `judge_grids`.
+NOTICES = {
+    "accepted": "the penalty file was accepted",
+    "no_file": "no penalty file was given; using the defaults",
+    "line_count": "the penalty file is not exactly one line; using the defaults",
+    "no_values": "the penalty file holds only semicolons; using the defaults",
+    "bad_number": "a field of the penalty file is not a decimal number; using the defaults",
+}
+
 _PADDED_NUMBER = rf"[ \t\r]*{DECIMAL_NUMBER}[ \t\r]*"
+_LINE = r"trim(TRAILING '\n' FROM file_text)"
+_FIELDS = f"split(trim(TRAILING ';' FROM {_LINE}), ';')"
+_OUTCOME = rf"""CASE
+    WHEN file_text IS NULL THEN 'no_file'
+    WHEN contains({_LINE}, '\n') OR startswith(file_text, '\n') THEN 'line_count'
+    WHEN {matches(_LINE, ";+")} THEN 'no_values'
+    WHEN forall({_FIELDS}, field -> {matches("field", _PADDED_NUMBER)}) THEN 'accepted'
+    ELSE 'bad_number' END"""
 
 
-def expand_grids(files: DataFrame) -> DataFrame:
-    """Replace each `file_text` by one row per penalty, in the order written.
+class Grid(NamedTuple):
+    """The penalties to search, and what to tell the user about where they came from."""
+
+    penalties: tuple[float, ...]
+    notice: str
+
+
+def judge_grids(files: DataFrame) -> DataFrame:
+    """Replace each `file_text` by its `outcome`, a key of `NOTICES`, and the `penalties` to search.
 
     Trailing line feeds and semicolons are forgiven. Any other flaw, such as a second line, an
-    empty field or a decimal comma, gives the default grid, marked `is_default`. Numbers are
-    penalties, not exponents, so negative ones are marked as not `is_allowed`.
+    empty field or a decimal comma, gives the default grid.
     """
-    fields = r"split(trim(TRAILING ';' FROM trim(TRAILING '\n' FROM file_text)), ';')"
-    usable = f"forall({fields}, field -> {matches('field', _PADDED_NUMBER)})"
-    written = F.expr(f"transform({fields}, field -> try_cast(field AS double))")
+    written = F.expr(f"transform({_FIELDS}, field -> try_cast(field AS double))")
     default = array_of(map(double_literal, DEFAULT_PENALTIES))
-    grid = F.when(F.col("is_default"), default).otherwise(written)
+    return (
+        files.withColumn("outcome", F.expr(_OUTCOME))
+        .withColumn("penalties", F.when(F.col("outcome") == "accepted", written).otherwise(default))
+        .drop("file_text")
+    )
+
+
+def expand_grids(files: DataFrame) -> DataFrame:
+    """Replace each `file_text` by one row per penalty of `judge_grids`, in the order written.
+
+    Numbers are penalties, not exponents, so negative ones are marked as not `is_allowed`.
+    """
     others = [name for name in files.columns if name != "file_text"]
+    is_default = (F.col("outcome") != "accepted").alias("is_default")
     return (
-        files.withColumn("is_default", F.expr(f"{usable} IS NOT TRUE"))
-        .select(*others, F.posexplode(grid).alias("grid_no", "reg_param"), "is_default")
+        judge_grids(files)
+        .select(*others, F.posexplode("penalties").alias("grid_no", "reg_param"), is_default)
         .withColumn("is_allowed", F.col("reg_param") >= 0)
     )
 
 
-def read_grid(spark: SparkSession, path: str | None) -> tuple[float, ...]:
-    """The penalties in a file; the default ones, with a notice, if it is not given or unusable."""
+def read_grid(spark: SparkSession, path: str | None) -> Grid:
+    """The penalties in a file; the default ones if there is none, or it is flawed and warned of."""
     if not path:
-        logger.info("no penalty file was given; searching the default penalties")
-        return DEFAULT_PENALTIES
-    text = spark.read.text(path, wholetext=True).toDF("file_text")
+        return Grid(DEFAULT_PENALTIES, NOTICES["no_file"])
+    text = spark.read.text(path, wholetext=True)
     if len(text.inputFiles()) > 1:
         raise ValueError(f"{path} holds several files; name one penalty file")
-    rows = sorted(expand_grids(text).collect())
-    if not rows or rows[0].is_default:
-        logger.warning("%s is not one line of numbers between semicolons; using the defaults", path)
-        return DEFAULT_PENALTIES
-    return tuple(row.reg_param for row in rows)
+    # An empty file gives no row.
+    judged = judge_grids(text.selectExpr("coalesce(max(value), '') AS file_text")).first()
+    if judged.outcome != "accepted":
+        logger.warning("%s: %s", path, NOTICES[judged.outcome])
+    return Grid(tuple(judged.penalties), NOTICES[judged.outcome])

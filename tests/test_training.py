@@ -5,14 +5,18 @@ import math
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
 from dipsift.operators import logistic
+from dipsift.operators.features import assemble
 from dipsift.operators.partials import reduce_batches
+from dipsift.operators.scaling import standardize
 from dipsift.operators.scoring import score
 from dipsift.plans.training import run_training
 from dipsift.sources.grids import DEFAULT_PENALTIES, read_grid
-from dipsift.sources.models import load_model
+from dipsift.sources.models import load_model, load_models
 
 
 def write_input(folder, last_record="", header="rowid,koi_disposition,label,side.b"):
@@ -45,14 +49,20 @@ def test_job_saves_the_model_that_it_reports_and_replaces_it(spark, tmp_path):
     assert (report.n_rows, report.n_positive) == (401, 200)
     assert report.accuracy > 0.85
     assert "= 10^-1.0" in str(report)
+    assert "the penalty file was accepted" in str(report)
 
-    assert spark.read.parquet(paths["model_path"]).count() == 1
+    assert [model.model_id for model in load_models(spark, paths["model_path"])] == [1]
     assert load_model(spark, paths["model_path"]) == report.model
     raw = spark.read.csv(table, header=True, comment="#", inferSchema=True)
     rescored = dict(score(raw, report.model).select("rowid", "probability").collect())
     stored = spark.read.parquet(paths["scores_path"]).select("rowid", "probability")
     assert dict(stored.collect()) == approx(rescored)
 
+    examples = standardize(assemble(raw, report.model.features), logistic.scaler_of(report.model))
+    vectors = examples.withColumn("features", array_to_vector("scaled_features"))
+    by_spark_ml = LogisticRegressionModel.load(report.model_folder).transform(vectors)
+    assert {row.rowid: row.probability[1] for row in by_spark_ml.collect()} == approx(rescored)
+
 
 def test_losing_the_cache_before_every_pass_changes_nothing(spark, tmp_path, monkeypatch):
     arguments = (spark, "csv", write_input(tmp_path), write_grid(tmp_path, "0.01;0.1"))
@@ -66,7 +76,7 @@ def test_losing_the_cache_before_every_pass_changes_nothing(spark, tmp_path, mon
         return reduce_batches(*pass_arguments)
 
     monkeypatch.setattr(logistic, "reduce_batches", reduce_after_loss)
-    assert run_training(*arguments, model_path=str(tmp_path / "model")) == undisturbed
+    assert run_training(*arguments, model_path=str(tmp_path / "again")) == undisturbed
     assert lost
     assert not set(lost) & set(context.getPersistentRDDs())
 
@@ -98,16 +108,29 @@ def test_unusable_arguments_are_refused(spark, tmp_path):
 
 def test_penalty_file_is_read_as_written(spark, tmp_path):
     grid = read_grid(spark, write_grid(tmp_path, "0.5; 1e-3;+2.;0.5\r\n"))
-    assert grid == (0.5, 0.001, 2.0, 0.5)
+    assert grid.penalties == (0.5, 0.001, 2.0, 0.5)
 
 
-@pytest.mark.parametrize("text", ["", ";", "1;2\n3", "0,5", "1;;2", "NaN"])
-def test_unusable_penalty_file_gives_the_defaults_and_a_warning(spark, tmp_path, caplog, text):
+@pytest.mark.parametrize(
+    "text, reason",
+    [
+        ("1;2\n3", "not exactly one line"),
+        ("\n\n", "not exactly one line"),
+        (";", "only semicolons"),
+        ("", "not a decimal number"),
+        ("0,5", "not a decimal number"),
+        ("1;;2", "not a decimal number"),
+        ("NaN", "not a decimal number"),
+    ],
+)
+def test_unusable_penalty_file_gives_the_defaults_and_the_reason(
+    spark, tmp_path, caplog, text, reason
+):
     with caplog.at_level(logging.WARNING, "dipsift"):
-        assert read_grid(spark, write_grid(tmp_path, text)) == DEFAULT_PENALTIES
-    assert "using the defaults" in caplog.text
+        assert read_grid(spark, write_grid(tmp_path, text)).penalties == DEFAULT_PENALTIES
+    assert f"{reason}; using the defaults" in caplog.text
 
 
 def test_default_penalties_are_half_decades(spark):
-    exponents = [math.log10(penalty) for penalty in read_grid(spark, None)]
+    exponents = [math.log10(penalty) for penalty in read_grid(spark, None).penalties]
     assert exponents == approx([half / 2 for half in range(-12, 1)])
