@@ -8,7 +8,7 @@ from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import pack_columns
 from dipsift.operators.features import assemble, densify
 from dipsift.sources.archive import restore_files
-from dipsift.sources.models import load_model, load_models
+from dipsift.sources.models import load_model, load_models, read_models
 from dipsift.sources.tables import load_table, table_path
 
 
@@ -32,6 +32,11 @@ def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return densify(load_table(spark, data_dir, "koi_vectors"), len(VECTOR_FEATURES))
 
 
+def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifiers, one per row."""
+    return read_models(spark, table_path(data_dir, "saved_models"))
+
+
 def newest_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     """The classifier that was saved last."""
     return load_model(spark, table_path(data_dir, "saved_models"))

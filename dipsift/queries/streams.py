@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from dipsift.catalog import DELIVERY_SCHEMA, VETTING_SCHEMA
 from dipsift.queries import inputs
-from dipsift.session import tune_for_wide_tables
 from dipsift.sources.folders import work_folder
 from dipsift.sources.tables import table_path
 from dipsift.streaming.deliveries import (
@@ -44,11 +43,10 @@ def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the newest classifier goes through as it learns from the deliveries."""
-    model = inputs.newest_classifier(spark, data_dir)
-    deliveries = _deliveries(spark, data_dir)
-    return update_classifier(deliveries, model, work_folder(spark, "versions")).select(
-        F.col("model_id").alias("version"),
-        F.lit(model.model_id).cast("bigint").alias("base_model_id"),
+    deliveries, models = _deliveries(spark, data_dir), inputs.model_table(spark, data_dir)
+    return update_classifier(deliveries, models, work_folder(spark, "versions")).select(
+        "model_id",
+        "parent_id",
         "month_start",
         "n_rows",
         "log_loss_before",
@@ -86,4 +84,4 @@ def _vettings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return read_feed(tune_for_wide_tables(spark), table_path(data_dir, name), schema)
+    return read_feed(spark, table_path(data_dir, name), schema)

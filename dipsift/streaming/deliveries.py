@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipsift.catalog import CLASS, KEY, MEASURES, RADIUS_RATIO, STAR
+from dipsift.catalog import CLASS, KEY, MEASURES, RADIUS_RATIO
 from dipsift.classifier import Classifier
 from dipsift.operators.cleaning import add_bounds, fill_numeric, without_class
 from dipsift.operators.columns import keep_columns
+from dipsift.operators.cumulative import delivered_fits, latest_fits, replace_objects, starting_rows
 from dipsift.operators.features import assemble
-from dipsift.operators.joins import latest_per_key, lookup_join
 from dipsift.operators.scaling import feature_moments, merge_moments, scaler_table
 from dipsift.operators.scoring import score
 from dipsift.sources.tables import store_once
 from dipsift.streaming.feeds import catch_up, for_each_batch
 from dipsift.streaming.running_table import RunningTable, fold_stream
 
-CUMULATIVE_COLUMNS = (KEY, "delivery_id", STAR, CLASS, *MEASURES)
-
 
 def clean_deliveries(deliveries: DataFrame, output_path: str) -> DataFrame:
     """Append the decided rows, zero-filled and with radius-ratio bounds, to a training table.
@@ -33,15 +31,19 @@ def score_deliveries(deliveries: DataFrame, model: Classifier, output_path: str)
     """Keep one score per delivery, however late or often it is sent.
 
     The stored table itself absorbs the repeats, so no state grows with the number of deliveries.
-    A delivery that was scored by several classifiers keeps the score of the greatest model id.
+    A delivery that was scored by several classifiers keeps the score of the one saved last.
     """
-    scores = score(deliveries, model, keep=["delivery_id", KEY]).drop("margin")
+    scores = score(deliveries, model, keep=["delivery_id", KEY])
+    saved_at = F.lit(model.saved_at and model.saved_at.isoformat()).cast("timestamp_ntz")
+    dated = scores.withColumn("saved_at", saved_at)
+    by_age = ["saved_at", "model_id", KEY, "probability", "prediction"]
 
     def one_per_delivery(rows: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "model_id").alias(name) for name in scores.columns[1:])
-        return rows.groupBy("delivery_id").agg(*latest)
+        newest = rows.groupBy("delivery_id").agg(F.max(F.struct(*by_age)).alias("newest"))
+        return newest.select("delivery_id", "newest.*")
 
-    return fold_stream(scores, output_path, one_per_delivery)
+    table = fold_stream(dated.select("delivery_id", *by_age), output_path, one_per_delivery)
+    return table.read().select(scores.drop("margin").columns)
 
 
 def track_scaler(deliveries: DataFrame, output_path: str) -> DataFrame:
@@ -64,10 +66,6 @@ def merge_deliveries(deliveries: DataFrame, catalog: DataFrame, output_path: str
     delivered part, so they never rewrite the much larger starting part. When the table is read,
     an object's latest fit (then greatest delivery id) replaces all its starting rows.
     """
-    undelivered = catalog.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    start = store_once(keep_columns(undelivered, CUMULATIVE_COLUMNS), f"{output_path}/start")
-    fits = deliveries.where(F.col(KEY).isNotNull()).select(*CUMULATIVE_COLUMNS, "fitted_at")
-    latest = fold_stream(
-        fits, output_path, lambda rows: latest_per_key(rows, KEY, "fitted_at", "delivery_id")
-    )
-    return lookup_join(start, latest.select(KEY), KEY, "anti").unionByName(latest.drop("fitted_at"))
+    start = store_once(starting_rows(catalog), f"{output_path}/start")
+    delivered = fold_stream(delivered_fits(deliveries), output_path, latest_fits)
+    return replace_objects(start, delivered.read(), delivered.unfolded().select(KEY))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,11 @@ def read_feed(
     return reader.schema(schema).parquet(pattern)
 
 
+def month_of_arrival() -> Column:
+    """The first day of the month in which a row of a feed first arrived."""
+    return F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
+
+
 def catch_up(writer: DataStreamWriter, output_path: str) -> None:
     """Process everything that has arrived since the checkpoint in the output folder."""
     checkpointed = writer.option("checkpointLocation", f"{output_path}/_checkpoint")

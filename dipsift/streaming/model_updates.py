@@ -7,11 +7,11 @@ ones. Features keep the centres and spreads of the classifier that the job start
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dipsift.catalog import CLASS
 from dipsift.classifier import Classifier
@@ -19,44 +19,53 @@ from dipsift.literal import literal_table
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.features import assemble
 from dipsift.operators.joins import lookup_join
-from dipsift.operators.logistic import TOLERANCE, descend, model_at, point_of, scaler_of
+from dipsift.operators.logistic import TOLERANCE, descend, fitted_model, point_of, scaler_of
 from dipsift.operators.newton import Descent, LocalLoss
 from dipsift.operators.scoring import filled_inputs
 from dipsift.session import cached
-from dipsift.sources.folders import complete_subfolders, is_complete
-from dipsift.sources.models import MODEL_COLUMNS, model_from_row, model_row
-from dipsift.sources.tables import write_parquet
-from dipsift.streaming.feeds import for_each_batch
-from dipsift.streaming.running_table import RunningTable
+from dipsift.sources.folders import is_complete, numbered, subfolder_numbers
+from dipsift.sources.models import (
+    MODEL_COLUMNS,
+    model_from_row,
+    model_row,
+    newest_model,
+    unused_id,
+)
+from dipsift.sources.tables import store, write_parquet
+from dipsift.streaming.feeds import for_each_batch, month_of_arrival
 
-# A saved classifier doesn't say how many rows it was fitted to, so it counts as this many.
+# A classifier from elsewhere doesn't say how many rows it was fitted to, so it counts as this many.
 PRIOR_ROWS = 1000
 
-# The curvature of a row's log-loss along a standardized feature, for a fairly sure classifier.
+# Nor does it give their curvature. This is that of a fairly sure classifier, along any feature.
 _PRIOR_CURVATURE = 0.1
 
 VERSION_COLUMNS = (
-    f"{MODEL_COLUMNS}, month_start date, n_rows bigint, "
+    f"{MODEL_COLUMNS}, parent_id bigint, month_start date, n_rows bigint, "
     "log_loss_before double, log_loss_after double, "
-    "memory struct<n_rows double, value double, gradient array<double>, hessian array<double>>"
+    "memory struct<origin string, value double, gradient array<double>>"
 )
 
 
 def update_classifier(
-    deliveries: DataFrame, model: Classifier, output_path: str, prior_rows: int = PRIOR_ROWS
+    deliveries: DataFrame, models: DataFrame, output_path: str, prior_rows: int = PRIOR_ROWS
 ) -> DataFrame:
-    """Learn from each decided delivery once, and return all versions saved so far.
+    """Let the newest classifier learn from each decided delivery once; return all its versions.
 
     A batch gives one version, or one per month of arrival if it is a backlog. Versions are rows of
-    a model table with ids from 1, so `load_model` on `output_path/versions/*` gives the newest.
-    `log_loss_before` is the previous version's mean loss on the new rows, a held-out measure.
+    a model table, so `load_model` on `output_path/versions/*` gives the newest. Their ids follow
+    all those in `models`, and `parent_id` names the classifier that each was updated from. A run
+    that finds a new classifier in `models` goes on from that one, not from its own last version.
+
+    `log_loss_before` is the parent's mean loss on the new rows, a held-out measure. `prior_rows` is
+    the weight of a starting classifier that doesn't know its own number of rows.
     """
-    updater = _Updater(deliveries.sparkSession, model, output_path, prior_rows)
-    month_start = F.trunc(F.col("received_at").cast("date"), "month")
-    dated = without_class(deliveries).withColumn("month_start", month_start)
+    start = newest_model(models)
+    updater = _Updater(deliveries.sparkSession, start, unused_id(models), output_path, prior_rows)
+    dated = without_class(deliveries).withColumn("month_start", month_of_arrival())
     keep = ["delivery_id", "month_start"]
-    filled = filled_inputs(dated, [model], [*keep, CLASS])
-    examples = assemble(filled, model.features, keep, fill=False)
+    filled = filled_inputs(dated, [start], [*keep, CLASS])
+    examples = assemble(filled, start.features, keep, fill=False)
     for_each_batch(examples, output_path, updater.learn_batch)
     return updater.versions().drop("memory")
 
@@ -65,6 +74,7 @@ def update_classifier(
 class _Updater:
     spark: SparkSession
     start: Classifier
+    first_free_id: int
     path: str
     prior_rows: int
 
@@ -72,84 +82,73 @@ class _Updater:
         """Write the batch's versions together, so that a stop leaves all of them or none."""
         if is_complete(self.spark, self._folder(batch_no)):
             return
-        version_no, memory = self._last_version(before=batch_no)
+        last = self._last_version(before=batch_no)
+        parent_id, memory = self._parent(last)
+        model_id = max(self.first_free_id, last.model_id + 1 if last else 0)
         versions = []
         # A cache keeps every shuffle partition, however empty, and each would be a task per pass.
         n_tasks = max(batch.rdd.getNumPartitions(), 1)
-        with cached(self._first_arrivals(batch, batch_no).coalesce(n_tasks)) as examples:
-            for (month,) in sorted(examples.select("month_start").distinct().collect()):
-                version_no += 1
-                of_month = examples.where(F.col("month_start") == month)
-                model, losses, memory = self._learn(of_month, memory, version_no)
-                versions.append((*model_row(model), month, *losses, _as_record(memory)))
+        with cached(batch.dropDuplicates(["delivery_id"]).coalesce(n_tasks)) as once_each:
+            for (month,) in sorted(once_each.select("month_start").distinct().collect()):
+                with cached(self._first_arrivals(once_each, month, batch_no)) as examples:
+                    descent = Descent(self.start.reg_param, memory.point, TOLERANCE)
+                    descend(examples, scaler_of(self.start), [descent], earlier_rows=memory)
+                if descent.best is not None:
+                    versions.append(self._version(descent, memory, model_id, parent_id, month))
+                    parent_id, memory, model_id = model_id, descent.best, model_id + 1
         table = literal_table(self.spark, versions, VERSION_COLUMNS)
         write_parquet(table.coalesce(1), self._folder(batch_no))
 
     def versions(self) -> DataFrame:
-        finished = complete_subfolders(self.spark, f"{self.path}/versions")
-        return self._read(*map(int, finished))
-
-    def _learn(
-        self, examples: DataFrame, memory: LocalLoss, version_no: int
-    ) -> tuple[Classifier, tuple[int, float, float], LocalLoss]:
-        """The next version; the examples' number and mean loss before and after; the new memory."""
-        scaler, penalty = scaler_of(self.start), self.start.reg_param
-        descent = Descent(penalty, memory.point, TOLERANCE)
-        descend(examples, scaler, [descent], earlier_rows=memory)
-        n_rows = round(descent.best.n_rows - memory.n_rows)
-        before, after = (
-            (loss.value - memory.at(loss.point).value) / n_rows
-            for loss in (descent.first, descent.best)
-        )
-        model = model_at(descent.best.point, scaler, penalty, version_no)
-        return model, (n_rows, before, after), descent.best
-
-    def _first_arrivals(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's deliveries, once each, without those that came in an earlier batch."""
-        arrivals = RunningTable(
-            self.spark,
-            f"{self.path}/arrivals",
-            StructType.fromDDL("delivery_id bigint, batch_no int"),
-            lambda rows: rows.groupBy("delivery_id").agg(F.min("batch_no").alias("batch_no")),
+        return self._read(*subfolder_numbers(self.spark, f"{self.path}/versions"))
+
+    def _version(
+        self, descent: Descent, memory: LocalLoss, model_id: int, parent_id: int, month: date
+    ) -> tuple:
+        """The values of `VERSION_COLUMNS` for a finished descent from the memory."""
+        best = descent.best
+        n_rows = round(best.n_rows - memory.n_rows)
+        mean_losses = (
+            (loss.value - memory.at(loss.point).value) / n_rows for loss in (descent.first, best)
         )
-        ids = batch.select("delivery_id")
-        arrivals.merge(ids.withColumn("batch_no", F.lit(batch_no)), batch_no)
-        once_each = batch.dropDuplicates(["delivery_id"])
-        if batch_no == 0:
-            return once_each
-        earlier = arrivals.read().where(F.col("batch_no") < batch_no)
-        sent_again = lookup_join(earlier, ids.distinct(), "delivery_id", "semi")
-        return once_each.join(sent_again, "delivery_id", "anti")
-
-    def _last_version(self, before: int) -> tuple[int, LocalLoss]:
-        """The number and memory of the last version that an earlier batch saved."""
-        for batch_no in reversed(range(before)):
-            row = self._read(batch_no).orderBy(F.desc("model_id")).first()
-            if row is not None:
-                point = point_of(model_from_row(row))
-                n_rows, value, gradient, hessian = row.memory
-                hessian = np.reshape(hessian, (len(point), len(point)))
-                return row.model_id, LocalLoss(point, n_rows, value, np.array(gradient), hessian)
-        return 0, self._prior()
-
-    def _prior(self) -> LocalLoss:
-        """A stand-in for the starting classifier's own rows, of which it is the L1 optimum."""
-        point = point_of(self.start)
-        gradient = -self.prior_rows * self.start.reg_param * np.r_[0.0, np.sign(point[1:])]
-        hessian = self.prior_rows * _PRIOR_CURVATURE * np.eye(len(point))
-        return LocalLoss(point, self.prior_rows, 0.0, gradient, hessian)
+        model = fitted_model(best, scaler_of(self.start), self.start.reg_param)
+        kept = {"origin": self.start.identity, "value": best.value, "gradient": best.gradient}
+        return *model_row(model, model_id), parent_id, month, n_rows, *mean_losses, kept
+
+    def _first_arrivals(self, batch: DataFrame, month: date, batch_no: int) -> DataFrame:
+        """The batch's deliveries of one month, without those that came in an earlier batch.
+
+        Copies of a delivery share its time of arrival, so only that month's ids are looked at.
+        """
+        folder = f"{self.path}/arrivals/{month}"
+        of_month = batch.where(F.col("month_start") == month)
+        ids = store(of_month.select("delivery_id"), numbered(folder, batch_no))
+        earlier = [no for no in subfolder_numbers(self.spark, folder) if no < batch_no]
+        if not earlier:
+            return of_month
+        seen = self.spark.read.schema(ids.schema).parquet(*(numbered(folder, no) for no in earlier))
+        return of_month.join(lookup_join(seen, ids, "delivery_id", "semi"), "delivery_id", "anti")
+
+    def _last_version(self, before: int) -> Row | None:
+        newest = (self._read(no).orderBy(F.desc("model_id")).first() for no in range(before)[::-1])
+        return next(filter(None, newest), None)
+
+    def _parent(self, last: Row | None) -> tuple[int, LocalLoss]:
+        """The id and memory of the last version, unless the starting classifier is new to it."""
+        if last and self.start.identity in (last.memory.origin, model_from_row(last).identity):
+            parent, value, gradient = model_from_row(last), last.memory.value, last.memory.gradient
+            n_rows = parent.n_fitted
+        else:
+            # At an L1 optimum the gradient of the loss cancels that of the penalty.
+            parent, value, n_rows = self.start, 0.0, self.start.n_fitted or self.prior_rows
+            gradient = -n_rows * parent.reg_param * np.sign([0, *parent.weights])
+        point = point_of(parent)
+        curvature = parent.curvature or _PRIOR_CURVATURE * np.eye(len(point))
+        hessian = n_rows * np.reshape(curvature, (len(point), len(point)))
+        return parent.model_id, LocalLoss(point, n_rows, value, np.array(gradient), hessian)
 
     def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/versions/{batch_no:08d}"
+        return numbered(f"{self.path}/versions", batch_no)
 
     def _read(self, *batch_nos: int) -> DataFrame:
         return self.spark.read.schema(VERSION_COLUMNS).parquet(*map(self._folder, batch_nos))
-
-
-def _as_record(memory: LocalLoss) -> dict:
-    return {
-        "n_rows": memory.n_rows,
-        "value": memory.value,
-        "gradient": memory.gradient,
-        "hessian": memory.hessian.ravel(),
-    }

@@ -1,19 +1,23 @@
 """Upserts into plain Parquet, without rewriting the whole table for every batch."""
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dipsift.sources.folders import complete_subfolders, is_complete
+from dipsift.sources.folders import is_complete, make_folder, numbered, subfolder_numbers
 from dipsift.sources.tables import write_parquet
 from dipsift.streaming.feeds import for_each_batch
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# How long an absorbed folder stays, for the sake of readers that have already opened the table.
+GRACE_SECONDS = 600
 
-@dataclass(frozen=True)
+
+@dataclass
 class RunningTable:
     """The `fold` of the batches 0, 1, 2, ... that were merged so far.
 
@@ -23,53 +27,75 @@ class RunningTable:
     Each batch is written to a folder of its own, which counts once the write has finished, so a
     repeated merge changes nothing. Folders absorb their predecessors the way a binary counter
     carries: after n batches a row was rewritten at most log2(n) times, and a reader folds at most
-    log2(n) + 1 folders. Absorbed folders stay for the sake of running readers.
+    log2(n) + 1 folders. A run removes the absorbed folders that it wrote itself, after their grace.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     fold: Fold
+    grace_seconds: float = GRACE_SECONDS
+    _removers: dict[int, Callable] = field(default_factory=dict, init=False)
+    _expiries: dict[int, float] = field(default_factory=dict, init=False)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         """Fold in the next batch, unless it is there already."""
-        folder = self._folder(batch_no)
-        if is_complete(self.spark, folder):
+        n_batches = self.n_batches()
+        if batch_no < n_batches:
             return
-        if batch_no and not is_complete(self.spark, self._folder(batch_no - 1)):
-            raise ValueError(f"batch {batch_no} cannot be merged before batch {batch_no - 1}")
+        if batch_no > n_batches:
+            raise ValueError(f"batch {batch_no} cannot be merged before batch {n_batches}")
         absorbed = sorted(set(_live_batches(batch_no)) - set(_live_batches(batch_no + 1)))
         if absorbed:
             rows = rows.unionByName(self._read_folders(absorbed))
-        write_parquet(self.fold(rows), folder)
+        self._removers[batch_no] = make_folder(self.spark, self._folder(batch_no))
+        write_parquet(self.fold(rows), self._folder(batch_no))
+        self._expire(absorbed)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        live = _live_batches(max(self._finished(), default=-1) + 1)
+        live = _live_batches(self.n_batches())
         rows = self._read_folders(live)
         return self.fold(rows) if len(live) > 1 else rows
 
+    def unfolded(self) -> DataFrame:
+        """The stored rows without a shuffle, in which a key may come once per live folder."""
+        return self._read_folders(_live_batches(self.n_batches()))
+
+    def n_batches(self) -> int:
+        """How many batches have been merged."""
+        newest_first = reversed(self._stored())
+        finished = (no for no in newest_first if is_complete(self.spark, self._folder(no)))
+        return next(finished, -1) + 1
+
     def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to expire."""
-        finished = self._finished()
-        live = _live_batches(max(finished, default=-1) + 1)
-        return [self._folder(batch_no) for batch_no in sorted(set(finished) - set(live))]
+        """The folders that no new reader needs. Those of ended runs are the owner's to remove."""
+        n_batches = self.n_batches()
+        live = _live_batches(n_batches)
+        return [self._folder(no) for no in self._stored() if no < n_batches and no not in live]
+
+    def _expire(self, absorbed: list[int]) -> None:
+        now = time.monotonic()
+        self._expiries |= {no: now + self.grace_seconds for no in absorbed if no in self._removers}
+        for batch_no in [no for no, expiry in self._expiries.items() if expiry <= now]:
+            del self._expiries[batch_no]
+            self._removers.pop(batch_no)()
 
-    def _finished(self) -> list[int]:
-        return [int(name) for name in complete_subfolders(self.spark, f"{self.path}/batches")]
+    def _stored(self) -> list[int]:
+        return subfolder_numbers(self.spark, f"{self.path}/batches")
 
     def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/batches/{batch_no:08d}"
+        return numbered(f"{self.path}/batches", batch_no)
 
     def _read_folders(self, batch_nos: list[int]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_nos))
 
 
-def fold_stream(stream: DataFrame, output_path: str, fold: Fold) -> DataFrame:
-    """Merge what has arrived into the `RunningTable` at the path, and return the table."""
+def fold_stream(stream: DataFrame, output_path: str, fold: Fold) -> RunningTable:
+    """Merge what has arrived into the table at the path."""
     table = RunningTable(stream.sparkSession, output_path, stream.schema, fold)
     for_each_batch(stream, output_path, table.merge)
-    return table.read()
+    return table
 
 
 def _live_batches(n_batches: int) -> list[int]:

@@ -1,18 +1,19 @@
 """Jobs on the feed of verdicts."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dipsift.catalog import CLASS, CONFIRMED, FALSE_POSITIVE, KEY
 from dipsift.classifier import Classifier
 from dipsift.functions.labels import label
-from dipsift.operators.joins import lookup_join
 from dipsift.operators.labels import current_verdicts, verdicts
 from dipsift.operators.scoring import score
 from dipsift.session import cached
-from dipsift.sources.tables import store_once
-from dipsift.streaming.feeds import for_each_batch
+from dipsift.sources.folders import is_complete, numbered
+from dipsift.sources.tables import bucketed_once, store_once
+from dipsift.streaming.feeds import for_each_batch, month_of_arrival
 from dipsift.streaming.running_table import Fold, RunningTable, fold_stream
 
 CONFUSION_COLUMNS = "month_start date, label double, prediction double, n_pairs bigint"
@@ -21,38 +22,68 @@ CONFUSION_COLUMNS = "month_start date, label double, prediction double, n_pairs
 def count_verdicts(vettings: DataFrame, output_path: str) -> DataFrame:
     """Keep the number of verdicts per day of decision and class; null is a day and a class."""
     rows = vettings.selectExpr("date(decided_at) AS decided_on", CLASS, "1L AS n_vettings")
-    return fold_stream(rows, output_path, _summing("n_vettings"))
+    return fold_stream(rows, output_path, _summing("n_vettings")).read()
 
 
 def track_labels(vettings: DataFrame, output_path: str) -> DataFrame:
     """Keep each object's current verdict. One that arrives late never replaces a newer one."""
-    return fold_stream(verdicts(vettings), output_path, current_verdicts)
+    return fold_stream(verdicts(vettings), output_path, current_verdicts).read()
 
 
 def track_confusion(
-    vettings: DataFrame, catalog: DataFrame, model: Classifier, output_path: str
+    vettings: DataFrame,
+    catalog: DataFrame,
+    model: Classifier,
+    output_path: str,
+    catalog_version: str | None = None,
 ) -> DataFrame:
     """Keep a confusion matrix per month of arrival: clear verdicts against the model's predictions.
 
-    A verdict counts once for every catalog row of its object. The first run scores the catalog
-    and stores the predictions, which later runs keep using. Both sides are counted per object
-    before they meet, so a much disputed object is a few rows and no pair is ever formed.
+    A verdict counts once for every catalog row of its object. Both sides are counted per object
+    before they meet, so a much disputed object is a few rows and no pair is ever formed. The
+    predictions are stored in buckets, so a batch shuffles only itself.
+
+    A run with another model or catalog stores new predictions and rebuilds the matrix from the
+    verdicts' counts. Noticing a changed catalog takes one scan per run, unless the caller names
+    its `catalog_version`.
     """
-    by_object = score(catalog, model).groupBy(KEY, "prediction").agg(F.count("*").alias("n_rows"))
-    predictions = store_once(by_object, f"{output_path}/predictions")
-    schema = StructType.fromDDL(CONFUSION_COLUMNS)
-    table = RunningTable(vettings.sparkSession, output_path, schema, _summing("n_pairs"))
-
-    def add_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch.groupBy(KEY, "month_start", "label").count()) as counted:
-            pairs = lookup_join(predictions, counted, KEY)
-            n_pairs = (F.col("n_rows") * F.col("count")).alias("n_pairs")
-            table.merge(pairs.select("month_start", "label", "prediction", n_pairs), batch_no)
-
-    month_start = F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
+    spark = vettings.sparkSession
     clear = vettings.where(F.col(CLASS).isin(CONFIRMED, FALSE_POSITIVE) & F.col(KEY).isNotNull())
-    for_each_batch(clear.select(KEY, month_start, label()), output_path, add_batch)
-    return table.read()
+    arriving = clear.select(KEY, month_of_arrival(), label(), F.expr("1L AS n_verdicts"))
+    history = RunningTable(spark, output_path, arriving.schema, _summing("n_verdicts"))
+
+    scores = score(catalog, model).select(KEY, "prediction")
+    basis = f"{model.identity} {catalog_version or _checksum(scores)}"
+    folder = f"{output_path}/basis-{hashlib.sha256(basis.encode()).hexdigest()[:32]}"
+    by_object = scores.groupBy(KEY, "prediction").agg(F.count("*").alias("n_rows"))
+
+    with bucketed_once(by_object, KEY, f"{folder}/predictions") as predictions:
+
+        def cells(counted: DataFrame) -> DataFrame:
+            pairs = predictions.join(counted, KEY)
+            n_pairs = F.expr("n_rows * n_verdicts AS n_pairs")
+            return pairs.select("month_start", "label", "prediction", n_pairs)
+
+        def matrix_after(n_batches: int, last_batch: DataFrame | None = None) -> DataFrame:
+            before, after = (numbered(f"{folder}/matrices", n) for n in (n_batches - 1, n_batches))
+            if last_batch is not None and is_complete(spark, before):
+                rows = cells(last_batch).union(spark.read.schema(CONFUSION_COLUMNS).parquet(before))
+            else:
+                rows = cells(history.unfolded())
+            return store_once(_summing("n_pairs")(rows), after)
+
+        def add_batch(batch: DataFrame, batch_no: int) -> None:
+            with cached(history.fold(batch)) as counted:
+                history.merge(counted, batch_no)
+                matrix_after(batch_no + 1, counted)
+
+        for_each_batch(arriving, output_path, add_batch)
+        return matrix_after(history.n_batches())
+
+
+def _checksum(frame: DataFrame) -> str:
+    """A number that follows from the rows, in whatever order and files they are."""
+    return str(frame.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
 
 
 def _summing(count: str) -> Fold:

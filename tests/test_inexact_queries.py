@@ -101,9 +101,13 @@ def test_estimated_areas_are_close(spark, odd_dir):
 def test_random_split_keeps_every_row_and_repeats_itself(spark, odd_dir, decided_rows):
     rows = features.random_split(spark, odd_dir).collect()
     assert Counter(row.rowid for row in rows) == Counter(decided_rows["rowid"].to_pylist())
-    sides = Counter(row.side for row in rows)
-    assert set(sides) == {"train", "test"}
-    assert abs(sides["test"] - len(rows) / 10) <= 2 + 1.5 * math.sqrt(len(rows))
+    assert {row.side for row in rows} == {"train", "test"}
+    by_key, middle = sorted(rows, key=lambda row: row.rowid), len(rows) // 2
+    classes = {row[CLASS] for row in rows}
+    by_class = [[row for row in rows if row[CLASS] == name] for name in classes]
+    for part in (rows, by_key[:middle], by_key[middle:], *by_class):
+        n_test = sum(row.side == "test" for row in part)
+        assert abs(n_test - len(part) / 10) <= 2 + 1.5 * math.sqrt(len(part))
     assert features.random_split(spark, odd_dir).collect() == rows
 
 
@@ -231,7 +235,7 @@ def test_updates_learn_each_delivery_once_and_improve_on_unseen_rows(spark, odd_
         FROM {decided("koi_deliveries")} GROUP BY month ORDER BY month"""
     expected = [tuple(row.values()) for row in run_sql(odd_dir, months).to_pylist()]
     versions = sorted(streams.stream_model_update(spark, odd_dir).collect())
-    assert [row.version for row in versions] == [1, 2, 3]
+    assert [(row.model_id, row.parent_id) for row in versions] == [(12, 9), (13, 12), (14, 13)]
     assert [(row.month_start, row.n_rows) for row in versions] == expected
     assert all(row.log_loss_after < row.log_loss_before for row in versions)
     assert versions[-1].log_loss_before < 0.7 * versions[0].log_loss_before

@@ -2,6 +2,8 @@
 
 import os
 import random
+from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,18 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from dipsift.catalog import DELIVERY_SCHEMA, MEASURES, VETTING_SCHEMA
+from dipsift.classifier import Classifier
+from dipsift.literal import literal_table
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.features import assemble
 from dipsift.operators.logistic import fit_classifiers, model_at, point_of, scaler_of
 from dipsift.queries import inputs, streams_sql
-from dipsift.sources.models import load_model
-from dipsift.sources.tables import load_table
+from dipsift.sources.models import MODEL_COLUMNS, load_model, model_row
+from dipsift.sources.tables import bucketed_once, load_table
 from dipsift.streaming import deliveries, vettings
 from dipsift.streaming.feeds import read_feed
 from dipsift.streaming.model_updates import update_classifier
 from dipsift.streaming.running_table import RunningTable
 from tests.brute_force import examples_of
-from tests.support import assert_rows, assert_same_table, run_sql
+from tests.support import assert_rows, assert_same_table, plan_of, run_sql
 
 DELIVERIES, VETTINGS = ("koi_deliveries", DELIVERY_SCHEMA), ("koi_vettings", VETTING_SCHEMA)
 CATALOG, MODEL = inputs.catalog, inputs.newest_classifier
@@ -60,6 +64,29 @@ def run_interrupted(spark, data_dir, feed, folder, job):
     return deliver([3, 4])
 
 
+def model_table(spark, *models):
+    """The classifiers as saved one after another."""
+    rows = [model_row(model, model.model_id) for model in models]
+    return literal_table(spark, rows, MODEL_COLUMNS)
+
+
+def land(spark, data_dir, feed, folder, rows=slice(None)):
+    """Add some of a table's rows to a landing folder as a new file, and return the feed."""
+    name, schema = feed
+    landing = folder / "landing"
+    landing.mkdir(exist_ok=True)
+    new_file = landing / f"{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet")[rows], new_file)
+    return read_feed(spark, str(landing), schema)
+
+
+def summing_table(spark, folder, **options):
+    def fold(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    return RunningTable(spark, str(folder), "id bigint, total bigint", fold, **options)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_batches_order_and_crashes_change_nothing(spark, odd_dir, tmp_path, job):
     feed, loaders, sql = JOBS[job]
@@ -77,7 +104,7 @@ def test_updated_classifier_ends_near_a_refit_on_all_deliveries(spark, odd_dir,
     blank = model_at(np.zeros(len(names) + 1), scaler_of(refit.model), refit.model.reg_param)
 
     def learn(stream, path):
-        return update_classifier(stream, blank, path, prior_rows=20)
+        return update_classifier(stream, model_table(spark, blank), path, prior_rows=20)
 
     versions = sorted(run_interrupted(spark, odd_dir, DELIVERIES, tmp_path, learn).collect())
     assert [row.model_id for row in versions] == list(range(1, len(versions) + 1))
@@ -88,15 +115,76 @@ def test_updated_classifier_ends_near_a_refit_on_all_deliveries(spark, odd_dir,
     assert reached <= refit.objective + 0.002
 
 
+def test_confusion_follows_a_new_model_and_a_new_catalog(spark, odd_dir, tmp_path):
+    catalog, model, output = CATALOG(spark, odd_dir), MODEL(spark, odd_dir), str(tmp_path / "out")
+    always_positive = Classifier(1.0, (), 0.0, model_id=model.model_id + 1)
+    feed = land(spark, odd_dir, VETTINGS, tmp_path, slice(300))
+    assert vettings.track_confusion(feed, catalog, always_positive, output).count()
+    vettings.track_confusion(feed, catalog.where("rowid % 2 = 0"), model, output)
+    feed = land(spark, odd_dir, VETTINGS, tmp_path, slice(300, None))
+    resumed = vettings.track_confusion(feed, catalog, model, output)
+    assert_same_table(resumed, run_sql(odd_dir, streams_sql.STREAM_CONFUSION))
+    assert not spark.catalog.listTables()
+
+
+def test_deliveries_sent_again_get_the_score_of_the_newer_model(spark, odd_dir, tmp_path):
+    newer, output = MODEL(spark, odd_dir), str(tmp_path / "out")
+    older = Classifier(1.0, (), 0.0, model_id=newer.model_id + 1, saved_at=datetime(2000, 1, 1))
+    for model in (older, newer, older):
+        feed = land(spark, odd_dir, DELIVERIES, tmp_path)
+        scores = deliveries.score_deliveries(feed, model, output)
+    assert_same_table(scores, run_sql(odd_dir, streams_sql.STREAM_SCORE))
+
+
+def test_versions_take_unused_ids_and_go_on_from_a_newer_model(spark, odd_dir, tmp_path):
+    first, output = replace(MODEL(spark, odd_dir), model_id=20), str(tmp_path / "out")
+    newer = replace(first, model_id=3, terms=first.terms[:4])
+    feed = land(spark, odd_dir, DELIVERIES, tmp_path, slice(200))
+    n_first = update_classifier(feed, model_table(spark, first), output).count()
+    feed = land(spark, odd_dir, DELIVERIES, tmp_path)
+    versions = sorted(update_classifier(feed, model_table(spark, first, newer), output).collect())
+    ids = [row.model_id for row in versions]
+    assert ids == list(range(21, 21 + len(versions)))
+    assert [row.parent_id for row in versions] == [20, *ids[: n_first - 1], 3, *ids[n_first:-1]]
+    assert {len(row.terms) for row in versions[n_first:]} == {4}
+
+
+def test_a_trained_model_counts_as_the_rows_that_it_was_fitted_to(spark, odd_dir, tmp_path):
+    names = MEASURES[:5]
+    (fit,) = fit_classifiers(assemble(inputs.decided(spark, odd_dir), names), names)
+    assert fit.model.n_fitted == fit.n_rows
+    settled = replace(fit.model, n_fitted=10**7)
+    feed = land(spark, odd_dir, DELIVERIES, tmp_path)
+    update_classifier(feed, model_table(spark, settled), str(tmp_path / "out"))
+    updated = load_model(spark, str(tmp_path / "out" / "versions" / "*"))
+    assert updated.n_fitted > settled.n_fitted
+    assert point_of(updated) == pytest.approx(point_of(settled), abs=0.01)
+
+
+def test_a_join_with_a_bucketed_table_shuffles_only_the_other_side(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for n_rows in (100, 0):
+        with bucketed_once(spark.range(n_rows), "id", str(tmp_path)) as stored:
+            joined = stored.join(spark.range(90, 200), "id")
+            assert plan_of(joined).count("hashpartitioning") == 1
+            assert joined.count() == 10
+
+
+def test_a_run_expires_the_absorbed_folders_that_it_wrote(spark, tmp_path):
+    batch = spark.range(1).selectExpr("id", "1L AS total")
+    summing_table(spark, tmp_path).merge(batch, 0)
+    table = summing_table(spark, tmp_path, grace_seconds=0)
+    for batch_no in [*range(16), 5]:
+        table.merge(batch, batch_no)
+    assert_rows(table.read(), [(0, 16)])
+    assert sorted(os.listdir(tmp_path / "batches")) == ["00000000", "00000015"]
+    assert table.superseded_folders() == [f"{tmp_path}/batches/00000000"]
+
+
 def test_running_table_ignores_unfinished_and_repeated_merges(spark, configure, tmp_path):
     configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     batch = spark.range(3).selectExpr("id", "1L AS total")
-    table = RunningTable(
-        spark,
-        str(tmp_path),
-        batch.schema,
-        lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")),
-    )
+    table = summing_table(spark, tmp_path)
     assert table.read().count() == 0
     for batch_no in (0, 1, 1, 2, 0):
         table.merge(batch, batch_no)
