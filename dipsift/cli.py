@@ -14,11 +14,13 @@ from dipsift.catalog import DELIVERY_SCHEMA, VETTING_SCHEMA
 from dipsift.operators.logistic import SOLVERS
 from dipsift.plans import models, tables
 from dipsift.plans.cleaning import run_cleaning
+from dipsift.plans.cross_validation import CrossValidation, cross_validate
+from dipsift.plans.refresh import Refresh, refresh_model
 from dipsift.plans.training import DEFAULT_MODEL_PATH, run_training
 from dipsift.queries import cleaning, features, files, jobs, profiling, scoring, streams, training
 from dipsift.session import tune_for_wide_tables
 from dipsift.sources.folders import require_apart
-from dipsift.sources.models import export_model, load_model
+from dipsift.sources.models import export_model, load_model, read_models
 from dipsift.sources.tables import FORMATS, write_parquet
 from dipsift.streaming import deliveries, vettings
 from dipsift.streaming.feeds import read_feed
@@ -37,8 +39,10 @@ class Input:
 
 
 CATALOG = Input("catalog", "the catalog, as Parquet")
+DELIVERIES = Input("deliveries", "new and repeated fits, as Parquet")
 VETTINGS = Input("vettings", "the log of verdicts, as Parquet")
 MODEL = Input("model", "saved classifiers, of which the newest is used", load_model)
+MODELS = Input("model", "saved classifiers, of which the newest is succeeded", read_models)
 CLEANED = Input("cleaned", "the output of cleaning, as Parquet")
 SPARK_ML_MODEL = Input(
     "fitted", "a model saved by Spark ML", lambda spark, path: LogisticRegressionModel.load(path)
@@ -52,6 +56,8 @@ TABLE_JOBS = {
     "split-labels": (tables.store_labels_apart, [CATALOG]),
     "relabel": (tables.store_relabelled, [CATALOG, VETTINGS]),
     "retrain": (models.retrain, [CATALOG, VETTINGS]),
+    "refresh": (refresh_model, [CATALOG, DELIVERIES, VETTINGS, MODELS]),
+    "cross-validate": (cross_validate, [CATALOG]),
     "score": (models.store_scores, [CATALOG, MODEL]),
     "adopt-model": (models.adopt_model, [SPARK_ML_MODEL, CLEANED]),
     "export-model": (export_model, [MODEL]),
@@ -59,7 +65,7 @@ TABLE_JOBS = {
     "stream-score": (deliveries.score_deliveries, [DELIVERY_FEED, MODEL]),
     "stream-scaler": (deliveries.track_scaler, [DELIVERY_FEED]),
     "stream-merge": (deliveries.merge_deliveries, [DELIVERY_FEED, CATALOG]),
-    "stream-learn": (update_classifier, [DELIVERY_FEED, MODEL]),
+    "stream-learn": (update_classifier, [DELIVERY_FEED, MODELS]),
     "stream-counts": (vettings.count_verdicts, [VETTING_FEED]),
     "stream-labels": (vettings.track_labels, [VETTING_FEED]),
     "stream-confusion": (vettings.track_confusion, [VETTING_FEED, CATALOG, MODEL]),
@@ -101,8 +107,11 @@ def build_parser() -> ArgumentParser:
     _add_training_arguments(add_command("train", run_training))
 
     load = add_command("load", tables.load_downloads, _load)
-    load.add_argument("input_path", help="raw CSV downloads")
-    load.add_argument("output_path")
+    classify = add_command("classify", models.classify_downloads, _classify)
+    classify.add_argument("model_path", help=MODEL.help)
+    for command in (load, classify):
+        command.add_argument("input_path", help="raw CSV downloads")
+        command.add_argument("output_path")
 
     for name, (job, inputs) in TABLE_JOBS.items():
         command = add_command(name, job, partial(_run_table_job, job, inputs))
@@ -125,7 +134,8 @@ def _add_cleaning_arguments(command: ArgumentParser) -> None:
     command.add_argument("--input-format", choices=FORMATS, default="csv")
     command.add_argument("--output-format", choices=FORMATS, default="csv")
     command.add_argument("--multiline", action="store_true", help="CSV fields hold line feeds")
-    command.add_argument("--single-file", action="store_true", help="write one output file")
+    command.add_argument("--single-file", action="store_true", help="write one CSV file")
+    command.add_argument("--no-inspect", dest="inspect", action="store_false", help="only clean")
     command.add_argument(
         "--no-rejoin", dest="rejoin", action="store_false", help="keep each row's own class only"
     )
@@ -139,7 +149,8 @@ def _add_training_arguments(command: ArgumentParser) -> None:
     command.add_argument("--scores", dest="scores_path", help="write every row's prediction here")
     command.add_argument("--multiline", action="store_true", help="CSV fields hold line feeds")
     command.add_argument("--strict-holdout", action="store_true", help="let no test object leak")
-    command.add_argument("--solver", choices=SOLVERS, default="auto")
+    command.add_argument("--solver", choices=SOLVERS, default="newton")
+    command.add_argument("--ignore", nargs="+", default=(), metavar="COLUMN", help="not features")
 
 
 def _load(spark: SparkSession, input_path: str, output_path: str) -> str:
@@ -147,6 +158,11 @@ def _load(spark: SparkSession, input_path: str, output_path: str) -> str:
     return f"{stored.accepted.count()} records loaded, {stored.quarantined.count()} quarantined"
 
 
+def _classify(spark: SparkSession, **paths: str) -> str:
+    stored = models.classify_downloads(spark, **paths)
+    return f"{stored.accepted.count()} records classified, {stored.quarantined.count()} quarantined"
+
+
 def _run_table_job(
     job: Callable,
     inputs: Sequence[Input],
@@ -158,9 +174,11 @@ def _run_table_job(
     outputs = list(filter(None, (output_path, export)))
     for path in input_paths.values():
         require_apart(spark, path, *outputs)
-    table = job(*(source.open(spark, input_paths[source.name]) for source in inputs), output_path)
+    result = job(*(source.open(spark, input_paths[source.name]) for source in inputs), output_path)
     if export:
-        write_parquet(table, export)
+        write_parquet(result, export)
+    if isinstance(result, (CrossValidation, Refresh)):
+        return str(result)
     return f"{output_path} is up to date"
 
 

@@ -7,6 +7,7 @@ no row can be lost or land on two sides.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,13 @@ def hash_split(frame: DataFrame, split: Split = DEFAULT_SPLIT, key: str = KEY) -
 
     A key's rows stay together, and no change of cluster or of other rows moves them.
     """
+    return frame.withColumn("side", split.side(partial(hash_draw, F.col(key))))
 
-    def draw(seed: int) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
 
-    return frame.withColumn("side", split.side(draw))
+def hash_draw(key: Column, seed: int) -> Column:
+    """The number in [0, 1) that the first eight hex digits of the MD5 of 'seed:key' stand for."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
 
 
 def rows_on(frame: DataFrame, side: str) -> DataFrame:

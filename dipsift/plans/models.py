@@ -1,14 +1,17 @@
 """The shorter jobs that apply, refresh or import a classifier. A rerun replaces their output."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dipsift.catalog import CANDIDATE, CLASS, KEY, MEASURES
+from dipsift.catalog import CANDIDATE, CLASS, EXPORT_SCHEMA, KEY, MEASURES
 from dipsift.classifier import Classifier
 from dipsift.functions.labels import has_class
 from dipsift.operators.cleaning import without_class
+from dipsift.operators.columns import text_columns
 from dipsift.operators.features import assemble, feature_columns
 from dipsift.operators.labels import relabel
 from dipsift.operators.logistic import (
@@ -16,12 +19,16 @@ from dipsift.operators.logistic import (
     fit_classifiers,
     fit_penalties,
     from_spark_ml,
+    scaler_of,
 )
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.scoring import score
-from dipsift.session import cached
-from dipsift.sources.models import load_model, save_model
-from dipsift.sources.tables import store
+from dipsift.plans.cleaning import clean
+from dipsift.session import cached, side_by_side
+from dipsift.sources.csv import read_checked
+from dipsift.sources.folders import require_apart
+from dipsift.sources.models import current_version, load_model, save_model
+from dipsift.sources.tables import Triage, store, write_with_quarantine
 
 
 @dataclass(frozen=True)
@@ -45,6 +52,55 @@ def classify_undecided(catalog: DataFrame, penalty: float = DEFAULT_PENALTY) ->
     return score(catalog.where(has_class(CANDIDATE)), fit.model).drop("model_id")
 
 
+def train_on_catalog(
+    catalog: DataFrame, model_path: str, penalty: float = DEFAULT_PENALTY
+) -> Classifier:
+    """Clean the catalog, fit one penalty to all its rows, and save the classifier."""
+    cleaned = clean(catalog)
+    names = feature_columns(cleaned, ignore=text_columns(cleaned))
+    (fit,) = fit_classifiers(assemble(cleaned, names), names, [penalty])
+    if not fit.n_rows:
+        raise ValueError("no row is decided; the saved classifier was left as it is")
+    save_model(catalog.sparkSession, fit.model, model_path)
+    return fit.model
+
+
+def classify_downloads(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str
+) -> Triage:
+    """Score every sound record of raw CSV downloads, and quarantine the damaged ones.
+
+    The features and their scaling come from the saved classifier alone, so a record's score depends
+    on no other record. A quarantined one keeps its file, its raw text and its defect.
+    """
+    for source in (model_path, input_path):
+        require_apart(spark, source, output_path)
+    records = read_checked(spark, input_path, EXPORT_SCHEMA, KEY)
+    evidence, is_sound = ["raw_text", "defect"], F.col("defect").isNull()
+    scores = score(records, load_model(spark, model_path), ["source_file", KEY, CLASS, *evidence])
+    verdict = ("margin", "probability", "prediction")
+    classified = scores.withColumns({name: F.when(is_sound, F.col(name)) for name in verdict})
+    return write_with_quarantine(classified, output_path, ~is_sound, evidence)
+
+
+def exchange(spark: SparkSession, models: Sequence[Classifier], folder: str) -> list[Classifier]:
+    """Save each classifier as `folder/model-ID`, and return them as Spark ML reads them back."""
+
+    def round_trip(model: Classifier) -> Classifier:
+        path = f"{folder}/model-{model.model_id}"
+        save_model(spark, model, path, model.model_id)
+        return load_through_spark_ml(spark, path)
+
+    return side_by_side(spark, round_trip, models)
+
+
+def load_through_spark_ml(spark: SparkSession, path: str) -> Classifier:
+    """A saved classifier as any Spark program sees it: Spark's model, and the scaling beside it."""
+    beside = load_model(spark, path)
+    fitted = LogisticRegressionModel.load(current_version(spark, path))
+    return replace(from_spark_ml(fitted, scaler_of(beside)), model_id=beside.model_id)
+
+
 def retrain(
     catalog: DataFrame, vettings: DataFrame, model_path: str, penalty: float = DEFAULT_PENALTY
 ) -> Retraining:

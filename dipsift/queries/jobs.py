@@ -1,4 +1,4 @@
-"""Runs of the cleaning job and the training job, from files to files."""
+"""Runs of the whole jobs that clean, train and classify, from files to files."""
 
 import logging
 
@@ -9,9 +9,11 @@ from dipsift.catalog import CLASS, KEY
 from dipsift.functions.sql import array_of, as_double
 from dipsift.operators.columns import numeric_columns, slice_columns
 from dipsift.plans.cleaning import CleaningResult, measure_table, run_cleaning
+from dipsift.plans.models import classify_downloads, train_on_catalog
+from dipsift.plans.refresh import refresh_model
 from dipsift.plans.training import run_training
 from dipsift.queries import inputs
-from dipsift.session import tune_for_wide_tables
+from dipsift.sources.archive import file_id_of
 from dipsift.sources.folders import scratch_folder, work_folder
 from dipsift.sources.tables import load_table, table_path, write_table
 
@@ -30,7 +32,7 @@ def clean_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the typed catalog into the Parquet table that training reads, and return its rows."""
     source, output = table_path(data_dir, "koi_catalog"), work_folder(spark, "cleaned-catalog")
     formats = {"input_format": "parquet", "output_format": "parquet"}
-    return _cleaned_rows(run_cleaning(tune_for_wide_tables(spark), source, output, **formats))
+    return _cleaned_rows(run_cleaning(spark, source, output, **formats, inspect=False))
 
 
 def train_job_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +53,8 @@ def train_job_csv_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the catalog's measures as CSV, over the newest penalty file; return the report."""
     model_path = work_folder(spark, "model")
     with scratch_folder(spark, "training-input") as scratch:
-        table, grid_file = _write_measures(spark, data_dir, "csv", scratch), f"{scratch}/penalties"
-        grids = load_table(spark, data_dir, "grid_files")
-        newest = F.max_by("file_text", F.struct("saved_at", "grid_id"))
-        grids.agg(newest).write.text(grid_file)
+        table = _write_measures(spark, data_dir, "csv", scratch)
+        grid_file = _write_newest_grid(spark, data_dir, scratch)
         report = run_training(spark, "csv", table, grid_file, model_path=model_path, multiline=True)
     logger.info("%s", report)
     return report.as_table(spark)
@@ -82,6 +82,43 @@ def export_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.as_table(spark)
 
 
+def refresh_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the catalog after all deliveries and verdicts; report whether that paid off."""
+    deliveries = load_table(spark, data_dir, "koi_deliveries")
+    vettings = load_table(spark, data_dir, "koi_vettings")
+    catalog, models = inputs.catalog(spark, data_dir), inputs.model_table(spark, data_dir)
+    report = refresh_model(catalog, deliveries, vettings, models, work_folder(spark, "refresh"))
+    logger.info("%s", report)
+    return report.as_table(spark)
+
+
+def classify_downloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the cleaned catalog, then classify the raw downloads from the saved files alone."""
+    output = work_folder(spark, "classified-downloads")
+    model = train_on_catalog(inputs.catalog(spark, data_dir), f"{output}/model")
+    with scratch_folder(spark, "downloads") as scratch:
+        downloads = inputs.downloads(spark, data_dir, scratch)
+        stored = classify_downloads(spark, f"{output}/model", downloads, f"{output}/records")
+    return stored.accepted.select(
+        file_id_of(F.col("source_file")).alias("file_id"),
+        KEY,
+        CLASS,
+        F.lit(len(model.features)).alias("n_features"),
+        "probability",
+        "prediction",
+    )
+
+
+def _write_newest_grid(spark: SparkSession, data_dir: str, folder: str) -> str | None:
+    """Restore the newest penalty file below the folder; None if its user gave no file."""
+    newest = F.max_by("file_text", F.struct("saved_at", "grid_id")).alias("file_text")
+    given = load_table(spark, data_dir, "grid_files").agg(newest).dropna()
+    if given.isEmpty():
+        return None
+    given.write.text(f"{folder}/penalties")
+    return f"{folder}/penalties"
+
+
 def _write_measures(spark: SparkSession, data_dir: str, file_format: str, folder: str) -> str:
     """Hand the catalog to the training job as files below the folder, and return their path."""
     path = f"{folder}/measures"

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dipsift.catalog import CANDIDATE, CLASS, MEASURES, RELEASE
 from dipsift.functions.labels import has_class
+from dipsift.literal import literal_table
 from dipsift.operators import evaluation
 from dipsift.operators.cleaning import without_class
 from dipsift.operators.columns import keep_columns
-from dipsift.operators.scoring import likeliest_planets
+from dipsift.operators.scoring import explain, likeliest_planets
 from dipsift.operators.splits import VALIDATION, hash_split, rows_on
-from dipsift.plans.models import store_scores
+from dipsift.plans.models import exchange, store_scores
 from dipsift.queries import inputs
 from dipsift.sources.folders import work_folder
 from dipsift.sources.tables import load_table
@@ -23,6 +24,35 @@ def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_scores(inputs.catalog(spark, data_dir), model, work_folder(spark, "scores"))
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three measures that weigh most in the newest classifier's score of each catalog row."""
+    return explain(inputs.catalog(spark, data_dir), inputs.newest_classifier(spark, data_dir))
+
+
+def exchange_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every classifier as it comes back from Spark's own format, and how it scores the catalog."""
+    models = exchange(spark, inputs.classifiers(spark, data_dir), work_folder(spark, "models"))
+    loaded = literal_table(
+        spark,
+        [
+            (
+                model.model_id,
+                model.reg_param,
+                model.intercept,
+                model.features,
+                [term.centre for term in model.terms],
+                [term.spread for term in model.terms],
+                model.weights,
+            )
+            for model in models
+        ],
+        "model_id bigint, reg_param double, intercept double, feature_names array<string>, "
+        "centres array<double>, spreads array<double>, coefficients array<double>",
+    )
+    summaries = evaluation.prediction_summaries(inputs.catalog(spark, data_dir), models)
+    return loaded.join(summaries, "model_id", "left").fillna(0, ["n_rows", "n_predicted_positive"])
+
+
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred undecided objects likeliest to be planets, for follow-up."""
     undecided = inputs.catalog(spark, data_dir).where(has_class(CANDIDATE))

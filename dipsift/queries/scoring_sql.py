@@ -82,3 +82,27 @@ MODEL_OPTIMALITY = f"""
         GROUP BY ALL)
     UNION ALL
     SELECT '(intercept)', avg(probability - label), abs(avg(probability - label)) FROM scores"""
+
+EXPLAIN_SCORES = f"""
+    SELECT rowid, margin, [part.feature FOR part IN top] AS top_features,
+           [part.effect FOR part IN top] AS top_effects
+    FROM (
+        SELECT rowid, margin, list_sort([
+            struct_pack(rank := -abs(part.effect), feature := part.feature, effect := part.effect)
+            FOR part IN list_transform(model.terms, lambda term: struct_pack(
+                feature := term.feature, effect := term.weight * {SCALED_TERM}))
+            IF part.effect <> 0])[:3] AS top
+        FROM {scored("koi_catalog")})"""
+
+EXCHANGE_MODELS = f"""
+    SELECT model_id, reg_param, intercept, [term.feature FOR term IN terms] AS feature_names,
+           [term.centre FOR term IN terms] AS centres, [term.spread FOR term IN terms] AS spreads,
+           [term.weight FOR term IN terms] AS coefficients,
+           n_rows, n_predicted_positive, mean_probability
+    FROM saved_models
+    JOIN (
+        SELECT model_id, count(*) AS n_rows, count(*) FILTER (margin > 0) AS n_predicted_positive,
+               avg(probability) AS mean_probability
+        FROM {scored("koi_catalog", EVERY_MODEL)}
+        GROUP BY model_id)
+    USING (model_id)"""

@@ -1,5 +1,7 @@
 """Fitting and tuning classifiers. Coefficients are those of the standardized features."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dipsift.catalog import FLAGS, KEY, MEASURES, VECTOR_FEATURES
@@ -11,13 +13,16 @@ from dipsift.operators.logistic import fit_classifiers, point_of
 from dipsift.operators.scaling import fit_scaler
 from dipsift.operators.splits import hash_split
 from dipsift.operators.tuning import compare_feature_sets, search_penalties
+from dipsift.plans.cross_validation import cross_validate
 from dipsift.plans.models import classify_undecided, retrain
 from dipsift.queries import inputs
 from dipsift.session import cached
 from dipsift.sources.folders import work_folder
-from dipsift.sources.grids import DEFAULT_PENALTIES, expand_grids
+from dipsift.sources.grids import DEFAULT_PENALTIES, expand_grids, judge_grids
 from dipsift.sources.tables import load_table
 
+logger = logging.getLogger(__name__)
+
 # Stored vectors are wider and sparser than the measures, so they need a stronger penalty.
 VECTOR_PENALTY = 0.01
 
@@ -27,6 +32,12 @@ def penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_grids(load_table(spark, data_dir, "grid_files").select("grid_id", "file_text"))
 
 
+def penalty_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each user's penalty file is accepted or why not, and how many penalties are tried."""
+    judged = judge_grids(load_table(spark, data_dir, "grid_files"))
+    return judged.selectExpr("grid_id", "outcome", "size(penalties) AS n_penalties")
+
+
 def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and coefficients of one fit to all decided rows."""
     (fit,) = fit_classifiers(inputs.examples(spark, data_dir), MEASURES)
@@ -102,6 +113,13 @@ def leaky_flag_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_feature_sets(inputs.decided(spark, data_dir), feature_sets)
 
 
+def cross_validate_by_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decided row's score by the one of five classifiers that never saw its star."""
+    result = cross_validate(inputs.catalog(spark, data_dir), work_folder(spark, "cross-validation"))
+    logger.info("%s", result)
+    return result.scores
+
+
 def classify_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undecided row's chance of being a false positive, learned from the decided ones."""
     return classify_undecided(inputs.catalog(spark, data_dir)).drop("margin")

@@ -20,3 +20,14 @@ PENALTY_GRID = f"""
     SELECT grid_id, generate_subscripts(grid, 1)::INTEGER - 1 AS grid_no,
            unnest(grid) AS reg_param, is_default, unnest(grid) >= 0 AS is_allowed
     FROM grids"""
+
+PENALTY_FILE_OUTCOMES = rf"""
+    SELECT grid_id,
+           CASE WHEN file_text IS NULL THEN 'no_file'
+                WHEN regexp_matches(file_text, '^\n+$|\n[^\n]') THEN 'line_count'
+                WHEN regexp_full_match(file_text, ';+\n*') THEN 'no_values'
+                WHEN is_default THEN 'bad_number'
+                ELSE 'accepted' END AS outcome,
+           count(*)::INTEGER AS n_penalties
+    FROM grid_files JOIN ({PENALTY_GRID}) USING (grid_id)
+    GROUP BY ALL"""

@@ -61,7 +61,10 @@ EXPECTED = {
     features.standardize_on_train: features_sql.STANDARDIZE_ON_TRAIN,
     features.hash_split: features_sql.HASH_SPLIT,
     training.penalty_grid: training_sql.PENALTY_GRID,
+    training.penalty_file_outcomes: training_sql.PENALTY_FILE_OUTCOMES,
     scoring.score_catalog: scoring_sql.SCORE_CATALOG,
+    scoring.explain_scores: scoring_sql.EXPLAIN_SCORES,
+    scoring.exchange_models: scoring_sql.EXCHANGE_MODELS,
     scoring.top_candidates: scoring_sql.TOP_CANDIDATES,
     scoring.confusion_matrix: scoring_sql.CONFUSION_MATRIX,
     scoring.accuracy_by_release: scoring_sql.ACCURACY_BY_RELEASE,
@@ -82,8 +85,10 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_agrees_with_sql(spark, data_dir, query):
+def test_query_agrees_with_sql_and_leaves_the_session_alone(spark, data_dir, query):
+    options = spark.conf.getAll
     assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+    assert spark.conf.getAll == options
 
 
 @pytest.mark.parametrize("query", EXPECTED)
