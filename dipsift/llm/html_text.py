@@ -3,10 +3,11 @@
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). A node's
 density is its characters per tag, scaled down by the share of links among both. The node whose
 children's densities have the greatest sum is the heart of the article. The least density on its
-path to the body is the threshold, and every region that reaches it adds its own best subtree.
+path to the body is the threshold, and regions that reach it are searched for further parts.
 
 Nodes are the block elements and the runs of text between them. Formatting such as <b> belongs to
-its run, so it can neither dilute a paragraph nor be mistaken for the article.
+its run, so it can neither dilute a paragraph nor be mistaken for the article. Comments and notices
+can be as dense as any article, so what the markup itself calls a frame gets no density.
 """
 
 import math
@@ -29,6 +30,9 @@ _BLOCKS = frozenset(
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
+# Those of them that are a piece of writing, not a part of the layout.
+_WRITING = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+
 # Elements whose content is not shown as text.
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -57,9 +61,12 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# A block of several links is a menu if they make up this share of its text.
+# A block is a menu if links make up this share of its text.
 _MENU_LINK_SHARE = 0.8
 
+# A sum counts this many times within the element that a headline opens.
+_HEADLINE_WEIGHT = 8
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#(\d{9,})")
 
@@ -84,14 +91,11 @@ def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_blocks(html)
     measure_densities(nodes)
-    chosen = set(_content_roots(nodes[0]))
-    blocks = []
+    roots, chosen = set(_content_roots(nodes)), set()
     for node in nodes:
-        if node.parent in chosen and not node.is_frame and not node.is_menu:
+        if (node in roots or node.parent in chosen) and not node.is_frame and not node.is_menu:
             chosen.add(node)
-        if node.text and node in chosen:
-            blocks.append(node.text)
-    return " ".join(blocks)
+    return " ".join(node.text for node in nodes if node.text and node in chosen)
 
 
 @dataclass(eq=False)
@@ -101,6 +105,7 @@ class Node:
     tag: str
     parent: "Node | None"
     text: str = ""
+    classes: str = ""
     is_frame: bool = False
     children: list["Node"] = field(default_factory=list)
     chars: int = 0
@@ -109,12 +114,17 @@ class Node:
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
-    best: "Node | None" = None
 
     @property
     def is_menu(self) -> bool:
-        """Whether the node is little but links."""
-        return self.link_tags > 1 and self.link_chars >= _MENU_LINK_SHARE * self.chars
+        """Whether the node is little but several links, or a box around a single one."""
+        n_allowed = 0 if self.tag == "div" else 1
+        return self.link_tags > n_allowed and self.link_chars >= _MENU_LINK_SHARE * self.chars
+
+    @property
+    def kind(self) -> tuple:
+        """What the parts of an article have in common when adverts or sections divide it."""
+        return self.tag, self.classes, any(child.tag in _WRITING for child in self.children)
 
     def path_to_body(self) -> Iterator["Node"]:
         """The node and its ancestors."""
@@ -135,7 +145,7 @@ def parse_blocks(html: str) -> list[Node]:
 
 
 def measure_densities(nodes: list[Node]) -> None:
-    """Give each node its counts, its densities and the `best` sum's node in its subtree."""
+    """Give each node its counts, its density and the sum of its children's densities."""
     body = nodes[0]
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
@@ -149,8 +159,6 @@ def measure_densities(nodes: list[Node]) -> None:
         if node.chars and not node.is_frame:
             node.density = composite_density(node, link_share)
             node.density_sum = sum(child.density for child in node.children)
-        rivals = [node, *(child.best for child in node.children)]
-        node.best = max(rivals, key=lambda rival: rival.density_sum)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -176,43 +184,44 @@ def _settle_frames(nodes: list[Node]) -> None:
         node.is_frame |= node.parent.is_frame
 
 
-def _content_roots(body: Node) -> Iterator[Node]:
+def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     """The subtrees that make up the article."""
-    scope = _declared_content(body)
-    heart = scope.best
+    headlined = set()
+    for node in nodes[1:]:
+        if node.parent in headlined or node.tag == "article" or _headlines(node):
+            headlined.add(node)
+    heart = max(nodes, key=lambda node: node.density_sum * _HEADLINE_WEIGHT ** (node in headlined))
     if not heart.density_sum:
         return
-    path = list(heart.path_to_body())
-    threshold = min(node.density for node in path)
-    regions = [scope]
+    # A single dense paragraph stands for its container, so that short ones beside it stay.
+    while heart.tag in _WRITING:
+        heart = heart.parent
+    path = set(heart.path_to_body())
+    yield heart
+    yield from (node for node in path if node.tag == "article")
+    yield from (headline for node in path for headline in _headlines(node))
+    for node in path & headlined:
+        yield from (child for child in node.children if child.tag in _WRITING)
+
+    threshold, kind = min(node.density for node in path), heart.kind
+    regions = [nodes[0]]
     while regions:
         region = regions.pop()
-        if region.density >= threshold and region.density > 0:
-            yield _whole_passage(region.best)
-            regions.extend(child for child in region.children if child.tag)
-    for node in path[: path.index(scope) + 1]:
-        if node.tag == "article":
-            yield node
-        yield from (child for child in node.children if child.tag == "h1" and not child.is_frame)
-
-
-def _declared_content(body: Node) -> Node:
-    """The <article>, or else the <main>, with the best subtree; the body if there is neither."""
-    declared, pending = [], [body]
-    while pending:
-        node = pending.pop()
-        if node.tag in ("article", "main") and node.density_sum:
-            declared.append(node)
-        if node.tag != "article":
-            pending.extend(node.children)
-    # Teasers of other pages are articles too, but far lighter than the page's own text.
-    weighty = [node for node in declared if 4 * node.best.density_sum >= body.best.density_sum]
-    return max(weighty, key=lambda node: (node.tag == "article", node.best.density_sum), default=body)
+        if region.density >= threshold:
+            regions.extend(region.children)
+            is_twin = region.kind == kind and (region in headlined) == (heart in headlined)
+            if is_twin and region not in path:
+                yield region
 
 
-def _whole_passage(node: Node) -> Node:
-    """A dense paragraph stands for its container, so that short paragraphs beside it stay."""
-    return node.parent if node.tag == "p" else node
+def _headlines(node: Node) -> list[Node]:
+    """The children that are an <h1>, or a wrapper of little else."""
+    return [
+        child
+        for child in node.children
+        for inner in (child, *child.children)
+        if inner.tag == "h1" and not inner.is_frame and inner.chars > 0.8 * child.chars
+    ]
 
 
 class _BlockParser(HTMLParser):
@@ -237,7 +246,9 @@ class _BlockParser(HTMLParser):
             self.end_run()
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
-            self.current = self._add(Node(tag, self.current, is_frame=self._is_frame(tag, attrs)))
+            values = {name: (value or "").lower() for name, value in attrs}
+            self.current = self._add(Node(tag, self.current, classes=values.get("class", "")))
+            self.current.is_frame = self._is_frame(tag, values)
             self.open_tags[tag] += 1
         elif tag == "a":
             self.in_link = any(name == "href" for name, _ in attrs)
@@ -277,13 +288,12 @@ class _BlockParser(HTMLParser):
             run.link_chars = min(self.link_chars, len(text))
         self.run, self.link_chars, self.link_tags = [], 0, 0
 
-    def _is_frame(self, tag: str, attrs: list) -> bool:
+    def _is_frame(self, tag: str, values: dict[str, str]) -> bool:
         in_article = self.open_tags["article"] or self.open_tags["main"]
         if tag in _FRAME_TAGS and not (tag == "header" and in_article):
             return True
-        if not attrs:
+        if not values:
             return False
-        values = {name: (value or "").lower() for name, value in attrs}
         if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
             return True
         if tag[1:].isdigit():
