@@ -15,10 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dipsift.llm.tables import Stage, piece_of, staging
+from dipsift.llm.tables import Stage, piece_of, staging, store_new
 from dipsift.session import shuffle_tasks
 from dipsift.sources.folders import work_folder
-from dipsift.sources.tables import store
 
 BUCKET_BYTES = 128 * 2**20
 
@@ -84,7 +83,7 @@ def find_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
 def build_index(
     docs: DataFrame, path: str, bucket_bytes: int = BUCKET_BYTES, key_bits: int = 64
 ) -> HashIndex:
-    """Index all documents under a path that the executors share.
+    """Index all documents under a new path that the executors share.
 
     Buckets hold at most `bucket_bytes` of distinct keys, and less if the session's tasks would
     otherwise idle. Fewer `key_bits` give longer chains and the same groups.
@@ -95,8 +94,8 @@ def build_index(
         "key", F.xxhash64("text").bitwiseAND(F.lit(-(1 << (64 - key_bits))))
     )
     with staging(docs.sparkSession, "hash-loads") as stage:
-        directory = store(_grow_directory(entries, bucket_bytes, stage), f"{path}/directory")
-    return HashIndex(directory, store(_fill_pages(entries, directory), f"{path}/pages"))
+        directory = store_new(_grow_directory(entries, bucket_bytes, stage), f"{path}/directory")
+    return HashIndex(directory, store_new(_fill_pages(entries, directory), f"{path}/pages"))
 
 
 def _grow_directory(entries: DataFrame, bucket_bytes: int, stage: Stage) -> DataFrame:

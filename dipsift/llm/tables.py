@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dipsift.llm.arrays import whole_groups
 from dipsift.sources.folders import scratch_folder, work_folder
-from dipsift.sources.tables import store
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -25,12 +24,18 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """A function that writes a frame and returns the table. The tables go when the block ends."""
     with scratch_folder(spark, purpose) as folder:
         numbers = count()
-        yield lambda frame: store(frame, f"{folder}/{next(numbers)}")
+        yield lambda frame: store_new(frame, f"{folder}/{next(numbers)}")
 
 
 def publish(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame as a new table in the shared folder, where it stays for the caller to read."""
-    return store(frame, work_folder(frame.sparkSession, purpose))
+    return store_new(frame, work_folder(frame.sparkSession, purpose))
+
+
+def store_new(frame: DataFrame, path: str) -> DataFrame:
+    """Write the frame to a path that does not exist yet, and return the stored table."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def lookup(table: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
