@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown on histograms and stored as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +61,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, options: Boosting = Boostin
         margins = np.full(len(labels), bias)
         draws = np.random.default_rng(options.seed)
         for tree in range(options.n_trees):
-            offered = draws.permutation(len(bins))[: max(1, round(options.feature_share * len(bins)))]
+            offered = draws.permutation(len(bins))[: math.ceil(options.feature_share * len(bins))]
             chances = _logistic(margins)
             chosen, last_left_bins, leaves[tree], leaf_of_row = _grow_tree(
                 bins[offered], chances - labels, chances * (1 - chances), options

@@ -72,7 +72,7 @@ def plan_trees(threshold: float, recall: float, max_depth: int, seed: int = 0) -
     use up a hundredth of the allowed misses.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and max_depth >= 1):
-        raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and max_depth be positive")
+        raise ValueError("threshold must lie in (0, 1], recall in (0, 1) and max_depth be positive")
     agreeing = np.arange(N_TOKENS + 1)
     chances = np.array([float(math.comb(N_TOKENS, n)) for n in agreeing])
     chances *= threshold**agreeing * (1 - threshold) ** agreeing[::-1]
@@ -124,7 +124,8 @@ def grow_trees(sets: DataFrame, trees: Trees, task_rows: int, stage: Stage) -> D
     level = sets.select("vertex", F.explode("nodes").alias("node"))
     finished = []
     for depth in count(1):
-        sizes = stage(level.groupBy("node").agg(F.count("*").alias("n_members")).where("n_members > 1"))
+        counted = level.groupBy("node").agg(F.count("*").alias("n_members"))
+        sizes = stage(counted.where("n_members > 1"))
         members = stage(level.join(lookup(sizes), "node").withColumn("depth", F.lit(depth)))
         is_open = (F.col("n_members") > task_rows) & F.lit(depth < trees.max_depth)
         finished.append(members.where(~is_open))

@@ -3,7 +3,7 @@
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.llm.tables import Stage, lookup
@@ -49,12 +49,12 @@ def least_in_class(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _first_neighbours(links: DataFrame, attempt: int) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("vertex"), "a", "b")
-    ranked = [
-        F.struct((F.xxhash64(end, F.lit(attempt)) if attempt else end).alias("rank"), end.alias("end"))
-        for end in (F.col("a"), F.col("b"))
-    ]
-    return ends.groupBy("vertex").agg(F.min(F.least(*ranked))["end"].alias("component"))
+    def rank(end: str) -> Column:
+        return F.xxhash64(end, F.lit(attempt)) if attempt else F.col(end)
+
+    earlier_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("vertex"), earlier_end.alias("end"))
+    return ends.groupBy("vertex").agg(F.min_by("end", rank("end")).alias("component"))
 
 
 def _follow(frame: DataFrame, name: str, into: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from dipsift.operators.partials import add_sums, reduce_batches
 
 @dataclass(frozen=True)
 class Closeness:
-    """Vectors are linked if their cosine reaches `threshold`; the index finds `recall` of the links.
+    """Vectors are linked if their cosine reaches `threshold`; `recall` of the links are found.
 
     The codebooks are fitted on at most `max_sample` vectors, for cells of about `cell_rows`. Recall
     is measured with `n_queries` of them against all rows. A tile takes `tile_rows` of each side.
@@ -86,7 +86,8 @@ def find_embedding_duplicates(
         index, n_true, n_found = _calibrated_index(distinct, width, closeness)
         found = stage(_search(distinct, index, width, closeness, stage))
         labelled = rows.join(stage(_label_vertices(distinct, found, stage)), "embedding", "left")
-        return EmbeddingDuplicates(publish(_report(labelled), "vector-groups"), index, n_true, n_found)
+        groups = publish(_report(labelled), "vector-groups")
+    return EmbeddingDuplicates(groups, index, n_true, n_found)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -193,7 +194,7 @@ def _label_vertices(distinct: DataFrame, found: DataFrame, stage: Stage) -> Data
         distinct.join(lookup(stage(degrees.join(components, "vertex"))), "vertex", "left")
         .withColumn("n_links", F.expr("coalesce(n_others, 0) + n_copies - 1"))
         .where("n_links > 0")
-        .select("embedding", "vec_id", "n_links", F.expr("coalesce(component, vertex) AS component"))
+        .selectExpr("embedding", "vec_id", "n_links", "coalesce(component, vertex) AS component")
     )
     first_ids = stage(members.groupBy("component").agg(F.min("vec_id").alias("component_id")))
     return members.join(lookup(first_ids), "component").drop("component", "vec_id")

@@ -227,5 +227,6 @@ def _cluster_sums(
             bins = np.minimum(own.max(axis=1) * _SIMILARITY_BINS, _SIMILARITY_BINS - 1)
             np.add.at(histogram, (languages, bins.astype(int)), 1)
         columns = np.repeat(languages * n_clusters + clusters, vectors.lengths)
-        np.add.at(sums.ravel(), vectors.dimensions * np.int64(sums.shape[1]) + columns, vectors.values)
+        cells = np.ravel_multi_index((vectors.dimensions, columns), sums.shape)
+        np.add.at(sums.ravel(), cells, vectors.values)
     return sums, histogram

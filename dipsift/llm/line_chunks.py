@@ -29,7 +29,9 @@ _CHUNK_FIELDS = ("start", "stop", "n_lines", "fingerprint")
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def remove_repeated_chunks(docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63
+) -> DataFrame:
     """The documents without the chunks that occurred before, and their `n_lines_removed`.
 
     Of all equal chunks in the corpus, the first of the smallest doc_id stays; null ids come last.

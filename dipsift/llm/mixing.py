@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     source, rate, copies, task = free_names(docs, "source", "rate", "copies", "task")
     n_tasks = shuffle_tasks(docs.sparkSession)
-    by_source = lookup(rates.select("source", "rate"), text_size(F.col("source"))).toDF(source, rate)
+    by_source = lookup(rates.select("source", "rate").toDF(source, rate), text_size(F.col(source)))
     identity = [F.lit(seed), F.col("doc_id"), F.col("text")]
     drawn = (
         docs.join(by_source, F.col("source").eqNullSafe(F.col(source)))
@@ -112,4 +112,5 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
 def _replicate(drawn: DataFrame, copies: str, first: Column, step: int) -> DataFrame:
     """Every `step`-th copy of each row, from the `first` on."""
     numbers = F.sequence(first.cast("bigint"), F.col(copies) - 1, F.lit(step).cast("bigint"))
-    return drawn.withColumn("copy_no", F.explode(F.when(first < F.col(copies), numbers))).drop(copies)
+    numbered = drawn.withColumn("copy_no", F.explode(F.when(first < F.col(copies), numbers)))
+    return numbered.drop(copies)

@@ -95,7 +95,7 @@ def meet(probes: np.ndarray, other_probes: np.ndarray) -> np.ndarray:
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors as doubles, scaled by powers of 2, which is exact, so that no square overflows."""
+    """The vectors as doubles, scaled exactly, by powers of 2, so that no square overflows."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors.astype(float), -exponents)
 

@@ -32,6 +32,7 @@ from dipsift.llm.tables import (
     staging,
     text_size,
     tiles_of,
+    with_fields,
 )
 from dipsift.llm.words import numbered_shingles, split_words
 
@@ -104,10 +105,12 @@ def _digest() -> Column:
 
 def _group_texts(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, ...]:
     """Every row's signature; and the digest, component and component_id of texts in a group."""
-    trees = plan_trees(similarity.threshold, similarity.recall, similarity.max_depth, similarity.seed)
+    trees = plan_trees(
+        similarity.threshold, similarity.recall, similarity.max_depth, similarity.seed
+    )
     digested = docs.select("doc_id", "text", _digest().alias("digest"))
-    signed = digested.withColumn("signed", signature(F.col("text"), similarity.shingle_words, trees))
-    signatures = stage(signed.select("doc_id", "digest", "signed.*"))
+    signed = with_fields(digested, signature(F.col("text"), similarity.shingle_words, trees))
+    signatures = stage(signed.drop("text"))
     sets = stage(
         signatures.where("n_shingles > 0")
         .groupBy("digest", "sketch", "nodes")
@@ -178,7 +181,7 @@ def _with_candidates(
     crowded = nodes.where(F.col("n_members") > task_rows).drop("n_members")
     if crowded.isEmpty():
         return near
-    ends = crowded.groupBy("node").agg(F.min("vertex").alias("first"), F.max("vertex").alias("last"))
+    ends = crowded.groupBy("node").agg(F.expr("min(vertex) first"), F.expr("max(vertex) last"))
     return near.unionByName(crowded.join(lookup(stage(ends)), "node"))
 
 
@@ -255,7 +258,8 @@ def _meetings(trees: Trees, members: pa.RecordBatch) -> dict:
     needs = set()
     for first, second in candidate_pairs(members, trees):
         rows, partners = np.concatenate([first, second]), np.concatenate([second, first])
-        needs.update((rows * len(names) + blocks[partners])[blocks[rows] != blocks[partners]].tolist())
+        is_open = blocks[rows] != blocks[partners]
+        needs.update((rows * len(names) + blocks[partners])[is_open].tolist())
     rows, other_blocks = np.divmod(np.fromiter(needs, np.int64), len(names))
     return {
         "vertex": members["vertex"].take(rows),
@@ -277,7 +281,9 @@ def _confirm(similarity: Similarity, members: pa.RecordBatch) -> dict:
     return {"a": components[moved], "b": merged[moved]}
 
 
-def _merge_similar(sets: list[np.ndarray], components: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _merge_similar(
+    sets: list[np.ndarray], components: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """For each set, the position of the first one with which it is connected."""
     _, firsts, classes = np.unique(components, return_index=True, return_inverse=True)
     labels = firsts[classes]

@@ -30,7 +30,8 @@ def train_quality_model(
     with its lowest label and the least of its statistics. Without any example every text passes.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    known = marked.agg(F.min("quality").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    lowest = marked.agg(F.min("quality").alias("label"))
+    known = lowest.join(docs.select("doc_id"), "doc_id", "semi")
     with staging(docs.sparkSession, "quality-labels") as stage:
         sample = F.broadcast(bounded_sample(stage(known), max_examples, "doc_id"))
         described = docs.select("doc_id", "text").join(sample, "doc_id")

@@ -90,7 +90,7 @@ def _refine(keys: DataFrame, n_shards: int, n_tasks: int, tolerance: float) -> l
     intervals = _histogram(keys, [])
     while intervals:
         below = [0, *accumulate(interval.size for interval in intervals)]
-        coarse = {at for at, interval in enumerate(intervals) if 2 * n_tasks * interval.size > total}
+        coarse = {at for at, own in enumerate(intervals) if 2 * n_tasks * own.size > total}
         for target in _targets(total, n_shards):
             at = bisect_right(below, target) - 1
             low, high, size, _ = intervals[at]

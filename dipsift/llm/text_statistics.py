@@ -45,7 +45,8 @@ STATISTICS = (
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of `STATISTICS` per text. They are always finite, and 0 for an empty text."""
-    columns = [*_byte_shares(texts), *_word_statistics(split_words(texts)), *_line_statistics(texts)]
+    words = split_words(texts)
+    columns = [*_byte_shares(texts), *_word_statistics(words), *_line_statistics(texts)]
     return np.column_stack(columns).astype(np.float32)
 
 
