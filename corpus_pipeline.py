@@ -24,7 +24,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one, and repeated rows alike.
     """
     examples, labels = (load_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return keep_good_documents(docs.select(*DOCUMENT_COLUMNS), train_quality_model(examples, labels))
+    model = train_quality_model(examples, labels)
+    return keep_good_documents(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
