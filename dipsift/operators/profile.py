@@ -125,6 +125,28 @@ def describe(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return of_numbers.unionByName(of_others, allowMissingColumns=True)
 
 
+def description(frame: DataFrame, name: str, weight: str = "1") -> Column:
+    """One column's row of `describe` as a single aggregate, which can share a pass with others.
+
+    For text that is already counted by value, `weight` names the counts.
+    """
+    if name in numeric_columns(frame):
+        n_values, *of_numbers = _statistics(as_double(name))
+        least = greatest = F.lit(None).cast("string")
+    else:
+        _, *of_numbers = _statistics("double(NULL)")
+        text = column(name).cast("string")
+        n_values = F.coalesce(F.sum(F.when(text.isNotNull(), F.expr(weight))), F.lit(0))
+        least, greatest = F.min(text), F.max(text)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        n_values.alias("n_values"),
+        *of_numbers,
+        least.alias("min_text"),
+        greatest.alias("max_text"),
+    )
+
+
 def describe_by_group(frame: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and extremes per group and feature, skipping null and NaN."""
     cells = melt(frame, map(as_double, features), keep=[group])
@@ -255,12 +277,12 @@ def _nan_as_null(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", F.expr("nanvl(value, NULL)"))
 
 
-def _statistics() -> list[Column]:
-    all_equal = "count(value) > 1 AND min(value) = max(value) AND NOT isnan(max(value))"
+def _statistics(value: str = "value") -> list[Column]:
+    all_equal = f"count({value}) > 1 AND min({value}) = max({value}) AND NOT isnan(max({value}))"
     return [
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean"),
-        F.expr(f"if({all_equal}, 0D, stddev_samp(value))").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        F.expr(f"count({value}) AS n_values"),
+        F.expr(f"avg({value}) AS mean"),
+        F.expr(f"if({all_equal}, 0D, stddev_samp({value})) AS stddev"),
+        F.expr(f"min({value}) AS min_value"),
+        F.expr(f"max({value}) AS max_value"),
     ]

@@ -6,10 +6,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dipsift.catalog import CLASS
+from dipsift.catalog import CANDIDATE, CLASS
 from dipsift.operators.cleaning import without_class
-from dipsift.operators.profile import class_counts, describe
-from dipsift.session import cached
+from dipsift.operators.profile import class_counts, description
 from dipsift.sources.tables import store
 
 PREVIEW_ROWS = 5
@@ -23,7 +22,7 @@ CLASSES_PRINTED = 20
 
 # Most fits assume a circular orbit, so it is worth seeing whether these columns say anything.
 COUNTED_COLUMN = "koi_eccen_err1"
-DESCRIBED_COLUMNS = (CLASS, "koi_eccen")
+DESCRIBED_COLUMN = "koi_eccen"
 
 
 @dataclass(frozen=True)
@@ -64,25 +63,32 @@ def inspect_catalog(
 ) -> Inspection:
     """Inspect a catalog; columns that it lacks are left out of the report.
 
-    The few columns that are needed in full are read once, from the `working_copy` if one is given.
+    The two passes over all rows go to the `working_copy`, if a cached one is given.
     """
     rows = catalog if working_copy is None else working_copy
-    counted = [name for name in rows.columns if name == COUNTED_COLUMN]
-    described = [name for name in rows.columns if name in DESCRIBED_COLUMNS]
-    with cached(rows.select(*counted, *described)) as narrow:
-        classes, decided = store(class_counts(narrow), class_counts_path), without_class(narrow)
-        n_rows, n_classes = classes.agg(F.sum("n_rows"), F.count("*")).first()
-        return Inspection(
-            n_rows=n_rows or 0,
-            schema=catalog.dtypes,
-            first_rows=catalog.take(PREVIEW_ROWS),
-            class_counts=classes,
-            class_counts_path=class_counts_path,
-            n_classes=n_classes,
-            commonest_classes=classes.orderBy(F.desc("n_rows"), CLASS).take(CLASSES_PRINTED),
-            cardinalities={name: decided.select(name).distinct().count() for name in counted},
-            statistics=describe(decided, described).collect(),
-        )
+    classes = store(class_counts(rows), class_counts_path)
+    decided = classes.withColumn(CLASS, F.nullif(F.col(CLASS).cast("string"), F.lit(CANDIDATE)))
+    n_rows, n_classes, of_class = decided.agg(
+        F.sum("n_rows"), F.count("*"), description(decided, CLASS, weight="n_rows")
+    ).first()
+
+    # Inside a struct, null counts as a value.
+    counted = {n: F.count_distinct(F.struct(n)) for n in rows.columns if n == COUNTED_COLUMN}
+    described = [description(rows, name) for name in rows.columns if name == DESCRIBED_COLUMN]
+    cardinalities, of_others = (
+        without_class(rows).agg(F.array(*counted.values()), F.array(*described)).first()
+    )
+    return Inspection(
+        n_rows=n_rows or 0,
+        schema=catalog.dtypes,
+        first_rows=catalog.take(PREVIEW_ROWS),
+        class_counts=classes,
+        class_counts_path=class_counts_path,
+        n_classes=n_classes,
+        commonest_classes=classes.orderBy(F.desc("n_rows"), CLASS).take(CLASSES_PRINTED),
+        cardinalities=dict(zip(counted, cardinalities)),
+        statistics=[of_class, *of_others],
+    )
 
 
 def _as_table(rows: list[Row]) -> pd.DataFrame:

@@ -4,7 +4,7 @@ A path names a file, a pattern or a folder; every file below a folder is read. A
 names other columns than expected fails the job, rather than filling the wrong columns. So does a
 header that leaves a column unnamed or names it twice.
 
-All readers of untrusted files take their records from `read_records`.
+All readers of untrusted files give the records that `read_records` defines.
 """
 
 from collections import defaultdict
@@ -108,8 +108,9 @@ def read_inferred(spark: SparkSession, path: str, *, multiline: bool = False) ->
     """Read untrusted files with the types that `infer_types` finds in a pass of its own."""
     types = sorted(infer_types(read_fields(spark, path, multiline=multiline)).collect())
     schema = ", ".join(f"{quoted(row.column_name)} {row.inferred_type}" for row in types)
-    if multiline:
-        return read_trusted(spark, path, schema, multiline=True)
+    # Spark's reader scans once and loses only lines of spaces, which make the first column text.
+    if multiline or types[0].inferred_type != "string":
+        return read_trusted(spark, path, schema, multiline=multiline)
     return _read_as(spark, path, StructType.fromDDL(schema))
 
 
