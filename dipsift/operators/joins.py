@@ -66,10 +66,9 @@ def salted_join(
 
     counts = _key_counts(left, right, key, how, _HARMLESS_PARTNERS if is_small else 0)
     hot = checkpointed(_hot_keys(counts, key, how, rows_per_task))
-    (n_bytes,) = hot.agg(F.sum(row_bytes(hot))).first()
-    if not n_bytes:
+    if hot.isEmpty():
         return plain_join(left, right)
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if _fits(hot, MAX_BROADCAST_BYTES):
         hot = F.broadcast(hot)
 
     # Null keys match nothing, but outer joins keep their rows, so null can be a hot key too.
@@ -104,12 +103,14 @@ def _fits(frame: DataFrame, max_bytes: int) -> bool:
 def _key_counts(left: DataFrame, right: DataFrame, key: str, how: str, harmless: int) -> DataFrame:
     """The rows on each side of the keys that have more than a `harmless` number of partners.
 
-    If that number is 0, a join that keeps rows without a partner counts their keys as well.
+    That number is positive only for a right side that fits a broadcast. If it is 0, a join that
+    keeps rows without a partner counts their keys as well.
     """
     on_right = right.groupBy(key).agg(F.count("*").alias("n_right")).where(f"n_right > {harmless}")
+    n_left = F.count("*").alias("n_left")
     if harmless:
-        left = left.join(F.broadcast(on_right), key, "semi")
-    on_left = left.groupBy(key).agg(F.count("*").alias("n_left"))
+        return left.select(key).join(F.broadcast(on_right), key).groupBy(key, "n_right").agg(n_left)
+    on_left = left.groupBy(key).agg(n_left)
     return on_left.join(on_right, key, "left" if how in ("left", "anti") else "inner")
 
 
