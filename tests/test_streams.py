@@ -19,7 +19,7 @@ from dipsift.operators.logistic import fit_classifiers, model_at, point_of, scal
 from dipsift.queries import inputs, streams_sql
 from dipsift.sources.models import MODEL_COLUMNS, load_model, model_row
 from dipsift.sources.tables import bucketed_once, load_table
-from dipsift.streaming import deliveries, vettings
+from dipsift.streaming import deliveries, model_updates, vettings
 from dipsift.streaming.feeds import read_feed
 from dipsift.streaming.model_updates import update_classifier
 from dipsift.streaming.running_table import RunningTable
@@ -161,6 +161,42 @@ def test_a_trained_model_counts_as_the_rows_that_it_was_fitted_to(spark, odd_dir
     assert point_of(updated) == pytest.approx(point_of(settled), abs=0.01)
 
 
+def test_no_batch_of_sixteen_moves_the_catalog_or_reads_the_history(
+    spark, configure, odd_dir, tmp_path, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    updates, store_once = [], vettings.store_once
+
+    def recorded(matrix, path):
+        updates.append((plan_of(matrix), matrix.inputFiles()))
+        return store_once(matrix, path)
+
+    monkeypatch.setattr(vettings, "store_once", recorded)
+    load_table(spark, odd_dir, "koi_vettings").repartition(16).write.parquet(f"{tmp_path}/in")
+    feed = read_feed(spark, f"{tmp_path}/in", VETTING_SCHEMA, files_per_batch=1)
+    catalog, model = CATALOG(spark, odd_dir), MODEL(spark, odd_dir)
+    matrix = vettings.track_confusion(feed, catalog, model, f"{tmp_path}/out", "first edition")
+    assert_same_table(matrix, run_sql(odd_dir, streams_sql.STREAM_CONFUSION))
+    for plan, files in updates[1:16]:
+        assert "Bucketed: true" in plan
+        assert not any("/batches/" in path for path in files)
+
+
+def test_updates_look_for_copies_in_one_month_only(spark, odd_dir, tmp_path, monkeypatch):
+    months_read, lookup_join = [], model_updates.lookup_join
+
+    def recorded(seen, *arguments):
+        months_read.append({path.split("/")[-3] for path in seen.inputFiles()})
+        return lookup_join(seen, *arguments)
+
+    monkeypatch.setattr(model_updates, "lookup_join", recorded)
+    models, output = inputs.model_table(spark, odd_dir), str(tmp_path / "out")
+    for _ in range(2):
+        versions = update_classifier(land(spark, odd_dir, DELIVERIES, tmp_path), models, output)
+        assert versions.count() == 3
+    assert list(map(len, months_read)) == [1, 1, 1]
+
+
 def test_a_join_with_a_bucketed_table_shuffles_only_the_other_side(spark, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for n_rows in (100, 0):
