@@ -139,7 +139,9 @@ def parse_blocks(html: str) -> list[Node]:
     parser = _BlockParser()
     # Python refuses numbers of thousands of digits; eight digits are out of range just the same.
     parser.feed(_OVERLONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", html))
-    parser.close()
+    # Browsers drop a tag or comment that never ends. Closing the parser would make it text, slowly.
+    if not re.match("<[A-Za-z!/?]", parser.rawdata):
+        parser.close()
     parser.end_run()
     return parser.nodes
 
@@ -173,7 +175,8 @@ def _settle_frames(nodes: list[Node]) -> None:
     """Pass the frame marks down, except from wrappers that turn out to hold the article itself."""
     holds_main, holds_headline = set(), set()
     for node in reversed(nodes):
-        if node.tag == "main" or node in holds_main:
+        is_main = node.tag == "main" or (node.tag == "article" and node in holds_headline)
+        if is_main or node in holds_main:
             holds_main.add(node.parent)
             node.is_frame = False
         if node.tag == "h1" or node in holds_headline:
@@ -258,15 +261,19 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            if tag == self.unseen[-1]:
-                self.unseen.pop()
+            if tag in self.unseen:
+                while self.unseen.pop() != tag:
+                    pass
         elif tag == "a":
             self.in_link = False
         elif self.open_tags.get(tag):
             self.end_run()
+            # A link that was left open ends with the block in which it began.
             self.in_link &= not any(child.link_tags for child in self.current.children[-1:])
             while self._leave() != tag:
                 pass
+        elif tag in ("br", "p"):
+            self.run.append(" ")
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
