@@ -57,6 +57,11 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def runs(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Consecutive runs of values, without a copy."""
+    return [values[start:stop] for start, stop in pairwise(offsets(lengths).tolist())]
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which sorted rows begin a new combination of keys."""
     changes = np.ones(len(keys[0]), bool)

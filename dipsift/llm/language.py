@@ -22,6 +22,7 @@ from dipsift.llm.arrays import (
     list_array,
     run_starts,
     run_sums,
+    runs,
     sliced_udf,
     slices,
     struct_array,
@@ -69,8 +70,7 @@ class _Vectors(NamedTuple):
 
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
         """The product of each row with each centroid."""
-        cuts = np.cumsum(self.lengths)[:-1]
-        rows = zip(np.split(self.values, cuts), np.split(self.dimensions, cuts))
+        rows = zip(runs(self.values, self.lengths), runs(self.dimensions, self.lengths))
         return np.array([values @ centroids.take(own, axis=0) for values, own in rows]).clip(0, 1)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dipsift.llm.arrays import bytes_of, offsets, run_starts
+from dipsift.llm.arrays import bytes_of, offsets, run_starts, runs
 from dipsift.llm.words import Words, split_words
 
 # Kinds of ASCII characters whose shares are counted. All other bytes are one further kind.
@@ -51,14 +51,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
-    n_kinds = len(_KINDS) + 1
-    kind_of_byte = np.full(256, n_kinds - 1)
-    for kind, characters in enumerate(_KINDS.values()):
-        kind_of_byte[list(characters.encode())] = kind
     data, lengths = bytes_of(texts)
-    cells = np.repeat(n_kinds * np.arange(len(texts)), lengths) + kind_of_byte[data]
-    counts = np.bincount(cells, minlength=n_kinds * len(texts)).reshape(-1, n_kinds)
-    return counts.T / np.maximum(lengths, 1)
+    by_byte = np.array([np.bincount(own, minlength=256) for own in runs(data, lengths)])
+    counts = [by_byte[:, list(kind.encode())].sum(axis=1) for kind in _KINDS.values()]
+    return np.array([*counts, lengths - sum(counts)]) / np.maximum(lengths, 1)
 
 
 def _word_statistics(words: Words) -> list[np.ndarray]:
