@@ -33,7 +33,7 @@ from dipsift.llm.arrays import (
     struct_array,
     utf8,
 )
-from dipsift.llm.tables import Stage, lookup
+from dipsift.llm.tables import Stage
 from dipsift.llm.words import hashed_shingles, split_words
 
 # Minwise tokens per set. The sketch keeps one byte of each.
@@ -126,7 +126,7 @@ def grow_trees(sets: DataFrame, trees: Trees, task_rows: int, stage: Stage) -> D
     for depth in count(1):
         counted = level.groupBy("node").agg(F.count("*").alias("n_members"))
         sizes = stage(counted.where("n_members > 1"))
-        members = stage(level.join(lookup(sizes), "node").withColumn("depth", F.lit(depth)))
+        members = stage(level.join(sizes, "node").withColumn("depth", F.lit(depth)))
         is_open = (F.col("n_members") > task_rows) & F.lit(depth < trees.max_depth)
         finished.append(members.where(~is_open))
         if sizes.where(is_open).isEmpty():

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipsift.llm.tables import Stage, lookup
+from dipsift.llm.tables import Stage
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
@@ -21,12 +21,11 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     components = None
     for attempt in count():
         merged = stage(_first_neighbours(links, attempt))
-        into = lookup(merged)
         if components is None:
             components = merged
         else:
-            components = stage(_follow(components, "component", into))
-        links = stage(_follow(_follow(links, "a", into), "b", into).where("a != b"))
+            components = stage(_follow(components, "component", merged))
+        links = stage(_follow(_follow(links, "a", merged), "b", merged).where("a != b"))
         if links.isEmpty():
             return components
 

@@ -22,7 +22,6 @@ from dipsift.llm.multi_index import MultiIndex, fit_multi_index, meet, rescaled,
 from dipsift.llm.tables import (
     Stage,
     bounded_sample,
-    lookup,
     map_groups,
     publish,
     staging,
@@ -144,7 +143,7 @@ def _search(
         F.count_if(F.col("rank") == 0).alias("n_residents"), F.count("*").alias("n_visitors")
     )
     crowded = stage(sizes.where(F.col("n_visitors") > closeness.tile_rows))
-    sized = stays.join(lookup(crowded), "cell", "left")
+    sized = stays.join(crowded, "cell", "left")
 
     def side(rows: DataFrame, tiles: Column, is_resident: bool) -> DataFrame:
         tiled = rows.select(*probed.columns, F.explode(tiles).alias("tile"))
@@ -191,13 +190,13 @@ def _label_vertices(distinct: DataFrame, found: DataFrame, stage: Stage) -> Data
     components = connected_components(found.selectExpr("vertex AS a", "least AS b"), stage)
     degrees = found.groupBy("vertex").agg(F.sum("n_links").alias("n_others"))
     members = stage(
-        distinct.join(lookup(stage(degrees.join(components, "vertex"))), "vertex", "left")
+        distinct.join(stage(degrees.join(components, "vertex")), "vertex", "left")
         .withColumn("n_links", F.expr("coalesce(n_others, 0) + n_copies - 1"))
         .where("n_links > 0")
         .selectExpr("embedding", "vec_id", "n_links", "coalesce(component, vertex) AS component")
     )
     first_ids = stage(members.groupBy("component").agg(F.min("vec_id").alias("component_id")))
-    return members.join(lookup(first_ids), "component").drop("component", "vec_id")
+    return members.join(first_ids, "component").drop("component", "vec_id")
 
 
 def _report(labelled: DataFrame) -> DataFrame:

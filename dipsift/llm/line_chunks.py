@@ -5,8 +5,9 @@ at the neighbouring lines. This depends on four lines only, so a shared passage
 places wherever it stands, and an edit disturbs only the chunks around it. Chunks have at least two
 lines and three on average.
 
-Only fingerprints of all chunks are shuffled. The bytes of those with a repeated fingerprint are
-then fetched and compared, so a collision never removes anything.
+Chunks are counted by fingerprint. The bytes of those with a repeated one are then fetched and
+compared, so a collision never removes anything. Texts are shuffled by id, so evenly: once to fetch
+those bytes and once to cut them out.
 """
 
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.llm.arrays import sliced_udf, utf8
-from dipsift.llm.tables import free_names, lookup, publish, staging
+from dipsift.llm.tables import beside_texts, free_names, publish, staging
 
 WINDOW_LINES = 2
 
@@ -64,7 +65,7 @@ def repeated_chunks(docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63
         found = F.inline(_chunks(F.col("text"), radius, fingerprint_bits))
         chunks = stage(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), found))
         repeated = stage(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
-        suspects = stage(_by_document(chunks.join(lookup(repeated), "fingerprint", "semi")))
+        suspects = stage(_by_document(chunks.join(repeated, "fingerprint", "semi")))
         firsts = stage(_first_occurrences(_with_spans(texts, suspects, "spans", "inner")))
         later = (
             suspects.select(*_DOCUMENT, F.inline("spans"))
@@ -139,7 +140,7 @@ def _by_document(chunks: DataFrame) -> DataFrame:
 
 def _with_spans(docs: DataFrame, by_document: DataFrame, name: str, how: str) -> DataFrame:
     doc_id, text_hash = free_names(docs, *_DOCUMENT)
-    spans = lookup(by_document, 48 * F.size("spans")).toDF(doc_id, text_hash, name)
+    spans = beside_texts(by_document.toDF(doc_id, text_hash, name))
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
     return docs.join(spans, same, how).drop(doc_id, text_hash)
 

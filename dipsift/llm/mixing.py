@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.literal import literal_table
-from dipsift.llm.tables import free_names, lookup, publish, staging, text_size, uniform
+from dipsift.llm.tables import free_names, publish, staging, text_size, uniform
 from dipsift.session import shuffle_tasks
 
 # A document with more copies than this is handed to several tasks, which share the copying.
@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     source, rate, copies, task = free_names(docs, "source", "rate", "copies", "task")
     n_tasks = shuffle_tasks(docs.sparkSession)
-    by_source = lookup(rates.select("source", "rate").toDF(source, rate), text_size(F.col(source)))
+    by_source = rates.select("source", "rate").toDF(source, rate)
     identity = [F.lit(seed), F.col("doc_id"), F.col("text")]
     drawn = (
         docs.join(by_source, F.col("source").eqNullSafe(F.col(source)))

@@ -6,7 +6,7 @@
 4. Candidate pairs that lie in two blocks and are not yet connected are compared as well.
 
 Only groups are wanted, so a pair that is already connected is never compared, and no pair leaves a
-task: a group of n near copies costs about n links. Only texts with a candidate are shuffled.
+task: a group of n near copies costs about n links. Only texts with a candidate are compared.
 """
 
 from dataclasses import dataclass
@@ -24,8 +24,8 @@ from dipsift.llm.chosen_path import Trees, candidate_pairs, grow_trees, plan_tre
 from dipsift.llm.components import connected_components, least_in_class, merge_labels
 from dipsift.llm.tables import (
     Stage,
+    beside_texts,
     free_names,
-    lookup,
     map_groups,
     piece_of,
     publish,
@@ -36,8 +36,6 @@ from dipsift.llm.tables import (
 )
 from dipsift.llm.words import numbered_shingles, split_words
 
-_DIGEST_BYTES = 32
-
 # Added to the size of each text in a block, which bounds the number of very short ones.
 _ROW_BYTES = 256
 
@@ -70,41 +68,37 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     are ignored, and no rows give no rows.
     """
     with staging(docs.sparkSession, "near-duplicates") as stage:
-        signatures, groups = _group_texts(docs, similarity, stage)
-        labelled = signatures.join(lookup(stage(groups), _DIGEST_BYTES), "digest", "left")
-        component_id = F.coalesce("component_id", "doc_id")
-        found = labelled.select(
-            "doc_id",
-            "n_shingles",
-            component_id.alias("component_id"),
-            component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        )
-        return publish(found, "near-duplicates")
+        judged = _judge_rows(docs, similarity, stage)
+        return publish(judged.drop("digest", "component"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged; of those that tie in a group, one."""
+    row, component, is_kept = working = free_names(docs, "row", "component", "kept")
     with staging(docs.sparkSession, "near-duplicates") as stage:
-        signatures, groups = _group_texts(docs, similarity, stage)
-        groups = publish(groups, "near-duplicate-groups")
-        ids_are_unique = signatures.groupBy("doc_id").count().where("count > 1").isEmpty()
-    digest, component, first_id = working = free_names(docs, *groups.columns)
-    by_text = lookup(groups, _DIGEST_BYTES).toDF(*working)
-    kept = docs.join(by_text, _digest() == F.col(digest), "left").where(
-        F.col(component).isNull() | F.col("doc_id").eqNullSafe(F.col(first_id))
-    )
-    if not ids_are_unique:
-        grouped = F.col(component).isNotNull()
-        kept = kept.where(~grouped).union(kept.where(grouped).dropDuplicates([component]))
-    return kept.drop(*working)
+        grouped = _judge_rows(docs, similarity, stage).where("component IS NOT NULL")
+        counted = grouped.groupBy(_row(F.col("digest")).alias("row"), "component", "kept").count()
+        verdicts = publish(counted, "near-duplicate-verdicts")
+    by_row = beside_texts(verdicts.drop("count").toDF(*working))
+    judged = docs.join(by_row, _row(_digest()) == F.col(row), "left")
+    in_no_group = F.col(component).isNull()
+    if verdicts.where("kept AND count > 1").isEmpty():
+        return judged.where(in_no_group | F.col(is_kept)).drop(*working)
+    one_per_group = judged.where(F.col(is_kept)).dropDuplicates([component])
+    return judged.where(in_no_group).union(one_per_group).drop(*working)
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(utf8(F.col("text")), 8 * _DIGEST_BYTES))
+    return F.unhex(F.sha2(utf8(F.col("text")), 256))
+
+
+def _row(digest: Column) -> Column:
+    """A key that matches null ids too, and unlike the digest alone spreads a group of copies."""
+    return F.struct("doc_id", digest.alias("digest"))
 
 
-def _group_texts(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, ...]:
-    """Every row's signature; and the digest, component and component_id of texts in a group."""
+def _judge_rows(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The rows of `find_near_duplicates`, with their digest and, if in a group, its component."""
     trees = plan_trees(
         similarity.threshold, similarity.recall, similarity.max_depth, similarity.seed
     )
@@ -119,13 +113,18 @@ def _group_texts(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple
     )
     components = _link_sets(digested, sets, trees, similarity, stage)
     members = stage(
-        sets.join(lookup(components), "vertex", "left")
+        sets.join(components, "vertex", "left")
         .where("n_copies > 1 OR component IS NOT NULL")
         .select("digest", "doc_id", F.coalesce("component", "vertex").alias("component"))
     )
     first_ids = stage(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    groups = members.join(lookup(first_ids), "component")
-    return signatures, groups.select("digest", "component", "component_id")
+    groups = stage(members.join(first_ids, "component").drop("doc_id"))
+    return (
+        signatures.select("digest", "doc_id", "n_shingles")
+        .join(groups, "digest", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+    )
 
 
 def _link_sets(
@@ -147,10 +146,12 @@ def _link_sets(
 
     places = stage(
         blocks.where("cut = 0")
-        .join(lookup(components), "vertex", "left")
+        .join(components, "vertex", "left")
         .select("vertex", "block", F.coalesce("component", "vertex").alias("component"))
     )
-    cells = _unsettled_cells(near.join(lookup(places), "vertex"), similarity.task_rows, stage)
+    cells = stage(_unsettled_cells(near.join(places, "vertex"), similarity.task_rows, stage))
+    if cells.isEmpty():
+        return components
     meetings = stage(
         map_groups(
             cells.join(sketches, "vertex"),
@@ -159,7 +160,7 @@ def _link_sets(
             "vertex bigint, component bigint, block bigint",
         ).distinct()
     )
-    late_links = stage(confirmed_links(texts.join(lookup(meetings), "vertex")))
+    late_links = stage(confirmed_links(texts.join(meetings, "vertex")))
     if late_links.isEmpty():
         return components
     return connected_components(late_links.union(components), stage)
@@ -182,7 +183,7 @@ def _with_candidates(
     if crowded.isEmpty():
         return near
     ends = crowded.groupBy("node").agg(F.expr("min(vertex) first"), F.expr("max(vertex) last"))
-    return near.unionByName(crowded.join(lookup(stage(ends)), "node"))
+    return near.unionByName(crowded.join(stage(ends), "node"))
 
 
 def _reach(trees: Trees, members: pa.RecordBatch) -> dict:
@@ -206,8 +207,9 @@ def _texts_with_candidates(
 ) -> DataFrame:
     """Each such vertex's text, and as its two `homes` the first and last vertex that it reaches."""
     homes = near.groupBy("vertex").agg(F.array(F.min("first"), F.max("last")).alias("homes"))
-    wanted = stage(homes.join(sets.select("vertex", "digest"), "vertex"))
-    fetched = docs.join(lookup(wanted, 2 * _DIGEST_BYTES), "digest")
+    row = _row(F.col("digest")).alias("row")
+    wanted = stage(homes.join(sets.select("vertex", row), "vertex"))
+    fetched = docs.select(row, "text").join(beside_texts(wanted), "row")
     return fetched.select("vertex", "homes", utf8(F.col("text")).alias("text")).distinct()
 
 
@@ -222,7 +224,7 @@ def _blocks(texts: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
     large = stage(at_home.groupBy("cut", "home").agg(size).where(F.col("size") > block_bytes))
     piece = piece_of(F.col("vertex"), F.col("size"), block_bytes, F.col("cut"))
     return (
-        at_home.join(lookup(large), ["cut", "home"], "left")
+        at_home.join(large, ["cut", "home"], "left")
         .where("cut = 0 OR size IS NOT NULL")
         .withColumn("block", F.xxhash64("cut", "home", piece))
     )
@@ -247,7 +249,7 @@ def _unsettled_cells(members: DataFrame, task_rows: int, stage: Stage) -> DataFr
     as_member, as_stray = tiles_of("node", "vertex", "n_members", "n_strays", task_rows)
     is_stray = F.col("component") != F.col("largest")
     cells = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
-    return members.join(lookup(unsettled), "node").select(
+    return members.join(unsettled, "node").select(
         F.explode(cells).alias("cell"), "node", "depth", "vertex", "component", "block"
     )
 

@@ -1,6 +1,8 @@
-"""Intermediate tables in the shared folder, and the joins, samples and names that operators share.
+"""Intermediate tables in the shared folder, and the samples, tiles and names that operators share.
 
-Written tables cut the lineage of multi-pass operators and survive the loss of any executor.
+Written tables cut the lineage of multi-pass operators and survive the loss of any executor. They
+also make safe sides of joins. Spark knows their size, so it broadcasts only small ones, and it can
+split the hot keys of the other side, which it does not do next to an aggregate.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,8 +16,6 @@ from pyspark.sql import functions as F
 from dipsift.llm.arrays import whole_groups
 from dipsift.sources.folders import scratch_folder, work_folder
 
-MAX_BROADCAST_BYTES = 16 * 2**20
-
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -38,16 +38,12 @@ def store_new(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def lookup(table: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """A written table as the side of a join that holds each key once.
+def beside_texts(table: DataFrame) -> DataFrame:
+    """A narrow table that grows with the corpus, as the side of a join with whole texts.
 
-    It is measured, and broadcast only if it is small; `extra_bytes` is the size of a row's strings
-    and arrays. Otherwise both sides are shuffled, and since this one comes straight from files,
-    adaptive execution can split the other's hot keys.
+    It is shuffled and hashed at every size, so it is never broadcast and no text has to be sorted.
     """
-    row_bytes = F.lit(8 * (2 + len(table.columns))) + extra_bytes
-    (n_bytes,) = table.agg(F.sum(row_bytes)).first()
-    return F.broadcast(table) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else table
+    return table.hint("shuffle_hash")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, key: str) -> DataFrame:

@@ -4,8 +4,6 @@ import random
 
 import pytest
 
-from dipsift.llm import tables
-
 
 @pytest.fixture
 def rng():
@@ -13,7 +11,6 @@ def rng():
 
 
 @pytest.fixture
-def without_broadcasts(configure, monkeypatch):
+def without_broadcasts(configure):
     """Makes joins take the way that they take when their tables are large."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from dipsift.literal import literal_table
 from dipsift.llm.arrays import slices, whole_groups
 from dipsift.llm.components import connected_components, merge_labels
-from dipsift.llm.tables import bounded_sample, lookup, staging, tiles_of
+from dipsift.llm.tables import bounded_sample, staging, tiles_of
 from dipsift.llm.words import hashed_shingles, numbered_shingles, split_words
 from tests.llm.brute_force import shingles, smallest_reachable
-from tests.support import plan_of
 
 
 @settings(deadline=None, database=None)
@@ -83,10 +82,3 @@ def test_rows_of_opposite_sides_meet_in_exactly_one_small_tile(spark):
     meetings = first.merge(second, on="tile")
     assert sorted(zip(meetings.id_x, meetings.id_y)) == list(product(range(60), repeat=2))
     assert first.tile.value_counts().max() <= 20
-
-
-def test_only_a_small_table_is_broadcast(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = spark.range(100)
-    assert "Broadcast" in plan_of(rows.join(lookup(spark.range(50)), "id"))
-    assert "Broadcast" not in plan_of(rows.join(lookup(spark.range(50), extra_bytes=2**20), "id"))

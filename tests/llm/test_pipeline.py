@@ -44,7 +44,7 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, folder, tmp_path):
     assert shortened.n_chars[WITH_PASSAGE[1]] == len(shortened.text[WITH_PASSAGE[1]])
     assert set(shortened.index) - set(distinct.index) == {NEAR_COPIES[1]}
     assert (mixed.source == "books").mean() == pytest.approx(0.25, abs=0.08)
-    decoded = load_tokenizer().original.decode([ids.tolist() for ids in encoded.token_ids])
+    decoded = load_tokenizer().original.decode(list(encoded.token_ids))
     assert sorted(zip(encoded.index, decoded)) == sorted(zip(mixed.index, mixed.text))
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
 
