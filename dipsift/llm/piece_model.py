@@ -31,9 +31,11 @@ def rebuild_tokenizer(model: schema.ModelProto) -> Tokenizer:
     tokenizer = Tokenizer(_unigram(model) if is_unigram else _byte_pairs(model))
     spec = model.normalizer_spec
     tokenizer.normalizer = _normalizer(spec)
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+    tokenizer.pre_tokenizer = _pre_tokenizer(model)
     steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-    if spec.add_dummy_prefix:
+    if spec.remove_extra_whitespaces:
+        steps.append(decoders.Replace(Regex(r"\A +"), ""))
+    elif spec.add_dummy_prefix:
         steps.append(decoders.Strip(" ", left=1))
     tokenizer.decoder = decoders.Sequence(steps)
     return tokenizer
@@ -47,6 +49,13 @@ def encodes_words_apart(model: schema.ModelProto) -> bool:
     return spec.add_dummy_prefix and not makes_runs_of_spaces and not joins_words
 
 
+def marks_each_word_once(model: schema.ModelProto) -> bool:
+    """Whether, in words between single spaces, exactly each word's first piece has the marker."""
+    has_marker = any(piece.piece == MARKER for piece in model.pieces)
+    changes_characters = model.normalizer_spec.precompiled_charsmap
+    return encodes_words_apart(model) and has_marker and not changes_characters
+
+
 def stands_for_text(model: schema.ModelProto) -> list[bool]:
     """For each id, whether it decodes to anything; marks such as the end of a text don't."""
     return [piece.type != _Piece.CONTROL for piece in model.pieces]
@@ -57,23 +66,38 @@ def _normalizer(spec: schema.NormalizerSpec) -> normalizers.Normalizer:
     if spec.precompiled_charsmap:
         steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
     if spec.remove_extra_whitespaces:
-        steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-        steps.append(normalizers.Replace(Regex(rf"\A |(?<![ {MARKER}])[ {MARKER}]++\z"), ""))
+        trailing, leading_or_repeated = rf"(?<![ {MARKER}])[ {MARKER}]++\z", r"\A +|(?<= ) +"
+        for extra in (trailing, leading_or_repeated):
+            steps.append(normalizers.Replace(Regex(extra), ""))
     if spec.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARKER))
     return normalizers.Sequence(steps)
 
 
 def _unigram(model: schema.ModelProto) -> models.Model:
-    # Names such as <s> or <0x41> are not text. The library would match them, so they get a score
-    # that loses against spelling them out.
-    normal_scores = [piece.score for piece in model.pieces if piece.type == _Piece.NORMAL]
-    never = 100 * min([-1.0, *normal_scores])
-    scores = [
-        (piece.piece, piece.score if piece.type == _Piece.NORMAL else never)
-        for piece in model.pieces
-    ]
-    return models.Unigram(scores, model.trainer_spec.unk_id, model.trainer_spec.byte_fallback)
+    """Names such as <s> or <0x41> are not text, but the library would match them like any piece.
+
+    Names of bytes get a score that loses against spelling them out. The others get a space, which
+    no normalised text has.
+    """
+    trainer = model.trainer_spec
+    never = 100 * min(-1.0, *(piece.score for piece in model.pieces))
+
+    def scored(piece: _Piece) -> tuple[str, float]:
+        names = {_Piece.UNKNOWN: trainer.unk_surface, _Piece.CONTROL: f"{piece.piece} "}
+        score = never if piece.type == _Piece.BYTE else piece.score
+        return names.get(piece.type, piece.piece), score
+
+    return models.Unigram(list(map(scored, model.pieces)), trainer.unk_id, trainer.byte_fallback)
+
+
+def _pre_tokenizer(model: schema.ModelProto) -> pre_tokenizers.PreTokenizer:
+    """Marks spaces. Names of bytes that the pieces cannot spell out are broken up instead."""
+    steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
+    unknown = set("<0x123456789ABCDEF>").difference(piece.piece for piece in model.pieces)
+    if unknown and model.trainer_spec.byte_fallback:
+        steps.append(pre_tokenizers.Split(Regex(f"[{''.join(sorted(unknown))}]"), "isolated"))
+    return pre_tokenizers.Sequence(steps)
 
 
 def _byte_pairs(model: schema.ModelProto) -> models.Model:

@@ -12,8 +12,8 @@ from dipsift.llm.mixing import mix_sources, source_rates
 from dipsift.llm.near_duplicates import Similarity, find_near_duplicates
 from dipsift.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from dipsift.llm.sharding import shard_documents, write_shards
-from dipsift.llm.tables import text_size
-from dipsift.llm.tokenization import decode, load_tokenizer, tokenize
+from dipsift.llm.tables import text_size, with_fields
+from dipsift.llm.tokenization import load_tokenizer, round_trip
 from dipsift.sources.folders import work_folder
 from dipsift.sources.tables import load_table
 
@@ -22,10 +22,10 @@ N_SHARDS = 16
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer()
-    encoded = tokenize(_documents(spark, data_dir), tokenizer)
-    is_restored = decode(F.col("token_ids"), tokenizer) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "n_tokens", "token_ids", is_restored.alias("round_trip"))
+    checked = round_trip(F.col("text"), load_tokenizer())
+    encoded = with_fields(_documents(spark, data_dir), checked)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """SentencePiece encoding and decoding, with the `tokenizers` library as the backend.
 
-Both are maps without a shuffle. Most words of a batch are repeats, so where the model's pieces
-never span two words, each distinct word goes through the library once, on several threads, and
+Both are maps without a shuffle, and work on batches with several threads. Most words of a batch are
+repeats, so where the model's pieces never span two words, each distinct word is encoded once and
 Arrow gathers the results. The same words are also encoded by the `sentencepiece` library, and a
 task fails rather than hand on ids that differ.
 """
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -20,10 +19,20 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from dipsift.llm.arrays import binary_array, bytes_of, offsets, run_sums, sliced_udf, slices
+from dipsift.llm.arrays import (
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets,
+    run_sums,
+    sliced_udf,
+    slices,
+    struct_array,
+)
 from dipsift.llm.piece_model import (
     MARKER,
     encodes_words_apart,
+    marks_each_word_once,
     parse_model,
     rebuild_tokenizer,
     stands_for_text,
@@ -31,12 +40,14 @@ from dipsift.llm.piece_model import (
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Larger slices repeat more of their words; these take about 150 MB while they are worked on.
-_SLICE_BYTES = 8 * 2**20
-_SLICE_IDS = 3 * 2**20
+# Larger slices repeat more of their words; these take about 70 MB while they are worked on.
+_SLICE_BYTES = 4 * 2**20
+
+# Bytes or ids per call into a library, which bounds the Python objects that it makes.
+_CALL_SIZE = 2**16
 
-# Bounds the Python objects that one call into a library makes.
-_CALL_BYTES = 2**16
+# The library's cost per string is twice that of a word, so words are handed over in phrases.
+_PHRASE_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -46,6 +57,7 @@ class PieceTokenizer:
     serialized: bytes
     rebuilt: str
     by_words: bool
+    marks_each_word_once: bool
     is_text: np.ndarray
     starts_word: np.ndarray
     threads: int
@@ -70,6 +82,7 @@ def load_tokenizer(path: str | None = None, threads: int = 2) -> PieceTokenizer:
         serialized,
         rebuilt=rebuild_tokenizer(model).to_str(),
         by_words=encodes_words_apart(model),
+        marks_each_word_once=marks_each_word_once(model),
         is_text=np.array(stands_for_text(model)),
         starts_word=np.array([piece.piece.startswith(MARKER) for piece in model.pieces]),
         threads=threads,
@@ -88,8 +101,7 @@ def encode(text: Column, tokenizer: PieceTokenizer, verify: bool = True) -> Colu
     Null and empty texts have no ids. Bytes that are not UTF-8 count as U+FFFD. Names of special
     pieces are ordinary text. `verify` checks every distinct word against `sentencepiece`.
     """
-    valid = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-    return sliced_udf(partial(_encode, tokenizer, verify), "array<int>", _SLICE_BYTES)(valid)
+    return sliced_udf(partial(_encode, tokenizer, verify), "array<int>", _SLICE_BYTES)(_valid(text))
 
 
 def decode(token_ids: Column, tokenizer: PieceTokenizer) -> Column:
@@ -99,23 +111,40 @@ def decode(token_ids: Column, tokenizer: PieceTokenizer) -> Column:
     form no character give U+FFFD.
     """
     ids = F.coalesce(token_ids.cast("array<int>"), F.array().cast("array<int>"))
-    return sliced_udf(partial(_decode, tokenizer), "string", _SLICE_IDS, pc.list_value_length)(ids)
+    return sliced_udf(partial(_decode, tokenizer), "string", _CALL_SIZE, pc.list_value_length)(ids)
 
 
-def _encode(tokenizer: PieceTokenizer, verify: bool, texts: pa.Array) -> pa.Array:
-    def encode_words(words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.large_string()).to_pylist()
-        ids = [found.ids for found in tokenizer.backend.encode_batch_fast(strings)]
-        if verify and ids != tokenizer.original.encode(strings, num_threads=1):
-            raise ValueError("the rebuilt tokenizer disagrees with SentencePiece on this input")
-        return pa.array(ids, pa.list_(pa.int32()))
+def round_trip(text: Column, tokenizer: PieceTokenizer) -> Column:
+    """The verified `token_ids` of `encode`, and whether `decode` restores the text: `round_trip`.
+
+    One Python worker does both, so the ids are not sent back and forth.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = _encode(tokenizer, True, texts)
+        calls = slices(pc.list_value_length(ids).to_numpy(), _CALL_SIZE)
+        restored = pa.concat_arrays([_decode(tokenizer, ids[call]) for call in calls])
+        return struct_array(token_ids=ids, round_trip=pc.equal(restored, texts))
+
+    fields = "token_ids array<int>, round_trip boolean"
+    return sliced_udf(encode_and_decode, fields, _SLICE_BYTES)(_valid(text))
+
 
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def _encode(tokenizer: PieceTokenizer, verify: bool, texts: pa.Array) -> pa.Array:
     data, lengths = bytes_of(texts)
     bounds = offsets(lengths)
     gaps = _gaps_between_words(data, bounds) if tokenizer.by_words else bounds[:0]
     gaps_before = np.searchsorted(gaps, bounds)
     cuts = np.sort(np.concatenate([bounds - gaps_before, gaps - np.arange(len(gaps))]))
-    ids = _once_per_value(binary_array(np.delete(data, gaps), cuts), encode_words)
+    words = binary_array(np.delete(data, gaps), cuts).dictionary_encode()
+    distinct = words.dictionary.cast(pa.string())
+    calls = slices(pc.binary_length(distinct).to_numpy(), _CALL_SIZE)
+    known = pa.concat_arrays([_encode_words(tokenizer, verify, distinct[call]) for call in calls])
+    ids = known.take(words.indices)
     first_words = gaps_before + np.arange(len(bounds))
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
@@ -129,24 +158,28 @@ def _gaps_between_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_gap)
 
 
-def _decode(tokenizer: PieceTokenizer, lists: pa.Array) -> pa.Array:
-    def decode_words(words: pa.Array) -> pa.Array:
-        data, lengths = bytes_of(words)
-        ids = pa.LargeListArray.from_arrays(offsets(lengths // 4), data.view(np.int32))
-        return pa.array(tokenizer.backend.decode_batch(ids.to_pylist()), pa.string())
+def _encode_words(tokenizer: PieceTokenizer, verify: bool, words: pa.Array) -> pa.Array:
+    """Each word's ids. Those that get exactly one marker share phrases, which are cut there."""
+    is_plain = pc.match_substring_regex(words, f"^[^ {MARKER}]+$").to_numpy(zero_copy_only=False)
+    is_plain &= tokenizer.marks_each_word_once
+    continues = is_plain & np.roll(is_plain, 1) & (np.arange(len(words)) % _PHRASE_WORDS > 0)
+    firsts = np.flatnonzero(~continues)
+    phrases = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ").to_pylist()
 
+    encoded = [found.ids for found in tokenizer.backend.encode_batch_fast(phrases)]
+    if verify and encoded != tokenizer.original.encode(phrases, num_threads=1):
+        raise ValueError("the rebuilt tokenizer disagrees with SentencePiece on this input")
+    lists = pa.array(encoded, pa.list_(pa.int32()))
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    in_phrase = np.repeat(is_plain[firsts], np.diff(bounds))
+    marked = np.flatnonzero(in_phrase & tokenizer.starts_word[ids])
+    starts = np.sort(np.concatenate([marked, bounds[:-1][~is_plain[firsts]]]))
+    return list_array(ids, np.diff(starts, append=len(ids)))
+
+
+def _decode(tokenizer: PieceTokenizer, lists: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     is_text = (ids >= 0) & (ids < len(tokenizer.is_text)) & tokenizer.is_text.take(ids, mode="clip")
-    ids, bounds = ids[is_text], offsets(run_sums(is_text, pc.list_value_length(lists).to_numpy()))
-    is_cut = np.append(tokenizer.starts_word[ids] & tokenizer.by_words, True)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = _once_per_value(binary_array(ids, 4 * cuts), decode_words)
-    return pc.binary_join(pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words), " ")
-
-
-def _once_per_value(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    numbered = values.dictionary_encode()
-    distinct = numbered.dictionary
-    calls = slices(pc.binary_length(distinct).to_numpy(), _CALL_BYTES) or [slice(0)]
-    return pa.concat_arrays([convert(distinct[call]) for call in calls]).take(numbered.indices)
+    bounds = offsets(run_sums(is_text, pc.list_value_length(lists).to_numpy()))
+    usable = [own.tolist() for own in np.split(ids[is_text], bounds[1:-1])]
+    return pa.array(tokenizer.backend.decode_batch(usable), pa.string())
