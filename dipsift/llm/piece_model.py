@@ -29,15 +29,11 @@ def rebuild_tokenizer(model: schema.ModelProto) -> Tokenizer:
     """A tokenizer with the model's normaliser, marker, scores and byte fallback."""
     is_unigram = model.trainer_spec.model_type == schema.TrainerSpec.UNIGRAM
     tokenizer = Tokenizer(_unigram(model) if is_unigram else _byte_pairs(model))
-    spec = model.normalizer_spec
-    tokenizer.normalizer = _normalizer(spec)
+    tokenizer.normalizer = _normalizer(model.normalizer_spec)
     tokenizer.pre_tokenizer = _pre_tokenizer(model)
-    steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-    if spec.remove_extra_whitespaces:
-        steps.append(decoders.Replace(Regex(r"\A +"), ""))
-    elif spec.add_dummy_prefix:
-        steps.append(decoders.Strip(" ", left=1))
-    tokenizer.decoder = decoders.Sequence(steps)
+    to_text = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
+    trim = decoders.Replace(Regex(added_spaces(model)), "")
+    tokenizer.decoder = decoders.Sequence([*to_text, trim])
     return tokenizer
 
 
@@ -56,9 +52,21 @@ def marks_each_word_once(model: schema.ModelProto) -> bool:
     return encodes_words_apart(model) and has_marker and not changes_characters
 
 
-def stands_for_text(model: schema.ModelProto) -> list[bool]:
-    """For each id, whether it decodes to anything; marks such as the end of a text don't."""
-    return [piece.type != _Piece.CONTROL for piece in model.pieces]
+def surfaces(model: schema.ModelProto) -> list[bytes]:
+    """The bytes that each id stands for; none for marks such as the end of a text."""
+    special = {_Piece.CONTROL: "", _Piece.UNKNOWN: model.trainer_spec.unk_surface}
+    return [
+        bytes.fromhex(piece.piece[3:5])
+        if piece.type == _Piece.BYTE
+        else special.get(piece.type, piece.piece).replace(MARKER, " ").encode()
+        for piece in model.pieces
+    ]
+
+
+def added_spaces(model: schema.ModelProto) -> str:
+    """A pattern for the spaces that decoding takes off the start of a text."""
+    spec = model.normalizer_spec
+    return r"\A +" if spec.remove_extra_whitespaces else r"\A" + " " * spec.add_dummy_prefix
 
 
 def _normalizer(spec: schema.NormalizerSpec) -> normalizers.Normalizer:

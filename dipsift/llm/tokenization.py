@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding, with the `tokenizers` library as the backend.
 
-Both are maps without a shuffle, and work on batches with several threads. Most words of a batch are
-repeats, so where the model's pieces never span two words, each distinct word is encoded once and
-Arrow gathers the results. The same words are also encoded by the `sentencepiece` library, and a
-task fails rather than hand on ids that differ.
+Both are maps without a shuffle. Most words of a task are repeats, so where the model's pieces never
+span two words, the library encodes only the new words of each batch, on several threads, and Arrow
+gathers the results. The same words are also encoded by the `sentencepiece` library, and a task
+fails rather than hand on ids that differ. Decoding likewise gathers the bytes of each piece.
 """
 
 import os
@@ -19,32 +19,28 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from dipsift.llm import piece_model
 from dipsift.llm.arrays import (
     binary_array,
     bytes_of,
     list_array,
     offsets,
-    run_sums,
+    runs,
     sliced_udf,
     slices,
     struct_array,
 )
-from dipsift.llm.piece_model import (
-    MARKER,
-    encodes_words_apart,
-    marks_each_word_once,
-    parse_model,
-    rebuild_tokenizer,
-    stands_for_text,
-)
+from dipsift.llm.piece_model import MARKER
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Larger slices repeat more of their words; these take about 70 MB while they are worked on.
 _SLICE_BYTES = 4 * 2**20
 
-# Bytes or ids per call into a library, which bounds the Python objects that it makes.
-_CALL_SIZE = 2**16
+# A task forgets its words when they and their ids take more than this.
+_MEMORY_BYTES = 32 * 2**20
+
+# Bounds the Python objects that one call into a library makes.
+_CALL_BYTES = 2**16
 
 # The library's cost per string is twice that of a word, so words are handed over in phrases.
 _PHRASE_WORDS = 32
@@ -52,14 +48,15 @@ _PHRASE_WORDS = 32
 
 @dataclass(frozen=True)
 class PieceTokenizer:
-    """What tasks need of a model. It travels with them, so executors don't read the file."""
+    """What tasks need of a model; see `piece_model`. Executors don't need to see its file."""
 
     serialized: bytes
     rebuilt: str
     by_words: bool
     marks_each_word_once: bool
-    is_text: np.ndarray
     starts_word: np.ndarray
+    surfaces: pa.Array
+    added_spaces: str
     threads: int
 
     @cached_property
@@ -77,14 +74,15 @@ class PieceTokenizer:
 def load_tokenizer(path: str | None = None, threads: int = 2) -> PieceTokenizer:
     """A unigram or BPE model file, by default `DEFAULT_MODEL` in the folder TOKENIZER_DIR."""
     serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-    model = parse_model(serialized)
+    model = piece_model.parse_model(serialized)
     return PieceTokenizer(
         serialized,
-        rebuilt=rebuild_tokenizer(model).to_str(),
-        by_words=encodes_words_apart(model),
-        marks_each_word_once=marks_each_word_once(model),
-        is_text=np.array(stands_for_text(model)),
+        rebuilt=piece_model.rebuild_tokenizer(model).to_str(),
+        by_words=piece_model.encodes_words_apart(model),
+        marks_each_word_once=piece_model.marks_each_word_once(model),
         starts_word=np.array([piece.piece.startswith(MARKER) for piece in model.pieces]),
+        surfaces=pa.array(piece_model.surfaces(model), pa.large_binary()),
+        added_spaces=piece_model.added_spaces(model),
         threads=threads,
     )
 
@@ -101,7 +99,7 @@ def encode(text: Column, tokenizer: PieceTokenizer, verify: bool = True) -> Colu
     Null and empty texts have no ids. Bytes that are not UTF-8 count as U+FFFD. Names of special
     pieces are ordinary text. `verify` checks every distinct word against `sentencepiece`.
     """
-    return sliced_udf(partial(_encode, tokenizer, verify), "array<int>", _SLICE_BYTES)(_valid(text))
+    return sliced_udf(_Encoder(tokenizer, verify), "array<int>", _SLICE_BYTES)(_valid(text))
 
 
 def decode(token_ids: Column, tokenizer: PieceTokenizer) -> Column:
@@ -111,7 +109,7 @@ def decode(token_ids: Column, tokenizer: PieceTokenizer) -> Column:
     form no character give U+FFFD.
     """
     ids = F.coalesce(token_ids.cast("array<int>"), F.array().cast("array<int>"))
-    return sliced_udf(partial(_decode, tokenizer), "string", _CALL_SIZE, pc.list_value_length)(ids)
+    return sliced_udf(partial(_decode, tokenizer), "string", weigh=pc.list_value_length)(ids)
 
 
 def round_trip(text: Column, tokenizer: PieceTokenizer) -> Column:
@@ -119,12 +117,11 @@ def round_trip(text: Column, tokenizer: PieceTokenizer) -> Column:
 
     One Python worker does both, so the ids are not sent back and forth.
     """
+    encoder = _Encoder(tokenizer, verify=True)
 
     def encode_and_decode(texts: pa.Array) -> pa.Array:
-        ids = _encode(tokenizer, True, texts)
-        calls = slices(pc.list_value_length(ids).to_numpy(), _CALL_SIZE)
-        restored = pa.concat_arrays([_decode(tokenizer, ids[call]) for call in calls])
-        return struct_array(token_ids=ids, round_trip=pc.equal(restored, texts))
+        ids = encoder(texts)
+        return struct_array(token_ids=ids, round_trip=pc.equal(_decode(tokenizer, ids), texts))
 
     fields = "token_ids array<int>, round_trip boolean"
     return sliced_udf(encode_and_decode, fields, _SLICE_BYTES)(_valid(text))
@@ -134,52 +131,76 @@ def _valid(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _encode(tokenizer: PieceTokenizer, verify: bool, texts: pa.Array) -> pa.Array:
+class _Encoder:
+    """Encodes one task's batches, remembering the `ids` of the `words` that it has seen."""
+
+    def __init__(self, tokenizer: PieceTokenizer, verify: bool) -> None:
+        self.tokenizer, self.verify = tokenizer, verify
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self.words.nbytes + self.ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        words, first_words = _cut_into_words(texts, self.tokenizer.by_words)
+        n_known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        new = numbered.dictionary[n_known:].view(pa.large_string()).cast(pa.string())
+        calls = slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
+        self.words = numbered.dictionary
+        self.ids = pa.concat_arrays([self.ids, *(self._encode_words(new[call]) for call in calls)])
+        by_word = self.ids.take(numbered.indices[n_known:])
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Those that get exactly one marker share phrases, which are cut there."""
+        is_plain = np.array(pc.match_substring_regex(words, f"^[^ {MARKER}]+$"))
+        is_plain &= self.tokenizer.marks_each_word_once
+        continues = is_plain & np.roll(is_plain, 1) & (np.arange(len(words)) % _PHRASE_WORDS > 0)
+        firsts = np.flatnonzero(~continues)
+        phrases = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ")
+
+        encoded = self._encode_phrases(phrases.to_pylist())
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        in_phrase = np.repeat(is_plain[firsts], np.diff(bounds))
+        marked = np.flatnonzero(in_phrase & self.tokenizer.starts_word[ids])
+        starts = np.sort(np.concatenate([marked, bounds[:-1][~is_plain[firsts]]]))
+        return list_array(ids, np.diff(starts, append=len(ids)))
+
+    def _encode_phrases(self, phrases: list[str]) -> pa.Array:
+        ids = [found.ids for found in self.tokenizer.backend.encode_batch_fast(phrases)]
+        if self.verify and ids != self.tokenizer.original.encode(phrases, num_threads=1):
+            raise ValueError("the rebuilt tokenizer disagrees with SentencePiece on this input")
+        return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _cut_into_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the position of each text's first word and of the end.
+
+    A cut removes the first space of a run inside a text; the next word's marker restores it.
+    """
     data, lengths = bytes_of(texts)
     bounds = offsets(lengths)
-    gaps = _gaps_between_words(data, bounds) if tokenizer.by_words else bounds[:0]
-    gaps_before = np.searchsorted(gaps, bounds)
-    cuts = np.sort(np.concatenate([bounds - gaps_before, gaps - np.arange(len(gaps))]))
-    words = binary_array(np.delete(data, gaps), cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string())
-    calls = slices(pc.binary_length(distinct).to_numpy(), _CALL_SIZE)
-    known = pa.concat_arrays([_encode_words(tokenizer, verify, distinct[call]) for call in calls])
-    ids = known.take(words.indices)
-    first_words = gaps_before + np.arange(len(bounds))
-    return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-
-def _gaps_between_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The first space of each run inside a text. The marker before the next word restores it."""
-    is_gap = data == ord(" ")
+    is_gap = (data == ord(" ")) & at_spaces
     is_gap[1:] &= ~is_gap[:-1] & (data[:-1] != MARKER.encode()[-1])
     is_gap[bounds[bounds < len(data)]] = False
     is_gap[bounds[bounds > 0] - 1] = False
-    return np.flatnonzero(is_gap)
-
-
-def _encode_words(tokenizer: PieceTokenizer, verify: bool, words: pa.Array) -> pa.Array:
-    """Each word's ids. Those that get exactly one marker share phrases, which are cut there."""
-    is_plain = pc.match_substring_regex(words, f"^[^ {MARKER}]+$").to_numpy(zero_copy_only=False)
-    is_plain &= tokenizer.marks_each_word_once
-    continues = is_plain & np.roll(is_plain, 1) & (np.arange(len(words)) % _PHRASE_WORDS > 0)
-    firsts = np.flatnonzero(~continues)
-    phrases = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ").to_pylist()
-
-    encoded = [found.ids for found in tokenizer.backend.encode_batch_fast(phrases)]
-    if verify and encoded != tokenizer.original.encode(phrases, num_threads=1):
-        raise ValueError("the rebuilt tokenizer disagrees with SentencePiece on this input")
-    lists = pa.array(encoded, pa.list_(pa.int32()))
-    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-    in_phrase = np.repeat(is_plain[firsts], np.diff(bounds))
-    marked = np.flatnonzero(in_phrase & tokenizer.starts_word[ids])
-    starts = np.sort(np.concatenate([marked, bounds[:-1][~is_plain[firsts]]]))
-    return list_array(ids, np.diff(starts, append=len(ids)))
+    gaps = np.flatnonzero(is_gap)
+    gaps_before = np.searchsorted(gaps, bounds)
+    cuts = np.insert(gaps - np.arange(len(gaps)), gaps_before, bounds - gaps_before)
+    return binary_array(data[~is_gap], cuts), gaps_before + np.arange(len(bounds))
 
 
 def _decode(tokenizer: PieceTokenizer, lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    is_text = (ids >= 0) & (ids < len(tokenizer.is_text)) & tokenizer.is_text.take(ids, mode="clip")
-    bounds = offsets(run_sums(is_text, pc.list_value_length(lists).to_numpy()))
-    usable = [own.tolist() for own in np.split(ids[is_text], bounds[1:-1])]
-    return pa.array(tokenizer.backend.decode_batch(usable), pa.string())
+    ids, lengths = lists.flatten().fill_null(-1).to_numpy(), pc.list_value_length(lists).to_numpy()
+    is_unknown = (ids < 0) | (ids >= len(tokenizer.surfaces))
+    data, sizes = bytes_of(tokenizer.surfaces.take(pa.array(ids, mask=is_unknown)).fill_null(b""))
+    try:
+        texts = binary_array(data, offsets(sizes)[offsets(lengths)]).cast(pa.string())
+    except pa.ArrowInvalid:
+        # Some byte pieces form no character, and the library's decoder replaces those.
+        rows = zip(runs(ids, lengths), runs(sizes > 0, lengths))
+        return pa.array(tokenizer.backend.decode_batch([own[kept].tolist() for own, kept in rows]))
+    return pc.replace_substring_regex(texts, tokenizer.added_spaces, "")

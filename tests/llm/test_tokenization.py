@@ -1,5 +1,7 @@
 """The rebuilt tokenizer against the `sentencepiece` library."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer
@@ -49,6 +51,7 @@ def assert_parity(spark, tokenizer, texts):
     assert [row.token_ids for row in found] == expected
     assert [whole.ids for whole in tokenizer.backend.encode_batch(texts)] == expected
     assert [row.restored for row in found] == list(map(tokenizer.original.decode, expected))
+    assert [row.restored for row in found] == tokenizer.backend.decode_batch(expected)
 
 
 @pytest.fixture
@@ -56,7 +59,11 @@ def tokenizer():
     return load_tokenizer()
 
 
-def test_byte_pair_model_has_parity(spark, rng, tokenizer):
+def test_byte_pair_model_has_parity_as_words_are_remembered_and_forgotten(
+    spark, rng, tokenizer, monkeypatch
+):
+    monkeypatch.setattr(tokenization, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(tokenization, "_MEMORY_BYTES", 8000)
     assert tokenizer.by_words
     assert_parity(spark, tokenizer, random_texts(rng) + [f"a{' ' * n}b" for n in range(70)])
 
@@ -84,11 +91,10 @@ def test_character_map_is_rebuilt(spark, rng, tmp_path):
     assert_parity(spark, tokenizer, random_texts(rng))
 
 
-def test_a_tokenizer_without_parity_fails_the_job(spark, monkeypatch):
-    of_another_model = rebuild_tokenizer(unigram_model())
-    monkeypatch.setattr(tokenization, "rebuild_tokenizer", lambda _: of_another_model)
+def test_a_tokenizer_without_parity_fails_the_job(spark, tokenizer):
+    mismatched = replace(tokenizer, rebuilt=rebuild_tokenizer(unigram_model()).to_str())
     with pytest.raises(Exception, match="disagrees with SentencePiece"):
-        tokenize(documents(spark, [(1, "the")]), load_tokenizer()).collect()
+        tokenize(documents(spark, [(1, "the")]), mismatched).collect()
 
 
 def test_unsupported_options_are_refused():
