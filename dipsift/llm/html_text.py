@@ -93,7 +93,7 @@ def main_text(html: str) -> str:
     measure_densities(nodes)
     roots, chosen = set(_content_roots(nodes)), set()
     for node in nodes:
-        if (node in roots or node.parent in chosen) and not node.is_frame and not node.is_menu:
+        if node in roots or (node.parent in chosen and not node.is_clutter):
             chosen.add(node)
     return " ".join(node.text for node in nodes if node.text and node in chosen)
 
@@ -116,10 +116,12 @@ class Node:
     density_sum: float = 0.0
 
     @property
-    def is_menu(self) -> bool:
-        """Whether the node is little but several links, or a box around a single one."""
-        n_allowed = 0 if self.tag == "div" else 1
-        return self.link_tags > n_allowed and self.link_chars >= _MENU_LINK_SHARE * self.chars
+    def is_clutter(self) -> bool:
+        """Whether the node is a frame, a menu, or a box around a single link."""
+        is_sentence = (self.tag or self.parent.tag) in ("p", "li", "h1", "h2", "h3")
+        has_links = self.link_tags > (0 if self.tag == "div" else 1)
+        is_menu = has_links and self.link_chars >= _MENU_LINK_SHARE * self.chars
+        return self.is_frame or (is_menu and not is_sentence)
 
     @property
     def kind(self) -> tuple:
@@ -152,10 +154,9 @@ def measure_densities(nodes: list[Node]) -> None:
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.tags += node.tags + bool(node.tag)
+        node.parent.link_chars += node.link_chars
         node.parent.link_tags += node.link_tags
     _settle_frames(nodes)
-    for node in reversed(nodes[1:]):
-        node.parent.link_chars += node.link_chars
     link_share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
         if node.chars and not node.is_frame:
@@ -204,7 +205,7 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     yield from (node for node in path if node.tag == "article")
     yield from (headline for node in path for headline in _headlines(node))
     for node in path & headlined:
-        yield from (child for child in node.children if child.tag in _WRITING)
+        yield from (own for own in node.children if own.tag in _WRITING and not own.is_clutter)
 
     threshold, kind = min(node.density for node in path), heart.kind
     regions = [nodes[0]]
@@ -213,7 +214,7 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
         if region.density >= threshold:
             regions.extend(region.children)
             is_twin = region.kind == kind and (region in headlined) == (heart in headlined)
-            if is_twin and region not in path:
+            if is_twin and region not in path and not region.is_clutter:
                 yield region
 
 
