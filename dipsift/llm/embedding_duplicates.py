@@ -1,8 +1,9 @@
 """Groups of vectors that point nearly the same way, found through an inverted multi-index.
 
 Identical vectors collapse into one vertex first. Every vertex is then sent to the cells that it
-visits and compared with their residents in double precision. A crowded cell is cut into tiles of
-bounded size. A tile returns one row per linked vertex, never its pairs.
+visits and compared with their residents in double precision, except with those of its own core. A
+crowded cell is cut into tiles of bounded size. A tile returns one row per linked vertex, never its
+pairs.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipsift.llm.arrays import list_array, run_starts, sliced_udf
+from dipsift.llm.arrays import list_array, run_starts, sliced_udf, struct_array
 from dipsift.llm.components import connected_components, least_in_class, merge_labels
-from dipsift.llm.multi_index import MultiIndex, fit_multi_index, meet, rescaled, row_blocks, visits
+from dipsift.llm.cores import Cores, find_cores
+from dipsift.llm.multi_index import (
+    MultiIndex,
+    directions,
+    fit_multi_index,
+    meet,
+    rescaled,
+    row_blocks,
+    visits,
+)
 from dipsift.llm.tables import (
     Stage,
     bounded_sample,
@@ -26,9 +36,12 @@ from dipsift.llm.tables import (
     publish,
     staging,
     tiles_of,
+    with_fields,
 )
 from dipsift.operators.partials import add_sums, reduce_batches
 
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -42,14 +55,14 @@ class Closeness:
     recall: float = 0.99
     max_sample: int = 20_000
     n_queries: int = 1000
-    cell_rows: int = 256
-    tile_rows: int = 8192
+    cell_rows: int = 1024
+    tile_rows: int = 16_384
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
-    """The groups, the index, and how many of the queries' brute-force links the index found."""
+    """The groups, the index, and the queries' links outside cores: by brute force and by index."""
 
     groups: DataFrame
     index: MultiIndex | None = None
@@ -82,8 +95,12 @@ def find_embedding_duplicates(
         if width is None:
             alone = rows.withColumns({"n_links": F.lit(None), "component_id": F.lit(None)})
             return EmbeddingDuplicates(_report(alone))
-        index, n_true, n_found = _calibrated_index(distinct, width, closeness)
-        found = stage(_search(distinct, index, width, closeness, stage))
+        usual = distinct.where(F.size("embedding") == width).select("vertex", "embedding")
+        sample = bounded_sample(usual, closeness.max_sample, "embedding").toArrow()
+        cores = find_cores(_matrix(sample["embedding"].combine_chunks()), closeness.threshold)
+        index, n_true, n_found = _calibrated_index(usual, sample, cores, closeness)
+        placed = stage(_place(distinct, index, cores, width))
+        found = stage(_search(placed, closeness, stage).union(_within_cores(placed, stage)))
         labelled = rows.join(stage(_label_vertices(distinct, found, stage)), "embedding", "left")
         groups = publish(_report(labelled), "vector-groups")
     return EmbeddingDuplicates(groups, index, n_true, n_found)
@@ -95,11 +112,9 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _calibrated_index(
-    distinct: DataFrame, width: int, closeness: Closeness
+    usual: DataFrame, sample: pa.Table, cores: Cores, closeness: Closeness
 ) -> tuple[MultiIndex, int, int]:
     """An index with probes enough for the recall, and the true and found links of the queries."""
-    usual = distinct.where(F.size("embedding") == width).select("vertex", "embedding")
-    sample = bounded_sample(usual, closeness.max_sample, "embedding").toArrow()
     matrix = _matrix(sample["embedding"].combine_chunks())
     n_cells = max(16, usual.count() // closeness.cell_rows)
     index = fit_multi_index(matrix, n_cells, closeness.threshold, closeness.recall, closeness.seed)
@@ -109,9 +124,11 @@ def _calibrated_index(
     def brute_force(batch: pa.RecordBatch) -> tuple[int, int]:
         rows, vertices = _matrix(batch["embedding"]), batch["vertex"].to_numpy()
         row_probes, query_probes = index.probes(rows), index.probes(queries)
+        row_cores, query_cores = cores.of(rows), cores.of(queries)
         n_true = n_found = 0
         for row, query in _close_pairs(rows, queries, closeness.threshold):
             is_link = vertices[row] != query_vertices[query]
+            is_link &= (row_cores[row] == 0) | (row_cores[row] != query_cores[query])
             n_true += is_link.sum()
             n_found += (is_link & meet(row_probes[row], query_probes[query])).sum()
         return n_true, n_found
@@ -123,50 +140,87 @@ def _calibrated_index(
         index = index.widened()
 
 
-def _search(
-    distinct: DataFrame, index: MultiIndex, width: int, closeness: Closeness, stage: Stage
-) -> DataFrame:
-    """Per tile and linked `vertex`: its `n_links` there, and the `least` vertex that they reach."""
+def _place(distinct: DataFrame, index: MultiIndex, cores: Cores, width: int) -> DataFrame:
+    """Each vertex with the cells that it `probes`, its own one first, and its `core`."""
 
-    def probe(vectors: pa.Array) -> pa.Array:
-        cells = index.probes(_matrix(vectors))
-        return list_array(cells.ravel(), np.full(len(vectors), index.n_probes))
+    def place(lists: pa.Array) -> pa.Array:
+        vectors = _matrix(lists)
+        probes = list_array(index.probes(vectors).ravel(), np.full(len(lists), index.n_probes))
+        return struct_array(probes=probes, core=cores.of(vectors))
 
     # Only the choice of cells pads or cuts vectors of an unusual length; they are compared whole.
     routed = F.slice(F.concat("embedding", F.array_repeat(F.lit(0.0), width)), 1, width)
-    probes = sliced_udf(probe, "array<int>", weigh=pc.list_value_length)(routed)
-    probed = stage(distinct.drop("vec_id").withColumn("probes", probes))
-    stays = probed.select("*", F.posexplode("probes").alias("rank", "probe")).withColumn(
+    places = sliced_udf(place, "probes array<int>, core int", weigh=pc.list_value_length)(routed)
+    core = F.when(F.size("embedding") == width, F.col("core")).otherwise(0)
+    return with_fields(distinct.drop("vec_id"), places).withColumn("core", core)
+
+
+def _search(placed: DataFrame, closeness: Closeness, stage: Stage) -> DataFrame:
+    """Per tile and linked `vertex`: its `n_links` there, and the `least` vertex that they reach.
+
+    The residents of a cell share a house if they share their core, or have none.
+    """
+    stays = placed.select("*", F.posexplode("probes").alias("rank", "probe")).withColumn(
         "cell", F.xxhash64(F.size("embedding"), "probe")
     )
-    sizes = stays.groupBy("cell").agg(
-        F.count_if(F.col("rank") == 0).alias("n_residents"), F.count("*").alias("n_visitors")
+    housed = (
+        stays.join(stage(_divided_cells(stays, closeness.tile_rows)), "cell", "left")
+        .select("*", F.inline_outer("houses"))
+        .withColumn("house_core", F.coalesce("house_core", F.lit(0)))
+        .withColumn("house", F.xxhash64("cell", "house_core"))
     )
-    crowded = stage(sizes.where(F.col("n_visitors") > closeness.tile_rows))
-    sized = stays.join(crowded, "cell", "left")
+    residents = housed.where("rank = 0 AND core = house_core")
+    visitors = housed.where("core = 0 OR core != house_core")
 
     def side(rows: DataFrame, tiles: Column, is_resident: bool) -> DataFrame:
-        tiled = rows.select(*probed.columns, F.explode(tiles).alias("tile"))
-        return tiled.withColumn("is_resident", F.lit(is_resident))
+        # Of a visitor's probes, only its own cell is needed.
+        probes = F.col("probes") if is_resident else F.slice("probes", 1, 1).alias("probes")
+        role, tile = F.lit(is_resident).alias("is_resident"), F.explode(tiles).alias("tile")
+        return rows.select("vertex", "n_copies", "embedding", probes, role, tile)
 
-    at_home, away = tiles_of("cell", "vertex", "n_residents", "n_visitors", closeness.tile_rows)
-    members = side(sized.where("rank = 0"), at_home, True).union(side(sized, away, False))
+    at_home, away = tiles_of("house", "vertex", "n_residents", "n_visitors", closeness.tile_rows)
+    members = side(residents, at_home, True).union(side(visitors, away, False))
     fields = "vertex bigint, n_links bigint, least bigint"
     return map_groups(members, "tile", partial(_verify, closeness.threshold), fields)
 
 
+def _divided_cells(stays: DataFrame, tile_rows: int) -> DataFrame:
+    """The sizes of the `houses`, at most one per core, of the cells that need several tiles."""
+    by_core = stays.groupBy("cell", F.col("core").alias("house_core")).agg(
+        F.count_if(F.col("rank") == 0).alias("n_residents"), F.count("*").alias("n_stays")
+    )
+    n_visitors = F.expr("sum(n_stays) OVER (PARTITION BY cell) - if(house_core > 0, n_stays, 0)")
+    return (
+        by_core.withColumn("n_visitors", n_visitors)
+        .where("n_residents > 0")
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("house_core", "n_residents", "n_visitors")).alias("houses"))
+        .where(f"exists(houses, house -> house.house_core > 0 OR house.n_visitors > {tile_rows})")
+    )
+
+
+def _within_cores(placed: DataFrame, stage: Stage) -> DataFrame:
+    """The rows of `_search` for the links among the members of each core."""
+    members = placed.where("core > 0")
+    totals = members.groupBy("core").agg(F.expr("sum(n_copies) n"), F.expr("min(vertex) least"))
+    return members.join(stage(totals), "core").selectExpr("vertex", "n - n_copies", "least")
+
+
 def _verify(threshold: float, members: pa.RecordBatch) -> dict:
     vertices, n_copies = members["vertex"].to_numpy(), members["n_copies"].to_numpy()
     is_resident = members["is_resident"].to_numpy(zero_copy_only=False)
-    probes = _matrix(members["probes"])
+    homes = pc.list_element(members["probes"], 0).to_numpy()[:, None]
     labels, n_links = np.arange(len(members)), np.zeros(len(members), np.int64)
     for start, stop in pairwise([*run_starts(members["tile"].to_numpy()), len(members)]):
         vectors, at_home = _matrix(members["embedding"][start:stop]), is_resident[start:stop]
         visitors, residents = start + np.flatnonzero(~at_home), start + np.flatnonzero(at_home)
+        if not len(residents):
+            continue
+        probes = _matrix(members["probes"].take(residents))
         for visitor, resident in _close_pairs(vectors[~at_home], vectors[at_home], threshold):
             guest, host = visitors[visitor], residents[resident]
             # Two vectors that visit each other meet twice, and only one meeting counts.
-            counts = (vertices[guest] < vertices[host]) | ~visits(probes[host], probes[guest])
+            counts = (vertices[guest] < vertices[host]) | ~visits(probes[resident], homes[guest])
             guest, host = guest[counts], host[counts]
             np.add.at(n_links, guest, n_copies[host])
             np.add.at(n_links, host, n_copies[guest])
@@ -177,12 +231,16 @@ def _verify(threshold: float, members: pa.RecordBatch) -> dict:
 
 def _close_pairs(first: np.ndarray, second: np.ndarray, threshold: float) -> Iterator[tuple]:
     """Blocks of pairs of positions whose vectors' cosine reaches the threshold."""
-    first, second = rescaled(first), rescaled(second)
-    first_squares, second_squares = (first**2).sum(axis=1), (second**2).sum(axis=1)
+    first_units, second_units = directions(first), directions(second)
     for rows in row_blocks(np.arange(len(first)), len(second)):
-        cosines = first[rows] @ second.T / np.sqrt(np.outer(first_squares[rows], second_squares))
-        in_block, columns = np.nonzero(cosines >= threshold)
-        yield rows[in_block], columns
+        cosines = first_units[rows] @ second_units.T
+        in_block, columns = np.nonzero(cosines >= threshold - _ROUNDING)
+        is_link = cosines[in_block, columns] >= threshold + _ROUNDING
+        # Unit vectors are rounded, so ties with the threshold are judged on the vectors themselves.
+        one, other = rescaled(first[rows[in_block[~is_link]]]), rescaled(second[columns[~is_link]])
+        norms = np.sqrt(np.vecdot(one, one) * np.vecdot(other, other))
+        is_link[~is_link] = np.vecdot(one, other) / norms >= threshold
+        yield rows[in_block[is_link]], columns[is_link]
 
 
 def _label_vertices(distinct: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:

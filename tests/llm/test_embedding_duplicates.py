@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from dipsift.literal import literal_table
+from dipsift.llm import embedding_duplicates
 from dipsift.llm.embedding_duplicates import Closeness, find_embedding_duplicates
 from dipsift.llm.multi_index import MultiIndex, directions
 from tests.llm import brute_force
@@ -43,6 +44,25 @@ def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark):
     assert_rows(groups, brute_force.embedding_duplicates(vectors))
 
 
+def test_a_third_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    draws = np.random.default_rng(3)
+    others = draws.normal(size=(1200, 24))
+    tight, loose = draws.normal(others[0], 0.05, (600, 24)), draws.normal(others[0], 0.4, (30, 24))
+    vectors = np.vstack([others, tight, loose, tight[:5]]).astype("f4")
+    tiles, map_groups = [], embedding_duplicates.map_groups
+
+    def recorded(rows, *arguments):
+        tiles.append(rows.toPandas())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", recorded)
+    result = find_embedding_duplicates(table(spark, enumerate(vectors)), Closeness(recall=1.0))
+    assert_rows(result.groups, brute_force.embedding_duplicates(vectors))
+    (members,) = tiles
+    is_tight = directions(np.stack(members.embedding)) @ directions(others)[0] > 0.99
+    assert members[is_tight].groupby("tile").is_resident.nunique().max() == 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [
