@@ -30,6 +30,8 @@ def sliced_udf(
         for batch in batches:
             for rows in slices(weigh(batch).to_numpy(), limit):
                 yield transform(batch[rows])
+            # Workers outlive their tasks, and Arrow would hold on to what it has freed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(transform_slices, result_type)
 

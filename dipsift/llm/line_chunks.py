@@ -46,7 +46,9 @@ def remove_repeated_chunks(
     (spans,) = free_names(docs, "spans")
     marked = _with_spans(docs, repeated_chunks(docs, radius, fingerprint_bits), spans, "left")
     touched = F.col(spans).isNotNull()
-    rest = F.arrow_udf(_without_spans, "binary")(F.when(touched, utf8(F.col("text"))), spans)
+    # Unless it is marked so, a later filter on the text runs the function again in a second worker.
+    cut_out = F.arrow_udf(_without_spans, "binary").asNondeterministic()
+    rest = cut_out(F.when(touched, utf8(F.col("text"))), spans)
     n_lines = F.aggregate(f"{spans}.n_lines", F.lit(0).cast("bigint"), lambda total, n: total + n)
     return marked.withColumns(
         {
