@@ -5,7 +5,11 @@ at the neighbouring lines. This depends on four lines only, so a shared passage
 places wherever it stands, and an edit disturbs only the chunks around it. Chunks have at least two
 lines and three on average.
 
-Chunks are counted by fingerprint. The bytes of those with a repeated one are then fetched and
+The chunks at the ends of a shared passage also hold the lines around it, and a passage of a few
+long lines fills no chunk at all. So lines are looked up along with the chunks, and a long passage
+is removed from its first line to its last.
+
+Both are counted by fingerprint. The bytes of those with a repeated one are then fetched and
 compared, so a collision never removes anything. Texts are shuffled by id, so evenly: once to fetch
 those bytes and once to cut them out.
 """
@@ -16,35 +20,42 @@ from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipsift.llm.arrays import sliced_udf, utf8
 from dipsift.llm.tables import beside_texts, free_names, publish, staging
 
 WINDOW_LINES = 2
+PASSAGE_WORDS = 50
 
 _LINE = re.compile(rb"[^\r\n][^\n]*")
 _BASE, _MODULUS = 1_000_003, 2**61 - 1
-_CHUNK_FIELDS = ("start", "stop", "n_lines", "fingerprint")
+_BOUNDS = ("start", "stop", "n_lines")
+_SPAN_FIELDS = (*_BOUNDS, "line_no", "n_words", "fingerprint")
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63
+    docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63, passage_words: int = PASSAGE_WORDS
 ) -> DataFrame:
-    """The documents without the chunks that occurred before, and their `n_lines_removed`.
+    """The documents without the chunks and passages that occurred before, and `n_lines_removed`.
 
     Of all equal chunks in the corpus, the first of the smallest doc_id stays; null ids come last.
-    Everything else is left byte for byte: null and empty texts, texts of one line, and lines that
-    repeat on their own. A text that is all repeats becomes empty. Texts are read whole. Rows that
-    agree in doc_id and text are one document and get the same result. No row is added or dropped.
+    A passage is a run of lines that have all occurred before and together have more than
+    `passage_words` words. So the first occurrence of a line always stays.
+
+    Everything else is left byte for byte: null and empty texts, and shorter lines that repeat on
+    their own. A text that is all repeats becomes empty. Texts are read whole. Rows that agree in
+    doc_id and text are one document and get the same result. No row is added or dropped, and other
+    columns pass through.
 
     Chunks have more than `radius` lines, and `2 * radius + 1` on average. Fewer `fingerprint_bits`
     mean more comparisons and the same result.
     """
     (spans,) = free_names(docs, "spans")
-    marked = _with_spans(docs, repeated_chunks(docs, radius, fingerprint_bits), spans, "left")
+    repeats = repeated_chunks(docs, radius, fingerprint_bits, passage_words)
+    marked = _with_spans(docs, repeats, spans, "left")
     touched = F.col(spans).isNotNull()
     # Unless it is marked so, a later filter on the text runs the function again in a second worker.
     cut_out = F.arrow_udf(_without_spans, "binary").asNondeterministic()
@@ -58,40 +69,57 @@ def remove_repeated_chunks(
     ).drop(spans)
 
 
-def repeated_chunks(docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63) -> DataFrame:
+def repeated_chunks(
+    docs: DataFrame, radius: int = 1, fingerprint_bits: int = 63, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """Each document that has later occurrences, with their byte offsets and lines as `spans`."""
     if radius < 1 or not 1 <= fingerprint_bits <= 63:
         raise ValueError("radius must be positive and fingerprint_bits from 1 to 63")
     texts = docs.select("doc_id", "text")
     with staging(docs.sparkSession, "line-chunks") as stage:
-        found = F.inline(_chunks(F.col("text"), radius, fingerprint_bits))
-        chunks = stage(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), found))
-        repeated = stage(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
-        suspects = stage(_by_document(chunks.join(repeated, "fingerprint", "semi")))
+        found = F.inline(_spans(F.col("text"), radius, fingerprint_bits))
+        spans = stage(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), found))
+        repeated = stage(spans.groupBy("fingerprint").count().where("count > 1").drop("count"))
+        alike = spans.join(repeated, "fingerprint", "semi").drop("fingerprint")
+        suspects = stage(_by_document(alike))
         firsts = stage(_first_occurrences(_with_spans(texts, suspects, "spans", "inner")))
         later = (
             suspects.select(*_DOCUMENT, F.inline("spans"))
             .withColumn("place", _place())
             .join(firsts, "place", "anti")
         )
-        return publish(_by_document(later), "repeated-chunks")
+        return publish(_by_document(_removable(later, passage_words)), "repeated-chunks")
 
 
 def chunk_bounds(text: bytes, radius: int) -> list[tuple[int, int, int]]:
     """The start, stop and line count of each chunk. Empty lines are not counted as lines."""
+    return [(start, stop, n) for start, stop, n, *_ in _lines_and_chunks(text, radius) if n > 1]
+
+
+def _lines_and_chunks(text: bytes, radius: int, fingerprint_bits: int = 63) -> Iterator[tuple]:
+    """The `_SPAN_FIELDS` of each line, then of each chunk. Words count only with their line."""
     lines = [(line.start(), line[0].rstrip(b"\r")) for line in _LINE.finditer(text)]
-    if len(lines) <= radius:
+    hashes = [xxhash.xxh3_64_intdigest(line) for _, line in lines]
+    shift = 64 - fingerprint_bits
+    for line_no, (start, line) in enumerate(lines):
+        yield start, start + len(line), 1, line_no, len(line.split()), hashes[line_no] >> shift
+    for first, end in pairwise(_boundaries(hashes, radius)):
+        start, stop = lines[first][0], lines[end - 1][0] + len(lines[end - 1][1])
+        fingerprint = xxhash.xxh3_64_intdigest(text[start:stop]) >> shift
+        yield start, stop, end - first, first, 0, fingerprint
+
+
+def _boundaries(line_hashes: list[int], radius: int) -> list[int]:
+    """The lines at which chunks begin, and the end of the last chunk."""
+    if len(line_hashes) <= radius:
         return []
-    rolling = list(_rolling_hashes([xxhash.xxh3_64_intdigest(line) for _, line in lines]))
+    rolling = list(_rolling_hashes(line_hashes))
     cuts = [
         at + 1
-        for at in range(radius, len(lines) - radius - 1)
+        for at in range(radius, len(rolling) - radius - 1)
         if rolling[at] < min(rolling[at - radius : at] + rolling[at + 1 : at + 1 + radius])
     ]
-    return [
-        (lines[first][0], lines[end - 1][0] + len(lines[end - 1][1]), end - first)
-        for first, end in pairwise([0, *cuts, len(lines)])
-    ]
+    return [0, *cuts, len(rolling)]
 
 
 def _rolling_hashes(line_hashes: list[int]) -> Iterator[int]:
@@ -102,25 +130,20 @@ def _rolling_hashes(line_hashes: list[int]) -> Iterator[int]:
         yield rolling
 
 
-def _chunks(text: Column, radius: int, fingerprint_bits: int) -> Column:
-    def fingerprinted(text: bytes) -> list[tuple]:
-        return [
-            (start, stop, n, xxhash.xxh3_64_intdigest(text[start:stop]) >> (64 - fingerprint_bits))
-            for start, stop, n in chunk_bounds(text, radius)
-        ]
+def _spans(text: Column, radius: int, fingerprint_bits: int) -> Column:
+    def cut_batch(texts: pa.Array) -> pa.Array:
+        spans = [[*_lines_and_chunks(own, radius, fingerprint_bits)] for own in texts.to_pylist()]
+        return pa.array(spans, pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS])))
 
-    def chunk_batch(texts: pa.Array) -> pa.Array:
-        chunk_type = pa.struct([(name, pa.int64()) for name in _CHUNK_FIELDS])
-        return pa.array(map(fingerprinted, texts.to_pylist()), pa.list_(chunk_type))
-
-    fields = ", ".join(f"{name} bigint" for name in _CHUNK_FIELDS)
-    return sliced_udf(chunk_batch, f"array<struct<{fields}>>")(utf8(text))
+    fields = ", ".join(f"{name} bigint" for name in _SPAN_FIELDS)
+    return sliced_udf(cut_batch, f"array<struct<{fields}>>")(utf8(text))
 
 
 def _first_occurrences(suspects: DataFrame) -> DataFrame:
     """The first `place` of each distinct byte string; a task sends each string only once."""
     contents = F.arrow_udf(_span_bytes, "array<binary>")(utf8(F.col("text")), "spans")
-    pieces = F.arrays_zip(F.col("spans.start").alias("start"), F.col("content"))
+    ends = (F.col(f"spans.{end}").alias(end) for end in ("start", "stop"))
+    pieces = F.arrays_zip(*ends, F.col("content"))
     return (
         suspects.withColumn("content", contents)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "spans", "content")
@@ -131,13 +154,29 @@ def _first_occurrences(suspects: DataFrame) -> DataFrame:
     )
 
 
+def _removable(later: DataFrame, passage_words: int) -> DataFrame:
+    """The `_BOUNDS` of each long run of lines that occurred before, and of the chunks in others.
+
+    The lines of a repeated chunk are repeated too, so each such chunk lies within one run.
+    """
+    is_line = F.col("n_lines") == 1
+    n_lines = F.count_if(is_line)
+    run = F.col("line_no") - n_lines.over(Window.partitionBy(*_DOCUMENT).orderBy("line_no"))
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    passage = F.array(F.struct(*ends, n_lines.alias("n_lines")))
+    chunks = F.collect_list(F.when(~is_line, F.struct(*_BOUNDS)))
+    spans = F.when(F.sum("n_words") > passage_words, passage).otherwise(chunks)
+    runs = later.withColumn("run", run).groupBy(*_DOCUMENT, "run").agg(spans.alias("spans"))
+    return runs.select(*_DOCUMENT, F.inline("spans"))
+
+
 def _place() -> Column:
-    return F.struct(F.isnull("doc_id").alias("has_no_id"), *_DOCUMENT, "start")
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), *_DOCUMENT, "start", "stop")
 
 
-def _by_document(chunks: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_set(F.struct("start", "stop", "n_lines")))
-    return chunks.groupBy(*_DOCUMENT).agg(spans.alias("spans"))
+def _by_document(spans: DataFrame) -> DataFrame:
+    span = F.struct(*spans.drop(*_DOCUMENT).columns)
+    return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _with_spans(docs: DataFrame, by_document: DataFrame, name: str, how: str) -> DataFrame:

@@ -1,9 +1,17 @@
 """Removal of repeated chunks of lines."""
 
+from itertools import batched, groupby
+
 import pytest
 
 from dipsift.llm.line_chunks import chunk_bounds, remove_repeated_chunks
-from tests.llm.made_up import assert_extras_pass_through, documents, lines, with_clashing_columns
+from tests.llm.made_up import (
+    assert_extras_pass_through,
+    documents,
+    lines,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_rows
 
 
@@ -12,12 +20,20 @@ def chunks_of(text: str, radius: int = 1) -> list[str]:
     return [data[start:stop].decode() for start, stop, _ in chunk_bounds(data, radius)]
 
 
-def brute_force(texts: list[str]):
+def brute_force(texts: list[str], passage_words: int = 50):
     seen = set()
+
+    def is_repeat(content: str) -> bool:
+        return content in seen or bool(seen.add(content))
+
     for doc_id, text in enumerate(texts):
-        kept = [chunk for chunk in chunks_of(text) if chunk not in seen and not seen.add(chunk)]
-        rest = "\n".join(kept)
-        yield doc_id, rest, len(text.splitlines()) - len(rest.splitlines())
+        chunks = [(chunk, is_repeat(chunk)) for chunk in chunks_of(text)]
+        marked = [(line, goes) for chunk, goes in chunks for line in chunk.split("\n")]
+        kept = []
+        for repeats, (*run,) in groupby(marked, lambda pair: is_repeat(pair[0])):
+            if not repeats or sum(len(line.split()) for line, _ in run) <= passage_words:
+                kept += [line for line, goes in run if not goes]
+        yield doc_id, "\n".join(kept), len(marked) - len(kept)
 
 
 @pytest.fixture
@@ -45,11 +61,31 @@ def test_later_occurrences_go_and_all_else_stays(spark, texts):
     rows = sorted(cleaned.select("doc_id", "text", "n_lines_removed").collect())
     assert rows == list(brute_force(texts))
     assert [row.text for row in rows[:1] + rows[40:60]] == texts[:1] + texts[40:60]
-    assert min(row.n_lines_removed for row in rows[1:40]) >= 18
+    assert {row.n_lines_removed for row in rows[1:40]} == {30}
     assert rows[60].text == ""
+    assert rows[61].n_lines_removed == 50
+
+
+def test_chunks_go_however_few_words_they_have(spark, texts):
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), passage_words=10**6)
+    rows = sorted(cleaned.select("doc_id", "text", "n_lines_removed").collect())
+    assert rows == list(brute_force(texts, passage_words=10**6))
+    assert min(row.n_lines_removed for row in rows[1:40]) >= 18
     assert rows[61].n_lines_removed >= 35
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark, rng):
+    texts, expected = [], []
+    for n_words, per_line in [(51, 51), (51, 26), (51, 17), (51, 8), (200, 70), (50, 50)]:
+        passage = [" ".join(line) for line in batched(words(rng, n_words), per_line)]
+        for copy_no in range(6):
+            before, after = lines(rng, copy_no % 3), lines(rng, (copy_no + 1) % 2)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy_no and n_words > 50 else texts[-1])
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(expected)))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_colliding_fingerprints_remove_nothing_more(spark, texts):
     cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), fingerprint_bits=2)

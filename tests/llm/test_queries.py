@@ -78,6 +78,8 @@ def test_deduplicated_texts_keep_their_other_lines_in_order(spark, data_dir, doc
         assert len(old) - len(new) == n_removed
     assert set("\n".join(found.text).split("\n")) >= set("\n".join(docs.text).split("\n"))
     assert found.n_lines_removed.any()
+    long_lines = [line for line in "\n".join(found.text).split("\n") if len(line.split()) > 50]
+    assert len(long_lines) == len(set(long_lines))
 
 
 def test_vector_groups_equal_brute_force(spark, data_dir):
