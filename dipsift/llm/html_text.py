@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipsift.llm.arrays import sliced_udf, utf8
+from dipsift.llm.html_marks import is_frame, is_frame_title, is_left_out_of_text
 
 # Elements that start a new block of text.
 _BLOCKS = frozenset(
@@ -39,17 +40,8 @@ _UNSEEN = frozenset(
     "video".split()
 )
 
-# Elements, ARIA roles and words in classes or ids that mark what surrounds an article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
-
-# Classes that describe a page's layout or topic, such as has-sidebar or tag-cookies.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
+# Elements that mark up a stretch of text within a block.
+_INLINE = frozenset("a b em font i ins label small span strong sub sup".split())
 
 # The open elements that a start tag ends without their end tag.
 _ENDED_BY = {
@@ -67,7 +59,6 @@ _MENU_LINK_SHARE = 0.8
 # A sum counts this many times within the element that a headline opens.
 _HEADLINE_WEIGHT = 8
 
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#(\d{9,})")
 
 
@@ -106,6 +97,7 @@ class Node:
     parent: "Node | None"
     text: str = ""
     classes: str = ""
+    is_main: bool = False
     is_frame: bool = False
     children: list["Node"] = field(default_factory=list)
     chars: int = 0
@@ -176,7 +168,8 @@ def _settle_frames(nodes: list[Node]) -> None:
     """Pass the frame marks down, except from wrappers that turn out to hold the article itself."""
     holds_main, holds_headline = set(), set()
     for node in reversed(nodes):
-        is_main = node.tag == "main" or (node.tag == "article" and node in holds_headline)
+        node.is_frame |= _opens_with_frame_title(node)
+        is_main = node.is_main or (node.tag == "article" and node in holds_headline)
         if is_main or node in holds_main:
             holds_main.add(node.parent)
             node.is_frame = False
@@ -188,6 +181,14 @@ def _settle_frames(nodes: list[Node]) -> None:
         node.is_frame |= node.parent.is_frame
 
 
+def _opens_with_frame_title(node: Node) -> bool:
+    return node.tag in ("div", "section") and any(
+        heading.tag in ("h2", "h3", "h4", "h5", "h6") and is_frame_title(run.text)
+        for heading in node.children[:1]
+        for run in heading.children
+    )
+
+
 def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     """The subtrees that make up the article."""
     headlined = set()
@@ -205,7 +206,7 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     yield from (node for node in path if node.tag == "article")
     yield from (headline for node in path for headline in _headlines(node))
     for node in path & headlined:
-        yield from (own for own in node.children if own.tag in _WRITING and not own.is_clutter)
+        yield from _writing_in(node, path)
 
     threshold, kind = min(node.density for node in path), heart.kind
     regions = [nodes[0]]
@@ -218,6 +219,17 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
                 yield region
 
 
+def _writing_in(node: Node, path: set[Node]) -> list[Node]:
+    """The children of an article's container that belong to it however short they are.
+
+    Those are its paragraphs and lists, tables between paragraphs, and further sections.
+    """
+    tags = _WRITING | {"table"} if any(own.tag == "p" for own in node.children) else _WRITING
+    sections = [own.kind for own in node.children if own in path and own.tag == "section"]
+    parts = [own for own in node.children if own.tag in tags or own.kind in sections]
+    return [own for own in parts if not own.is_clutter]
+
+
 def _headlines(node: Node) -> list[Node]:
     """The children that are an <h1>, or a wrapper of little else."""
     return [
@@ -236,43 +248,45 @@ class _BlockParser(HTMLParser):
         self.nodes = [Node("body", None)]
         self.current = self.nodes[0]
         self.open_tags = Counter()
-        self.unseen = []
+        # The tags that are open within an element that is left out, itself first.
+        self.unseen = Counter()
         self.run = []
-        self.in_link = False
+        self.in_link = self.in_story = False
         self.link_chars = self.link_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNSEEN:
-            self.unseen.append(tag)
-        elif self.unseen:
-            return
-        elif tag in _BLOCKS:
+        values = {name: value or "" for name, value in attrs}
+        if self.unseen or tag in _UNSEEN or (tag in _INLINE and is_left_out_of_text(tag, values)):
+            self.unseen[tag] += 1
+        elif tag in _BLOCKS or ("-" in tag and self._is_frame(tag, values)):
             self.end_run()
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
-            values = {name: (value or "").lower() for name, value in attrs}
+            self.in_story = self.open_tags["article"] > 0 and (self.in_story or tag == "p")
             self.current = self._add(Node(tag, self.current, classes=values.get("class", "")))
+            self.current.is_main = "main" in (tag, values.get("role"))
             self.current.is_frame = self._is_frame(tag, values)
             self.open_tags[tag] += 1
         elif tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
+            self.in_link = "href" in values
             self.link_tags += self.in_link
         elif tag in ("br", "hr"):
             self.run.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag in self.unseen:
-                while self.unseen.pop() != tag:
-                    pass
-        elif tag == "a":
-            self.in_link = False
+        if self.unseen.get(tag):
+            self.unseen[tag] -= 1
+            if not next(iter(self.unseen.values())):
+                self.unseen.clear()
         elif self.open_tags.get(tag):
             self.end_run()
-            # A link that was left open ends with the block in which it began.
+            # A link or button that was left open ends with the block in which it began.
+            self.unseen.clear()
             self.in_link &= not any(child.link_tags for child in self.current.children[-1:])
             while self._leave() != tag:
                 pass
+        elif tag == "a":
+            self.in_link = False
         elif tag in ("br", "p"):
             self.run.append(" ")
 
@@ -297,19 +311,9 @@ class _BlockParser(HTMLParser):
         self.run, self.link_chars, self.link_tags = [], 0, 0
 
     def _is_frame(self, tag: str, values: dict[str, str]) -> bool:
-        in_article = self.open_tags["article"] or self.open_tags["main"]
-        if tag in _FRAME_TAGS and not (tag == "header" and in_article):
-            return True
-        if not values:
-            return False
-        if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
-            return True
-        if tag[1:].isdigit():
-            values.pop("id", None)
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-        names = [name for name in names if not _DESCRIPTIVE.search(name)]
-        is_page_header = not in_article and not {"header", "site-header"}.isdisjoint(names)
-        return is_page_header or not _FRAME_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))
+        """An article that follows paragraphs within another is a comment on it, or a teaser."""
+        in_article = self.open_tags["article"] + self.open_tags["main"] > 0
+        return (tag == "article" and self.in_story) or is_frame(tag, values, in_article)
 
     def _add(self, node: Node) -> Node:
         self.nodes.append(node)
