@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dipsift.functions.parsing import fitting_types, narrowest_type, parse_as
 from dipsift.functions.sql import quoted, text_literal
 from dipsift.operators.columns import melt, one_row_per_column
-from dipsift.sources.folders import change_extension
+from dipsift.sources.folders import can_join_files, change_extension, write_joined
 
 REMARK = "#"
 
@@ -157,17 +157,22 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def write_single_csv(frame: DataFrame, path: str) -> None:
     """Like `write_csv`, but the folder holds one file, for tools that cannot read several.
 
-    One file needs one writing task. The lines are still computed and formatted in parallel, and
-    that task only appends them.
+    Where the file system joins files itself, as HDFS does without moving a byte, all tasks write
+    their own parts. Elsewhere the lines are formatted in parallel and one task appends them.
     """
+    spark = frame.sparkSession
     header, record = _as_line(frame.columns, text_literal), _as_line(frame.columns, quoted)
+    if can_join_files(spark, path):
+        lines = spark.range(0, 1, 1, 1).select(header).union(frame.select(record))
+        write_joined(lines.toDF("line"), path, "part-00000.csv")
+        return
     # The header goes before whichever line comes first; the null line stands in if there is none.
-    null_line = frame.sparkSession.sql("SELECT string(NULL)")
+    null_line = spark.sql("SELECT string(NULL)")
     lines = frame.select(record.alias("line")).union(null_line).repartition(1)
     is_first = F.monotonically_increasing_id() == 0
     text = F.when(is_first, F.concat_ws("\n", header, "line")).otherwise(F.col("line"))
     lines.select(text.alias("line")).dropna().write.mode("overwrite").text(path)
-    change_extension(frame.sparkSession, path, ".txt", ".csv")
+    change_extension(spark, path, ".txt", ".csv")
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

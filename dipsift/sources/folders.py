@@ -79,6 +79,36 @@ def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> No
             raise OSError(f"could not create {renamed.toString()}")
 
 
+def can_join_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's file system can make one file of several."""
+    file_system, path = _locate(spark, folder)
+    return file_system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def write_joined(lines: DataFrame, folder: str, name: str) -> None:
+    """Replace the folder by one text file, which its file system joins from each task's part.
+
+    The first partition comes first. The folder is marked complete only once the parts are joined.
+    """
+    spark = lines.sparkSession
+    unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.mode("overwrite").text(folder)
+    file_system, pattern = _locate(spark, f"{folder}/part-*.txt")
+    parts = file_system.globStatus(pattern)
+    filled = [part.getPath() for part in parts if part.getLen()]
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(path_class, len(filled))
+    sources[:] = filled
+
+    _, target = _locate(spark, f"{folder}/{name}")
+    file_system.create(target).close()
+    file_system.concat(target, sources)
+    for part in parts:
+        file_system.delete(part.getPath(), False)
+    _, marker = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Refuse paths of which one contains another; the source may be a pattern."""
     for other, target in combinations([source, *targets], 2):

@@ -182,6 +182,27 @@ def test_single_file_without_rows_has_its_header(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,size,note\n"]
 
 
+@pytest.mark.parametrize("n_rows, n_partitions", [(0, 1), (5, 1), (600, 6)])
+def test_single_file_is_joined_from_parts_where_the_file_system_can(
+    spark, configure, tmp_path, n_rows, n_partitions
+):
+    configure("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    configure("fs.file.impl.disable.cache", True)
+    frame = spark.range(0, n_rows, 1, n_partitions).selectExpr("id", "'a,b' AS note")
+    group = f"joined-{n_rows}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    for _ in range(2):
+        write_table(frame, "csv", str(tmp_path / "out"), single_file=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    expected = "id,note\n" + "".join(f'{n},"a,b"\n' for n in range(n_rows))
+    written = {path.name: path.read_text() for path in (tmp_path / "out").iterdir()}
+    assert written == {"part-00000.csv": expected, "_SUCCESS": ""}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    assert {len(job.stageIds) for job in jobs} == {1}
+
+
 def test_long_downloads_are_restored_in_parts_with_headers(spark, tmp_path):
     files = {1: ["id,note", *(f"{n},a" for n in range(25))], 2: ["#", "", "#", "id,note", "7,b"]}
     lines = [(no, *line) for no, texts in files.items() for line in enumerate(texts, start=1)]
