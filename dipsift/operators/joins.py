@@ -34,7 +34,7 @@ def lookup_join(
     The narrow table is measured first. If it is small it is broadcast and the rows stay where they
     are; otherwise both sides are shuffled by `salted_join`.
     """
-    if _fits(lookup, max_bytes):
+    if _n_bytes(lookup) <= max_bytes:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
@@ -59,16 +59,17 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
-    is_small = max_bytes > 0 and _fits(right, max_bytes)
+    is_small = max_bytes > 0 and _n_bytes(right) <= max_bytes
 
     def plain_join(rows: DataFrame, partners: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(partners) if is_small else partners, key, how)
 
     counts = _key_counts(left, right, key, how, _HARMLESS_PARTNERS if is_small else 0)
     hot = checkpointed(_hot_keys(counts, key, how, rows_per_task))
-    if hot.isEmpty():
+    hot_bytes = _n_bytes(hot)
+    if not hot_bytes:
         return plain_join(left, right)
-    if _fits(hot, MAX_BROADCAST_BYTES):
+    if hot_bytes <= MAX_BROADCAST_BYTES:
         hot = F.broadcast(hot)
 
     # Null keys match nothing, but outer joins keep their rows, so null can be a hot key too.
@@ -95,9 +96,9 @@ def latest_per_key(frame: DataFrame, key: str, *order: str) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
-def _fits(frame: DataFrame, max_bytes: int) -> bool:
+def _n_bytes(frame: DataFrame) -> int:
     (n_bytes,) = frame.agg(F.sum(row_bytes(frame))).first()
-    return (n_bytes or 0) <= max_bytes
+    return n_bytes or 0
 
 
 def _key_counts(left: DataFrame, right: DataFrame, key: str, how: str, harmless: int) -> DataFrame:
